@@ -1,0 +1,28 @@
+"""Turns the few numbers that a distributed fit ends with back into a DataFrame."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_schema(schema: StructType | str) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def result_columns(spark: SparkSession, columns: Sequence, schema: StructType | str) -> DataFrame:
+    """A one-partition DataFrame of lists, NumPy arrays or Arrow arrays. Reading it needs no Python worker."""
+    fields = arrow_schema(schema)
+    arrays = [
+        column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
+        for column, field in zip(columns, fields, strict=True)
+    ]
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), schema).coalesce(1)
+
+
+def result_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """Like `result_columns`, from rows, of which there may be none."""
+    return result_columns(spark, list(zip(*rows)) or [[]] * len(arrow_schema(schema)), schema)

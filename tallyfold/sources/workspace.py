@@ -1,0 +1,74 @@
+"""Working folders in the storage that all executors share."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyfold-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder for intermediate data, which is removed again when the application ends."""
+    folder = fresh_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into shared storage and read them from there.
+
+    This cuts their lineage, outlives any executor, and tells the optimiser their real size.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows into the executors' cache for the length of a `with` statement.
+
+    Their lineage is kept, so a lost part is computed again. The optimiser learns their real size.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def completed_writes(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the subfolders that Spark has finished writing."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    children = [entry.getPath() for entry in file_system.listStatus(path) if entry.isDirectory()]
+    return sorted(child.getName() for child in children if file_system.exists(child.suffix("/_SUCCESS")))
+
+
+def _locate(spark: SparkSession, folder: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
