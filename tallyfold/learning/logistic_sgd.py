@@ -1,0 +1,141 @@
+"""Stochastic gradient for ridge logistic regression, by parallel passes that are averaged after each epoch.
+
+Single-row steps form a chain that no cluster can share. An epoch's visits are therefore cut into passes
+that all start from the same iterate, and their ends are averaged (Zinkevich and others, 2010). A task walks
+all passes of a block in step, and one Spark job per epoch serves all methods.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfold.learning.epochs import VisitOrders
+from tallyfold.learning.logistic import doubt, signed_features, summed_hessian
+from tallyfold.operators.reduction import BLOCK_ROWS, RowBlocks, unpack_blocks
+
+PASS_STEPS = 1_000
+_BLOCK_MULTIPLE = 8
+
+
+def training_blocks(examples: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> RowBlocks:
+    """Pack the examples. The blocks depend on the count alone, so a seed means the same on every cluster."""
+    blocks = 1 if count <= block_rows else _BLOCK_MULTIPLE * math.ceil(count / (_BLOCK_MULTIPLE * block_rows))
+    return RowBlocks(examples, ["example_id"], signed_features(), blocks)
+
+
+class Epoch(NamedTuple):
+    """What one method's epoch gives. `bias_direction` is zero unless the epoch was asked to measure it."""
+
+    visits: int
+    iterate: np.ndarray
+    bias_direction: np.ndarray
+
+    @classmethod
+    def from_sums(cls, sums: np.ndarray, n_features: int) -> "Epoch":
+        """Read the sums of `Descent.block_sums` over all blocks."""
+        visits, ends, drift, hessian = np.split(sums, np.cumsum([1, n_features, n_features]))
+        direction = np.linalg.solve(hessian.reshape(n_features, -1), drift) if len(drift) else 0 * ends
+        return cls(int(visits[0]), ends / visits, direction)
+
+
+class Descent(NamedTuple):
+    """The settings that all epochs share. A pass has at least `pass_steps` steps if its block has the rows."""
+
+    seed: int
+    ridge: float
+    pass_steps: int = PASS_STEPS
+
+    def epoch(
+        self,
+        blocks: RowBlocks,
+        methods: Sequence[str],
+        starts: np.ndarray,
+        number: int,
+        step: float,
+        is_last: bool = False,
+    ) -> list[Epoch]:
+        """Run one epoch of each method from its row of `starts`."""
+
+        def summarise(block: int, signed: np.ndarray) -> np.ndarray:
+            runs = zip(methods, starts)
+            return np.array([self.block_sums(block, signed, *run, number, step, is_last) for run in runs])
+
+        sums = blocks.total(summarise).reshape(len(methods), -1)
+        return [Epoch.from_sums(own, starts.shape[1]) for own in sums]
+
+    def run(
+        self, blocks: RowBlocks, methods: Sequence[str], steps: np.ndarray, n_features: int
+    ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """Each method's end-of-epoch iterates from zero, and its bias direction along the last epoch."""
+        if blocks.blocks == 1:
+            return self._run_without_barriers(blocks, methods, steps)
+        iterates = [np.zeros((len(methods), n_features))]
+        for number, step in enumerate(steps, 1):
+            ends = self.epoch(blocks, methods, iterates[-1], number, step, number == len(steps))
+            iterates.append(np.array([end.iterate for end in ends]))
+        paths = np.array(iterates[1:]).swapaxes(0, 1)
+        return {method: (path, end.bias_direction) for method, path, end in zip(methods, paths, ends)}
+
+    def _run_without_barriers(
+        self, blocks: RowBlocks, methods: Sequence[str], steps: np.ndarray
+    ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        """A lone block has no others to wait for, so a task per method takes it through all epochs."""
+
+        def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for method, (block, signed) in zip(batch["method"].to_pylist(), unpack_blocks(batch)):
+                    path = [np.zeros(signed.shape[1])]
+                    for number, step in enumerate(steps, 1):
+                        sums = self.block_sums(block, signed, method, path[-1], number, step, number == len(steps))
+                        end = Epoch.from_sums(sums, signed.shape[1])
+                        path.append(end.iterate)
+                    result = {"path": np.array(path[1:]).tolist(), "direction": end.bias_direction}
+                    yield pa.RecordBatch.from_pylist([{"method": method, **result}])
+
+        runs = blocks.packed.select("*", F.posexplode(F.lit(list(methods))).alias("task", "method"))
+        schema = "method string, path array<array<double>>, direction array<double>"
+        trained = runs.repartitionById(len(methods), F.col("task")).mapInArrow(train, schema).collect()
+        return {run.method: (np.array(run.path), np.array(run.direction)) for run in trained}
+
+    def block_sums(
+        self,
+        block: int,
+        signed: np.ndarray,
+        method: str,
+        start: np.ndarray,
+        number: int,
+        step: float,
+        measure_bias: bool,
+    ) -> np.ndarray:
+        """One block's share of an epoch: its visits and the ends of its passes, weighted by their lengths.
+
+        With `measure_bias`, the sums of `H g / 2` and of `H` over the visits' Hessians and gradients follow.
+        """
+        order, _ = VisitOrders(method, len(signed), self.seed, block).of_epoch(number)
+        passes = max(1, len(signed) // self.pass_steps)
+        betas, before = np.tile(start, (passes, 1)), []
+        for first in range(0, len(order), passes):
+            rows = signed.take(order[first : first + passes], axis=0)
+            moving = betas[: len(rows)]
+            if measure_bias:
+                before.append(moving.copy())
+            rows *= (step * doubt(np.einsum("ij,ij->i", rows, moving)))[:, None]
+            moving *= 1 - step * self.ridge
+            moving += rows
+        lengths = (len(order) - np.arange(passes) - 1) // passes + 1
+        sums = [[len(order)], lengths @ betas]
+        if measure_bias:
+            sums += self._bias_sums(signed[order], np.concatenate(before))
+        return np.concatenate(sums)
+
+    def _bias_sums(self, visited: np.ndarray, betas: np.ndarray) -> list[np.ndarray]:
+        doubts = doubt(np.vecdot(visited, betas))
+        gradients = self.ridge * betas - doubts[:, None] * visited
+        curved = (doubts * (1 - doubts) * np.vecdot(visited, gradients)) @ visited
+        hessian = summed_hessian(visited, doubts) + len(visited) * self.ridge * np.eye(visited.shape[1])
+        return [(curved + self.ridge * gradients.sum(axis=0)) / 2, hessian.ravel()]
