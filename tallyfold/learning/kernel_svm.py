@@ -21,8 +21,9 @@ from tallyfold.operators.sampling import collect_sample
 
 LANDMARKS = 256
 NO_FOLD = -1
-# The corner of the hinge loss is smoothed within this distance of margin 1, which gives it a gradient.
-SMOOTHING = 0.1
+# The corner of the hinge loss is smoothed within this distance of margin 1, which gives it a gradient
+# (Chapelle, "Training a Support Vector Machine in the Primal", 2007).
+SMOOTHING = 0.5
 _TOLERANCE = 1e-4
 _MAX_PASSES = 100
 _LEAST_EIGENVALUE = 1e-10

@@ -1,5 +1,6 @@
 """L-BFGS for many small convex problems side by side, so that all of them share each pass over the data."""
 
+import logging
 from collections import deque
 from collections.abc import Callable
 
@@ -31,7 +32,7 @@ def minimise_together(
         strides[quiet >= _QUIET_STEPS] = 0
         active = np.flatnonzero(strides)
         if not len(active):
-            break
+            return points
         steps, changes = -strides[:, None] * directions, np.zeros_like(points)
         tried_values, tried_gradients = objective(active, points[active] + steps[active])
         changes[active] = tried_gradients - gradients[active]
@@ -42,6 +43,7 @@ def minimise_together(
         points[taken] += steps[taken]
         values[taken], gradients[taken] = tried_values[lower], tried_gradients[lower]
         strides[active] = np.where(lower, 1, strides[active] / 2)
+    logging.getLogger(__name__).warning("%d problems still improved after %d passes", strides.astype(bool).sum(), max_passes)
     return points
 
 

@@ -59,8 +59,9 @@ def running_sums(
     if not blocks:
         return within
 
-    totals = blocked.groupBy(place).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-    earlier = _sums_before(totals, list(keys), list(blocks), list(sums), ordering.descending)
+    counted = {**sums, "_rows": F.lit(1)}
+    totals = blocked.groupBy(place).agg(*(F.sum(value).alias(name) for name, value in counted.items()))
+    earlier = _sums_before(totals, list(keys), list(blocks), list(counted), ordering.descending)
     return _add_earlier(within, earlier, place, list(sums)).select(*rows.columns, *sums)
 
 
@@ -85,10 +86,9 @@ def _sums_before(
 
 def _add_earlier(within: DataFrame, earlier: DataFrame, place: list[str], names: list[str]) -> DataFrame:
     # Most keys have one block and so nothing to carry, which leaves this side of the join small or empty.
-    carried = earlier.where(F.coalesce(*names).isNotNull()).select(*place, F.struct(*names).alias("_earlier"))
-    joined = within.join(carried, place, "left")
-    added = {name: add_known(F.col(name), F.col("_earlier")[name]) for name in names}
-    return joined.withColumns(added).drop("_earlier")
+    carried = earlier.where(F.col("_rows") > 0).select(*place, *(F.col(n).alias(f"_earlier{n}") for n in names))
+    added = {name: add_known(F.col(name), F.col(f"_earlier{name}")) for name in names}
+    return within.join(carried, place, "left").withColumns(added).select(within.columns)
 
 
 def _window(partition: list[str], order: Sequence[str], descending: bool, last: int) -> WindowSpec:

@@ -8,10 +8,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.sources.results import arrow_schema
 from tallyfold.sources.schemas import INPUTS
+from tallyfold.sources.tables import Output
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -41,6 +42,11 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
+def stored(spark: SparkSession, output_dir: Path, table: str) -> list[dict]:
+    """The rows of one of a job's tables."""
+    return records(Output(spark, output_dir).table(table).read())
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in an order that small differences between floats do not disturb."""
 
