@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,18 @@ def write_input(data_dir: Path, name: str, rows: Iterable[tuple] | pa.Table) ->
     return str(data_dir)
 
 
+def write_examples(data_dir: Path, features: np.ndarray, y: Iterable[int]) -> str:
+    """Write labelled vectors whose ids are their indexes."""
+    labels = ["g" if sign > 0 else "b" for sign in y]
+    return write_input(data_dir, "radar_returns", zip(range(len(labels)), features.tolist(), labels))
+
+
+def assert_share(flags: Iterable[bool], chance: float) -> None:
+    """The share of true flags lies within five standard errors of their chance."""
+    flags = list(flags)
+    assert abs(np.mean(flags) - chance) <= 5 * math.sqrt(chance * (1 - chance) / len(flags))
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries."""
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
