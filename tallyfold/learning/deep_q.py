@@ -22,14 +22,14 @@ from tallyfold.learning.q_network import (
 )
 from tallyfold.learning.replay import Replay
 from tallyfold.learning.steps import STEP_KEYS
-from tallyfold.operators.joins import Salting, apply_to_matches
+from tallyfold.operators.joins import apply_to_matches, apply_with_lookup
 from tallyfold.operators.reduction import RowBlocks
+from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.tables import Table
 from tallyfold.sources.workspace import scratch_folder
 
 STRETCH_ROWS = 500_000
 SYNC_EVERY = 200
-_SCORED_PER_TASK = 100_000
 _GRADIENT_TILE_ROWS = 512
 # Moments that decay below this are set to zero, as many processors are very slow on subnormal numbers.
 _FADED_MOMENT = 1e-25
@@ -76,13 +76,18 @@ class AgentTraining(NamedTuple):
         gradient = QNetwork(online.sizes, np.empty_like(online.parameters))
         obs, next_obs = to_matrix(rows["obs"]), to_matrix(rows["next_obs"])
         actions, rewards, done = (to_vector(rows[name]) for name in ("action", "reward", "done"))
-        for picked in self.replay.draw(rows)[2]:
+        _, _, batches = self.replay.draw(rows)
+        while len(batches):
             if learner.updates % self.sync_every == 0:
                 target.parameters[:] = online.parameters
                 learner.moments[np.abs(learner.moments) < _FADED_MOMENT] = 0
-            targets = target.targets(rewards[picked], next_obs[picked], done[picked], self.discount)
-            online.error_gradient(obs[picked], actions[picked], targets, gradient)
-            learner.update(gradient.parameters, self.rate)
+            # Until its next renewal the target network stands still, so those targets are computed together.
+            due, batches = np.split(batches, [self.sync_every - learner.updates % self.sync_every])
+            picks = due.ravel()
+            targets = target.targets(rewards[picks], next_obs[picks], done[picks], self.discount)
+            for batch in zip(obs[due], actions[due], targets.reshape(due.shape)):
+                online.error_gradient(*batch, gradient)
+                learner.update(gradient.parameters, self.rate)
         return pa.table({"agent_id": rows["agent_id"][:1], **learner.to_arrow()})
 
     def _start(self, rows: pa.Table) -> Learner:
@@ -98,14 +103,9 @@ def score_with_own_networks(transitions: DataFrame, networks: DataFrame, discoun
         steps = {name: rows[name] for name in STEP_KEYS}
         return pa.table({**steps, "updates": pa.repeat(own["updates"][0], rows.num_rows), **values})
 
-    salting = Salting(transitions, ["agent_id"], _SCORED_PER_TASK)
-    return apply_to_matches(
-        salting.deal(transitions, STEP_KEYS),
-        salting.copy(networks),
-        ["agent_id", salting.column],
-        score,
-        "agent_id bigint, episode int, step_no int, updates bigint, q double, target double",
-    )
+    schema = "agent_id bigint, episode int, step_no int, updates bigint, q double, target double"
+    hot = HotKeys(transitions, ["agent_id"])
+    return apply_with_lookup(transitions, networks, "agent_id", hot, STEP_KEYS, score, schema)
 
 
 def pooled_error_gradient(blocks: RowBlocks, online: QNetwork) -> tuple[float, np.ndarray]:

@@ -90,7 +90,7 @@ def fit_members(
     drawn = draws.join(positions, "position").join(train, "example_id")
     schema = f"""size int, run int, member int, svm {RBF_CLASSIFIER},
         subsample_ids array<bigint>, own_errors bigint, fit_seconds double"""
-    return group_across_tasks(drawn, "fit").applyInArrow(fit, schema)
+    return group_across_tasks(drawn, "fit", number=F.col("fit")).applyInArrow(fit, schema)
 
 
 def validate_and_weigh(members: DataFrame, train: DataFrame, delta: float) -> DataFrame:

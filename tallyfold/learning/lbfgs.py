@@ -10,7 +10,7 @@ import numpy as np
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _HISTORY = 20
-_QUIET_STEPS = 2
+_QUIET_STEPS = 3
 _LEAST_CURVATURE = 1e-30
 
 
@@ -20,7 +20,7 @@ def minimise_together(
     """Minimise one problem per row of `start`. `scale` guesses the diagonal of each inverse Hessian.
 
     A step that does not lower the value is halved in the next pass, so no problem waits for another's line
-    search. A problem is solved once the gain that it can still expect stays under `tolerance` of its value.
+    search. A problem is solved once several steps in a row gain less than `tolerance` of its value.
     """
     points = start.copy()
     values, gradients = objective(np.arange(len(points)), points)
@@ -28,7 +28,6 @@ def minimise_together(
     history = deque(maxlen=_HISTORY)
     for _ in range(max_passes - 1):
         directions = _newton_like(gradients, scale, history)
-        quiet = np.where(np.vecdot(gradients, directions) <= 2 * tolerance * values, quiet + 1, 0)
         strides[quiet >= _QUIET_STEPS] = 0
         active = np.flatnonzero(strides)
         if not len(active):
@@ -40,6 +39,10 @@ def minimise_together(
 
         lower = tried_values <= values[active]
         taken = active[lower]
+        gains = values[taken] - tried_values[lower]
+        quiet[taken] = np.where(gains <= tolerance * values[taken], quiet[taken] + 1, 0)
+        refused = active[~lower]
+        quiet[refused] += -np.vecdot(gradients, steps)[refused] <= tolerance * values[refused]
         points[taken] += steps[taken]
         values[taken], gradients[taken] = tried_values[lower], tried_gradients[lower]
         strides[active] = np.where(lower, 1, strides[active] / 2)

@@ -62,8 +62,7 @@ class Descent(NamedTuple):
         """Run one epoch of each method from its row of `starts`."""
 
         def summarise(block: int, signed: np.ndarray) -> np.ndarray:
-            runs = zip(methods, starts)
-            return np.array([self.block_sums(block, signed, *run, number, step, is_last) for run in runs])
+            return self.block_sums(block, signed, methods, starts, number, step, is_last)
 
         sums = blocks.total(summarise).reshape(len(methods), -1)
         return [Epoch.from_sums(own, starts.shape[1]) for own in sums]
@@ -91,7 +90,8 @@ class Descent(NamedTuple):
                 for method, (block, signed) in zip(batch["method"].to_pylist(), unpack_blocks(batch)):
                     path = [np.zeros(signed.shape[1])]
                     for number, step in enumerate(steps, 1):
-                        sums = self.block_sums(block, signed, method, path[-1], number, step, number == len(steps))
+                        is_last = number == len(steps)
+                        (sums,) = self.block_sums(block, signed, [method], path[-1][None], number, step, is_last)
                         end = Epoch.from_sums(sums, signed.shape[1])
                         path.append(end.iterate)
                     result = {"path": np.array(path[1:]).tolist(), "direction": end.bias_direction}
@@ -106,36 +106,41 @@ class Descent(NamedTuple):
         self,
         block: int,
         signed: np.ndarray,
-        method: str,
-        start: np.ndarray,
+        methods: Sequence[str],
+        starts: np.ndarray,
         number: int,
         step: float,
         measure_bias: bool,
     ) -> np.ndarray:
-        """One block's share of an epoch: its visits and the ends of its passes, weighted by their lengths.
+        """Per method, a block's share of an epoch: its visits and the ends of its passes, weighted by length.
 
         With `measure_bias`, the sums of `H g / 2` and of `H` over the visits' Hessians and gradients follow.
         """
-        order, _ = VisitOrders(method, len(signed), self.seed, block).of_epoch(number)
-        passes = max(1, len(signed) // self.pass_steps)
-        betas, before = np.tile(start, (passes, 1)), []
-        for first in range(0, len(order), passes):
-            rows = signed.take(order[first : first + passes], axis=0)
-            moving = betas[: len(rows)]
-            if measure_bias:
-                before.append(moving.copy())
-            rows *= (step * doubt(np.einsum("ij,ij->i", rows, moving)))[:, None]
-            moving *= 1 - step * self.ridge
-            moving += rows
-        lengths = (len(order) - np.arange(passes) - 1) // passes + 1
-        sums = [[len(order)], lengths @ betas]
+        size, passes = len(signed), max(1, len(signed) // self.pass_steps)
+        orders = np.array([VisitOrders(method, size, self.seed, block).of_epoch(number)[0] for method in methods])
+        # Rows of `betas` and runs of `visits` go by pass, then by method, so a short last run is a prefix.
+        betas, visits = np.tile(starts, (passes, 1)), orders.T.ravel()
+        shrink, before = 1 - step * self.ridge, []
+        with np.errstate(over="ignore"):
+            for first in range(0, len(visits), len(betas)):
+                rows = signed.take(visits[first : first + len(betas)], axis=0)
+                moving = betas[: len(rows)]
+                if measure_bias:
+                    before.append(moving.copy())
+                rows *= step / (1 + np.exp(np.vecdot(rows, moving, keepdims=True)))
+                moving *= shrink
+                moving += rows
+
+        lengths = (size - np.arange(passes) - 1) // passes + 1
+        sums = [np.full(len(methods), size), (lengths @ betas.reshape(passes, -1)).reshape(starts.shape)]
         if measure_bias:
-            sums += self._bias_sums(signed[order], np.concatenate(before))
-        return np.concatenate(sums)
+            paths = np.concatenate(before).reshape(size, *starts.shape).swapaxes(0, 1)
+            sums.append([self._bias_sums(signed[order], path) for order, path in zip(orders, paths)])
+        return np.column_stack(sums)
 
-    def _bias_sums(self, visited: np.ndarray, betas: np.ndarray) -> list[np.ndarray]:
+    def _bias_sums(self, visited: np.ndarray, betas: np.ndarray) -> np.ndarray:
         doubts = doubt(np.vecdot(visited, betas))
         gradients = self.ridge * betas - doubts[:, None] * visited
         curved = (doubts * (1 - doubts) * np.vecdot(visited, gradients)) @ visited
         hessian = summed_hessian(visited, doubts) + len(visited) * self.ridge * np.eye(visited.shape[1])
-        return [(curved + self.ridge * gradients.sum(axis=0)) / 2, hessian.ravel()]
+        return np.append((curved + self.ridge * gradients.sum(axis=0)) / 2, hessian)

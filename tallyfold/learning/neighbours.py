@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import split_into_lists, to_matrix, to_vector
 from tallyfold.learning.cells import CellTree, Sketcher, nearest_candidates
-from tallyfold.operators.joins import apply_to_matches, cut_into_tiles
+from tallyfold.operators.joins import apply_to_matches
 from tallyfold.operators.reduction import reduce_batches
 from tallyfold.operators.sampling import collect_sample
 from tallyfold.operators.sizing import spread
+from tallyfold.operators.skew import HotKeys, cut_into_tiles
 from tallyfold.sources.workspace import stage
 
 CELL_ROWS = 65_536
@@ -86,7 +87,7 @@ class OppositeClassSearch:
 
     def _cut_class(self, y: int, size: int) -> tuple[Sketcher, CellTree]:
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        cells = max(size / self.cell_rows, cores / 2)
+        cells = max(size / self.cell_rows, cores)
         wanted = int(np.clip(cells * _SAMPLE_PER_CELL, *_SAMPLE_LIMITS))
         members = self.examples.where(F.col("y") == y)
         sample = to_matrix(collect_sample(members, "example_id", wanted, size, self.seed, "cells")["features"])
@@ -110,8 +111,10 @@ class OppositeClassSearch:
     def _meet(self, queries: DataFrame, candidates: DataFrame, search: Callable, schema: str) -> DataFrame:
         tile, tile_rows = [], 2 * self.cell_rows
         if self.count > tile_rows:
-            queries, candidates, tile = cut_into_tiles(queries, candidates, _CELL, tile_rows, ["example_id"])
-        return apply_to_matches(queries, candidates, [*_CELL, *tile], search, schema, keep_unmatched=True)
+            crowded = (HotKeys(side, _CELL, tile_rows) for side in (queries, candidates))
+            queries, candidates, tile = cut_into_tiles(queries, candidates, *crowded, ["example_id"])
+        keys, number = [*_CELL, *tile], F.hash("side", *tile).cast("bigint") + F.col("cell")
+        return apply_to_matches(queries, candidates, keys, search, schema, keep_unmatched=True, number=number)
 
 
 def _search(queries: pa.Table, limits: np.ndarray, candidates: pa.Table, sketcher: Sketcher, slack: float):

@@ -112,18 +112,21 @@ class Learner:
         return {"updates": pa.array([self.updates]), "dqn": pair, "moments": to_lists(self.moments[None].astype(float))}
 
     def update(self, gradient: np.ndarray, rate: float) -> None:
-        """One Adam step with bias correction. `gradient` is used up as working space."""
+        """One Adam step with bias correction. `gradient` is used up as working space.
+
+        The moments are kept as decayed sums; dividing one by its total weight gives Adam's corrected mean.
+        """
         self.updates += 1
-        (mean, square), (mean_decay, square_decay) = self.moments, _ADAM_DECAYS
-        for moment, decay, value in ((mean, mean_decay, gradient), (square, square_decay, gradient * gradient)):
-            moment -= value
-            moment *= decay
-            moment += value
-        root_correction = (1 - square_decay**self.updates) ** 0.5
-        step = np.sqrt(np.abs(square, out=gradient), out=gradient)
-        step += _ADAM_EPSILON * root_correction
-        np.divide(mean, step, out=step)
-        step *= rate * root_correction / (1 - mean_decay**self.updates)
+        weight, square_weight = ((1 - decay**self.updates) / (1 - decay) for decay in _ADAM_DECAYS)
+        total, square_total = self.moments
+        total *= _ADAM_DECAYS[0]
+        total += gradient
+        square_total *= _ADAM_DECAYS[1]
+        square_total += np.square(gradient, out=gradient)
+        step = np.sqrt(square_total, out=gradient)
+        step += _ADAM_EPSILON * square_weight**0.5
+        np.divide(total, step, out=step)
+        step *= rate * square_weight**0.5 / weight
         self.online.parameters -= step
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_lists, to_matrix
-from tallyfold.operators.joins import Salting, apply_to_matches
+from tallyfold.operators.joins import apply_with_lookup
+from tallyfold.operators.skew import HotKeys
 
 DIMENSION = 20
-_POINTS_PER_TASK = 200_000
 
 
 def solve_problems(terms: DataFrame) -> DataFrame:
@@ -46,25 +46,18 @@ def deviations(points: np.ndarray, problem: pa.Table) -> dict[str, np.ndarray]:
     return {"sq_distance": np.vecdot(offsets, offsets), "gap": np.vecdot(offsets @ matrix, offsets)}
 
 
-def with_deviations(rows: DataFrame, point: str, problems: DataFrame, traces: DataFrame) -> DataFrame:
+def with_deviations(rows: DataFrame, point: str, problems: DataFrame, hot: HotKeys) -> DataFrame:
     """Replace the column `point` by its `deviations` and the problem's `n_terms` and `minimum`.
 
-    `rows` derive from `traces`, one per run and epoch; those of an unknown problem are dropped. A problem's
-    matrix is sent once per task, where a join would attach its 400 values to every row.
+    `rows` are unique in `run_id` and `epoch`, and `hot` are their hot problems. Rows of an unknown problem
+    are dropped.
     """
 
     def measure(points: pa.Table, problem: pa.Table) -> pa.Table:
         shared = {name: pa.repeat(problem[name][0], points.num_rows) for name in ("n_terms", "minimum")}
-        own = {name: points[name] for name in kept_columns}
+        own = {name: points[name] for name in kept.names}
         return pa.table({**own, **deviations(to_matrix(points[point]), problem), **shared})
 
-    kept = rows.drop(point)
-    kept_columns = kept.columns
-    salting = Salting(traces, ["problem_id"], _POINTS_PER_TASK)
-    return apply_to_matches(
-        salting.deal(rows, ["run_id", "epoch"]),
-        salting.copy(problems.select("problem_id", "n_terms", "a", "x_opt", "minimum")),
-        ["problem_id", salting.column],
-        measure,
-        f"{kept.schema.toDDL()}, sq_distance double, gap double, n_terms bigint, minimum double",
-    )
+    kept = rows.drop(point).schema
+    schema = f"{kept.toDDL()}, sq_distance double, gap double, n_terms bigint, minimum double"
+    return apply_with_lookup(rows, problems.drop("q", "r"), "problem_id", hot, ["run_id", "epoch"], measure, schema)

@@ -22,7 +22,7 @@ from tallyfold.learning.quadratic import deviations
 from tallyfold.operators.joins import apply_to_matches, join_summary
 from tallyfold.operators.sizing import group_across_tasks
 
-SHARD_TERMS = 2_048
+SHARD_TERMS = 1_024
 _MAPS_PER_PRODUCT = 1_024
 _TRACE = """problem_id bigint, method string, epoch int, step_size double, visit_order array<bigint>,
     iterate array<double>, estimate array<double>, sq_distance double, gap double"""
@@ -65,9 +65,9 @@ def train_problems(
     sized = join_summary(terms, large.select("problem_id", shards), ["problem_id"], "left")
     shard = random_index(F.col("shards"), training.seed, "shard", "term_id")
     sharded = sized.where(F.col("shards").isNotNull()).withColumn("shard", shard)
-    maps = group_across_tasks(sharded, "problem_id", "shard").applyInArrow(
-        lambda own: _pass_maps(own, training), _PASS_MAPS
-    )
+    in_turn = F.hash("problem_id") + F.col("shard")
+    groups = group_across_tasks(sharded, "problem_id", "shard", number=in_turn)
+    maps = groups.applyInArrow(lambda own: _pass_maps(own, training), _PASS_MAPS)
     for level in reversed(range(math.ceil(math.log(most_shards, _MAPS_PER_PRODUCT)))):
         neighbours = maps.withColumn("span", F.floor(F.col("turn") * (_MAPS_PER_PRODUCT**level - 1)))
         groups = group_across_tasks(neighbours, "problem_id", "method", "epoch", "span")

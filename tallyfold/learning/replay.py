@@ -17,6 +17,7 @@ from tallyfold.functions.numeric import floor_div
 from tallyfold.learning.steps import STEP_KEYS, by_step, complete_transitions
 from tallyfold.operators.running import row_numbers
 from tallyfold.operators.sizing import group_across_tasks
+from tallyfold.operators.skew import HotKeys
 
 CAPACITY = 20_000
 WARMUP = 200
@@ -28,7 +29,7 @@ _BATCHED = ("obs", "action", "reward", "next_obs", "done")
 
 def numbered_transitions(log: DataFrame) -> DataFrame:
     """The complete training transitions, with their `position` in their agent's log from 1."""
-    return row_numbers(complete_transitions(log), ["agent_id"], by_step(), "position")
+    return row_numbers(complete_transitions(log), ["agent_id"], by_step(), "position", HotKeys(log, ["agent_id"]))
 
 
 class Replay(NamedTuple):

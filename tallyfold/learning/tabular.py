@@ -20,6 +20,7 @@ from tallyfold.functions.numeric import floor_div
 from tallyfold.learning.steps import by_step
 from tallyfold.operators.joins import apply_to_matches, join_summary
 from tallyfold.operators.running import row_numbers
+from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.results import arrow_schema
 from tallyfold.sources.workspace import stage
 
@@ -81,31 +82,30 @@ class Rule(NamedTuple):
         return np.linalg.multi_dot(rows.reshape(_LANES, -1, N_PAIRS)[::-1, :N_PAIRS])
 
 
-def has_long_logs(log: DataFrame, stretch_steps: int) -> bool:
-    """Whether any agent has more rows than one stretch holds. This reads a single column."""
-    return not log.groupBy("agent_id").count().where(F.col("count") > stretch_steps).isEmpty()
-
-
 def learn_in_order(
-    lessons: DataFrame, starts: DataFrame, keys: Sequence[str], rule: Rule, stretch_steps: int | None
+    lessons: DataFrame, starts: DataFrame, keys: Sequence[str], rule: Rule, long_logs: HotKeys
 ) -> DataFrame:
     """For each learner in `starts`, its flat table `q` after its lessons, and its `visits` per pair.
 
-    `keys` name a learner in both inputs. `stretch_steps` may be None only if no log is known to be long.
+    `keys` name a learner in both inputs. The `long_logs` are cut into stretches of their limit.
     """
     if rule.name not in RULES:
         raise ValueError(f"unknown rule {rule.name!r}; choose from {RULES}")
-    keys = list(keys)
-    steps = as_pairs(lessons).select(*keys, "episode", "step_no", "pair", "reward", "follower")
-    first = starts.select(*keys, F.lit(0).cast("bigint").alias("stretch"), "q")
-    if stretch_steps is None:
-        ends = _run_stretches(first, steps.withColumn("stretch", F.lit(0).cast("bigint")), keys, rule)
-        return ends.select(*keys, F.col("end").alias("q"), "visits")
+    keys, whole = list(keys), F.lit(0).cast("bigint").alias("stretch")
+    steps = as_pairs(lessons).select(*keys, whole, "episode", "step_no", "pair", "reward", "follower")
+    starts, is_long = starts.select(*keys, whole, "q"), long_logs.may_be_hot()
+    short = _run_stretches(starts.where(~is_long), steps.where(~is_long), keys, rule)
+    tables = short.select(*keys, F.col("end").alias("q"), "visits")
+    if not long_logs:
+        return tables
+    return tables.union(_learn_in_stretches(steps.where(is_long), starts.where(is_long), keys, rule, long_logs.limit))
+
 
+def _learn_in_stretches(steps: DataFrame, starts: DataFrame, keys: list[str], rule: Rule, length: int) -> DataFrame:
     numbered = row_numbers(steps, keys, by_step(), "number")
-    steps = stage(numbered.withColumn("stretch", floor_div(F.col("number") - 1, stretch_steps)).drop("number"))
+    steps = stage(numbered.withColumn("stretch", floor_div(F.col("number") - 1, length)).drop("number"))
     later = steps.where(F.col("stretch") > 0).select(*keys, "stretch").distinct()
-    guesses, finished = first.unionByName(later.join(starts.select(*keys, "q"), keys)), None
+    guesses, finished = starts.unionByName(later.join(starts.select(*keys, "q"), keys)), None
     while True:
         chained = stage(_chain_stretches(_run_stretches(guesses, steps, keys, rule), keys, rule))
         settled = chained.where(F.col("stretch").isNull()).select(*keys, "q", "visits")

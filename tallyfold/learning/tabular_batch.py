@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrow import to_lists, to_vector
 from tallyfold.learning.steps import by_step
 from tallyfold.learning.tabular import N_ACTIONS, N_PAIRS, RULES, as_pairs
-from tallyfold.operators.running import Ordering, row_numbers
+from tallyfold.operators.running import row_numbers
+from tallyfold.operators.skew import HotKeys
 
 _CONVERGED_MOVEMENT = 1e-13
 
@@ -58,7 +59,7 @@ def pooled_table(lessons: DataFrame, rule: str, discount: float) -> tuple[np.nda
             return q, visits.astype(np.int64)
 
 
-def replayed_tables(lessons: DataFrame, rate: float, discount: float, sweeps: int, long_logs: bool) -> DataFrame:
+def replayed_tables(lessons: DataFrame, rate: float, discount: float, sweeps: int, hot: HotKeys) -> DataFrame:
     """Per agent and `rule`, the flat table `q` after sweeps whose targets are fixed beforehand, and `taught`.
 
     Within a sweep, a pair's updates are an exponential average of its targets, in which a step that is
@@ -74,8 +75,7 @@ def replayed_tables(lessons: DataFrame, rate: float, discount: float, sweeps: in
         agent = pa.repeat(rows["agent_id"][0], len(RULES))
         return pa.table({"rule": RULES, "agent_id": agent, "q": to_lists(tables), "taught": to_lists(taught)})
 
-    in_log = by_step() if long_logs else Ordering(by_step().columns, blocks=[])
-    numbered = row_numbers(as_pairs(lessons), ["agent_id", "pair"], in_log.reversed(), "from_last")
+    numbered = row_numbers(as_pairs(lessons), ["agent_id", "pair"], by_step().reversed(), "from_last", hot)
     weighted = numbered.withColumn("weight", rate * F.pow(F.lit(1 - rate), F.col("from_last") - 1))
     sums = _reduce(weighted, F.col("weight"), "agent_id")
     schema = "rule string, agent_id bigint, q array<double>, taught array<boolean>"

@@ -1,56 +1,24 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.sizing import fits_broadcast, group_across_tasks, spread, task_count
+from tallyfold.operators.skew import HotKeys, cut_into_tiles, hot_key_rows
 from tallyfold.sources.results import arrow_schema
 from tallyfold.sources.workspace import stage
 
-ROWS_PER_SALT = 500_000
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/100,000 of the rows and stays unsplit.
-MAX_HOT_KEYS = 100_000
+_TILE_ROWS = 4_000
 
 
-class Salting:
-    """Splits each key that has over `rows_per_salt` of the `counted` rows into parts of about that size.
-
-    One side of a join is dealt out over the parts and the other is copied to all of them, so every pair
-    of rows with equal keys meets in exactly one part. All other keys have the single part 0.
-    """
-
-    def __init__(self, counted: DataFrame, keys: Sequence[str], rows_per_salt: int, column: str = "_salt"):
-        self.column = column
-        self._key_hash = F.xxhash64(*keys)
-        self._hot_keys = (
-            counted.groupBy(self._key_hash.alias("_hot_key"))
-            .count()
-            .where(F.col("count") > rows_per_salt)
-            .orderBy(F.desc("count"), "_hot_key")
-            .limit(MAX_HOT_KEYS)
-            .select("_hot_key", F.ceil(F.col("count") / rows_per_salt).alias("_parts"))
-        )
-
-    def deal(self, rows: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
-        """Put each row in one part of its key, by the hash of its unique `identity` if it has one."""
-        if identity:
-            rows = rows.withColumn(self.column, F.xxhash64(F.lit(self.column), *identity))
-        else:
-            # Identical copies differ only by position, and the sort gives a retried task the same positions.
-            ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
-            rows = ordered.withColumn(self.column, F.xxhash64(F.monotonically_increasing_id()))
-        return self._salted(rows, lambda parts: F.pmod(self.column, parts))
-
-    def copy(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every part of its key."""
-        return self._salted(rows, lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-
-    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
-        sized = rows.join(F.broadcast(self._hot_keys), self._key_hash == F.col("_hot_key"), "left")
-        return sized.withColumn(self.column, salt(F.coalesce("_parts", F.lit(1)))).drop("_hot_key", "_parts")
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which none of these columns is null. Unlike `dropna`, this reaches a Parquet scan."""
+    return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
 
 
 def join_on(
@@ -67,19 +35,16 @@ def join_on(
 
 
 def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    null_safe: bool = False,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
 ) -> DataFrame:
     """Join rows to a table with few rows per key: by broadcast if it fits, else with hot keys salted."""
     if fits_broadcast(lookup):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe)
-    salting = Salting(rows, keys, rows_per_salt)
-    joined = join_on(salting.deal(rows), salting.copy(lookup), [*keys, salting.column], how, null_safe)
-    return joined.drop(salting.column)
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return join_on(rows, lookup, keys, how, null_safe)
+    salted = hot.deal(rows, "_salt"), hot.copy(lookup, "_salt")
+    return join_on(*salted, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -92,31 +57,41 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_lookup(rows, measured, keys, how, null_safe=True)
 
 
-def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 4_000) -> DataFrame:
+def tile_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task may be given from each side of a join that pairs them all."""
+    return min(_TILE_ROWS, hot_key_rows(spark))
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join where keys can repeat on both sides, so that the result can dwarf its inputs.
 
     A hot key is cut into tiles of about `tile_rows` rows from each side, which different tasks join.
     """
-    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    spark = left.sparkSession
+    left, right = with_keys(left, keys), with_keys(right, keys)
     if fits_broadcast(right):
         return join_on(spread(left), F.broadcast(right), keys)
-    left, right, tile = cut_into_tiles(left, right, keys, tile_rows)
-    tasks = task_count(left.sparkSession)
-    left, right = left.repartition(tasks, *keys, *tile), right.repartition(tasks, *keys, *tile)
+    hot = (HotKeys(side, keys, tile_rows(spark)) for side in (left, right))
+    *sides, tile = cut_into_tiles(left, right, *hot)
+    left, right = (side.repartition(task_count(spark), *keys, *tile) for side in sides)
     return join_on(left, right.hint("merge"), [*keys, *tile]).drop(*tile)
 
 
-def cut_into_tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int, identity: Sequence[str] = ()
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt both sides by their own hot keys. Returns them with the two columns that name a key's tile."""
-    across = Salting(left, keys, tile_rows, "_left_part")
-    down = Salting(right, keys, tile_rows, "_right_part")
-    return (
-        down.copy(across.deal(left, identity)),
-        across.copy(down.deal(right, identity)),
-        [across.column, down.column],
-    )
+def apply_with_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: HotKeys,
+    identity: Sequence[str],
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call `function` with a bounded part of a key's rows and the key's lookup row, until all rows have met it.
+
+    A wide lookup row, such as a matrix, is thus sent once per part, where a join would attach it to every row.
+    """
+    salted = hot.deal(rows, "_salt", identity), hot.copy(lookup, "_salt")
+    return apply_to_matches(*salted, [key, "_salt"], function, schema)
 
 
 def apply_to_matches(
@@ -126,10 +101,12 @@ def apply_to_matches(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     keep_unmatched: bool = False,
+    number: Column | None = None,
 ) -> DataFrame:
     """Call `function` with both sides' rows of each key that both have. The keys must bound the groups.
 
-    With `keep_unmatched`, it is also called for the keys that only the left side has.
+    With `keep_unmatched`, it is also called for the keys that only the left side has. For `number`, see
+    `group_across_tasks`.
     """
     fields = arrow_schema(schema)
 
@@ -139,5 +116,5 @@ def apply_to_matches(
 
     # New column identities keep the sides apart when both derive from one table.
     right = right.select([F.col(name).alias(name) for name in right.columns])
-    sides = group_across_tasks(left, *keys).cogroup(group_across_tasks(right, *keys))
-    return sides.applyInArrow(if_matched, schema)
+    left_groups, right_groups = (group_across_tasks(side, *keys, number=number) for side in (left, right))
+    return left_groups.cogroup(right_groups).applyInArrow(if_matched, schema)

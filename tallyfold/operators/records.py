@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.joins import join_many, join_summary
+from tallyfold.operators.joins import join_many, join_summary, with_keys
 from tallyfold.operators.running import by_id, row_numbers
 
 
@@ -24,7 +24,7 @@ def fill_from_siblings(records: DataFrame, key: str, id_column: str, value: str)
     has_gap = F.col(key).isNotNull() & F.col(value).isNull()
     gaps = records.where(has_gap)
     donors = (
-        records.dropna(subset=[key, value])
+        with_keys(records, [key, value])
         .groupBy(key)
         .agg(F.min_by(value, id_column).alias(value), F.min(id_column).alias("donor_id"))
         .join(gaps.select(key).distinct(), key, "left_semi")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numeric import add_known
 from tallyfold.functions.times import epoch_micros
+from tallyfold.operators.skew import HotKeys
 
 
 class Ordering(NamedTuple):
     """The columns that order a key's rows, and how to cut that order into blocks.
 
     `blocks` go from coarse to fine, and none may decrease along the order. A window then holds either
-    the rows of one finest block or the totals of the blocks within one coarser block. Keys that are known
-    to be short need no blocks.
+    the rows of one finest block or the totals of the blocks within one coarser block.
     """
 
     columns: Sequence[str]
@@ -43,14 +43,17 @@ def by_date(column: str) -> Ordering:
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], ordering: Ordering, sums: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], ordering: Ordering, sums: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:
     """Add, under each name in `sums`, the sum of its value over the key's rows up to and including this one.
 
     Keys and order columns must be non-null and together unique. Null values are skipped, so a sum is null
-    until the first value.
+    until the first value. Blocks cost a second pass for their totals; if the `hot` keys are known, only those
+    are cut into blocks.
     """
-    blocks = {f"_block{level}": block for level, block in enumerate(ordering.blocks)}
+    levels = ordering.blocks if hot or hot is None else []
+    is_cut = hot.may_be_hot() if hot else F.lit(True)
+    blocks = {f"_block{level}": F.coalesce(F.when(is_cut, block), F.lit(0)) for level, block in enumerate(levels)}
     place = [*keys, *blocks]
     blocked = rows.withColumns(blocks)
 
@@ -60,14 +63,16 @@ def running_sums(
         return within
 
     counted = {**sums, "_rows": F.lit(1)}
-    totals = blocked.groupBy(place).agg(*(F.sum(value).alias(name) for name, value in counted.items()))
+    totals = blocked.where(is_cut).groupBy(place).agg(*(F.sum(value).alias(name) for name, value in counted.items()))
     earlier = _sums_before(totals, list(keys), list(blocks), list(counted), ordering.descending)
     return _add_earlier(within, earlier, place, list(sums)).select(*rows.columns, *sums)
 
 
-def row_numbers(rows: DataFrame, keys: Sequence[str], ordering: Ordering, name: str) -> DataFrame:
+def row_numbers(
+    rows: DataFrame, keys: Sequence[str], ordering: Ordering, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Number each key's rows from 1, as a bigint."""
-    return running_sums(rows, keys, ordering, {name: F.lit(1)})
+    return running_sums(rows, keys, ordering, {name: F.lit(1)}, hot)
 
 
 def _sums_before(

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import apply_to_matches
 from tallyfold.operators.sizing import spread
+from tallyfold.operators.skew import numbered_copies
 from tallyfold.sources.results import arrow_schema, result_rows
 
 Scorer = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 BROADCAST_BYTES = 32 * 2**20
 TILE_ROWS = 65_536
+_LEAST_TILES_PER_CORE = 2
 
 
 def apply_models(
@@ -57,18 +59,18 @@ def _apply_in_tiles(
     rows: DataFrame, row_keys: Sequence[str], models: DataFrame, model_parts: int, score: Scorer, schema: str
 ) -> DataFrame:
     row_parts = max(1, math.ceil(rows.count() / TILE_ROWS))
-    enough_tiles = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    model_parts = max(model_parts, math.ceil(enough_tiles / row_parts))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    model_parts = max(model_parts, _LEAST_TILES_PER_CORE * cores // row_parts)
 
     def tiled(side: DataFrame, keys: Sequence[str], own: str, parts: int, other: str, others: int) -> DataFrame:
-        dealt = side.withColumn(own, F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+        dealt = side.withColumn(own, F.pmod(F.xxhash64(*keys), F.lit(parts)))
+        return numbered_copies(dealt, F.lit(others), others, other)
 
     tile = ["_row_part", "_model_part"]
-    result_schema = arrow_schema(schema)
+    row_columns, model_columns, result_schema = rows.columns, models.columns, arrow_schema(schema)
 
     def score_tile(some_rows: pa.Table, some_models: pa.Table) -> pa.Table:
-        scored = score(some_models.drop_columns(tile), some_rows.drop_columns(tile).to_batches())
+        scored = score(some_models.select(model_columns), some_rows.select(row_columns).to_batches())
         return pa.Table.from_batches([batch.cast(result_schema) for batch in scored], result_schema)
 
     return apply_to_matches(
@@ -77,4 +79,5 @@ def _apply_in_tiles(
         tile,
         score_tile,
         schema,
+        number=F.col(tile[0]) * model_parts + F.col(tile[1]),
     )

@@ -1,6 +1,7 @@
 """Size checks and task counts."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 # Parquet is read in whole row groups, which are about this large by default.
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -28,6 +29,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES // 2 else rows
 
 
-def group_across_tasks(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group for a costly function. Adaptive execution would merge tasks by their bytes, not by their work."""
-    return rows.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
+def group_across_tasks(rows: DataFrame, *keys: str, number: Column | None = None) -> GroupedData:
+    """Group for a costly function. Adaptive execution would merge tasks by their bytes, not by their work.
+
+    Groups go to tasks by hash, which is uneven if they are few. A `number` that counts them deals them in turn.
+    """
+    tasks = task_count(rows.sparkSession)
+    if number is None:
+        return rows.repartition(tasks, *keys).groupBy(*keys)
+    dealt = rows.withColumn("_task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, F.col("_task")).groupBy("_task", *keys)

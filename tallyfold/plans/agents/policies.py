@@ -9,6 +9,7 @@ from tallyfold.learning.steps import STEP_KEYS, by_step, distinct_steps, trainin
 from tallyfold.learning.tabular import N_ACTIONS
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.running import row_numbers
+from tallyfold.operators.skew import HotKeys
 from tallyfold.plans.agents.q_networks import action_values
 from tallyfold.sources.inputs import read_input, read_saved_models
 
@@ -71,7 +72,7 @@ def epsilon_decay_assign(
     """An action for every training observation from every saved network; an agent explores less with each call."""
     log = training_steps(read_input(spark, data_dir, "pole_transitions"))
     observed = distinct_steps(log.where(F.col("obs").isNotNull()).select(*STEP_KEYS, "obs"))
-    calls = row_numbers(observed, ["agent_id"], by_step(), "call")
+    calls = row_numbers(observed, ["agent_id"], by_step(), "call", HotKeys(log, ["agent_id"]))
     chance = F.greatest(F.lit(least_epsilon), epsilon - (F.col("call") - 1) * decay)
     advised = action_values(calls, read_saved_models(spark, data_dir, "dqn")).withColumn("epsilon", chance)
     chosen = _choose(advised, F.col("epsilon"), F.col("best_action"), LAYER_SIZES[-1], seed)

@@ -12,12 +12,12 @@ from tallyfold.learning.tabular import (
     STRETCH_STEPS,
     Rule,
     by_state_and_action,
-    has_long_logs,
     learn_in_order,
 )
 from tallyfold.learning.tabular_batch import pooled_table, replayed_tables
 from tallyfold.operators.joins import join_summary
 from tallyfold.operators.scoring import with_each_model
+from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.inputs import read_input, read_saved_models
 from tallyfold.sources.results import result_rows
 from tallyfold.sources.tables import Output, Table
@@ -36,15 +36,11 @@ LEARNER_KEYS = ["model_name", "agent_id"]
 _GREEDY_MARGIN = 1e-9
 
 
-def _stretch_steps(log: DataFrame, stretch_steps: int) -> int | None:
-    return stretch_steps if has_long_logs(log, stretch_steps) else None
-
-
 def train_agents(log: DataFrame, rule: Rule, stretch_steps: int = STRETCH_STEPS) -> DataFrame:
     """Each agent's table, learnt from zero: `q`, `visits` and `is_greedy` per state and action."""
     log = training_steps(log)
     starts = log.select("agent_id").distinct().withColumn("q", F.array_repeat(F.lit(0.0), N_PAIRS))
-    tables = learn_in_order(lessons(log), starts, ["agent_id"], rule, _stretch_steps(log, stretch_steps))
+    tables = learn_in_order(lessons(log), starts, ["agent_id"], rule, HotKeys(log, ["agent_id"], stretch_steps))
     is_greedy = F.transform(
         "q", lambda q, pair: q >= F.array_max(F.slice("q", pair - pair % N_ACTIONS + 1, N_ACTIONS)) - _GREEDY_MARGIN
     )
@@ -86,9 +82,7 @@ def restore_q_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select("model_name", F.flatten("q_table").alias("q"))
 
 
-def continue_learning(
-    learners: Table, log: DataFrame, goals: DataFrame, rule: Rule, stretch_steps: int | None
-) -> None:
+def continue_learning(learners: Table, log: DataFrame, goals: DataFrame, rule: Rule, long_logs: HotKeys) -> None:
     """Take each stored learner from its `last_episode` to its agent's `goal` episode, in one upsert.
 
     Table and progress are stored together, so however often this is stopped, no step is learnt twice.
@@ -98,7 +92,7 @@ def continue_learning(
     spans = behind.select(*LEARNER_KEYS, "last_episode", "goal")
     due = (done.isNull() | (F.col("episode") > done)) & (F.col("episode") <= F.col("goal"))
     pending = join_summary(lessons(log), spans, ["agent_id"]).where(due)
-    learnt = learn_in_order(pending, behind, LEARNER_KEYS, rule, stretch_steps).join(goals, "agent_id")
+    learnt = learn_in_order(pending, behind, LEARNER_KEYS, rule, long_logs).join(goals, "agent_id")
     learners.upsert(learnt.select(*LEARNER_KEYS, F.col("goal").alias("last_episode"), "q"))
 
 
@@ -124,10 +118,10 @@ def q_learning_resume(
     new = starts.join(learners.read(), LEARNER_KEYS, "left_anti")
     learners.upsert(new.select(*LEARNER_KEYS, F.lit(None).cast("int").alias("last_episode"), "q"))
 
-    rule, stretch_steps = Rule("q_learning", rate, discount), _stretch_steps(log, STRETCH_STEPS)
+    rule, long_logs = Rule("q_learning", rate, discount), HotKeys(log, ["agent_id"], STRETCH_STEPS)
     for left in reversed(range(saves)):
         goal = F.col("last") - F.ceil((F.col("last").cast("bigint") - F.col("first")) * left / saves)
-        continue_learning(learners, log, agents.select("agent_id", goal.cast("int").alias("goal")), rule, stretch_steps)
+        continue_learning(learners, log, agents.select("agent_id", goal.cast("int").alias("goal")), rule, long_logs)
     return by_state_and_action(learners.read(), LEARNER_KEYS, "q")
 
 
@@ -136,7 +130,7 @@ def td_replay_sweeps(
 ) -> DataFrame:
     """Each agent's taught values after replaying its log in batch sweeps, under both rules."""
     log = training_steps(read_input(spark, data_dir, "grid_steps"))
-    tables = replayed_tables(lessons(log), rate, discount, sweeps, has_long_logs(log, STRETCH_STEPS))
+    tables = replayed_tables(lessons(log), rate, discount, sweeps, HotKeys(log, ["agent_id"]))
     return by_state_and_action(tables, ["rule", "agent_id"], "q", "taught").where("taught").drop("taught")
 
 

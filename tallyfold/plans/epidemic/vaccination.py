@@ -1,11 +1,12 @@
 """Cumulative vaccinations and the share of the population that they cover."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numeric import percent, whole_percent
-from tallyfold.operators.joins import join_lookup, join_many
+from tallyfold.operators.joins import join_lookup, join_many, tile_rows, with_keys
 from tallyfold.operators.running import by_date, running_sums
+from tallyfold.operators.skew import HotKeys
 from tallyfold.plans.epidemic.panels import DAY_KEYS, detail_rows, of_location, read_deaths, read_vaccinations
 from tallyfold.sources.catalog import publish_view, rebuild_table
 from tallyfold.sources.tables import Output
@@ -19,7 +20,7 @@ STORED_TOTALS = """
 
 def reports_per_day(deaths: DataFrame) -> DataFrame:
     """How many rows the deaths panel has for each location and date."""
-    return deaths.dropna(subset=DAY_KEYS).groupBy(DAY_KEYS).agg(F.count("*").alias("n_reports"))
+    return with_keys(deaths, DAY_KEYS).groupBy(DAY_KEYS).agg(F.count("*").alias("n_reports"))
 
 
 def doses_per_day(vaccinations: DataFrame, reports: DataFrame) -> DataFrame:
@@ -32,18 +33,30 @@ def doses_per_day(vaccinations: DataFrame, reports: DataFrame) -> DataFrame:
     return doses.join(reports, DAY_KEYS).select(*DAY_KEYS, day_total)
 
 
-def accumulate_doses(days: DataFrame) -> DataFrame:
-    """Add each location's running total to its days; it is null until the first reported count."""
-    total = {"cumulative_vaccinations": F.col("day_vaccinations")}
-    return running_sums(days, ["location"], by_date("date"), total)
-
-
 def cumulative_vaccinations(vaccinations: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Join the panels on location and date and add the running total. Rows of one day share their total."""
-    totals = accumulate_doses(doses_per_day(vaccinations, reports_per_day(deaths))).drop("day_vaccinations")
-    populations = join_lookup(deaths.select(*DAY_KEYS, "population").dropna(subset=DAY_KEYS), totals, DAY_KEYS)
-    pairs = join_many(populations, vaccinations.select("continent", *DAY_KEYS, "new_vaccinations"), DAY_KEYS)
-    return pairs.select("continent", *DAY_KEYS, "population", "new_vaccinations", "cumulative_vaccinations")
+    """Join the panels on location and date and add each location's running total of doses.
+
+    Rows of one day share their total, which is null until the first reported count.
+    """
+    vaccinations = with_keys(vaccinations, DAY_KEYS).select("continent", *DAY_KEYS, "new_vaccinations")
+    deaths = with_keys(deaths, DAY_KEYS).select(*DAY_KEYS, "population")
+    locations = vaccinations.select("location").union(deaths.select("location"))
+    crowded = HotKeys(locations, ["location"], tile_rows(deaths.sparkSession))
+    is_crowded = crowded.may_be_hot()
+
+    so_far = F.sum("new_vaccinations").over(Window.partitionBy("location").orderBy("date"))
+    pairs = vaccinations.where(~is_crowded).join(deaths.where(~is_crowded), DAY_KEYS)
+    totals = pairs.withColumn("cumulative_vaccinations", so_far)
+    if crowded:
+        totals = totals.unionByName(_spread_out(vaccinations.where(is_crowded), deaths.where(is_crowded)))
+    return totals.select("continent", *DAY_KEYS, "population", "new_vaccinations", "cumulative_vaccinations")
+
+
+def _spread_out(vaccinations: DataFrame, deaths: DataFrame) -> DataFrame:
+    """The same for locations too large for one task: totals come from one row per day and are joined back."""
+    days = doses_per_day(vaccinations, reports_per_day(deaths))
+    summed = running_sums(days, ["location"], by_date("date"), {"cumulative_vaccinations": F.col("day_vaccinations")})
+    return join_many(join_lookup(deaths, summed.drop("day_vaccinations"), DAY_KEYS), vaccinations, DAY_KEYS)
 
 
 def vaccination_rate_view(

@@ -14,9 +14,11 @@ from tallyfold.functions.prices import (
     payload_entries,
 )
 from tallyfold.functions.times import from_epoch_micros, iso_minute, minutes
+from tallyfold.operators.sizing import spread
 from tallyfold.plans.prices.dips import WINDOW_MINUTES, judge_dips
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
+from tallyfold.sources.workspace import stage
 
 __all__ = ["price_alert_flow", "price_payload_parse", "price_request_windows"]
 
@@ -99,7 +101,8 @@ def price_request_windows(
 def price_payload_parse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unpack the raw responses into one row per tick. Unusable responses go to `quarantine` with their fault."""
     responses = read_input(spark, data_dir, "price_polls").dropDuplicates(RESPONSE_KEYS)
-    checked = check_responses(responses)
+    # Parsed once for both results; only the faulty responses still need their text.
+    checked = stage(check_responses(responses).withColumn("body", F.when(F.col("fault").isNotNull(), F.col("body"))))
     Output(spark, output_dir).replace("quarantine", faulty_responses(checked))
     return response_ticks(good_responses(checked))
 
@@ -134,7 +137,7 @@ def price_alert_flow(
     responses = read_input(spark, data_dir, "price_polls")
     if coins is not None:
         responses = responses.where(F.col("coin").isin(*coins))
-    outcomes = output.replace("outcomes", poll_outcomes(responses, threshold))
+    outcomes = output.replace("outcomes", poll_outcomes(spread(responses), threshold))
     output.replace("failed_polls", outcomes.where(F.col("outcome") == "failed").select(POLL_KEYS))
 
     dips = outcomes.where(F.col("outcome") == "dip").select(*POLL_KEYS, "dip_pct", "message")

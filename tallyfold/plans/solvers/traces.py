@@ -8,6 +8,7 @@ from tallyfold.learning.quadratic import DIMENSION, solve_problems, with_deviati
 from tallyfold.operators.groups import histogram, mean_plus_deviation, slope_through_origin
 from tallyfold.operators.joins import join_summary
 from tallyfold.operators.running import by_counter, running_sums
+from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.workspace import stage
 
@@ -52,23 +53,26 @@ def _by_position(averages: DataFrame, *keys: str) -> DataFrame:
     return spelled_out.select(*keys, (F.col("index") + 1).alias("pos"), "n_epochs", "mean_x", "mean_step")
 
 
-def running_averages(traces: DataFrame) -> DataFrame:
+def running_averages(traces: DataFrame, hot: HotKeys) -> DataFrame:
     """Per row, its run's `n_epochs`, mean iterate `mean_x` and `mean_step` up to and including that epoch."""
     sums = {"n_epochs": F.lit(1), **{f"sum_{name}": F.col(name) for name in ("step_size", *_COORDINATES)}}
-    summed = running_sums(_distinct_iterates(traces), ["run_id"], by_counter("epoch"), sums)
+    summed = running_sums(_distinct_iterates(traces), ["run_id"], by_counter("epoch"), sums, hot)
     mean_step, *mean_x = (F.col(f"sum_{name}") / F.col("n_epochs") for name in ("step_size", *_COORDINATES))
     means = F.array(*mean_x).alias("mean_x"), mean_step.alias("mean_step")
     return summed.select(*ROW_KEYS, *RUN_KIND, "step_size", "n_epochs", *means)
 
 
 def _averaged_deviations(traces: DataFrame, problems: DataFrame, *carried: str) -> DataFrame:
-    averages = running_averages(traces).select(*ROW_KEYS, "problem_id", *carried, "mean_x")
-    return with_deviations(averages, "mean_x", problems, traces)
+    # A run belongs to one problem, so the hot problems include every long run.
+    hot = HotKeys(traces, ["problem_id"])
+    averages = running_averages(traces, hot).select(*ROW_KEYS, "problem_id", *carried, "mean_x")
+    return with_deviations(averages, "mean_x", problems, hot)
 
 
 def iterate_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running mean of iterates and step sizes along every run, one row per epoch and position."""
-    return _by_position(running_averages(_read_traces(spark, data_dir)), *ROW_KEYS)
+    traces = _read_traces(spark, data_dir)
+    return _by_position(running_averages(traces, HotKeys(traces, ["run_id"])), *ROW_KEYS)
 
 
 def iterate_suffix_average(spark: SparkSession, data_dir: str, fraction: float = 0.5) -> DataFrame:
@@ -89,7 +93,7 @@ def quadratic_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full objective of its problem at every logged iterate."""
     traces = _read_traces(spark, data_dir)
     iterates = traces.select(*ROW_KEYS, "problem_id", "x").dropDuplicates(ROW_KEYS)
-    measured = with_deviations(iterates, "x", _read_problems(spark, data_dir), traces)
+    measured = with_deviations(iterates, "x", _read_problems(spark, data_dir), HotKeys(traces, ["problem_id"]))
     return measured.select(*ROW_KEYS, "problem_id", "n_terms", (F.col("minimum") + F.col("gap")).alias("objective"))
 
 
@@ -122,7 +126,7 @@ def final_deviation_histogram(spark: SparkSession, data_dir: str, bins: int = 10
     """Histograms of the runs' final squared distance and squared gap, per problem, method and schedule."""
     traces = _read_traces(spark, data_dir)
     runs = _distinct_iterates(traces).groupBy("run_id", *RUN_KIND).agg(F.max("epoch").alias("epoch"), _mean_iterate())
-    finals = with_deviations(runs, "mean_x", _read_problems(spark, data_dir), traces)
+    finals = with_deviations(runs, "mean_x", _read_problems(spark, data_dir), HotKeys(traces, ["problem_id"]))
     measured = stage(finals.select(*RUN_KIND, "sq_distance", (F.col("gap") * F.col("gap")).alias("sq_gap")))
     metrics = measured.unpivot(RUN_KIND, ["sq_distance", "sq_gap"], "metric", "value")
     return histogram(metrics, [*RUN_KIND, "metric"], "value", bins).withColumnRenamed("count", "n_runs")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyfold.operators.skew import HOT_KEY_SETTING
 from tallyfold.session import open_session
 from tallyfold.sources.schemas import INPUTS
 from tests.awkward_rows import awkward_tables
@@ -32,9 +33,9 @@ def _changed(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 
 
 @pytest.fixture
-def no_broadcast(spark) -> Iterator[None]:
-    """Makes small inputs take the plans that large ones do."""
-    with _changed(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+def large_table_plans(spark) -> Iterator[None]:
+    """Makes small inputs take the plans of large, skewed ones: nothing fits a broadcast, and three rows are hot."""
+    with _changed(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), _changed(spark, HOT_KEY_SETTING, "2"):
         yield
 
 

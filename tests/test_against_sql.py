@@ -25,7 +25,7 @@ def test_sample_data(spark, small_dir, job, sql):
 
 
 @each_job
-@pytest.mark.usefixtures("no_broadcast", "daylight_saving_zone")
+@pytest.mark.usefixtures("large_table_plans", "daylight_saving_zone")
 def test_awkward_rows_through_the_plans_for_large_tables(spark, awkward_dir, job, sql):
     assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
 

@@ -42,8 +42,8 @@ def test_an_epoch_equals_single_row_steps(method, passes):
             gradient, own_hessian = 0.2 * beta - p * row, p * (1 - p) * np.outer(row, row) + 0.2 * np.eye(5)
             beta, hessian, drift = beta - 0.05 * gradient, hessian + own_hessian, drift + own_hessian @ gradient / 2
         mean_end += beta * len(visits) / 103
-    sums = Descent(7, 0.2, 103 // passes).block_sums(0, signed, method, start, 2, 0.05, measure_bias=True)
-    epoch = Epoch.from_sums(sums, 5)
+    sums = Descent(7, 0.2, 103 // passes).block_sums(0, signed, METHODS, np.tile(start, (4, 1)), 2, 0.05, True)
+    epoch = Epoch.from_sums(sums[METHODS.index(method)], 5)
     assert epoch.visits == 103 and epoch.iterate == pytest.approx(mean_end)
     assert epoch.bias_direction == pytest.approx(np.linalg.solve(hessian, drift))
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_vector
 from tallyfold.operators.groups import frequent_values, histogram
-from tallyfold.operators.joins import Salting, join_lookup, join_many, join_on
+from tallyfold.operators.joins import join_lookup, join_many, join_on
 from tallyfold.operators.ranking import exact_median, kth_smallest, rank_sorted_files
 from tallyfold.operators.reduction import RowBlocks, reduce_batches
 from tallyfold.operators.running import by_id, running_sums
 from tallyfold.operators.sampling import collect_sample, in_exact_sample, shuffled_positions
 from tallyfold.operators.scoring import with_each_model
+from tallyfold.operators.skew import HotKeys, numbered_copies
 from tallyfold.sources.results import result_rows
 from tests.support import assert_same_rows, tuples
 
@@ -25,25 +26,36 @@ def skewed(spark):
 
 
 def test_salting_spreads_identical_copies_and_leaves_other_keys_whole(skewed):
-    parts = tuples(Salting(skewed, ["key"], 75).deal(skewed).groupBy("key", "_salt").count())
+    parts = tuples(HotKeys(skewed, ["key"], 75).deal(skewed, "_salt").groupBy("key", "_salt").count())
     hot = [count for key, _, count in parts if key == "hot"]
     assert len(hot) == 4 and max(hot) < 110
     assert {salt for key, salt, _ in parts if key != "hot"} == {0}
 
 
-@pytest.mark.usefixtures("no_broadcast")
+def test_a_sample_finds_the_hot_key_and_no_other(spark):
+    rows = spark.range(900_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("key"))
+    assert tuples(rows.where(HotKeys(rows, ["key"]).may_be_hot()).distinct()) == [(None,)]
+    assert not HotKeys(rows.dropna(), ["key"])
+
+
+def test_many_copies_are_each_made_once(spark):
+    copies = numbered_copies(result_rows(spark, [(1,), (700,)], "n int"), F.col("n"), 700, "number")
+    assert tuples(copies) == [(n, number) for n in (1, 700) for number in range(n)]
+
+
+@pytest.mark.usefixtures("large_table_plans")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how, null_safe):
     lookup = result_rows(spark, [("hot", 1), ("hot", 2), (None, 3), ("7", 4), ("absent", 5)], "key string, extra int")
-    salted = join_lookup(skewed, lookup, ["key"], how, null_safe, rows_per_salt=20)
+    salted = join_lookup(skewed, lookup, ["key"], how, null_safe)
     assert_same_rows(salted, join_on(skewed, lookup, ["key"], how, null_safe))
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("large_table_plans")
 def test_tiles_give_every_pair_once_and_share_a_hot_key_among_tasks(skewed):
     other = skewed.withColumnRenamed("value", "other")
-    pairs = join_many(skewed, other, ["key"], tile_rows=40)
+    pairs = join_many(skewed, other, ["key"])
     assert_same_rows(pairs, skewed.join(other, "key"))
     per_task = [count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())]
     assert max(per_task) < 0.5 * sum(per_task)

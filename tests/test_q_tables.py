@@ -68,7 +68,7 @@ def test_resuming_from_saved_tables(spark, data_dir):
     check_resumed(q_tables.q_learning_resume(spark, data_dir), data_dir)
 
 
-@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.usefixtures("large_table_plans")
 def test_reruns_learn_new_episodes_and_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(q_tables, "STRETCH_STEPS", 25)
     write_input(tmp_path, "saved_models", [tuple(row.values()) for row in read_rows(awkward_dir, "saved_models")])
@@ -84,9 +84,10 @@ def test_a_saved_table_of_the_wrong_shape_is_refused(spark, tmp_path):
         q_tables.restore_q_tables(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("stretch_steps", [10, 10**6])
-def test_batch_sweeps_freeze_their_targets(spark, data_dir, monkeypatch, stretch_steps):
-    monkeypatch.setattr(q_tables, "STRETCH_STEPS", stretch_steps)
+@pytest.mark.parametrize("long_logs", [False, True])
+def test_batch_sweeps_freeze_their_targets(spark, data_dir, request, long_logs):
+    if long_logs:
+        request.getfixturevalue("large_table_plans")
     expected = []
     for rule in RULES:
         for agent, lessons in lessons_by_agent(data_dir).items():

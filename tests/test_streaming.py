@@ -59,7 +59,7 @@ def test_rows_in_random_order_over_several_runs(spark, small_dir, tmp_path, job,
 
 
 @each_stream
-@pytest.mark.usefixtures("no_broadcast", "daylight_saving_zone")
+@pytest.mark.usefixtures("large_table_plans", "daylight_saving_zone")
 def test_a_stop_after_every_write(spark, awkward_dir, tmp_path, monkeypatch, job, table, sql):
     deaths_at_rest(awkward_dir, tmp_path, table)
     for part in shuffled_parts(awkward_dir, table, 2):
