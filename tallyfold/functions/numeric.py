@@ -1,4 +1,4 @@
-"""Arithmetic that gives null instead of failing, and rounds the same way everywhere."""
+"""Arithmetic that gives null instead of failing, with one rounding rule throughout."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def is_finite(value: Column | str) -> Column:
 def round_half_away(value: Column, places: int) -> Column:
     """Round a double by its binary value, halves away from zero.
 
-    Spark's `round` goes through the shortest decimal text and so rounds 1.005 up, although the stored
+    Spark's `round` goes through the shortest decimal text and so turns 1.005 into 1.01, although the stored
     double lies below the half. Rankings on rounded rates need one rule that any system can reproduce.
     """
     scale = 10.0**places

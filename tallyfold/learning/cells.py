@@ -81,6 +81,35 @@ def _squared_gap(sketches: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.
     return np.einsum("ij,ij->i", outside, outside)
 
 
+class _BestMatches:
+    """Each query's nearest candidate so far. One matrix product gives a whole tile of squared distances."""
+
+    def __init__(self, queries: np.ndarray, limits: np.ndarray, candidates: np.ndarray):
+        query_squares, candidate_squares = np.vecdot(queries, queries), np.vecdot(candidates, candidates)
+        self.squared, self.nearest = limits**2, np.full(len(queries), -1)
+        self._left = np.column_stack([-2 * queries, np.ones(len(queries)), query_squares])
+        self._right = np.column_stack([candidates, candidate_squares, np.ones(len(candidates))])
+        self._rough_left = self._left.astype(np.float32)
+        precision = (self._left.shape[1] + 2) * np.finfo(np.float32).eps
+        self._rough_error = precision * (2 * (query_squares + candidate_squares.max())).astype(np.float32)
+
+    def compare(self, selected: np.ndarray, members: np.ndarray) -> None:
+        """Try the candidates `members` for the selected queries.
+
+        Single precision is twice as fast and shows that most queries gain nothing. The others are measured again.
+        """
+        all_rows, tile = np.flatnonzero(selected), _TILE_PAIRS // len(members) + 1
+        right = self._right[members]
+        for start in range(0, len(all_rows), tile):
+            rows = all_rows[start : start + tile]
+            rough = (right.astype(np.float32) @ self._rough_left[rows].T).min(axis=0)
+            rows = rows[~(rough > self.squared[rows] + self._rough_error[rows])]
+            squared = self._left[rows] @ right.T
+            closest, least = squared.argmin(axis=1), squared.min(axis=1)
+            better = least < self.squared[rows]
+            self.squared[rows[better]], self.nearest[rows[better]] = least[better], members[closest[better]]
+
+
 def nearest_candidates(
     queries: np.ndarray, limits: np.ndarray, candidates: np.ndarray, sketcher: Sketcher, slack: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -94,27 +123,14 @@ def nearest_candidates(
     home, leaf_of = tree.cell_of(query_sketches), tree.cell_of(candidate_sketches)
     leaves = {leaf: np.flatnonzero(leaf_of == leaf) for leaf in np.unique(leaf_of)}
 
-    left, right = queries - sketcher.centre, candidates - sketcher.centre
-    left = np.column_stack([-2 * left, np.ones(len(left)), (left**2).sum(axis=1)])
-    right = np.column_stack([right, (right**2).sum(axis=1), np.ones(len(right))])
-    best, nearest = limits**2, np.full(len(queries), -1)
-
-    def compare(selected: np.ndarray, members: np.ndarray) -> None:
-        all_rows, tile = np.flatnonzero(selected), _TILE_PAIRS // len(members) + 1
-        for start in range(0, len(all_rows), tile):
-            rows = all_rows[start : start + tile]
-            squared = left[rows] @ right[members].T
-            closest = squared.argmin(axis=1)
-            found = squared[np.arange(len(rows)), closest]
-            better = found < best[rows]
-            best[rows[better]], nearest[rows[better]] = found[better], members[closest[better]]
-
+    best = _BestMatches(queries - sketcher.centre, limits, candidates - sketcher.centre)
     for leaf, members in leaves.items():
-        compare(home == leaf, members)
+        best.compare(home == leaf, members)
     for leaf, members in leaves.items():
         box = candidate_sketches[members]
         gap = _squared_gap(query_sketches, box.min(axis=0), box.max(axis=0))
-        compare((gap * slack**2 < best) & (home != leaf), members)
+        best.compare((gap * slack**2 < best.squared) & (home != leaf), members)
 
     # Inner products lose precision at small distances, so the reported one is measured directly.
-    return nearest, np.where(nearest >= 0, np.linalg.norm(queries - candidates[nearest], axis=1), limits)
+    measured = np.linalg.norm(queries - candidates[best.nearest], axis=1)
+    return best.nearest, np.where(best.nearest >= 0, measured, limits)

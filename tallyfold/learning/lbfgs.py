@@ -9,6 +9,7 @@ import numpy as np
 # Takes the indexes of the unsolved problems and their points; gives their values and gradients.
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
+_log = logging.getLogger(__name__)
 _HISTORY = 20
 _QUIET_STEPS = 3
 _LEAST_CURVATURE = 1e-30
@@ -46,7 +47,7 @@ def minimise_together(
         points[taken] += steps[taken]
         values[taken], gradients[taken] = tried_values[lower], tried_gradients[lower]
         strides[active] = np.where(lower, 1, strides[active] / 2)
-    logging.getLogger(__name__).warning("%d problems still improved after %d passes", strides.astype(bool).sum(), max_passes)
+    _log.warning("%d problems were still improving after %d passes", np.count_nonzero(strides), max_passes)
     return points
 
 

@@ -2,11 +2,12 @@
 
 Single-row steps form a chain that no cluster can share. An epoch's visits are therefore cut into passes
 that all start from the same iterate, and their ends are averaged (Zinkevich and others, 2010). A task walks
-all passes of a block in step, and one Spark job per epoch serves all methods.
+all passes of a block in step, and one Spark job per epoch serves all runs.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.learning.epochs import VisitOrders
+from tallyfold.functions.arrow import to_lists
+from tallyfold.learning.epochs import Run, VisitOrders
 from tallyfold.learning.logistic import doubt, signed_features, summed_hessian
 from tallyfold.operators.reduction import BLOCK_ROWS, RowBlocks, unpack_blocks
 
@@ -29,7 +31,7 @@ def training_blocks(examples: DataFrame, count: int, block_rows: int = BLOCK_ROW
 
 
 class Epoch(NamedTuple):
-    """What one method's epoch gives. `bias_direction` is zero unless the epoch was asked to measure it."""
+    """What one run's epoch gives. `bias_direction` is zero unless the epoch was asked to measure it."""
 
     visits: int
     iterate: np.ndarray
@@ -43,6 +45,22 @@ class Epoch(NamedTuple):
         return cls(int(visits[0]), ends / visits, direction)
 
 
+class Path(NamedTuple):
+    """A run's iterate after every epoch, and its bias direction along the last one."""
+
+    iterates: np.ndarray
+    bias_direction: np.ndarray
+
+
+def _follow(epoch: Callable[..., list[Epoch]], start: np.ndarray, steps: np.ndarray) -> list[Path]:
+    """Call `epoch(starts, number, steps, measure_bias)` for one epoch after another."""
+    iterates = [np.tile(start, (len(steps), 1))]
+    for number, own_steps in enumerate(steps.T, 1):
+        ends = epoch(iterates[-1], number, own_steps, number == steps.shape[1])
+        iterates.append(np.array([end.iterate for end in ends]))
+    return [Path(path, end.bias_direction) for path, end in zip(np.stack(iterates[1:], axis=1), ends)]
+
+
 class Descent(NamedTuple):
     """The settings that all epochs share. A pass has at least `pass_steps` steps if its block has the rows."""
 
@@ -53,86 +71,82 @@ class Descent(NamedTuple):
     def epoch(
         self,
         blocks: RowBlocks,
-        methods: Sequence[str],
+        runs: Sequence[Run],
         starts: np.ndarray,
         number: int,
-        step: float,
-        is_last: bool = False,
+        steps: np.ndarray,
+        measure_bias: bool = False,
     ) -> list[Epoch]:
-        """Run one epoch of each method from its row of `starts`."""
+        """One epoch of each run, from its row of `starts` and with its entry of `steps`, in one Spark job."""
 
         def summarise(block: int, signed: np.ndarray) -> np.ndarray:
-            return self.block_sums(block, signed, methods, starts, number, step, is_last)
+            return self.block_sums(block, signed, runs, starts, number, steps, measure_bias)
 
-        sums = blocks.total(summarise).reshape(len(methods), -1)
-        return [Epoch.from_sums(own, starts.shape[1]) for own in sums]
+        return [Epoch.from_sums(sums, starts.shape[1]) for sums in blocks.total(summarise).reshape(len(runs), -1)]
 
-    def run(
-        self, blocks: RowBlocks, methods: Sequence[str], steps: np.ndarray, n_features: int
-    ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """Each method's end-of-epoch iterates from zero, and its bias direction along the last epoch."""
+    def train(self, blocks: RowBlocks, runs: Sequence[Run], start: np.ndarray, steps: np.ndarray) -> list[Path]:
+        """Take every run from `start` through all epochs. `steps` has a row of step sizes for each run."""
         if blocks.blocks == 1:
-            return self._run_without_barriers(blocks, methods, steps)
-        iterates = [np.zeros((len(methods), n_features))]
-        for number, step in enumerate(steps, 1):
-            ends = self.epoch(blocks, methods, iterates[-1], number, step, number == len(steps))
-            iterates.append(np.array([end.iterate for end in ends]))
-        paths = np.array(iterates[1:]).swapaxes(0, 1)
-        return {method: (path, end.bias_direction) for method, path, end in zip(methods, paths, ends)}
-
-    def _run_without_barriers(
-        self, blocks: RowBlocks, methods: Sequence[str], steps: np.ndarray
-    ) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-        """A lone block has no others to wait for, so a task per method takes it through all epochs."""
+            return self._train_without_barriers(blocks, runs, start, steps)
+        return _follow(partial(self.epoch, blocks, runs), start, steps)
+
+    def _train_without_barriers(
+        self, blocks: RowBlocks, runs: Sequence[Run], start: np.ndarray, steps: np.ndarray
+    ) -> list[Path]:
+        """A lone block has no others to wait for, so the runs are shared out and each task does all their epochs."""
+        tasks = min(len(runs), blocks.packed.sparkSession.sparkContext.defaultParallelism)
+        shares = np.array_split(np.arange(len(runs)), tasks)
+
+        def train_share(share: np.ndarray, block: int, signed: np.ndarray) -> list[Path]:
+            def epoch(*settings) -> list[Epoch]:
+                all_sums = self.block_sums(block, signed, [runs[index] for index in share], *settings)
+                return [Epoch.from_sums(sums, len(start)) for sums in all_sums]
+
+            return _follow(epoch, start, steps[share])
 
         def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for method, (block, signed) in zip(batch["method"].to_pylist(), unpack_blocks(batch)):
-                    path = [np.zeros(signed.shape[1])]
-                    for number, step in enumerate(steps, 1):
-                        is_last = number == len(steps)
-                        (sums,) = self.block_sums(block, signed, [method], path[-1][None], number, step, is_last)
-                        end = Epoch.from_sums(sums, signed.shape[1])
-                        path.append(end.iterate)
-                    result = {"path": np.array(path[1:]).tolist(), "direction": end.bias_direction}
-                    yield pa.RecordBatch.from_pylist([{"method": method, **result}])
-
-        runs = blocks.packed.select("*", F.posexplode(F.lit(list(methods))).alias("task", "method"))
-        schema = "method string, path array<array<double>>, direction array<double>"
-        trained = runs.repartitionById(len(methods), F.col("task")).mapInArrow(train, schema).collect()
-        return {run.method: (np.array(run.path), np.array(run.direction)) for run in trained}
+                for task, block in zip(batch["task"].to_pylist(), unpack_blocks(batch)):
+                    columns = [to_lists(np.array(part)) for part in zip(*train_share(shares[task], *block))]
+                    yield pa.record_batch([shares[task], *columns], ["run", *Path._fields])
+
+        copies = blocks.packed.withColumn("task", F.explode(F.lit(list(range(tasks)))))
+        schema = "run bigint, iterates array<array<double>>, bias_direction array<double>"
+        trained = copies.repartitionById(tasks, F.col("task")).mapInArrow(train, schema).collect()
+        return [Path(np.array(row.iterates), np.array(row.bias_direction)) for row in sorted(trained)]
 
     def block_sums(
         self,
         block: int,
         signed: np.ndarray,
-        methods: Sequence[str],
+        runs: Sequence[Run],
         starts: np.ndarray,
         number: int,
-        step: float,
+        steps: np.ndarray,
         measure_bias: bool,
     ) -> np.ndarray:
-        """Per method, a block's share of an epoch: its visits and the ends of its passes, weighted by length.
+        """Per run, a block's share of an epoch: its visits and the ends of its passes, weighted by length.
 
         With `measure_bias`, the sums of `H g / 2` and of `H` over the visits' Hessians and gradients follow.
         """
         size, passes = len(signed), max(1, len(signed) // self.pass_steps)
-        orders = np.array([VisitOrders(method, size, self.seed, block).of_epoch(number)[0] for method in methods])
-        # Rows of `betas` and runs of `visits` go by pass, then by method, so a short last run is a prefix.
+        orders = np.array([VisitOrders(run, size, self.seed, block).of_epoch(number)[0] for run in runs])
+        # Both arrays go by pass, then by run, so the passes that have one step more come first.
         betas, visits = np.tile(starts, (passes, 1)), orders.T.ravel()
-        shrink, before = 1 - step * self.ridge, []
+        step, before = np.tile(steps, passes)[:, None], []
+        shrink = np.ones_like(betas) - step * self.ridge
         with np.errstate(over="ignore"):
             for first in range(0, len(visits), len(betas)):
                 rows = signed.take(visits[first : first + len(betas)], axis=0)
                 moving = betas[: len(rows)]
                 if measure_bias:
                     before.append(moving.copy())
-                rows *= step / (1 + np.exp(np.vecdot(rows, moving, keepdims=True)))
-                moving *= shrink
+                rows *= step[: len(rows)] / (1 + np.exp(np.vecdot(rows, moving, keepdims=True)))
+                moving *= shrink[: len(rows)]
                 moving += rows
 
         lengths = (size - np.arange(passes) - 1) // passes + 1
-        sums = [np.full(len(methods), size), (lengths @ betas.reshape(passes, -1)).reshape(starts.shape)]
+        sums = [np.full(len(runs), size), (lengths @ betas.reshape(passes, -1)).reshape(starts.shape)]
         if measure_bias:
             paths = np.concatenate(before).reshape(size, *starts.shape).swapaxes(0, 1)
             sums.append([self._bias_sums(signed[order], path) for order, path in zip(orders, paths)])

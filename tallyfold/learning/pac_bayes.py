@@ -9,8 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyfold.functions.arrow import to_vector
 
@@ -71,7 +70,7 @@ def minimise_bound(
     return posterior
 
 
-def weigh_members(losses: DataFrame, ensemble: Sequence[Column | str], member: str, delta: float) -> DataFrame:
+def weigh_members(losses: DataFrame, ensemble: Sequence[str], member: str, delta: float) -> DataFrame:
     """Add `rho` and its ensemble's `Posterior.summary` to each member's row of `loss` and `n_valid`."""
 
     def weigh(members: pa.Table) -> pa.Table:

@@ -1,23 +1,25 @@
 """Problems whose objective is a sum of terms `x'Ax + q'x + r`: their exact minimisers, and gaps to them."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_lists, to_matrix
+from tallyfold.functions.numeric import decibels
+from tallyfold.operators.groups import histogram
 from tallyfold.operators.joins import apply_with_lookup
 from tallyfold.operators.skew import HotKeys
 
 DIMENSION = 20
 
 
-def solve_problems(terms: DataFrame) -> DataFrame:
+def solve_problems(terms: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Per problem: `n_terms`, the sums `a`, `q` and `r`, the minimiser `x_opt` and the `minimum`.
 
-    Terms are summed before the shuffle, so each task sends one matrix per problem that it has seen.
+    Terms are summed by matrix row before the shuffle, so each task sends one matrix per problem that it has seen.
     """
 
     @F.arrow_udf("array<double>")
@@ -26,10 +28,23 @@ def solve_problems(terms: DataFrame) -> DataFrame:
         matrices = to_matrix(a).reshape(*linear.shape, -1)
         return to_lists(np.linalg.solve(2 * matrices, -linear[:, :, None])[:, :, 0])
 
-    summed = terms.groupBy("problem_id").agg(
-        F.count("*").alias("n_terms"),
-        *(vector_to_array(Summarizer.sum(array_to_vector(F.col(name)))).alias(name) for name in ("a", "q")),
-        F.sum("r").alias("r"),
+    entry_sums = (F.expr(f"sum(get(a, pos * {dimension} + {column}))") for column in range(dimension))
+    matrix_rows = (
+        terms.select("problem_id", "a", "r", F.posexplode("q").alias("pos", "q"))
+        .groupBy("problem_id", "pos")
+        .agg(
+            F.count("*").alias("n_terms"),
+            F.array(*entry_sums).alias("a"),
+            F.sum("q").alias("q"),
+            F.sum("r").alias("r"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "a", "q")))
+    summed = matrix_rows.groupBy("problem_id").agg(
+        F.max("n_terms").alias("n_terms"),
+        F.flatten(in_order["a"]).alias("a"),
+        in_order["q"].alias("q"),
+        F.max("r").alias("r"),
     )
     products = F.zip_with("q", "x_opt", lambda q, x: q * x)
     minimum = F.aggregate(products, F.lit(0.0), lambda total, product: total + product) / 2 + F.col("r")
@@ -61,3 +76,19 @@ def with_deviations(rows: DataFrame, point: str, problems: DataFrame, hot: HotKe
     kept = rows.drop(point).schema
     schema = f"{kept.toDDL()}, sq_distance double, gap double, n_terms bigint, minimum double"
     return apply_with_lookup(rows, problems.drop("q", "r"), "problem_id", hot, ["run_id", "epoch"], measure, schema)
+
+
+def mean_levels(measured: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of runs, the mean of their `deviations` in decibels; a deviation of zero has no level."""
+    return measured.groupBy(*keys).agg(
+        F.count("*").alias("n_runs"),
+        F.avg(decibels("sq_distance")).alias("mean_distance_db"),
+        F.avg(decibels("gap")).alias("mean_gap_db"),
+    )
+
+
+def deviation_histograms(measured: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Per group of runs, a histogram for each `metric`: the squared distance and the squared gap."""
+    squared = measured.withColumn("sq_gap", F.col("gap") * F.col("gap"))
+    metrics = squared.unpivot(list(keys), ["sq_distance", "sq_gap"], "metric", "value")
+    return histogram(metrics, [*keys, "metric"], "value", bins).withColumnRenamed("count", "n_runs")

@@ -17,23 +17,24 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_lists, to_matrix, to_vector
 from tallyfold.functions.draws import random_index
-from tallyfold.learning.epochs import VisitOrders, averaged_estimates
+from tallyfold.learning.epochs import Run, VisitOrders, averaged_estimates
 from tallyfold.learning.quadratic import deviations
 from tallyfold.operators.joins import apply_to_matches, join_summary
 from tallyfold.operators.sizing import group_across_tasks
+from tallyfold.operators.skew import numbered_copies
 
 SHARD_TERMS = 1_024
 _MAPS_PER_PRODUCT = 1_024
-_TRACE = """problem_id bigint, method string, epoch int, step_size double, visit_order array<bigint>,
+_TRACE = """problem_id bigint, method string, repeat bigint, epoch int, step_size double, visit_order array<bigint>,
     iterate array<double>, estimate array<double>, sq_distance double, gap double"""
-_PASS_MAPS = """problem_id bigint, method string, epoch int, turn double, visit_order array<bigint>,
+_PASS_MAPS = """problem_id bigint, run bigint, epoch int, turn double, visit_order array<bigint>,
     end array<double>, drift array<double>"""
 
 
 class Training(NamedTuple):
     """What to run on each problem. `fraction` is the share of the epochs that 'debiased' finally averages."""
 
-    methods: Sequence[str]
+    runs: Sequence[Run]
     steps: np.ndarray
     seed: int
     fraction: float = 1.0
@@ -43,7 +44,7 @@ class Training(NamedTuple):
 def train_problems(
     terms: DataFrame, problems: DataFrame, training: Training, shard_terms: int = SHARD_TERMS
 ) -> DataFrame:
-    """One row per problem, method and epoch, for `problems` as stored from `solve_problems`.
+    """One row per problem, run and epoch, for `problems` as stored from `solve_problems`.
 
     A row has the `iterate` after the epoch, the method's `estimate` and that one's `sq_distance` and `gap`.
     `visit_order` lists the visited term ids if the training keeps them, and is empty otherwise.
@@ -70,13 +71,14 @@ def train_problems(
     maps = groups.applyInArrow(lambda own: _pass_maps(own, training), _PASS_MAPS)
     for level in reversed(range(math.ceil(math.log(most_shards, _MAPS_PER_PRODUCT)))):
         neighbours = maps.withColumn("span", F.floor(F.col("turn") * (_MAPS_PER_PRODUCT**level - 1)))
-        groups = group_across_tasks(neighbours, "problem_id", "method", "epoch", "span")
+        groups = group_across_tasks(neighbours, "problem_id", "run", "epoch", "span")
         maps = groups.applyInArrow(_multiply_maps, _PASS_MAPS)
 
     def follow(own: pa.Table, problem: pa.Table) -> pa.Table:
         return _follow_maps(own, problem, training)
 
-    followed = apply_to_matches(maps, large, ["problem_id"], follow, _TRACE)
+    per_run = numbered_copies(large, F.lit(len(training.runs)), len(training.runs), "run")
+    followed = apply_to_matches(maps, per_run, ["problem_id", "run"], follow, _TRACE)
     return train_whole(sized.where(F.col("shards").isNull())).union(followed)
 
 
@@ -92,10 +94,10 @@ class _Shard:
         self.matrices = to_matrix(terms["a"]).reshape(*linear.shape, -1)
         self.gradients = np.zeros((len(linear), self.size, self.size))
         self.gradients[:, :-1] = np.dstack([2 * self.matrices, linear])
-        self.orders = [VisitOrders(m, len(linear), training.seed, self.problem_id, number) for m in training.methods]
+        self.orders = [VisitOrders(run, len(linear), training.seed, self.problem_id, number) for run in training.runs]
 
     def walk(self, epoch: int, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Take each method's columns through its pass: their ends, drifts, visited ids and turns.
+        """Take each run's columns through its pass: their ends, drifts, visited ids and turns.
 
         The drift sums `A g` along the pass. Only the last epoch measures it.
         """
@@ -112,27 +114,27 @@ class _Shard:
 
 def _train_directly(terms: pa.Table, problem: pa.Table, training: Training) -> pa.Table:
     shard = _Shard(terms, training, 0)
-    columns = np.tile(np.eye(shard.size)[:, -1:], (len(training.methods), 1, 1))
+    columns = np.tile(np.eye(shard.size)[:, -1:], (len(training.runs), 1, 1))
     iterates, orders = [], []
     for epoch in range(1, len(training.steps) + 1):
         columns, drifts, visited, _ = shard.walk(epoch, columns)
         iterates.append(columns[:, :-1, 0])
         orders.append(visited)
-    runs = zip(training.methods, np.stack(iterates, axis=1), drifts[:, :, 0], np.stack(orders, axis=1))
+    runs = zip(training.runs, np.stack(iterates, axis=1), drifts[:, :, 0], np.stack(orders, axis=1))
     return pa.concat_tables(_trace(problem, training, *run) for run in runs)
 
 
 def _pass_maps(terms: pa.Table, training: Training) -> pa.Table:
     """Walk the identity matrix through each pass, which gives the pass's end and drift for any start."""
     shard = _Shard(terms, training, terms["shard"][0].as_py())
-    identity = np.tile(np.eye(shard.size), (len(training.methods), 1, 1))
+    identity = np.tile(np.eye(shard.size), (len(training.runs), 1, 1))
     epochs = np.arange(1, len(training.steps) + 1, dtype=np.int32)
     ends, drifts, visited, turns = map(np.concatenate, zip(*(shard.walk(int(e), identity) for e in epochs)))
     return pa.table(
         {
             "problem_id": np.full(len(turns), shard.problem_id),
-            "method": np.tile(training.methods, len(epochs)),
-            "epoch": epochs.repeat(len(training.methods)),
+            "run": np.tile(np.arange(len(training.runs)), len(epochs)),
+            "epoch": epochs.repeat(len(training.runs)),
             "turn": turns,
             "visit_order": to_lists(visited),
             "end": to_lists(ends.reshape(len(turns), -1)),
@@ -155,34 +157,32 @@ def _multiply_maps(maps: pa.Table) -> pa.Table:
     for next_end, next_drift in zip(ends[1:], drifts[1:]):
         end, drift = next_end @ end, drift + next_drift @ end
     joined = {"visit_order": to_vector(maps["visit_order"].combine_chunks().flatten()), "end": end, "drift": drift}
-    first = {name: maps[name][:1] for name in ("problem_id", "method", "epoch", "turn")}
+    first = {name: maps[name][:1] for name in ("problem_id", "run", "epoch", "turn")}
     return pa.table({**first, **{name: to_lists(values.reshape(1, -1)) for name, values in joined.items()}})
 
 
 def _follow_maps(maps: pa.Table, problem: pa.Table, training: Training) -> pa.Table:
     """Start at zero and apply each epoch's map in turn."""
-    traces = []
-    for method in training.methods:
-        own = maps.filter(to_vector(maps["method"]) == method).sort_by("epoch")
-        ends, drifts = _square_maps(own)
-        points = [np.eye(len(ends[0]))[-1]]
-        for end in ends:
-            points.append(end @ points[-1])
-        iterates, drift = np.array(points)[1:, :-1], drifts[-1] @ points[-2]
-        traces.append(_trace(problem, training, method, iterates, drift, to_matrix(own["visit_order"])))
-    return pa.concat_tables(traces)
+    maps = maps.sort_by("epoch")
+    ends, drifts = _square_maps(maps)
+    points = [np.eye(len(ends[0]))[-1]]
+    for end in ends:
+        points.append(end @ points[-1])
+    run, iterates = training.runs[maps["run"][0].as_py()], np.array(points)[1:, :-1]
+    return _trace(problem, training, run, iterates, drifts[-1] @ points[-2], to_matrix(maps["visit_order"]))
 
 
 def _trace(
-    problem: pa.Table, training: Training, method: str, iterates: np.ndarray, drift: np.ndarray, orders: np.ndarray
+    problem: pa.Table, training: Training, run: Run, iterates: np.ndarray, drift: np.ndarray, orders: np.ndarray
 ) -> pa.Table:
     hessian = 2 * to_matrix(problem["a"]).reshape(len(drift), -1)
     direction = np.linalg.solve(hessian, drift)
-    estimates = averaged_estimates(method, iterates, training.steps, direction, training.fraction)
+    estimates = averaged_estimates(run.method, iterates, training.steps, direction, training.fraction)
     return pa.table(
         {
             "problem_id": pa.repeat(problem["problem_id"][0], len(iterates)),
-            "method": pa.repeat(method, len(iterates)),
+            "method": pa.repeat(run.method, len(iterates)),
+            "repeat": pa.repeat(run.repeat, len(iterates)),
             "epoch": np.arange(1, len(iterates) + 1, dtype=np.int32),
             "step_size": training.steps,
             "visit_order": to_lists(orders),

@@ -31,7 +31,7 @@ def extremes(rows: DataFrame, *keys: Column | str, high: str = "peak", low: str
     return rows.groupBy(*keys).agg(F.max(high).alias("peak"), F.min(low).alias("bottom"))
 
 
-def judge_dips(rows: DataFrame, threshold: float = DIP_THRESHOLD) -> DataFrame:
+def with_dip_test(rows: DataFrame, threshold: float = DIP_THRESHOLD) -> DataFrame:
     """Add `dip_pct` and `is_dip` to rows with a `peak` and a `bottom`."""
     return rows.withColumn("dip_pct", dip_pct("peak", "bottom")).withColumn("is_dip", is_dip("dip_pct", threshold))
 
@@ -61,7 +61,7 @@ def _read_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def dip_by_coin_day(spark: SparkSession, data_dir: str, threshold: float = DIP_THRESHOLD) -> DataFrame:
     """The dip test for each coin and calendar day."""
     day = F.col("ts").cast("date").alias("day")
-    return judge_dips(extremes(_read_ticks(spark, data_dir), "coin", day, high="price", low="price"), threshold)
+    return with_dip_test(extremes(_read_ticks(spark, data_dir), "coin", day, high="price", low="price"), threshold)
 
 
 def dip_sliding_windows(
@@ -74,7 +74,7 @@ def dip_sliding_windows(
     """The dip test for each coin and sliding window that has a tick, however late the tick was received."""
     windows = window_extremes(_read_ticks(spark, data_dir), window_minutes, slide_minutes)
     end = (F.col("window_start") + minutes(window_minutes)).alias("window_end")
-    return judge_dips(windows.select(*WINDOW_KEYS, end, "peak", "bottom"), threshold)
+    return with_dip_test(windows.select(*WINDOW_KEYS, end, "peak", "bottom"), threshold)
 
 
 def dip_threshold_backtest(

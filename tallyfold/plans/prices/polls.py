@@ -15,7 +15,7 @@ from tallyfold.functions.prices import (
 )
 from tallyfold.functions.times import from_epoch_micros, iso_minute, minutes
 from tallyfold.operators.sizing import spread
-from tallyfold.plans.prices.dips import WINDOW_MINUTES, judge_dips
+from tallyfold.plans.prices.dips import WINDOW_MINUTES, with_dip_test
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
 from tallyfold.sources.workspace import stage
@@ -76,12 +76,12 @@ def response_ticks(good: DataFrame) -> DataFrame:
 
 
 def response_verdicts(responses: DataFrame, threshold: float) -> DataFrame:
-    """Replace `entries` by the dip test over their prices. Each row is judged in place, without a shuffle."""
+    """Replace `entries` by the dip test over their prices. Each row is tested in place, without a shuffle."""
     prices = F.transform("entries", lambda entry: F.when(_is_tick(entry), F.get(entry, 1)))
     extremes = responses.withColumn("entries", prices).withColumns(
         {"peak": F.array_max("entries"), "bottom": F.array_min("entries")}
     )
-    return judge_dips(extremes.drop("entries"), threshold)
+    return with_dip_test(extremes.drop("entries"), threshold)
 
 
 def price_request_windows(
@@ -108,7 +108,7 @@ def price_payload_parse(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def poll_outcomes(responses: DataFrame, threshold: float = DIP_THRESHOLD) -> DataFrame:
-    """Judge each poll by its first good attempt: 'dip', 'calm', or 'failed' if no attempt was good."""
+    """Rate each poll by its first good attempt: 'dip', 'calm', or 'failed' if no attempt was good."""
     attempts = response_verdicts(check_responses(responses), threshold)
     good_attempt = F.when(F.col("fault").isNull(), F.col("attempt"))
     polls = attempts.groupBy(POLL_KEYS).agg(
@@ -128,7 +128,7 @@ def price_alert_flow(
     coins: Sequence[str] | None = None,
     threshold: float = DIP_THRESHOLD,
 ) -> DataFrame:
-    """Judge every poll of the given coins, or of all, and issue an alert for each dip.
+    """Test every poll of the given coins, or of all, and issue an alert for each dip.
 
     Replaces `outcomes`, which is returned, and `failed_polls`. The table `alerts` only grows, by the polls
     that it does not hold yet, so a rerun sends nothing twice.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.draws import SEED
 from tallyfold.functions.numeric import decibels
 from tallyfold.functions.vectors import dot
-from tallyfold.learning.epochs import DECAYING_STEP, METHODS, SCHEMES, Step, step_sizes
-from tallyfold.learning.quadratic import DIMENSION, solve_problems
+from tallyfold.learning.epochs import DECAYING_STEP, METHODS, SCHEMES, Step, runs_of, step_sizes
+from tallyfold.learning.quadratic import DIMENSION, deviation_histograms, mean_levels, solve_problems
 from tallyfold.learning.quadratic_sgd import Training, train_problems
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
@@ -20,6 +20,7 @@ __all__ = [
     "quadratic_derivatives",
     "quadratic_method_comparison",
     "quadratic_minimizer",
+    "quadratic_repeated_runs",
     "quadratic_sgd_train",
 ]
 
@@ -64,7 +65,7 @@ def quadratic_sgd_train(
 ) -> DataFrame:
     """Run the three sampling schemes on every problem. The `trace` lists each visit, so it can be replayed."""
     output = Output(spark, output_dir)
-    trace = _train(output, data_dir, Training(SCHEMES, step_sizes(step, epochs), seed, keep_orders=True))
+    trace = _train(output, data_dir, Training(runs_of(SCHEMES), step_sizes(step, epochs), seed, keep_orders=True))
     named = trace.withColumnsRenamed({"method": "scheme", "estimate": "average"})
     return output.replace("trace", named.select("problem_id", "scheme", "epoch", "visit_order", "iterate", "average"))
 
@@ -83,7 +84,7 @@ def quadratic_debiased_train(
     Only the last epoch has an `estimate`: the corrected mean over the last `fraction` of the epochs.
     """
     output = Output(spark, output_dir)
-    training = Training(["debiased"], step_sizes(step, epochs), seed, fraction, keep_orders=True)
+    training = Training(runs_of(["debiased"]), step_sizes(step, epochs), seed, fraction, keep_orders=True)
     estimate = F.when(F.col("epoch") == epochs, F.col("estimate")).alias("estimate")
     trace = _train(output, data_dir, training)
     return output.replace("trace", trace.select("problem_id", "epoch", "step_size", "visit_order", "iterate", estimate))
@@ -102,6 +103,31 @@ def quadratic_method_comparison(
     Writes the exact `minimisers` and the `curves`, which are returned.
     """
     output = Output(spark, output_dir)
-    trace = _train(output, data_dir, Training(METHODS, step_sizes(step, epochs), seed))
+    trace = _train(output, data_dir, Training(runs_of(METHODS), step_sizes(step, epochs), seed))
     levels = decibels("sq_distance").alias("distance_db"), decibels("gap").alias("gap_db")
     return output.replace("curves", trace.select("problem_id", "method", "epoch", "step_size", "estimate", *levels))
+
+
+def quadratic_repeated_runs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    repeats: int = 8,
+    epochs: int = 200,
+    step: Step = DECAYING_STEP,
+    bins: int = 10,
+) -> DataFrame:
+    """Repeat all four methods on every problem, to tell a method's merit from the luck of one run.
+
+    Writes each run's deviation by epoch to `runs`, their `mean_curves`, and `histograms` of the final
+    deviations, which are returned.
+    """
+    output, kind = Output(spark, output_dir), ["problem_id", "method"]
+    trace = _train(output, data_dir, Training(runs_of(METHODS, repeats), step_sizes(step, epochs), seed))
+    runs = output.replace("runs", trace.select(*kind, "repeat", "epoch", "sq_distance", "gap"))
+    summaries = {
+        "mean_curves": mean_levels(runs, [*kind, "epoch"]),
+        "histograms": deviation_histograms(runs.where(F.col("epoch") == epochs), kind, bins),
+    }
+    return output.replace_all(summaries)["histograms"]

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numeric import decibels, from_decibels
-from tallyfold.learning.quadratic import DIMENSION, solve_problems, with_deviations
-from tallyfold.operators.groups import histogram, mean_plus_deviation, slope_through_origin
+from tallyfold.learning.quadratic import DIMENSION, deviation_histograms, mean_levels, solve_problems, with_deviations
+from tallyfold.operators.groups import mean_plus_deviation, slope_through_origin
 from tallyfold.operators.joins import join_summary
 from tallyfold.operators.running import by_counter, running_sums
 from tallyfold.operators.skew import HotKeys
@@ -111,15 +111,8 @@ def convergence_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_convergence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """One curve per problem, method and step schedule: the mean of its runs' decibel values at each epoch."""
     traces, problems = _read_traces(spark, data_dir), _read_problems(spark, data_dir)
-    return (
-        _averaged_deviations(traces, problems, "method", "schedule", "step_size")
-        .groupBy(*RUN_KIND, "step_size", "epoch")
-        .agg(
-            F.count("*").alias("n_runs"),
-            F.avg(decibels("sq_distance")).alias("mean_distance_db"),
-            F.avg(decibels("gap")).alias("mean_gap_db"),
-        )
-    )
+    measured = _averaged_deviations(traces, problems, "method", "schedule", "step_size")
+    return mean_levels(measured, [*RUN_KIND, "step_size", "epoch"])
 
 
 def final_deviation_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
@@ -127,9 +120,7 @@ def final_deviation_histogram(spark: SparkSession, data_dir: str, bins: int = 10
     traces = _read_traces(spark, data_dir)
     runs = _distinct_iterates(traces).groupBy("run_id", *RUN_KIND).agg(F.max("epoch").alias("epoch"), _mean_iterate())
     finals = with_deviations(runs, "mean_x", _read_problems(spark, data_dir), HotKeys(traces, ["problem_id"]))
-    measured = stage(finals.select(*RUN_KIND, "sq_distance", (F.col("gap") * F.col("gap")).alias("sq_gap")))
-    metrics = measured.unpivot(RUN_KIND, ["sq_distance", "sq_gap"], "metric", "value")
-    return histogram(metrics, [*RUN_KIND, "metric"], "value", bins).withColumnRenamed("count", "n_runs")
+    return deviation_histograms(stage(finals.select(*RUN_KIND, "sq_distance", "gap")), RUN_KIND, bins)
 
 
 def step_size_slope(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,19 @@ Options: `coins` (a JSON list), `start` and `end` (ISO times in UTC, both includ
 """
 
 import json
-import math
 import time
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
 from urllib.parse import quote
 from urllib.request import urlopen
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.dataset
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from tallyfold.functions.arrow import to_vector
 from tallyfold.functions.prices import REQUEST_FORMAT
 
 # Answers a coin and a range of epoch milliseconds, both ends included, with the feed's JSON text.
@@ -101,12 +102,9 @@ class PriceFeedReader(DataSourceReader):
             coin = self.coins[request // self.slices]
             start_ms = self.start_ms + request % self.slices * self.slice_ms
             ticks = self._fetch(coin, start_ms, min(start_ms + self.slice_ms - 1, self.end_ms))
-            if ticks:
-                millis, prices = zip(*ticks)
-                times = pa.array(millis, pa.timestamp("ms")).cast(pa.timestamp("us"))
-                yield pa.record_batch({"coin": pa.repeat(coin, len(ticks)), "ts": times, "price": prices})
+            yield from ticks.add_column(0, "coin", pa.repeat(coin, ticks.num_rows)).to_batches()
 
-    def _fetch(self, coin: str, start_ms: int, end_ms: int) -> list[tuple[int, float]]:
+    def _fetch(self, coin: str, start_ms: int, end_ms: int) -> pa.Table:
         for attempt in range(self.retries + 1):
             if attempt:
                 time.sleep(self.retry_wait_seconds)
@@ -117,10 +115,16 @@ class PriceFeedReader(DataSourceReader):
         raise FeedError(f"{coin} from {start_ms} to {end_ms} ms failed {self.retries + 1} times") from failure
 
 
-def _distinct_ticks(body: str, start_ms: int, end_ms: int) -> list[tuple[int, float]]:
+def _distinct_ticks(body: str, start_ms: int, end_ms: int) -> pa.Table:
     """An answer's ticks within the slice. Slices do not overlap, so no tick can come from two of them."""
-    pairs = (entry for entry in json.loads(body)["data"]["entries"] if len(entry) == 2 and None not in entry)
-    return sorted({(math.floor(ms), float(price)) for ms, price in pairs if start_ms <= ms < end_ms + 1})
+    entries = pa.array(json.loads(body, parse_int=float)["data"]["entries"], pa.list_(pa.float64()))
+    pairs = entries.filter(to_vector(entries.value_lengths()) == 2)
+    millis, prices = to_vector(pairs.flatten()).reshape(-1, 2).T
+    wanted = (millis >= start_ms) & (millis < end_ms + 1) & ~np.isnan(prices)
+    times = pa.array(np.floor(millis[wanted]).astype(np.int64) * 1000, pa.timestamp("us"))
+    # Adding zero turns a negative zero into the plain one, so that the two count as one price.
+    ticks = pa.table({"ts": times, "price": prices[wanted] + 0.0})
+    return ticks.group_by(ticks.column_names, use_threads=False).aggregate([])
 
 
 def _epoch_millis(text: str) -> int:

@@ -22,8 +22,9 @@ from tallyfold.sources.results import result_rows
 from tallyfold.sources.workspace import completed_writes, fresh_folder
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert)-(?P<label>\w*)-[0-9a-f]{8}")
-# Upserts are folded into a full version once there are this many and they reach this share of its size.
-_FOLD_COUNT = 8
+# Later writes are folded into a new full version once there are this many and they reach this share of its size.
+# That keeps the number of files down, and rewrites each row only a few times however long a stream runs.
+_FOLD_COUNT = 16
 _FOLD_SHARE = 0.25
 
 
@@ -97,6 +98,7 @@ class Table:
         if self.keys:
             raise ValueError("a table with keys takes new rows through upsert")
         self._write(rows, "append", label)
+        self._fold()
 
     def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` by key and drop the keys in `removed`, writing only those changes."""
@@ -110,20 +112,21 @@ class Table:
             dropped = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
         self._write(changes.withColumn("_version", F.lit(self._next_number())), "upsert", label)
-        self._fold_upserts()
+        self._fold()
 
     def superseded(self) -> list[str]:
         """The folders that `read` no longer needs, for a retention policy to clear."""
         stored, _ = self._current()
         return [version.folder for version in self._versions() if version.number < stored[0].number]
 
-    def _fold_upserts(self) -> None:
+    def _fold(self) -> None:
         stored, upserts = self._current()
-        if len(upserts) < _FOLD_COUNT:
+        base, *later = stored + upserts
+        if len(later) < _FOLD_COUNT:
             return
-        if estimated_bytes(self._scan(upserts)) >= _FOLD_SHARE * estimated_bytes(self._scan(stored)):
+        if estimated_bytes(self._scan(later)) >= _FOLD_SHARE * estimated_bytes(self._scan([base])):
             # The last label is carried over, so its write stays recorded when older folders are cleared.
-            self._write_version(self.read(), "full", upserts[-1].label)
+            self._write_version(self.read(), "full", later[-1].label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if not (label and self.has(label)):

@@ -10,9 +10,9 @@ from tallyfold.plans.prices.dips import (
     WINDOW_KEYS,
     WINDOW_MINUTES,
     extremes,
-    judge_dips,
     usable_ticks,
     window_extremes,
+    with_dip_test,
 )
 from tallyfold.plans.prices.polls import (
     RESPONSE_KEYS,
@@ -55,14 +55,14 @@ def price_dip_monitor(
     verdicts = output.table("verdicts", _VERDICT)
     quarantine = output.table("quarantine", f"{responses.schema.toDDL()}, fault string")
 
-    def judge(batch: DataFrame, label: str) -> None:
+    def record(batch: DataFrame, label: str) -> None:
         with cached(check_responses(batch.dropDuplicates(RESPONSE_KEYS))) as checked:
             polled = span_of(checked, "polled_at")
-            judged = response_verdicts(good_responses(checked), threshold)
-            for table, rows in ((quarantine, faulty_responses(checked)), (verdicts, judged)):
+            tested = response_verdicts(good_responses(checked), threshold)
+            for table, rows in ((quarantine, faulty_responses(checked)), (verdicts, tested)):
                 table.append(rows.join(table.read().where(polled), RESPONSE_KEYS, "left_anti"), label)
 
-    consume(responses, output, judge, every)
+    consume(responses, output, record, every)
     return verdicts.read()
 
 
@@ -128,7 +128,7 @@ def dip_alert_stream(
         with cached(window_extremes(batch)) as seen:
             stored = windows.matching(seen).where(span_of(seen, "window_start"))
             merged = extremes(seen.unionByName(stored), *WINDOW_KEYS)
-            dips = judge_dips(merged, threshold).where("is_dip").drop("is_dip")
+            dips = with_dip_test(merged, threshold).where("is_dip").drop("is_dip")
             alerts.upsert(dips.withColumn("message", alert_message("coin")), label)
             windows.upsert(merged, label)
 
@@ -157,7 +157,7 @@ def dip_closed_windows_stream(
         timed.withWatermark("instant", f"{lateness_minutes} minutes"), "coin", window, high="price", low="price"
     )
     start = from_epoch_micros(F.unix_micros("window.start")).alias("window_start")
-    verdicts = judge_dips(windows.select("coin", start, "peak", "bottom"), threshold)
+    verdicts = with_dip_test(windows.select("coin", start, "peak", "bottom"), threshold)
 
     output = Output(spark, output_dir)
     closed = output.table("closed_windows", verdicts.schema)

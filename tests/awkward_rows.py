@@ -202,8 +202,10 @@ def _saved_models(draws: np.random.Generator) -> list[tuple]:
         return {"gamma": gamma, "bias": bias, "coefs": [2.0 * scale, scale, -0.5 * scale], "vectors": vectors}
 
     def network() -> list[dict]:
-        shapes = [(units, inputs) for inputs, units in pairwise((4, 128, 128, 2))]
-        return [{"weights": draws.normal(0, 0.1, s).tolist(), "bias": draws.normal(0, 0.1, s[0]).tolist()} for s in shapes]
+        return [
+            {"weights": draws.normal(0, 0.1, (units, inputs)).tolist(), "bias": draws.normal(0, 0.1, units).tolist()}
+            for inputs, units in pairwise((4, 128, 128, 2))
+        ]
 
     twin = classifier(0.2, -0.6)
     classifiers = {"b": twin, "Z": twin, "é": classifier(0.1, -1.0), "narrow": classifier(30, 0.2)}

@@ -26,10 +26,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @contextmanager
 def _changed(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
-    yield
-    spark.conf.set(setting, before)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
 
 
 @pytest.fixture

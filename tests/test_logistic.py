@@ -5,14 +5,21 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyfold.learning.epochs import METHODS, VisitOrders, averaged_estimates
+from tallyfold.learning.epochs import METHODS, Run, VisitOrders, averaged_estimates, runs_of
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.logistic_sgd import Descent, Epoch, training_blocks
-from tallyfold.plans.solvers.logistic import logistic_method_comparison, logistic_sgd_train, ridge_logistic_fit
+from tallyfold.plans.solvers.logistic import (
+    logistic_method_comparison,
+    logistic_sgd_train,
+    logistic_step_size_study,
+    ridge_logistic_fit,
+)
 from tallyfold.plans.solvers.orders import epoch_visit_order
 from tests.brute_force import logistic_optimum, logistic_value, read_rows, usable_examples
 from tests.support import grouped, records, stored, tuples, write_examples
 
+RUNS = runs_of(METHODS)
+
 
 def closed_share(features: np.ndarray, y: np.ndarray, value: float) -> float:
     return (np.log(2) - value) / (np.log(2) - logistic_value(features, y, logistic_optimum(features, y)))
@@ -33,7 +40,7 @@ def test_the_optimum_equals_plain_gradient_descent(spark, small_dir, tmp_path, k
 @pytest.mark.parametrize("passes", [1, 4])
 def test_an_epoch_equals_single_row_steps(method, passes):
     signed, start = np.random.default_rng(0).normal(size=(103, 5)), np.full(5, 0.1)
-    order, _ = VisitOrders(method, 103, 7, 0).of_epoch(2)
+    order, _ = VisitOrders(Run(method), 103, 7, 0).of_epoch(2)
     mean_end, hessian, drift = 0, 0, 0
     for visits in (order[first::passes] for first in range(passes)):
         beta = start
@@ -42,7 +49,8 @@ def test_an_epoch_equals_single_row_steps(method, passes):
             gradient, own_hessian = 0.2 * beta - p * row, p * (1 - p) * np.outer(row, row) + 0.2 * np.eye(5)
             beta, hessian, drift = beta - 0.05 * gradient, hessian + own_hessian, drift + own_hessian @ gradient / 2
         mean_end += beta * len(visits) / 103
-    sums = Descent(7, 0.2, 103 // passes).block_sums(0, signed, METHODS, np.tile(start, (4, 1)), 2, 0.05, True)
+    steps = np.where(np.array(METHODS) == method, 0.05, 0.3)
+    sums = Descent(7, 0.2, 103 // passes).block_sums(0, signed, RUNS, np.tile(start, (4, 1)), 2, steps, True)
     epoch = Epoch.from_sums(sums[METHODS.index(method)], 5)
     assert epoch.visits == 103 and epoch.iterate == pytest.approx(mean_end)
     assert epoch.bias_direction == pytest.approx(np.linalg.solve(hessian, drift))
@@ -51,18 +59,18 @@ def test_an_epoch_equals_single_row_steps(method, passes):
 def test_a_lone_block_gives_the_same_with_and_without_barriers(spark, small_dir):
     examples, descent, starts = read_examples(spark, small_dir), Descent(1, 0.2), np.zeros((4, 34))
     with training_blocks(examples, examples.count()) as blocks:
-        runs = descent.run(blocks, METHODS, np.array([0.01, 0.02]), 34)
+        paths = descent.train(blocks, RUNS, starts[0], np.tile([0.01, 0.02], (4, 1)))
         for number, step in enumerate([0.01, 0.02], 1):
-            starts = np.array([end.iterate for end in descent.epoch(blocks, METHODS, starts, number, step)])
-    assert np.array([runs[method][0][-1] for method in METHODS]) == pytest.approx(starts, abs=1e-15)
+            starts = np.array([end.iterate for end in descent.epoch(blocks, RUNS, starts, number, [step] * 4)])
+    assert np.array([path.iterates[-1] for path in paths]) == pytest.approx(starts, abs=1e-15)
 
 
 def test_many_blocks_converge_as_well(spark, medium_dir):
     _, features, y = usable_examples(medium_dir)
     with training_blocks(read_examples(spark, medium_dir), len(y), block_rows=250) as blocks:
-        runs = Descent(1, 0.2, pass_steps=100).run(blocks, METHODS, np.full(12, 0.01), 34)
+        paths = Descent(1, 0.2, pass_steps=100).train(blocks, RUNS, np.zeros(34), np.full((4, 12), 0.01))
     assert blocks.blocks == 8
-    assert all(closed_share(features, y, logistic_value(features, y, path[-1])) > 0.95 for path, _ in runs.values())
+    assert all(closed_share(features, y, logistic_value(features, y, path[-1])) > 0.95 for path, _ in paths)
 
 
 def test_debiased_estimates_average_the_starts_and_end_with_the_correction():
@@ -94,6 +102,22 @@ def test_all_four_methods_approach_the_optimum(spark, medium_dir):
     assert all(closed_share(features, y, row["objective"]) > 0.9 for row in grouped(curves, "epoch")[200])
 
 
+def test_larger_steps_settle_farther_away_as_in_a_plain_loop(spark, small_dir):
+    _, features, y = usable_examples(small_dir)
+    optimum, draws = logistic_optimum(features, y), np.random.default_rng(0)
+    steps, levels, slopes = map(np.array, zip(*sorted(tuples(logistic_step_size_study(spark, small_dir)))))
+    for step, level in zip(steps, levels):
+        beta, seen = optimum, []
+        for epoch in range(3 * 40):
+            beta = beta if epoch % 40 else optimum
+            for row in draws.permutation(y[:, None] * features):
+                beta = beta - step * (0.2 * beta - row / (1 + np.exp(row @ beta)))
+            seen += [20 * np.log10(np.linalg.norm(beta - optimum))] * (epoch % 40 >= 20)
+        assert level == pytest.approx(np.mean(seen), abs=4)
+    assert (np.diff(levels) > 0).all()
+    assert slopes == pytest.approx(np.linalg.lstsq(steps[:, None], 10 ** (levels / 10))[0][0])
+
+
 def test_planned_orders_follow_their_schemes(spark, medium_dir):
     ids = sorted(row["example_id"] for row in read_rows(medium_dir, "radar_returns"))
     visits = sorted(records(epoch_visit_order(spark, medium_dir)), key=lambda row: row["position"])

@@ -14,7 +14,8 @@ from tests.support import stored, tuples
 
 HOUR = 3_600_000
 START, END = datetime(1970, 1, 1), datetime(1970, 1, 1, 4)
-TICKS = [("A", 0, 1.0), ("A", HOUR - 1, 2.0), ("A", HOUR, 0.1), ("A", HOUR, 0.1), ("A", HOUR, 4.0), ("a/", 4 * HOUR, 0.0)]
+TICKS = [("A", 0, 1.0), ("A", HOUR - 1, 2.0), ("A", HOUR, 0.1), ("A", HOUR, 0.1), ("A", HOUR, 4.0)]
+TICKS += [("a/", 4 * HOUR, 0.0), ("a/", 4 * HOUR, -0.0)]
 EXPECTED = sorted({(coin, START + timedelta(milliseconds=ms), price) for coin, ms, price in TICKS})
 ONE_SLICE = {"coins": '["A"]', "start": "1970-01-01", "end": "1970-01-01T00:00:01"}
 

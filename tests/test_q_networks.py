@@ -105,7 +105,8 @@ def test_each_agent_fits_its_own_targets(spark, medium_dir, tmp_path):
 
 def test_pooled_training_equals_full_batch_adam_and_resumes(spark, awkward_dir, tmp_path):
     dqn_pooled_finetune(spark, awkward_dir, tmp_path, updates=1)
-    losses = grouped(records(dqn_pooled_finetune(spark, awkward_dir, tmp_path, updates=3).orderBy("updates")), "model_name")
+    resumed = dqn_pooled_finetune(spark, awkward_dir, tmp_path, updates=3)
+    losses = grouped(records(resumed.orderBy("updates")), "model_name")
     steps, finals = complete_transitions(awkward_dir), grouped(stored(spark, tmp_path, "models"), "model_name")
     batch = np.array([step["obs"] for step in steps]), np.array([step["action"] for step in steps])
     for name, dqn in saved_models(awkward_dir, "dqn").items():

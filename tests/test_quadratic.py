@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from tallyfold.learning import quadratic_sgd
-from tallyfold.learning.epochs import METHODS
+from tallyfold.learning.epochs import METHODS, runs_of
 from tallyfold.learning.quadratic import solve_problems
 from tallyfold.learning.quadratic_sgd import Training, train_problems
 from tallyfold.plans.solvers.quadratic import (
     quadratic_debiased_train,
     quadratic_method_comparison,
+    quadratic_repeated_runs,
     quadratic_sgd_train,
 )
 from tallyfold.sources.inputs import read_input
@@ -18,7 +19,7 @@ from tallyfold.sources.schemas import INPUTS
 from tallyfold.sources.workspace import stage
 from tests.awkward_rows import quadratic_terms
 from tests.brute_force import read_rows
-from tests.support import assert_same_rows, grouped, records, tuples, write_input
+from tests.support import assert_same_rows, grouped, records, stored, tuples, write_input
 
 
 def problems_of(data_dir: str) -> dict[int, dict[int, tuple[np.ndarray, np.ndarray]]]:
@@ -29,7 +30,7 @@ def problems_of(data_dir: str) -> dict[int, dict[int, tuple[np.ndarray, np.ndarr
     }
 
 
-def runs_of(trace, *keys: str) -> dict:
+def by_run(trace, *keys: str) -> dict:
     return grouped(sorted(records(trace), key=lambda row: row["epoch"]), *keys)
 
 
@@ -59,11 +60,11 @@ def check_orders(method: str, run: list[dict], terms: dict) -> None:
 
 def test_two_scalar_terms(spark):
     terms = result_rows(spark, [(1, 1, [1.0], [-2.0], 0.0), (2, 1, [1.0], [-6.0], 1.0)], INPUTS["quadratic_terms"])
-    assert tuples(solve_problems(terms).select("x_opt", "minimum")) == [([2.0], -7.0)]
+    assert tuples(solve_problems(terms, dimension=1).select("x_opt", "minimum")) == [([2.0], -7.0)]
 
 
 def test_constant_step_traces_replay(spark, awkward_dir):
-    problems, runs = problems_of(awkward_dir), runs_of(quadratic_sgd_train(spark, awkward_dir), "problem_id", "scheme")
+    problems, runs = problems_of(awkward_dir), by_run(quadratic_sgd_train(spark, awkward_dir), "problem_id", "scheme")
     assert len(runs) == 3 * len(problems)
     for (problem, scheme), run in runs.items():
         check_orders(scheme, run, problems[problem])
@@ -72,7 +73,7 @@ def test_constant_step_traces_replay(spark, awkward_dir):
 
 
 def test_debiased_traces_replay(spark, awkward_dir):
-    problems, runs = problems_of(awkward_dir), runs_of(quadratic_debiased_train(spark, awkward_dir), "problem_id")
+    problems, runs = problems_of(awkward_dir), by_run(quadratic_debiased_train(spark, awkward_dir), "problem_id")
     assert runs.keys() == problems.keys()
     for problem, run in runs.items():
         check_orders("debiased", run, problems[problem])
@@ -84,8 +85,8 @@ def test_a_problem_cut_into_shards_follows_the_same_recurrence(spark, tmp_path,
     monkeypatch.setattr(quadratic_sgd, "_MAPS_PER_PRODUCT", 3)
     data_dir = write_input(tmp_path, "quadratic_terms", quadratic_terms(np.random.default_rng(0), {1: 5, 2: 6, 3: 60}))
     terms, problems, steps = read_input(spark, data_dir, "quadratic_terms"), problems_of(data_dir), [2e-4, 1e-4] * 3
-    training = Training(METHODS, np.array(steps), seed=1, fraction=0.5, keep_orders=True)
-    runs = runs_of(train_problems(terms, stage(solve_problems(terms)), training, shard_terms=5), "problem_id", "method")
+    training = Training(runs_of(METHODS), np.array(steps), seed=1, fraction=0.5, keep_orders=True)
+    runs = by_run(train_problems(terms, stage(solve_problems(terms)), training, shard_terms=5), "problem_id", "method")
     assert len(runs) == 12
     for (problem, method), run in runs.items():
         check_orders(method, run, problems[problem])
@@ -96,7 +97,7 @@ def test_a_problem_cut_into_shards_follows_the_same_recurrence(spark, tmp_path,
 
 def test_all_methods_close_in_on_the_minimiser(spark, medium_dir):
     problems = problems_of(medium_dir)
-    runs = runs_of(quadratic_method_comparison(spark, medium_dir), "problem_id", "method")
+    runs = by_run(quadratic_method_comparison(spark, medium_dir), "problem_id", "method")
     assert len(runs) == 4 * len(problems)
     for (problem, _), run in runs.items():
         a, q = (sum(parts) for parts in zip(*problems[problem].values()))
@@ -109,6 +110,27 @@ def test_all_methods_close_in_on_the_minimiser(spark, medium_dir):
         assert len(problems[problem]) < 10 or run[199]["distance_db"] < run[1]["distance_db"] - 10
 
 
+def test_repeated_runs_end_where_a_plain_loop_does(spark, awkward_dir, tmp_path):
+    histograms = quadratic_repeated_runs(spark, awkward_dir, tmp_path, step=1e-4)
+    bins = grouped(records(histograms), "problem_id", "metric", "method")
+    assert len(bins) == 16 and all(sum(row["n_runs"] for row in rows) == 8 for rows in bins.values())
+
+    terms, draws, iterates = list(problems_of(awkward_dir)[2].values()), np.random.default_rng(0), [np.zeros(20)]
+    for _ in range(200):
+        x = iterates[-1]
+        for a, q in (terms[index] for index in draws.permutation(len(terms))):
+            x = x - 1e-4 * (2 * a @ x + q)
+        iterates.append(x)
+    a, q = (sum(parts) for parts in zip(*terms))
+    offset = np.mean(iterates[1:], axis=0) - np.linalg.solve(2 * a, -q)
+    assert bins[2, "sq_distance", "rr"][0]["group_mean"] == pytest.approx(offset @ offset, rel=0.3)
+
+    finals = grouped(stored(spark, tmp_path, "runs"), "problem_id", "method", "epoch")[2, "rr", 200]
+    (mean,) = grouped(stored(spark, tmp_path, "mean_curves"), "problem_id", "method", "epoch")[2, "rr", 200]
+    assert len({row["sq_distance"] for row in finals}) == 8
+    assert mean["mean_distance_db"] == pytest.approx(np.mean([10 * np.log10(row["sq_distance"]) for row in finals]))
+
+
 def test_row_order_does_not_matter(spark, awkward_dir, tmp_path):
     rows = [tuple(row.values()) for row in reversed(read_rows(awkward_dir, "quadratic_terms"))]
     folders = awkward_dir, write_input(tmp_path, "quadratic_terms", rows)

@@ -18,7 +18,7 @@ from tallyfold.plans.housing.inspection import frequent_owner_addresses_approx
 from tallyfold.plans.prices.polls import price_alert_flow, price_payload_parse
 from tallyfold.plans.staff.salaries import salary_share_report
 from tallyfold.sources.tables import Output
-from tests.awkward_rows import day
+from tests.awkward_rows import awkward_tables, day
 from tests.support import assert_same_rows, records, run_sql, stored, tuples, write_input
 
 
@@ -45,7 +45,8 @@ def test_a_rerun_replaces_the_earlier_result(spark, small_dir, awkward_dir, tmp_
 
 def test_unreadable_counts_keep_their_text(spark, awkward_dir, tmp_path):
     epidemic_panel_load(spark, awkward_dir, tmp_path)
-    texts = [(row["new_vaccinations"], row["total_vaccinations"]) for row in stored(spark, tmp_path, "vaccinations_unreadable")]
+    unreadable = stored(spark, tmp_path, "vaccinations_unreadable")
+    texts = [(row["new_vaccinations"], row["total_vaccinations"]) for row in unreadable]
     assert sorted(texts) == [(" 4 ", "n/a"), (" 4 ", "n/a"), ("-2500", ""), ("1234567890123", None)]
     assert "1,250" in {row["new_deaths"] for row in stored(spark, tmp_path, "deaths_unreadable")}
 
@@ -94,7 +95,7 @@ def test_kept_and_removed_sales_make_up_the_input(spark, awkward_dir, tmp_path):
     kept = {row["unique_id"] for row in records(housing_clean(spark, awkward_dir, tmp_path))}
     removed = {row["unique_id"]: row["first_id"] for row in stored(spark, tmp_path, "sales_duplicates")}
     assert removed == {3: 1, 70_000: -5, 2**62: -5, 9: 8, 12: 10}
-    assert sorted([*kept, *removed]) == [row[0] for row in tuples(run_sql("SELECT unique_id FROM housing", awkward_dir))]
+    assert sorted([*kept, *removed]) == sorted(row[0] for row in awkward_tables()["housing"])
 
 
 def test_a_second_merge_changes_nothing(spark, awkward_dir, tmp_path):

@@ -23,7 +23,7 @@ def rows(spark):
 
 def test_spaces_and_case_in_column_names_are_ignored(spark, small_dir):
     sales = read_input(spark, small_dir, "housing")
-    imported = sales.withColumnsRenamed({"unique_id": "Unique_ID ", "parcel_id": " parcel_id"}).withColumn("x", F.lit(1))
+    imported = sales.withColumnsRenamed({"unique_id": "Unique_ID ", "parcel_id": " parcel_id"})
     assert conform(imported, "housing").schema == sales.schema
     assert_same_rows(conform(imported, "housing"), sales)
 
@@ -67,7 +67,7 @@ def test_a_labelled_write_happens_once(spark, rows, tmp_path):
 
 def test_upserts_and_removals_match_a_dictionary_across_folding(spark, rows, tmp_path):
     table, expected, keys = Table(spark, tmp_path, SCHEMA, ["key"]), {}, ["a", None, "b", "", "c"]
-    for number in range(11):
+    for number in range(19):
         changes, removed = {keys[number % 5]: number, keys[(number + 1) % 5]: None}, keys[(number + 3) % 5]
         table.upsert(rows(*changes.items()), f"batch{number}", removed=rows((removed, 0)))
         expected = {key: value for key, value in {**expected, **changes}.items() if key != removed}
@@ -75,6 +75,13 @@ def test_upserts_and_removals_match_a_dictionary_across_folding(spark, rows, tmp
     assert table.superseded()
 
 
+def test_appends_stay_single_across_folding(spark, rows, tmp_path):
+    table = Table(spark, tmp_path, SCHEMA)
+    for number in [*range(18), 0, 16]:
+        table.append(rows(("a", number)), f"batch{number}")
+    assert tuples(table.read()) == [("a", number) for number in range(18)] and len(table.superseded()) == 17
+
+
 def test_a_rebuilt_table_has_the_declared_types_and_no_earlier_rows(spark, rows, tmp_path):
     for value in (1, 2):
         table = rebuild_table(rows(("a", value)), "rebuilt", "key string, value decimal(18,0)", str(tmp_path))

@@ -21,8 +21,8 @@ from tallyfold.streaming.prices import (
     price_dip_monitor,
     price_history_upsert,
 )
-from tests.awkward_rows import day
-from tests.support import assert_matches_sql, records, tuples, write_input
+from tests.awkward_rows import awkward_tables, day
+from tests.support import assert_matches_sql, stored, tuples, write_input
 
 STREAMS = [
     (epidemic_totals_stream, "covid_deaths", epidemic_sql.EPIDEMIC_TOTALS),
@@ -126,7 +126,7 @@ def test_unusable_responses_are_quarantined_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         data_dir = write_input(tmp_path, "price_polls", *shuffled_parts(awkward_dir, "price_polls", 1))
         verdicts = price_dip_monitor(spark, data_dir, tmp_path / "out")
-    quarantined = records(Output(spark, tmp_path / "out").table("quarantine").read())
-    assert verdicts.count() + len(quarantined) == spark.read.parquet(f"{data_dir}/price_polls.parquet").distinct().count()
+    quarantined = stored(spark, tmp_path / "out", "quarantine")
+    assert verdicts.count() + len(quarantined) == len(set(awkward_tables()["price_polls"]))
     faults = {"timeout", "http_error", "empty_body", "malformed_body", "no_entries", "null_entry"}
     assert {row["fault"] for row in quarantined} == faults

@@ -17,7 +17,8 @@ from tests.support import assert_share, grouped, records, stored, tuples, write_
 def test_csv_examples_are_loaded_exactly(spark, tmp_path):
     features = (np.arange(34) / 7).tolist()
     (tmp_path / "csv").mkdir()
-    (tmp_path / "csv" / "a.csv").write_text("\n".join(f"{i},{str(features)[1:-1]},{c}" for i, c in enumerate(["g", "g ", ""])))
+    lines = (",".join(map(str, [number, *features, label])) for number, label in enumerate(["g", "g ", ""]))
+    (tmp_path / "csv" / "a.csv").write_text("\n".join(lines))
     loaded = ingest_csv_examples(spark, str(tmp_path / "csv"), tmp_path)
     assert tuples(loaded) == [(0, True, features, 1), (1, True, features, -1), (2, False, None, None)]
     assert [row["fault"] for row in stored(spark, tmp_path, "rejected")] == ["no_label"]
@@ -34,7 +35,8 @@ def test_the_split_is_exact_fair_and_blind_to_layout(spark, medium_dir, tmp_path
     for start in range(3):
         write_input(tmp_path, "radar_returns", rows[start::3])
     assert len(sides) == len(rows)
-    assert tuples(train_test_split(spark, str(tmp_path))) == sides != tuples(train_test_split(spark, medium_dir, seed=1))
+    assert tuples(train_test_split(spark, str(tmp_path))) == sides
+    assert tuples(train_test_split(spark, medium_dir, seed=1)) != sides
 
 
 @pytest.mark.parametrize("cost", [0.1, 1.0, 50.0])
