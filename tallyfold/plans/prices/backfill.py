@@ -1,7 +1,7 @@
 """Fetches price history from a feed into a table."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,7 @@ def backfill_history(
     end: datetime,
     output_dir: str | None = None,
     slice_minutes: float = SLICE_MINUTES,
+    busy_coins: Mapping[str, float] | None = None,
     slices_per_write: int = 32,
     retries: int = RETRIES,
     retry_wait_seconds: float = RETRY_WAIT_SECONDS,
@@ -37,7 +38,7 @@ def backfill_history(
 
     The range is stored in periods of `slices_per_write` slices. A slice that stays unfetched fails the job,
     and a rerun goes on after the last stored period. Ticks that the table holds are never added again, even
-    if the rerun asks for other coins, times or slices.
+    if the rerun asks for other coins, times or slices. `busy_coins` gives coins with many ticks shorter slices.
     """
     register_price_feed(spark, transport)
     history = Output(spark, output_dir).table("history", TICK_SCHEMA)
@@ -56,6 +57,7 @@ def backfill_history(
             start=bounds[0],
             end=bounds[1],
             slice_minutes=slice_minutes,
+            busy_coins=json.dumps(busy_coins or {}),
             retries=retries,
             retry_wait_seconds=retry_wait_seconds,
             tasks=spark.sparkContext.defaultParallelism,

@@ -31,8 +31,9 @@ _YEAR_10000_MILLIS = 253_402_300_800_000
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Add each response's `entries`, and the `fault` that makes it unusable, which is null for a good one."""
+    worth_parsing = F.when((F.col("http_status") == _HTTP_OK) & (F.col("body") != ""), F.col("body"))
     # Behind a generator, filters on the result cannot be pushed down into further parses of the body.
-    parsed = responses.select("*", F.explode_outer(F.array(parse_payload("body"))).alias("_parsed"))
+    parsed = responses.select("*", F.explode_outer(F.array(parse_payload(worth_parsing))).alias("_parsed"))
     entries = payload_entries(F.col("_parsed"))
     fault = (
         F.when(F.col("http_status").isNull(), "timeout")

@@ -4,13 +4,17 @@
     spark.read.format("price_feed").options(coins='["ABC"]', start="2024-03-01", end="2024-03-08").load()
 
 Options: `coins` (a JSON list), `start` and `end` (ISO times in UTC, both included), `slice_minutes`,
-`retries`, `retry_wait_seconds`, and `tasks`, which limits how many requests are under way at once.
+`busy_coins` (a JSON object with shorter slice minutes for coins with many ticks), `retries`, `retry_wait_seconds`,
+and `tasks`, which limits how many requests are under way at once.
 """
 
 import json
+import math
 import time
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate, chain
 from urllib.parse import quote
 from urllib.request import urlopen
 
@@ -59,24 +63,42 @@ class HttpTransport:
 
 
 class ArchiveTransport:
-    """Answers like a feed from Parquet files of `coin`, `epoch_ms` and `price`, without any network.
+    """Answers like a feed, without any network, from Parquet files of `coin`, `epoch_ms` and `price`.
 
-    Files sorted by coin and time let each request read only the row groups that it needs.
+    The files must be sorted by coin and time, also from one to the next, as `orderBy` writes them. A request
+    then finds its row groups by bisection.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._archive = None
+        self._groups = None
+        self._loaded = None, None
+
+    def __getstate__(self) -> dict:
+        return {"folder": self.folder, "_groups": None, "_loaded": (None, None)}
 
     def __call__(self, coin: str, start_ms: int, end_ms: int) -> str:
-        if self._archive is None:
-            self._archive = pyarrow.dataset.dataset(self.folder, format="parquet")
-        field = pyarrow.dataset.field
-        wanted = (field("coin") == coin) & (field("epoch_ms") >= start_ms) & (field("epoch_ms") <= end_ms)
-        ticks = self._archive.to_table(columns=["epoch_ms", "price"], filter=wanted, use_threads=False)
-        entries = list(zip(*(column.to_numpy().tolist() for column in ticks.columns)))
+        if self._groups is None:
+            files = pyarrow.dataset.dataset(self.folder, format="parquet").get_fragments()
+            groups = (group for file in files for group in file.split_by_row_group() if group.row_groups[0].num_rows)
+            self._groups = [(group.row_groups[0].statistics, group) for group in groups]
+        first = bisect_left(self._groups, coin, key=lambda group: group[0]["coin"]["max"])
+        last = bisect_right(self._groups, coin, key=lambda group: group[0]["coin"]["min"])
+        entries = []
+        for extremes, group in self._groups[first:last]:
+            if extremes["epoch_ms"]["min"] <= end_ms and extremes["epoch_ms"]["max"] >= start_ms:
+                coins, millis, prices = self._columns(group)
+                own = bisect_left(coins, coin), bisect_right(coins, coin)
+                wanted = slice(bisect_left(millis, start_ms, *own), bisect_right(millis, end_ms, *own))
+                entries += zip(millis[wanted].tolist(), prices[wanted].tolist())
         return json.dumps({"result": "ok", "data": {"symbol": coin, "entries": entries}})
 
+    def _columns(self, group: pyarrow.dataset.Fragment) -> list[np.ndarray]:
+        if self._loaded[0] is not group:
+            rows = group.to_table(columns=["coin", "epoch_ms", "price"], use_threads=False)
+            self._loaded = group, [to_vector(column) for column in rows.columns]
+        return self._loaded[1]
+
 
 class PriceFeedReader(DataSourceReader):
     """Deals the requests out to tasks by their number, so that the list of requests is never built."""
@@ -85,26 +107,30 @@ class PriceFeedReader(DataSourceReader):
         self.transport = transport
         self.coins = sorted(set(json.loads(options["coins"])))
         self.start_ms, self.end_ms = _epoch_millis(options["start"]), _epoch_millis(options["end"])
-        self.slice_ms = round(float(options.get("slice_minutes", SLICE_MINUTES)) * _MILLIS_PER_MINUTE)
         self.retries = int(options.get("retries", RETRIES))
         self.retry_wait_seconds = float(options.get("retry_wait_seconds", RETRY_WAIT_SECONDS))
-        if self.slice_ms <= 0 or self.end_ms < self.start_ms:
-            raise ValueError("slice_minutes must be positive, and start must not lie after end")
-        self.slices = (self.end_ms - self.start_ms) // self.slice_ms + 1
-        self.requests = len(self.coins) * self.slices
-        self.tasks = max(1, min(int(options.get("tasks", _DEFAULT_TASKS)), self.requests))
+
+        usual, busy = float(options.get("slice_minutes", SLICE_MINUTES)), json.loads(options.get("busy_coins", "{}"))
+        self.slice_ms = [math.ceil(busy.get(coin, usual) * _MILLIS_PER_MINUTE) for coin in self.coins]
+        if min(self.slice_ms, default=1) <= 0 or self.end_ms < self.start_ms:
+            raise ValueError("slices must have a positive length, and start must not lie after end")
+        slices = ((self.end_ms - self.start_ms) // length + 1 for length in self.slice_ms)
+        self.first_request = list(accumulate(slices, initial=0))
+        self.tasks = max(1, min(int(options.get("tasks", _DEFAULT_TASKS)), self.first_request[-1]))
 
     def partitions(self) -> list[InputPartition]:
         return [InputPartition(task) for task in range(self.tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for request in range(partition.value, self.requests, self.tasks):
-            coin = self.coins[request // self.slices]
-            start_ms = self.start_ms + request % self.slices * self.slice_ms
-            ticks = self._fetch(coin, start_ms, min(start_ms + self.slice_ms - 1, self.end_ms))
-            yield from ticks.add_column(0, "coin", pa.repeat(coin, ticks.num_rows)).to_batches()
-
-    def _fetch(self, coin: str, start_ms: int, end_ms: int) -> pa.Table:
+        for request in range(partition.value, self.first_request[-1], self.tasks):
+            index = bisect_right(self.first_request, request) - 1
+            coin, length = self.coins[index], self.slice_ms[index]
+            start_ms = self.start_ms + (request - self.first_request[index]) * length
+            times, prices = self._fetch(coin, start_ms, min(start_ms + length - 1, self.end_ms))
+            if len(times):
+                yield pa.record_batch({"coin": pa.repeat(coin, len(times)), "ts": times, "price": prices})
+
+    def _fetch(self, coin: str, start_ms: int, end_ms: int) -> tuple[np.ndarray, np.ndarray]:
         for attempt in range(self.retries + 1):
             if attempt:
                 time.sleep(self.retry_wait_seconds)
@@ -115,16 +141,16 @@ class PriceFeedReader(DataSourceReader):
         raise FeedError(f"{coin} from {start_ms} to {end_ms} ms failed {self.retries + 1} times") from failure
 
 
-def _distinct_ticks(body: str, start_ms: int, end_ms: int) -> pa.Table:
-    """An answer's ticks within the slice. Slices do not overlap, so no tick can come from two of them."""
-    entries = pa.array(json.loads(body, parse_int=float)["data"]["entries"], pa.list_(pa.float64()))
-    pairs = entries.filter(to_vector(entries.value_lengths()) == 2)
-    millis, prices = to_vector(pairs.flatten()).reshape(-1, 2).T
-    wanted = (millis >= start_ms) & (millis < end_ms + 1) & ~np.isnan(prices)
-    times = pa.array(np.floor(millis[wanted]).astype(np.int64) * 1000, pa.timestamp("us"))
-    # Adding zero turns a negative zero into the plain one, so that the two count as one price.
-    ticks = pa.table({"ts": times, "price": prices[wanted] + 0.0})
-    return ticks.group_by(ticks.column_names, use_threads=False).aggregate([])
+def _distinct_ticks(body: str, start_ms: int, end_ms: int) -> tuple[np.ndarray, np.ndarray]:
+    """An answer's times and prices within the slice. Slices do not overlap, so no tick comes from two of them."""
+    pairs = (entry for entry in json.loads(body)["data"]["entries"] if len(entry) == 2 and None not in entry)
+    millis, prices = np.fromiter(chain.from_iterable(pairs), float).reshape(-1, 2).T
+    millis = np.floor(millis)
+    order = np.lexsort((prices, millis))
+    millis, prices = millis[order], prices[order]
+    kept = (millis >= start_ms) & (millis <= end_ms)
+    kept[1:] &= (millis[1:] != millis[:-1]) | (prices[1:] != prices[:-1])
+    return (millis[kept].astype(np.int64) * 1000).astype("datetime64[us]"), prices[kept]
 
 
 def _epoch_millis(text: str) -> int:

@@ -22,14 +22,15 @@ ONE_SLICE = {"coins": '["A"]', "start": "1970-01-01", "end": "1970-01-01T00:00:0
 
 @pytest.fixture
 def archive(tmp_path) -> ArchiveTransport:
-    rows = [*TICKS, ("A", 4 * HOUR + 1, 9.0), ("unwanted", 5, 9.0)]
-    pq.write_table(pa.table(list(zip(*rows)), ["coin", "epoch_ms", "price"]), tmp_path / "archive.parquet")
+    rows = sorted([*TICKS, ("A", 4 * HOUR + 1, 9.0), ("unwanted", 5, 9.0)])
+    table = pa.table(list(zip(*rows)), ["coin", "epoch_ms", "price"])
+    pq.write_table(table, tmp_path / "archive.parquet", row_group_size=4)
     return ArchiveTransport(str(tmp_path / "archive.parquet"))
 
 
 def test_slices_and_reruns_do_not_change_the_history(spark, archive, tmp_path):
-    for slice_minutes in (60, 17):
-        history = backfill_history(spark, archive, ["A", "a/", "none"], START, END, tmp_path, slice_minutes)
+    for slicing in ((60, None), (17, {"A": 0.7})):
+        history = backfill_history(spark, archive, ["A", "a/", "none"], START, END, tmp_path, *slicing)
         assert tuples(history) == EXPECTED
 
 
