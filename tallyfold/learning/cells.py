@@ -7,6 +7,7 @@ import numpy as np
 _SKETCH_AXES = 6
 _LEAF_POINTS = 256
 _TILE_PAIRS = 2**18
+_DESCENDING_ROWS = 2_048
 
 
 class Sketcher:
@@ -58,22 +59,29 @@ class CellTree:
 
     def other_cells_within(self, sketches: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a row and a cell, not its own, that comes closer than the row's radius, in row order."""
-        rows, nodes = np.arange(len(sketches)), np.ones(len(sketches), dtype=np.int32)
+        some_rows = np.array_split(np.arange(len(sketches)), len(sketches) // _DESCENDING_ROWS + 1)
+        rows, nodes = map(np.concatenate, zip(*(self._descend(own, sketches, radii) for own in some_rows)))
+        other = nodes != self.cell_of(sketches)[rows]
+        return rows[other], nodes[other]
+
+    def _descend(self, rows: np.ndarray, sketches: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        nodes = np.ones(len(rows), dtype=np.int32)
         for _ in range(self.depth):
             rows, nodes = rows.repeat(2), np.column_stack([2 * nodes, 2 * nodes + 1]).ravel()
             near = _squared_gap(sketches[rows], self.low[nodes], self.high[nodes]) < radii[rows] ** 2
             rows, nodes = rows[near], nodes[near]
-        other = nodes != self.cell_of(sketches)[rows]
-        return rows[other], nodes[other]
+        return rows, nodes
 
 
 def _best_cut(sketches: np.ndarray) -> tuple[int, float]:
-    """The axis of widest spread and its median. Sketches that it cannot part all stay on the lower side."""
+    """The axis of widest spread, cut just above its median. Sketches that cannot be parted all stay below."""
     if len(sketches) < 2:
         return 0, np.inf
     axis = sketches.var(axis=0).argmax()
-    cut = np.median(sketches[:, axis])
-    return axis, cut if sketches[:, axis].max() > cut else np.inf
+    values = sketches[:, axis]
+    median = np.median(values)
+    # No sampled point lies on the cut, where the last bit of a recomputed sketch could change its side.
+    return axis, (median + values.min(where=values > median, initial=np.inf)) / 2
 
 
 def _squared_gap(sketches: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -3,17 +3,16 @@
 An ensemble is named by its `size` and a `run` number. Any number of them are trained in the same few jobs.
 """
 
-import math
 import time
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import one_chunk, to_lists, to_matrix, to_vector
-from tallyfold.functions.draws import distinct_indexes, random_bits, random_index
+from tallyfold.functions.draws import distinct_indexes, generator
 from tallyfold.learning.pac_bayes import weigh_members
 from tallyfold.learning.rbf import (
     TIE_MARGIN,
@@ -24,10 +23,12 @@ from tallyfold.learning.rbf import (
     unpack_classifiers,
 )
 from tallyfold.learning.small_svm import fit_small_svms
-from tallyfold.operators.sampling import shuffled_positions
+from tallyfold.operators.sampling import sample_at_least, shuffled_positions
 from tallyfold.operators.scoring import apply_models
 from tallyfold.operators.sizing import group_across_tasks
+from tallyfold.sources.results import result_columns
 from tallyfold.sources.schemas import RBF_CLASSIFIER
+from tallyfold.sources.workspace import stage
 
 ENSEMBLE = ["size", "run"]
 MEMBER = [*ENSEMBLE, "member"]
@@ -39,6 +40,25 @@ _MEMBERS_PER_FIT = 128
 _NEGLIGIBLE_WEIGHT = 1e-18
 
 
+def _plan_members(
+    spark: SparkSession, n_train: int, sizes: Sequence[int], runs: int, base_gamma: float, seed: int, rows_each: int
+) -> tuple[DataFrame, int]:
+    """Every member's width and the `positions` of its rows in a random order, and how many positions are used.
+
+    Rows are drawn by index among all training rows, and the indexes in use are then renumbered without gaps.
+    In a random order that changes nothing, and only that many rows have to be fetched and numbered.
+    """
+    members = [(size, run, member) for size in sizes for run in range(1, runs + 1) for member in range(1, size + 1)]
+    draws = generator(seed, "members")
+    gammas = base_gamma * 10.0 ** draws.choice(GAMMA_EXPONENTS, len(members))
+    indexes = distinct_indexes(draws.integers(2**63, size=len(members)), n_train, rows_each)
+    used, places = np.unique(indexes, return_inverse=True)
+    names = np.array(members, dtype=np.int32).reshape(-1, len(MEMBER)).T
+    columns = [*names, gammas, np.arange(len(members)) // _MEMBERS_PER_FIT, to_lists(places.reshape(indexes.shape) + 1)]
+    schema = "size int, run int, member int, gamma double, fit bigint, positions array<bigint>"
+    return result_columns(spark, columns, schema), len(used)
+
+
 def fit_members(
     train: DataFrame,
     n_train: int,
@@ -54,10 +74,6 @@ def fit_members(
     A member's row has its `svm`, its `subsample_ids`, its `own_errors` on them and its `fit_seconds`.
     """
 
-    @F.arrow_udf("array<bigint>")
-    def draw_positions(bits: pa.Array) -> pa.Array:
-        return to_lists(distinct_indexes(to_vector(bits), n_train, subsample_rows) + 1)
-
     def fit(drawn: pa.Table) -> pa.Table:
         started = time.perf_counter()
         drawn = drawn.sort_by([(name, "ascending") for name in (*MEMBER, "example_id")])
@@ -76,18 +92,10 @@ def fit_members(
             }
         )
 
-    gammas = F.lit([base_gamma * 10.0**exponent for exponent in GAMMA_EXPONENTS])
-    fits = math.ceil(runs * sum(sizes) / _MEMBERS_PER_FIT)
-    draws = (
-        train.sparkSession.range(1, runs + 1)
-        .select(F.col("id").cast("int").alias("run"), F.explode(F.lit(list(sizes))).alias("size"))
-        .withColumn("member", F.explode(F.sequence(F.lit(1), "size")))
-        .withColumn("gamma", F.get(gammas, random_index(len(GAMMA_EXPONENTS), seed, "width", *MEMBER).cast("int")))
-        .withColumn("fit", F.pmod(F.xxhash64(*MEMBER), F.lit(fits)))
-        .withColumn("position", F.explode(draw_positions(random_bits(seed, "subsample", *MEMBER))))
-    )
-    positions = shuffled_positions(train.select("example_id"), [], "example_id", n_train, seed)
-    drawn = draws.join(positions, "position").join(train, "example_id")
+    plan, rows_needed = _plan_members(train.sparkSession, n_train, sizes, runs, base_gamma, seed, subsample_rows)
+    pool = stage(sample_at_least(train, "example_id", rows_needed, n_train, seed, "subsamples"))
+    places = plan.withColumn("position", F.explode("positions")).drop("positions")
+    drawn = places.join(shuffled_positions(pool, [], "example_id", rows_needed, seed), "position")
     schema = f"""size int, run int, member int, svm {RBF_CLASSIFIER},
         subsample_ids array<bigint>, own_errors bigint, fit_seconds double"""
     return group_across_tasks(drawn, "fit", number=F.col("fit")).applyInArrow(fit, schema)
@@ -114,7 +122,7 @@ def validate_and_weigh(members: DataFrame, train: DataFrame, delta: float) -> Da
 def vote_losses(members: DataFrame, weights: DataFrame, test: DataFrame) -> DataFrame:
     """Each ensemble's `test_loss`: the share of test rows that its weighted vote gets wrong or leaves tied."""
     voters = members.join(weights.where(F.col("rho") > _NEGLIGIBLE_WEIGHT), MEMBER)
-    ensembles = voters.groupBy(ENSEMBLE).agg(F.collect_list(F.struct("rho", "svm")).alias("voters"))
+    ensembles = voters.groupBy(ENSEMBLE).agg(F.sort_array(F.collect_list(F.struct("rho", "svm"))).alias("voters"))
 
     def count(some: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists = one_chunk(some["voters"])

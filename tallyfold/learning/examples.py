@@ -12,6 +12,7 @@ from tallyfold.functions.vectors import is_finite_vector
 from tallyfold.operators.sampling import in_exact_sample
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
+from tallyfold.sources.workspace import cached
 
 N_FEATURES = 34
 POSITIVE_LABEL = "g"
@@ -54,7 +55,8 @@ class Split(NamedTuple):
 
 def split_examples(rows: DataFrame, seed: int = SEED, train_share: Fraction | float = TRAIN_SHARE) -> Split:
     """Draw exactly the rounded share of the rows for training, telling rows apart by `example_id`."""
-    count = rows.count()
-    n_train = round(count * train_share)
-    is_train = in_exact_sample(rows, "example_id", n_train, count, seed)
+    with cached(rows.select("example_id")) as ids:
+        count = ids.count()
+        n_train = round(count * train_share)
+        is_train = in_exact_sample(ids, "example_id", n_train, count, seed)
     return Split(rows.withColumn("is_train", is_train), n_train, count - n_train)

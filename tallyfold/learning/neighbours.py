@@ -7,6 +7,7 @@ Both steps are joins on the cell, and crowded cells are split into tiles.
 
 import math
 from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,12 +52,12 @@ class OppositeClassSearch:
             nothing = {"neighbour_id": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")}
             return self.examples.select("example_id", "y").withColumns(nothing)
 
-        distinct = self.examples.groupBy("y", "features").agg(F.min("example_id").alias("example_id"))
-        candidates = self._placed(distinct.withColumnRenamed("y", "side"))
+        candidates = self._candidates
         queries = self._placed(self.examples.withColumn("side", -F.col("y")))
 
         at_home = f"{_FOUND}, features array<double>, cells array<int>"
-        first = stage(self._meet(queries, candidates, _search_home_cell(self._cells, slack), at_home))
+        first = self._meet(queries, candidates, _search_home_cell(self._cells, slack), at_home)
+        first = stage(first.withColumn("features", F.when(F.size("cells") > 0, F.col("features"))))
         visitors = first.withColumns({"side": -F.col("y"), "cell": F.explode("cells")}).drop("cells")
         closer = self._meet(visitors, candidates, _search_other_cell(self._cells, slack), _FOUND)
 
@@ -85,6 +86,12 @@ class OppositeClassSearch:
                 return found
         return self.nearest(tolerance)
 
+    @cached_property
+    def _candidates(self) -> DataFrame:
+        """Each class's different vectors in their own cells; a vector's copies could not be any nearer."""
+        distinct = self.examples.groupBy("y", "features").agg(F.min("example_id").alias("example_id"))
+        return stage(self._placed(distinct.withColumnRenamed("y", "side")))
+
     def _cut_class(self, y: int, size: int) -> tuple[Sketcher, CellTree]:
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
         cells = max(size / self.cell_rows, cores)
@@ -109,15 +116,18 @@ class OppositeClassSearch:
         return rows.withColumn("cell", cell_of("side", "features"))
 
     def _meet(self, queries: DataFrame, candidates: DataFrame, search: Callable, schema: str) -> DataFrame:
+        """Call `search` with each cell's queries and candidates, in tiles where either are too many."""
         tile, tile_rows = [], 2 * self.cell_rows
         if self.count > tile_rows:
             crowded = (HotKeys(side, _CELL, tile_rows) for side in (queries, candidates))
             queries, candidates, tile = cut_into_tiles(queries, candidates, *crowded, ["example_id"])
+        queries = queries.withColumn("is_first_copy", F.col(tile[-1]) == 0 if tile else F.lit(True))
         keys, number = [*_CELL, *tile], F.hash("side", *tile).cast("bigint") + F.col("cell")
         return apply_to_matches(queries, candidates, keys, search, schema, keep_unmatched=True, number=number)
 
 
-def _search(queries: pa.Table, limits: np.ndarray, candidates: pa.Table, sketcher: Sketcher, slack: float):
+def _search(queries: pa.Table, limits: np.ndarray, candidates: pa.Table, sketcher: Sketcher, slack: float) -> pa.Table:
+    """Each query's nearest candidate; its id is null if none beats the query's limit."""
     neighbours, distances = pa.nulls(queries.num_rows, pa.int64()), limits
     if candidates.num_rows:
         candidates = candidates.sort_by("example_id")
@@ -132,7 +142,8 @@ def _search_home_cell(classes: dict[int, tuple[Sketcher, CellTree]], slack: floa
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         sketcher, tree = classes[queries["side"][0].as_py()]
         found = _search(queries, np.full(queries.num_rows, np.inf), candidates, sketcher, slack)
-        radii = to_vector(found["distance"]) / slack
+        # A query is copied to every tile of a crowded cell, but one copy is enough to send it on.
+        radii = np.where(to_vector(queries["is_first_copy"]), to_vector(found["distance"]) / slack, 0)
         rows, cells = tree.other_cells_within(sketcher(to_matrix(queries["features"])), radii)
         to_visit = split_into_lists(pa.array(cells), np.bincount(rows, minlength=queries.num_rows))
         return found.append_column("features", queries["features"]).append_column("cells", to_visit)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import join_many, join_summary, with_keys
 from tallyfold.operators.running import by_id, row_numbers
+from tallyfold.operators.skew import HotKeys
 
 
 def with_siblings(rows: DataFrame, records: DataFrame, key: str, id_column: str, value: str) -> DataFrame:
@@ -51,6 +52,8 @@ def repeated_entries(records: DataFrame, keys: Sequence[str], id_column: str) ->
     return join_summary(records, repeated, keys).where(F.col(id_column) != F.col("first_id"))
 
 
-def number_repeats(repeats: DataFrame, id_column: str, name: str) -> DataFrame:
-    """Number the result of `repeated_entries` by id, from 2: the first entry has number 1."""
-    return row_numbers(repeats, ["first_id"], by_id(id_column), name).withColumn(name, F.col(name) + 1)
+def numbered_repeats(records: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
+    """The `repeated_entries`, numbered by id from 2, since the first entry has number 1."""
+    repeats = repeated_entries(records, keys, id_column)
+    numbered = row_numbers(repeats, ["first_id"], by_id(id_column), name, HotKeys(records, keys))
+    return numbered.withColumn(name, F.col(name) + 1)

@@ -26,12 +26,15 @@ def in_exact_sample(rows: DataFrame, id_column: str, size: int, count: int, seed
     return draw <= kth_smallest(rows, draw, size, count)
 
 
+def sample_at_least(rows: DataFrame, id_column: str, size: int, count: int, seed: int, purpose: str) -> DataFrame:
+    """A random sample of a little over `size` rows, from a plain filter. The margin is six standard deviations."""
+    return rows.where(uniform(seed, purpose, id_column) < (size + 6 * math.sqrt(size) + 36) / max(count, 1))
+
+
 def collect_sample(rows: DataFrame, id_column: str, size: int, count: int, seed: int, purpose: str) -> pa.Table:
     """At most `size` random rows in random order, and all rows if there are no more than that."""
-    draw = uniform(seed, purpose, id_column)
-    # Without this filter every task would send `size` rows to the final sort. The margin is six deviations.
-    likely = rows.where(draw < (size + 6 * math.sqrt(size) + 36) / max(count, 1))
-    return likely.orderBy(draw, id_column).limit(size).toArrow()
+    pool = sample_at_least(rows, id_column, size, count, seed, purpose)
+    return pool.orderBy(uniform(seed, purpose, id_column), id_column).limit(size).toArrow()
 
 
 def shuffled_positions(

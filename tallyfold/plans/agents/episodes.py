@@ -7,6 +7,7 @@ from tallyfold.learning.steps import EPISODE_KEYS, STEP_KEYS, distinct_steps, wi
 from tallyfold.operators.running import by_counter, running_sums
 from tallyfold.operators.stacking import stack
 from tallyfold.sources.inputs import read_input
+from tallyfold.sources.workspace import stage
 
 __all__ = ["episode_returns", "evaluation_returns", "transitions_from_log"]
 
@@ -43,7 +44,7 @@ def evaluation_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     agent = ["task", "agent_id"]
     trained = {"checkpoint": (~F.col("is_test")).cast("int")}
     return (
-        running_sums(episode_returns(spark, data_dir), agent, by_counter("episode"), trained)
+        running_sums(stage(episode_returns(spark, data_dir)), agent, by_counter("episode"), trained)
         .where(F.col("is_test"))
         .groupBy(*agent, "checkpoint")
         .agg(F.count("*").alias("n_episodes"), F.avg("total_reward").alias("mean_return"))

@@ -21,6 +21,7 @@ from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.inputs import read_input, read_saved_models
 from tallyfold.sources.results import result_rows
 from tallyfold.sources.tables import Output, Table
+from tallyfold.sources.workspace import stage
 
 __all__ = [
     "q_learning_pooled_fit",
@@ -34,6 +35,7 @@ __all__ = [
 LEARNING_RATE = 0.1
 LEARNER_KEYS = ["model_name", "agent_id"]
 _GREEDY_MARGIN = 1e-9
+_LOWEST_EPISODE = -(2**31)
 
 
 def train_agents(log: DataFrame, rule: Rule, stretch_steps: int = STRETCH_STEPS) -> DataFrame:
@@ -87,11 +89,16 @@ def continue_learning(learners: Table, log: DataFrame, goals: DataFrame, rule: R
 
     Table and progress are stored together, so however often this is stopped, no step is learnt twice.
     """
-    done = F.col("last_episode")
-    behind = learners.read().join(goals, "agent_id").where(done.isNull() | (done < F.col("goal")))
-    spans = behind.select(*LEARNER_KEYS, "last_episode", "goal")
-    due = (done.isNull() | (F.col("episode") > done)) & (F.col("episode") <= F.col("goal"))
-    pending = join_summary(lessons(log), spans, ["agent_id"]).where(due)
+    after_last = F.coalesce(F.col("last_episode").cast("bigint") + 1, F.lit(_LOWEST_EPISODE))
+    restored = learners.read().withColumn("next_episode", after_last)
+    behind = restored.join(goals, "agent_id").where(F.col("next_episode") <= F.col("goal"))
+    spans = stage(behind.select(*LEARNER_KEYS, "next_episode", "goal"))
+    is_due = F.col("episode").between(F.col("next_episode"), F.col("goal"))
+
+    # The log is cut down to the episodes that any learner needs before steps are matched with their successors.
+    widest = spans.groupBy("agent_id", "goal").agg(F.min("next_episode").alias("next_episode"))
+    needed = join_summary(log, widest, ["agent_id"]).where(is_due).select(log.columns)
+    pending = join_summary(lessons(needed), spans, ["agent_id"]).where(is_due)
     learnt = learn_in_order(pending, behind, LEARNER_KEYS, rule, long_logs).join(goals, "agent_id")
     learners.upsert(learnt.select(*LEARNER_KEYS, F.col("goal").alias("last_episode"), "q"))
 

@@ -1,8 +1,8 @@
 """What the agent jobs without draws or recurrences return, stated in DuckDB's SQL over the input tables."""
 
-_GRID_STEPS = "(SELECT DISTINCT * FROM grid_steps)"
+DISTINCT_GRID_STEPS = "(SELECT DISTINCT * FROM grid_steps)"
 _POLE_STEPS = "(SELECT DISTINCT * FROM pole_transitions)"
-_COMPLETE_TRANSITIONS = f"(FROM {_POLE_STEPS} WHERE NOT is_test AND obs IS NOT NULL AND next_obs IS NOT NULL)"
+COMPLETE_TRANSITIONS = f"(FROM {_POLE_STEPS} WHERE NOT is_test AND obs IS NOT NULL AND next_obs IS NOT NULL)"
 
 
 def _network_values(steps: str, network: str, observation: str) -> str:
@@ -27,13 +27,13 @@ def _network_values(steps: str, network: str, observation: str) -> str:
 TRANSITIONS_FROM_LOG = f"""
 SELECT s.agent_id, s.episode, s.step_no, s.state, s.action, s.reward,
        n.state AS next_state, n.action AS next_action, s.done
-FROM {_GRID_STEPS} s LEFT JOIN {_GRID_STEPS} n
+FROM {DISTINCT_GRID_STEPS} s LEFT JOIN {DISTINCT_GRID_STEPS} n
     ON n.agent_id = s.agent_id AND n.episode = s.episode AND n.step_no = if(s.done, NULL, s.step_no + 1)"""
 
 EPISODE_RETURNS = f"""
 SELECT task, agent_id, episode, is_test, count(*) AS n_steps, coalesce(sum(reward), 0) AS total_reward,
        bool_or(done) AS finished
-FROM (SELECT 'grid' AS task, agent_id, episode, is_test, reward, done FROM {_GRID_STEPS}
+FROM (SELECT 'grid' AS task, agent_id, episode, is_test, reward, done FROM {DISTINCT_GRID_STEPS}
       UNION ALL
       SELECT 'pole', agent_id, episode, is_test, reward, done FROM {_POLE_STEPS})
 GROUP BY ALL"""
@@ -44,23 +44,11 @@ FROM (SELECT *, count(*) FILTER (NOT is_test) OVER (PARTITION BY task, agent_id
       FROM ({EPISODE_RETURNS}))
 WHERE is_test GROUP BY ALL"""
 
-COMPLETE_EPISODE_RETURNS = f"""
-SELECT agent_id, episode, n_steps, coalesce(sum(reward), 0) AS total_reward
-FROM (SELECT *, min(step_no) FILTER (done) OVER (PARTITION BY agent_id, episode) AS n_steps FROM {_GRID_STEPS})
-WHERE step_no <= n_steps GROUP BY agent_id, episode, n_steps HAVING count(*) = n_steps"""
-
 GREEDY_AGREEMENT = f"""
 SELECT model_name, agent_id, is_test, count(*) AS n_steps,
        count(*) FILTER (q_table[state + 1][action + 1] = list_max(q_table[state + 1])) AS n_greedy,
        n_greedy / n_steps AS greedy_share
-FROM {_GRID_STEPS}, saved_models WHERE q_table IS NOT NULL GROUP BY model_name, agent_id, is_test"""
-
-REPLAY_MEMORY = f"""
-SELECT agent_id, episode, step_no,
-       CAST(row_number() OVER (PARTITION BY agent_id ORDER BY episode, step_no) AS INTEGER) AS slot,
-       obs, action, reward, next_obs, done, count(*) OVER (PARTITION BY agent_id) > 200 AS ready
-FROM (SELECT * FROM {_COMPLETE_TRANSITIONS}
-      QUALIFY row_number() OVER (PARTITION BY agent_id ORDER BY episode DESC, step_no DESC) <= 20000)"""
+FROM {DISTINCT_GRID_STEPS}, saved_models WHERE q_table IS NOT NULL GROUP BY model_name, agent_id, is_test"""
 
 Q_NETWORK_SCORE = f"""
 SELECT model_name, agent_id, episode, step_no, signal[1] AS q0, signal[2] AS q1,
@@ -70,8 +58,8 @@ FROM {_network_values(f"(FROM {_POLE_STEPS} WHERE obs IS NOT NULL)", "online", "
 DQN_TD_LOSS = f"""
 SELECT model_name, agent_id, count(*) AS n_transitions,
        avg((here.signal[action + 1] - reward - if(done, 0, 0.99 * list_max(ahead.signal))) ** 2) AS loss
-FROM {_network_values(_COMPLETE_TRANSITIONS, "online", "obs")} here
-JOIN {_network_values(_COMPLETE_TRANSITIONS, "target", "next_obs")} ahead
+FROM {_network_values(COMPLETE_TRANSITIONS, "online", "obs")} here
+JOIN {_network_values(COMPLETE_TRANSITIONS, "target", "next_obs")} ahead
     USING (model_name, agent_id, episode, step_no)
-JOIN {_COMPLETE_TRANSITIONS} USING (agent_id, episode, step_no)
+JOIN {COMPLETE_TRANSITIONS} USING (agent_id, episode, step_no)
 GROUP BY model_name, agent_id"""

@@ -15,7 +15,7 @@ def _unreadable(column: str, digits: int) -> str:
     return f"CAST({column} IS NOT NULL AND {_count(column, digits, 'BIGINT')} IS NULL AS INTEGER)"
 
 
-_DEATHS = f"""(
+TYPED_DEATHS = f"""(
     SELECT * REPLACE ({_count("total_deaths", 9, "INTEGER")} AS total_deaths,
                       {_count("new_deaths", 9, "INTEGER")} AS new_deaths),
            {_unreadable("total_deaths", 9)} + {_unreadable("new_deaths", 9)} AS bad_counts
@@ -29,7 +29,7 @@ _VACCINATIONS = f"""(
 
 _INFECTED_PCT = _rounded_pct("total_cases", "population")
 
-_RUNNING_TOTALS = f"""
+RUNNING_TOTALS = f"""
     SELECT v.continent, location, date, d.population, v.new_vaccinations,
            CAST(sum(v.new_vaccinations) OVER (PARTITION BY location ORDER BY date) AS BIGINT)
                AS cumulative_vaccinations
@@ -37,7 +37,7 @@ _RUNNING_TOTALS = f"""
 
 EPIDEMIC_PANEL_LOAD = f"""
 SELECT * EXCLUDE (bad_counts), bad_counts
-FROM (SELECT 'deaths' AS panel, * FROM {_DEATHS}
+FROM (SELECT 'deaths' AS panel, * FROM {TYPED_DEATHS}
       UNION ALL BY NAME
       SELECT 'vaccinations' AS panel, * FROM {_VACCINATIONS})"""
 
@@ -48,22 +48,22 @@ FROM covid_deaths WHERE continent IS NOT NULL"""
 
 CASE_FATALITY_DAILY = f"""
 SELECT location, date, total_deaths, total_cases, {_rounded_pct("total_deaths", "total_cases")} AS death_pct
-FROM {_DEATHS} WHERE continent IS NOT NULL"""
+FROM {TYPED_DEATHS} WHERE continent IS NOT NULL"""
 
 POPULATION_INFECTED_DAILY = f"""
 SELECT location, date, {_INFECTED_PCT} AS infected_pct FROM covid_deaths WHERE continent IS NOT NULL"""
 
 CONTINENT_SUMMARY = f"""
 SELECT continent, sum(new_cases) AS cases, max(total_deaths) AS highest_deaths
-FROM {_DEATHS} WHERE continent IS NOT NULL GROUP BY continent"""
+FROM {TYPED_DEATHS} WHERE continent IS NOT NULL GROUP BY continent"""
 
 GLOBAL_TOTALS_RECONCILE = f"""
 SELECT 'detail_sum' AS basis, sum(new_cases) AS cases, CAST(sum(new_deaths) AS BIGINT) AS deaths
-FROM {_DEATHS} WHERE continent IS NOT NULL
+FROM {TYPED_DEATHS} WHERE continent IS NOT NULL
 UNION ALL
-SELECT 'world_sum', sum(new_cases), CAST(sum(new_deaths) AS BIGINT) FROM {_DEATHS} WHERE location = 'World'
+SELECT 'world_sum', sum(new_cases), CAST(sum(new_deaths) AS BIGINT) FROM {TYPED_DEATHS} WHERE location = 'World'
 UNION ALL
-SELECT 'world_max', max(total_cases), max(total_deaths) FROM {_DEATHS} WHERE location = 'World'"""
+SELECT 'world_max', max(total_cases), max(total_deaths) FROM {TYPED_DEATHS} WHERE location = 'World'"""
 
 NEGATIVE_CORRECTIONS = """
 SELECT location, -sum(new_cases) AS corrected_cases
@@ -78,12 +78,12 @@ QUALIFY top_count OR top_rate"""
 
 DEADLIEST_ROWS_PER_CONTINENT = f"""
 SELECT continent, location, total_deaths AS death_count
-FROM {_DEATHS} WHERE continent IS NOT NULL
+FROM {TYPED_DEATHS} WHERE continent IS NOT NULL
 QUALIFY rank() OVER (PARTITION BY continent ORDER BY total_deaths DESC NULLS LAST) = 1"""
 
 ROLLUP_PEAKS = f"""
 SELECT location, max(total_cases) AS highest_cases, max(total_deaths) AS highest_deaths
-FROM {_DEATHS} WHERE continent IS NULL GROUP BY location"""
+FROM {TYPED_DEATHS} WHERE continent IS NULL GROUP BY location"""
 
 ROLLUP_POPULATIONS = """
 SELECT DISTINCT location, population FROM covid_deaths WHERE continent IS NULL AND population IS NOT NULL"""
@@ -91,7 +91,7 @@ SELECT DISTINCT location, population FROM covid_deaths WHERE continent IS NULL A
 ROLLUP_DEATH_RATE = f"""
 SELECT *, {_rounded_pct("total_deaths", "total_population", 10000)} AS death_rate
 FROM (SELECT location, max(total_deaths) AS total_deaths, max(population) AS total_population
-      FROM {_DEATHS} WHERE continent IS NULL AND population IS NOT NULL GROUP BY location)"""
+      FROM {TYPED_DEATHS} WHERE continent IS NULL AND population IS NOT NULL GROUP BY location)"""
 
 ROLLUP_LOWEST_POPULATION_ROWS = """
 SELECT location, date, population FROM covid_deaths WHERE continent IS NULL AND population IS NOT NULL
@@ -101,16 +101,16 @@ EPIDEMIC_EXPLORATION_REPORT = f"""
 SELECT location, max(total_cases) AS highest_cases, max({_INFECTED_PCT}) AS highest_infected_pct,
        max(total_deaths) FILTER (continent IS NOT NULL) AS detail_deaths,
        max(total_deaths) FILTER (continent IS NULL) AS rollup_deaths
-FROM {_DEATHS} GROUP BY location"""
+FROM {TYPED_DEATHS} GROUP BY location"""
 
 EPIDEMIC_DASHBOARD_EXPORT = f"""
 SELECT extract_name, location, population, date, cases, CAST(deaths AS BIGINT) AS deaths, pct FROM (
     SELECT 'global' AS extract_name, sum(new_cases) AS cases, sum(new_deaths) AS deaths,
            sum(new_deaths) / nullif(sum(new_cases), 0) * 100 AS pct
-    FROM {_DEATHS} WHERE continent IS NOT NULL
+    FROM {TYPED_DEATHS} WHERE continent IS NOT NULL
     UNION ALL BY NAME
     SELECT 'rollup' AS extract_name, location, sum(new_deaths) AS deaths
-    FROM {_DEATHS} WHERE continent IS NULL AND location NOT IN ('World', 'European Union', 'International')
+    FROM {TYPED_DEATHS} WHERE continent IS NULL AND location NOT IN ('World', 'European Union', 'International')
     GROUP BY location
     UNION ALL BY NAME
     SELECT CASE grouping(date) WHEN 1 THEN 'location' ELSE 'daily' END AS extract_name,
@@ -120,25 +120,15 @@ SELECT extract_name, location, population, date, cases, CAST(deaths AS BIGINT) A
 
 VACCINATION_RATE_VIEW = f"""
 SELECT *, {_rounded_pct("cumulative_vaccinations", "population")} AS vaccinated_pct
-FROM ({_RUNNING_TOTALS} WHERE v.continent IS NOT NULL)"""
+FROM ({RUNNING_TOTALS} WHERE v.continent IS NOT NULL)"""
 
 VACCINATION_RATE_TABLE = f"""
 WITH stored AS (
     SELECT *, CAST(round(population) AS HUGEINT) AS people, CAST(cumulative_vaccinations AS HUGEINT) AS doses
-    FROM ({_RUNNING_TOTALS}))
+    FROM ({RUNNING_TOTALS}))
 SELECT continent, location, date, CAST(people AS DECIMAL(18, 0)) AS population,
        CAST(new_vaccinations AS DECIMAL(18, 0)) AS new_vaccinations,
        CAST(doses AS DECIMAL(18, 0)) AS cumulative_vaccinations,
        CAST(sign(doses) * sign(people) * ((abs(doses) * 1000 // nullif(abs(people), 0) + 5) // 10) AS BIGINT)
            AS vaccinated_pct
 FROM stored"""
-
-EPIDEMIC_TOTALS = f"""
-SELECT location, sum(new_cases) AS cases, CAST(sum(new_deaths) AS BIGINT) AS deaths, max(date) AS last_date,
-       sum(new_deaths) / nullif(sum(new_cases), 0) * 100 AS death_pct
-FROM {_DEATHS} WHERE continent IS NOT NULL GROUP BY location"""
-
-VACCINATION_DAY_TOTALS = f"""
-SELECT location, date, CAST(sum(new_vaccinations) AS BIGINT) AS day_vaccinations,
-       max(cumulative_vaccinations) AS cumulative_vaccinations
-FROM ({_RUNNING_TOTALS}) GROUP BY location, date"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.text import recode
 from tallyfold.operators.groups import frequent_values, value_counts
-from tallyfold.operators.records import number_repeats, repeated_entries, with_siblings
+from tallyfold.operators.records import numbered_repeats, with_siblings
 from tallyfold.operators.stacking import stack
 from tallyfold.plans.housing.cleaning import SALE_KEYS, VACANCY_SPELLINGS
 from tallyfold.sources.inputs import read_input
@@ -96,5 +96,5 @@ def vacancy_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that repeat an earlier one, numbered from 2 within their sale, to check before removal."""
-    repeats = repeated_entries(read_input(spark, data_dir, "housing"), SALE_KEYS, "unique_id")
-    return number_repeats(repeats, "unique_id", "row_num").drop("first_id")
+    sales = read_input(spark, data_dir, "housing")
+    return numbered_repeats(sales, SALE_KEYS, "unique_id", "row_num").drop("first_id")

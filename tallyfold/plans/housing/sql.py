@@ -1,6 +1,6 @@
 """What the property sales jobs return, stated in DuckDB's SQL over the input tables."""
 
-_ENTRY_NUMBER = """row_number() OVER (
+ENTRY_NUMBER = """row_number() OVER (
     PARTITION BY parcel_id, property_address, sale_date, sale_price, legal_reference ORDER BY unique_id)"""
 
 _FILLED = """(
@@ -17,7 +17,7 @@ HOUSING_CLEAN = f"""
 WITH kept AS (
     SELECT *, strpos(property_address, ',') AS comma,
            string_split(replace(owner_address, '.', ','), ',') AS pieces
-    FROM {_FILLED} QUALIFY {_ENTRY_NUMBER} = 1)
+    FROM {_FILLED} QUALIFY {ENTRY_NUMBER} = 1)
 SELECT unique_id, parcel_id, property_address, sale_date, sale_price, legal_reference,
        CASE sold_as_vacant WHEN 'Y' THEN 'Yes' WHEN 'N' THEN 'No' ELSE sold_as_vacant END AS sold_as_vacant,
        owner_address, CAST(sale_date AS DATE) AS sale_day,
@@ -57,6 +57,4 @@ SELECT 'recoded', CASE sold_as_vacant WHEN 'Y' THEN 'Yes' WHEN 'N' THEN 'No' ELS
        count(sold_as_vacant)
 FROM housing GROUP BY ALL"""
 
-DUPLICATE_SALES = f"SELECT *, {_ENTRY_NUMBER} AS row_num FROM housing QUALIFY row_num > 1"
-
-DISTINCT_SALES = f"SELECT * FROM housing QUALIFY {_ENTRY_NUMBER} = 1"
+DUPLICATE_SALES = f"SELECT *, {ENTRY_NUMBER} AS row_num FROM housing QUALIFY row_num > 1"

@@ -1,13 +1,13 @@
 """What the price jobs return, stated in DuckDB's SQL over the input tables."""
 
 _DIP_PCT = "100 - min(price) / nullif(max(price), 0) * 100"
-_VERDICT = f"""max(price) AS peak, min(price) AS bottom, {_DIP_PCT} AS dip_pct,
+DIP_COLUMNS = f"""max(price) AS peak, min(price) AS bottom, {_DIP_PCT} AS dip_pct,
     coalesce({_DIP_PCT} > 10, false) AS is_dip"""
-_MESSAGE = "'There has been a dip in ' || coin || ' price'"
+ALERT_TEXT = "'There has been a dip in ' || coin || ' price'"
 
 _TICKS = "(SELECT * FROM price_ticks WHERE ts IS NOT NULL AND isfinite(price))"
 
-_WINDOWED_TICKS = f"""(
+WINDOWED_TICKS = f"""(
     SELECT *, time_bucket(INTERVAL 5 MINUTE, ts) - to_minutes(unnest([0, 5, 10])) AS window_start FROM {_TICKS})"""
 
 _GOOD_RESPONSES = """(
@@ -34,7 +34,7 @@ SELECT coin, polled_at, attempt, entry_no, make_timestamp(CAST(floor(ms) AS BIGI
 FROM {_ENTRIES} WHERE ms >= 0 AND ms < 253402300800000"""
 
 RESPONSE_VERDICTS = f"""
-SELECT coin, polled_at, attempt, {_VERDICT}
+SELECT coin, polled_at, attempt, {DIP_COLUMNS}
 FROM {_GOOD_RESPONSES} LEFT JOIN {_ENTRIES} USING (coin, polled_at, attempt)
 GROUP BY coin, polled_at, attempt"""
 
@@ -44,31 +44,14 @@ WITH used AS (
     QUALIFY row_number() OVER (PARTITION BY coin, polled_at ORDER BY attempt) = 1)
 SELECT coin, polled_at, attempt AS used_attempt, dip_pct,
        CASE WHEN attempt IS NULL THEN 'failed' WHEN is_dip THEN 'dip' ELSE 'calm' END AS outcome,
-       CASE WHEN is_dip THEN {_MESSAGE} END AS message
+       CASE WHEN is_dip THEN {ALERT_TEXT} END AS message
 FROM (SELECT DISTINCT coin, polled_at FROM price_polls) LEFT JOIN used USING (coin, polled_at)"""
 
-PRICE_HISTORY = f"""
-SELECT coin, ts, last(price ORDER BY polled_at, attempt, entry_no) AS price,
-       min(polled_at) AS first_polled_at, max(polled_at) AS last_polled_at
-FROM ({PRICE_PAYLOAD_PARSE}) GROUP BY coin, ts"""
-
-DIP_BY_COIN_DAY = f"SELECT coin, CAST(ts AS DATE) AS day, {_VERDICT} FROM {_TICKS} GROUP BY coin, day"
+DIP_BY_COIN_DAY = f"SELECT coin, CAST(ts AS DATE) AS day, {DIP_COLUMNS} FROM {_TICKS} GROUP BY coin, day"
 
 DIP_SLIDING_WINDOWS = f"""
-SELECT coin, window_start, window_start + INTERVAL 15 MINUTE AS window_end, {_VERDICT}
-FROM {_WINDOWED_TICKS} GROUP BY coin, window_start"""
-
-DIP_ALERTS = f"""
-SELECT * EXCLUDE (is_dip), {_MESSAGE} AS message
-FROM (SELECT coin, window_start, {_VERDICT} FROM {_WINDOWED_TICKS}
-      WHERE received_at <= ts + INTERVAL 10 MINUTE GROUP BY coin, window_start)
-WHERE is_dip"""
-
-CLOSED_DIP_WINDOWS = f"""
-WITH punctual AS (SELECT * FROM {_WINDOWED_TICKS} WHERE received_at <= ts + INTERVAL 10 MINUTE)
-SELECT coin, window_start, {_VERDICT} FROM punctual
-WHERE window_start + INTERVAL 15 MINUTE <= (SELECT max(ts) FROM punctual) - INTERVAL 10 MINUTE
-GROUP BY coin, window_start"""
+SELECT coin, window_start, window_start + INTERVAL 15 MINUTE AS window_end, {DIP_COLUMNS}
+FROM {WINDOWED_TICKS} GROUP BY coin, window_start"""
 
 DIP_THRESHOLD_BACKTEST = f"""
 SELECT coin, threshold, count(*) AS n_windows, count(*) FILTER (dip_pct > threshold) AS n_alerts,

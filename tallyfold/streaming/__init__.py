@@ -2,5 +2,5 @@
 
 A job takes in all that has arrived and returns its main table; run again with the same `output_dir`, it
 goes on where it stopped. With `every`, such as "5 minutes", it keeps running at that pace instead.
-`files_per_batch` bounds a batch. What the jobs end with is stated in the `sql` modules of `tallyfold.plans`.
+`files_per_batch` bounds a batch. What the jobs end with is stated in the module `sql`.
 """

@@ -14,6 +14,7 @@ from tallyfold.learning.steps import (
 )
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.running import row_numbers
+from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.inputs import stream_input
 from tallyfold.sources.tables import Output
 from tallyfold.sources.workspace import cached
@@ -93,7 +94,8 @@ def replay_memory_stream(
         with cached(complete_transitions(batch)) as arrived:
             held = memory.matching(arrived, ["agent_id"]).select(STEP_KEYS)
             new = arrived.join(held, STEP_KEYS, "left_anti")
-            ages = row_numbers(held.union(new.select(STEP_KEYS)), ["agent_id"], by_step().reversed(), "age")
+            steps, hot = held.union(new.select(STEP_KEYS)), HotKeys(arrived, ["agent_id"])
+            ages = row_numbers(steps, ["agent_id"], by_step().reversed(), "age", hot)
             evicted = ages.where(F.col("age") > capacity)
             memory.upsert(new.join(evicted, STEP_KEYS, "left_anti"), label, removed=evicted)
 

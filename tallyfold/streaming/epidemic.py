@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numeric import percent
 from tallyfold.operators.running import by_date, running_sums
+from tallyfold.operators.skew import HotKeys
 from tallyfold.plans.epidemic.panels import DAY_KEYS, DEATH_COUNTS, DOSE_COUNTS, detail_rows, retype_counts
 from tallyfold.plans.epidemic.vaccination import doses_per_day, reports_per_day
 from tallyfold.sources.inputs import read_input, stream_input
@@ -41,14 +42,12 @@ def epidemic_totals_stream(
 def revised_days(totals: Table, new_doses: DataFrame) -> DataFrame:
     """The rows that new doses change: for each of their locations, its earliest such day and all later ones."""
     stored = totals.matching(new_doses, ["location"]).select(new_doses.columns)
-    days = (
-        stored.withColumn("is_new", F.lit(0))
-        .union(new_doses.withColumn("is_new", F.lit(1)))
-        .groupBy(DAY_KEYS)
-        .agg(F.sum("day_vaccinations").alias("day_vaccinations"), F.max("is_new").alias("is_new"))
+    marked = stored.withColumn("is_new", F.lit(0)).union(new_doses.withColumn("is_new", F.lit(1)))
+    days = marked.groupBy(DAY_KEYS).agg(
+        F.sum("day_vaccinations").alias("day_vaccinations"), F.max("is_new").alias("is_new")
     )
     sums = {"cumulative_vaccinations": F.col("day_vaccinations"), "new_so_far": F.col("is_new")}
-    summed = running_sums(days, ["location"], by_date("date"), sums)
+    summed = running_sums(days, ["location"], by_date("date"), sums, HotKeys(marked, ["location"]))
     return summed.where(F.col("new_so_far") > 0).drop("is_new", "new_so_far")
 
 

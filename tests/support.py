@@ -62,15 +62,16 @@ def stored(spark: SparkSession, output_dir: Path, table: str) -> list[dict]:
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in an order that small differences between floats do not disturb."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    types = list(enumerate(table.schema.types))
+    floats = [index for index, kind in types if pa.types.is_floating(kind)]
+    exact = [index for index, kind in types if index not in floats and not pa.types.is_nested(kind)]
 
     def order(row: tuple) -> tuple:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float | list | dict)]
-        return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+        rounded = ["" if row[index] is None else f"{row[index] + 0.0:.6e}" for index in floats]
+        return [(row[index] is not None, row[index]) for index in exact], rounded
 
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    floats = [pa.types.is_floating(field.type) or pa.types.is_nested(field.type) for field in table.schema]
-    rows = zip(*(column.to_pylist() for column in table.columns))
-    return sorted(rows, key=lambda row: order([math.nan if f and v is None else v for f, v in zip(floats, row)]))
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
 
 
 def grouped(rows: Iterable[dict], *keys: str) -> dict:

@@ -7,11 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyfold.plans.agents import sql as agent_sql
-from tallyfold.plans.epidemic import sql as epidemic_sql
-from tallyfold.plans.housing import sql as housing_sql
-from tallyfold.plans.prices import sql as price_sql
 from tallyfold.sources.tables import Output, Table
+from tallyfold.streaming import sql as expected
 from tallyfold.streaming.agents import episode_returns_stream, replay_memory_stream
 from tallyfold.streaming.epidemic import epidemic_totals_stream, vaccination_total_stream
 from tallyfold.streaming.housing import housing_dedup_stream
@@ -25,14 +22,14 @@ from tests.awkward_rows import awkward_tables, day
 from tests.support import assert_matches_sql, stored, tuples, write_input
 
 STREAMS = [
-    (epidemic_totals_stream, "covid_deaths", epidemic_sql.EPIDEMIC_TOTALS),
-    (vaccination_total_stream, "covid_vaccinations", epidemic_sql.VACCINATION_DAY_TOTALS),
-    (housing_dedup_stream, "housing", housing_sql.DISTINCT_SALES),
-    (price_dip_monitor, "price_polls", price_sql.RESPONSE_VERDICTS),
-    (price_history_upsert, "price_polls", price_sql.PRICE_HISTORY),
-    (dip_alert_stream, "price_ticks", price_sql.DIP_ALERTS),
-    (episode_returns_stream, "grid_steps", agent_sql.COMPLETE_EPISODE_RETURNS),
-    (replay_memory_stream, "pole_transitions", agent_sql.REPLAY_MEMORY),
+    (epidemic_totals_stream, "covid_deaths", expected.EPIDEMIC_TOTALS),
+    (vaccination_total_stream, "covid_vaccinations", expected.VACCINATION_DAY_TOTALS),
+    (housing_dedup_stream, "housing", expected.DISTINCT_SALES),
+    (price_dip_monitor, "price_polls", expected.MONITOR_VERDICTS),
+    (price_history_upsert, "price_polls", expected.PRICE_HISTORY),
+    (dip_alert_stream, "price_ticks", expected.DIP_ALERTS),
+    (episode_returns_stream, "grid_steps", expected.COMPLETE_EPISODE_RETURNS),
+    (replay_memory_stream, "pole_transitions", expected.REPLAY_MEMORY),
 ]
 each_stream = pytest.mark.parametrize(("job", "table", "sql"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
 
@@ -93,7 +90,7 @@ def test_windows_close_once_as_ticks_arrive_in_order(spark, small_dir, tmp_path)
     ticks = pq.read_table(Path(small_dir, "price_ticks.parquet")).sort_by("received_at")
     for part in (ticks[:700], ticks[700:]):
         closed = dip_closed_windows_stream(spark, write_input(tmp_path, "price_ticks", part), tmp_path / "out")
-        assert_matches_sql(closed, price_sql.CLOSED_DIP_WINDOWS, tmp_path)
+        assert_matches_sql(closed, expected.CLOSED_DIP_WINDOWS, tmp_path)
 
 
 def test_a_late_report_rewrites_only_the_days_from_its_own(spark, tmp_path):
@@ -108,8 +105,8 @@ def test_a_late_report_rewrites_only_the_days_from_its_own(spark, tmp_path):
 
 def test_an_episode_is_emitted_once_and_its_steps_are_then_dropped(spark, tmp_path):
     steps = [(1, 0, number, False, 0, 0, -1.0, number == 20_000) for number in range(1, 20_003)]
-    expected = [([], 20_001), ([(1, 0, 20_000, -20_000.0)], 0), ([(1, 0, 20_000, -20_000.0)], 0)]
-    for arriving, (returns, still_open) in zip((steps[1:], steps[:1], steps), expected):
+    after_each = [([], 20_001), ([(1, 0, 20_000, -20_000.0)], 0), ([(1, 0, 20_000, -20_000.0)], 0)]
+    for arriving, (returns, still_open) in zip((steps[1:], steps[:1], steps), after_each):
         result = episode_returns_stream(spark, write_input(tmp_path, "grid_steps", arriving), tmp_path / "out")
         open_steps = Output(spark, tmp_path / "out").table("open_steps", keys=["agent_id", "episode", "step_no"])
         assert (tuples(result), open_steps.read().count()) == (returns, still_open)
@@ -119,7 +116,7 @@ def test_a_full_memory_evicts_its_oldest_rows(spark, awkward_dir, tmp_path):
     for part in shuffled_parts(awkward_dir, "pole_transitions", 3):
         write_input(tmp_path, "pole_transitions", part)
     memory = replay_memory_stream(spark, str(tmp_path), capacity=50, warmup=6, files_per_batch=1)
-    assert_matches_sql(memory, agent_sql.REPLAY_MEMORY.replace("<= 20000", "<= 50").replace("> 200", "> 6"), tmp_path)
+    assert_matches_sql(memory, expected.REPLAY_MEMORY.replace("<= 20000", "<= 50").replace("> 200", "> 6"), tmp_path)
 
 
 def test_unusable_responses_are_quarantined_once(spark, awkward_dir, tmp_path):
