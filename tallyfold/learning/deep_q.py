@@ -26,7 +26,7 @@ from tallyfold.operators.joins import apply_to_matches, apply_with_lookup
 from tallyfold.operators.reduction import RowBlocks
 from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.tables import Table
-from tallyfold.sources.workspace import scratch_folder
+from tallyfold.workspace import scratch_folder
 
 STRETCH_ROWS = 500_000
 SYNC_EVERY = 200

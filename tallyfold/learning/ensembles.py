@@ -26,9 +26,9 @@ from tallyfold.learning.small_svm import fit_small_svms
 from tallyfold.operators.sampling import sample_at_least, shuffled_positions
 from tallyfold.operators.scoring import apply_models
 from tallyfold.operators.sizing import group_across_tasks
-from tallyfold.sources.results import result_columns
+from tallyfold.results import result_columns
 from tallyfold.sources.schemas import RBF_CLASSIFIER
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 ENSEMBLE = ["size", "run"]
 MEMBER = [*ENSEMBLE, "member"]

@@ -12,7 +12,7 @@ from tallyfold.functions.vectors import is_finite_vector
 from tallyfold.operators.sampling import in_exact_sample
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
-from tallyfold.sources.workspace import cached
+from tallyfold.workspace import cached
 
 N_FEATURES = 34
 POSITIVE_LABEL = "g"

@@ -106,7 +106,7 @@ class KernelSvmTrainer:
     def _find_bases(self, gammas: list[float]) -> dict[float, _Basis]:
         """Rotate each width's features to their principal axes, where a diagonal scale makes L-BFGS fast."""
         landmarks = self.landmarks
-        roots = [_inverse_root(Points(landmarks).kernel(gamma, landmarks)) for gamma in gammas]
+        roots = [_inverse_root(np.hstack([*Points(landmarks).kernel_tiles(gamma, landmarks)])) for gamma in gammas]
 
         def moments(_: int, rows: np.ndarray) -> np.ndarray:
             sums = np.zeros((len(gammas), len(landmarks) + 1, len(landmarks)))
@@ -154,10 +154,10 @@ class KernelSvmTrainer:
 def _kernel_tiles(rows: np.ndarray, gamma: float, landmarks: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of a block's rows, as kernel values by landmark and row, labels and folds."""
     start = 0
-    for exponents in Points(rows[:, :-2]).exponents(gamma, landmarks):
-        y, fold = rows[start : start + exponents.shape[1], -2:].T.copy()
+    for kernel in Points(rows[:, :-2]).kernel_tiles(gamma, landmarks):
+        y, fold = rows[start : start + kernel.shape[1], -2:].T.copy()
         start += len(y)
-        yield np.exp(exponents, out=exponents), y, fold
+        yield kernel, y, fold
 
 
 def _inverse_root(kernel: np.ndarray) -> np.ndarray:

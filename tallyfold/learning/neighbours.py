@@ -21,7 +21,7 @@ from tallyfold.operators.reduction import reduce_batches
 from tallyfold.operators.sampling import collect_sample
 from tallyfold.operators.sizing import spread
 from tallyfold.operators.skew import HotKeys, cut_into_tiles
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 CELL_ROWS = 65_536
 # The median of this many distances misses the middle tenth of all distances with a chance under 1e-9.

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,12 @@ from tallyfold.operators.scoring import apply_models
 # A weighted vote this close to zero is a tie.
 TIE_MARGIN = 1e-9
 _TILE_ROWS = 2_048
+_SQUARINGS = 8
+# For t <= 0, (1 + t / n) ** n falls short of exp(t) by less than this divided by n.
+_GREATEST_SHORTFALL = 0.28
+# Smaller bases are raised to this, whose power is negligible but not yet a slow subnormal number.
+_LOWEST_BASE = 0.875
+_USELESS_DRIFT = 10
 
 
 class RbfClassifier(NamedTuple):
@@ -34,28 +41,24 @@ class RbfClassifier(NamedTuple):
         """The decision value of each point."""
         if not len(self.coefs):
             return np.full(len(points), self.bias)
-        return np.concatenate([self._sum(tile) for tile in points.exponents(self.gamma, self.vectors)])
+        kernels = points.kernel_tiles(self.gamma, self.vectors)
+        return self.bias + np.concatenate([np.einsum("v,vp->p", self.coefs, kernel) for kernel in kernels])
 
     def predictions(self, points: "Points") -> np.ndarray:
-        """The sign of each score. Exponentials are computed only where they can change it."""
-        farthest = (points.radius + np.linalg.norm(self.vectors, axis=1)) ** 2
-        extremes = np.array([self.coefs, self.coefs * np.exp(-self.gamma * farthest)])
+        """The sign of each score. It is computed in full only where cheap bounds on it leave the sign open."""
+        widest = self.gamma * (points.radius + np.linalg.norm(self.vectors, axis=1)) ** 2
+        extremes = np.array([self.coefs, self.coefs * np.exp(-widest)])
         lowest, highest = self.bias + extremes.min(axis=0).sum(), self.bias + extremes.max(axis=0).sum()
         if np.sign(lowest) == np.sign(highest):
             return np.full(len(points), np.sign(lowest))
 
-        # Where every kernel value lies below this, the bias outweighs them all.
-        outweighed = np.log(abs(self.bias) / np.abs(self.coefs).sum()) if self.bias else -np.inf
-        signs = []
-        for tile in points.exponents(self.gamma, self.vectors):
-            open_points = tile.max(axis=0) >= outweighed
-            scores = np.full(len(open_points), self.bias)
-            scores[open_points] = self._sum(tile if open_points.all() else tile[:, open_points])
-            signs.append(np.sign(scores))
-        return np.concatenate(signs)
-
-    def _sum(self, exponents: np.ndarray) -> np.ndarray:
-        return self.bias + np.einsum("v,vp->p", self.coefs, np.exp(exponents, out=exponents))
+        by_sign = np.array([self.coefs.clip(min=0), -self.coefs.clip(max=0)])
+        (least_for, least_against), (most_for, most_against) = points.bound_sums(self, by_sign, widest.max())
+        signs = (self.bias + least_for > most_against) * 1.0 - (self.bias + most_for < least_against)
+        unsure = np.flatnonzero(signs == 0)
+        if len(unsure):
+            signs[unsure] = np.sign(self.scores(Points(points.features[unsure])))
+        return signs
 
 
 class Points:
@@ -63,22 +66,51 @@ class Points:
 
     def __init__(self, features: np.ndarray):
         squares = np.einsum("ij,ij->i", features, features)
-        self.radius = np.sqrt(squares.max())
-        self._lifted = np.column_stack([features, squares, np.ones(len(features))])
+        self.features, self.radius = features, np.sqrt(squares.max())
+        lifted = np.column_stack([features, squares, np.ones(len(features))])
+        self._tiles = [lifted[start : start + _TILE_ROWS].T for start in range(0, len(lifted), _TILE_ROWS)]
 
     def __len__(self) -> int:
-        return len(self._lifted)
-
-    def exponents(self, gamma: float, vectors: np.ndarray) -> Iterator[np.ndarray]:
-        """`-gamma * |x - v|^2` with a row per vector, for one cache-sized run of points after another."""
-        squares = np.einsum("ij,ij->i", vectors, vectors)
-        weights = gamma * np.column_stack([2 * vectors, -np.ones(len(vectors)), -squares])
-        for start in range(0, len(self), _TILE_ROWS):
-            yield weights @ self._lifted[start : start + _TILE_ROWS].T
-
-    def kernel(self, gamma: float, vectors: np.ndarray) -> np.ndarray:
-        """The kernel values, with a row per vector and a column per point."""
-        return np.exp(np.hstack(list(self.exponents(gamma, vectors))))
+        return len(self.features)
+
+    def kernel_tiles(self, gamma: float, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The kernel values with a row per vector, for one cache-sized run of points after another."""
+        weights = _exponent_weights(gamma, vectors)
+        for tile in self._tiles:
+            exponents = weights @ tile
+            yield np.exp(exponents, out=exponents)
+
+    def bound_sums(self, svm: RbfClassifier, factors: np.ndarray, widest: float) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds on non-negative `factors` times the kernel, whose exponents reach `-widest`.
+
+        `(1 + t / n) ** n` stands in for `exp(t)`: a few squarings in single precision, at a third of the cost.
+        """
+        power = 2**_SQUARINGS
+        weights = _exponent_weights(svm.gamma / power, svm.vectors)
+        weights[:, -1] += 1
+        drift = (widest + power) * (weights.shape[1] + _SQUARINGS + len(weights) / power) * np.finfo(np.float32).eps
+        if not drift < _USELESS_DRIFT:
+            return np.zeros((len(factors), len(self))), np.full((len(factors), len(self)), np.inf)
+
+        sums = []
+        for tile in self._single_precision_tiles:
+            kernel = weights.astype(np.float32) @ tile
+            np.maximum(kernel, _LOWEST_BASE, out=kernel)
+            for _ in range(_SQUARINGS):
+                np.square(kernel, out=kernel)
+            sums.append(factors.astype(np.float32) @ kernel)
+        rough, total = np.hstack(sums, dtype=float), factors.sum(axis=1, keepdims=True)
+        lower = rough * np.exp(-drift) - total * _LOWEST_BASE**power
+        return lower, rough * np.exp(drift) + total * _GREATEST_SHORTFALL / power
+
+    @cached_property
+    def _single_precision_tiles(self) -> list[np.ndarray]:
+        return [np.ascontiguousarray(tile, np.float32) for tile in self._tiles]
+
+
+def _exponent_weights(gamma: float, vectors: np.ndarray) -> np.ndarray:
+    """The matrix that takes a point's `[x, |x|^2, 1]` to `-gamma * |x - v|^2` for each vector v."""
+    return gamma * np.column_stack([2 * vectors, -np.ones(len(vectors)), -np.einsum("ij,ij->i", vectors, vectors)])
 
 
 def pack_classifiers(classifiers: Sequence[RbfClassifier]) -> pa.StructArray:

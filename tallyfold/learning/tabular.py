@@ -21,8 +21,8 @@ from tallyfold.learning.steps import by_step
 from tallyfold.operators.joins import apply_to_matches, join_summary
 from tallyfold.operators.running import row_numbers
 from tallyfold.operators.skew import HotKeys
-from tallyfold.sources.results import arrow_schema
-from tallyfold.sources.workspace import stage
+from tallyfold.results import arrow_schema
+from tallyfold.workspace import stage
 
 N_STATES, N_ACTIONS = 48, 4
 N_PAIRS = N_STATES * N_ACTIONS

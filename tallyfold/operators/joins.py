@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.operators.sizing import fits_broadcast, group_across_tasks, spread, task_count
 from tallyfold.operators.skew import HotKeys, cut_into_tiles, hot_key_rows
-from tallyfold.sources.results import arrow_schema
-from tallyfold.sources.workspace import stage
+from tallyfold.results import arrow_schema
+from tallyfold.workspace import stage
 
 _TILE_ROWS = 4_000
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numeric import as_column
 from tallyfold.operators.joins import join_lookup
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 SORTABLE_VALUES = 100_000
 _QUANTILE_ACCURACY = 10_000

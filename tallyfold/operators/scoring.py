@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators.joins import apply_to_matches
 from tallyfold.operators.sizing import spread
 from tallyfold.operators.skew import numbered_copies
-from tallyfold.sources.results import arrow_schema, result_rows
+from tallyfold.results import arrow_schema, result_rows
 
 Scorer = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 

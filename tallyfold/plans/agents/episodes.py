@@ -7,7 +7,7 @@ from tallyfold.learning.steps import EPISODE_KEYS, STEP_KEYS, distinct_steps, wi
 from tallyfold.operators.running import by_counter, running_sums
 from tallyfold.operators.stacking import stack
 from tallyfold.sources.inputs import read_input
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 __all__ = ["episode_returns", "evaluation_returns", "transitions_from_log"]
 

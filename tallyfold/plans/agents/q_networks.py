@@ -25,11 +25,11 @@ from tallyfold.learning.q_network import (
 from tallyfold.learning.replay import BATCH_SIZE, CAPACITY, EVERY, WARMUP, Replay, numbered_transitions
 from tallyfold.learning.steps import STEP_KEYS, complete_transitions, distinct_steps, training_steps
 from tallyfold.operators.reduction import RowBlocks
+from tallyfold.results import result_columns, result_rows
 from tallyfold.sources.inputs import read_input, read_saved_models
-from tallyfold.sources.results import result_columns, result_rows
 from tallyfold.sources.schemas import INPUTS
 from tallyfold.sources.tables import Output, Table, label_for
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 __all__ = ["dqn_pooled_finetune", "dqn_td_loss", "dqn_train", "q_network_score", "replay_minibatches"]
 

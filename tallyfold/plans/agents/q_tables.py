@@ -18,10 +18,10 @@ from tallyfold.learning.tabular_batch import pooled_table, replayed_tables
 from tallyfold.operators.joins import join_summary
 from tallyfold.operators.scoring import with_each_model
 from tallyfold.operators.skew import HotKeys
+from tallyfold.results import result_rows
 from tallyfold.sources.inputs import read_input, read_saved_models
-from tallyfold.sources.results import result_rows
 from tallyfold.sources.tables import Output, Table
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 __all__ = [
     "q_learning_pooled_fit",

@@ -7,8 +7,8 @@ from tallyfold.functions.draws import SEED
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.neighbours import OppositeClassSearch, sampled_distances
 from tallyfold.operators.ranking import exact_median
-from tallyfold.sources.results import result_rows
-from tallyfold.sources.workspace import stage
+from tallyfold.results import result_rows
+from tallyfold.workspace import stage
 
 __all__ = [
     "kernel_width_estimate",

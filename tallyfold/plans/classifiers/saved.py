@@ -7,7 +7,7 @@ from tallyfold.learning.examples import has_usable_features, read_examples
 from tallyfold.learning.pac_bayes import DELTA, bounds_by_size, weigh_members
 from tallyfold.learning.rbf import TIE_MARGIN, count_errors, score_examples, vote_sums
 from tallyfold.sources.inputs import read_input, read_saved_models
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 __all__ = ["pac_bayes_bound", "pac_bayes_weights", "rbf_svm_score", "svm_zero_one_loss", "weighted_vote"]
 

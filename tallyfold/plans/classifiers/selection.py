@@ -14,7 +14,7 @@ from tallyfold.learning.examples import read_examples, split_examples
 from tallyfold.learning.kernel_svm import LANDMARKS, KernelSvmTrainer, Setting
 from tallyfold.learning.neighbours import base_gamma
 from tallyfold.learning.rbf import RbfClassifier, count_errors, pack_classifiers, score_examples
-from tallyfold.sources.results import result_columns, result_rows
+from tallyfold.results import result_columns, result_rows
 from tallyfold.sources.schemas import RBF_CLASSIFIER
 from tallyfold.sources.tables import Output
 
@@ -61,6 +61,8 @@ def cross_validate(
     trainer: KernelSvmTrainer, candidates: Sequence[Setting], folds: int
 ) -> tuple[np.ndarray, int, RbfClassifier]:
     """Each candidate's mean error over the folds, the index of the best, and that one refitted on all rows."""
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
     settings = [candidate._replace(held_out=fold) for candidate in candidates for fold in range(folds)]
     weights = trainer.fit(settings)
     errors = np.nanmean(trainer.held_out_losses(settings, weights).reshape(-1, folds), axis=1)

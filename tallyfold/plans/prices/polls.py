@@ -18,7 +18,7 @@ from tallyfold.operators.sizing import spread
 from tallyfold.plans.prices.dips import WINDOW_MINUTES, with_dip_test
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 __all__ = ["price_alert_flow", "price_payload_parse", "price_request_windows"]
 

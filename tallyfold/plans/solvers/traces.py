@@ -10,7 +10,7 @@ from tallyfold.operators.joins import join_summary
 from tallyfold.operators.running import by_counter, running_sums
 from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.inputs import read_input
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 
 __all__ = [
     "convergence_metrics",

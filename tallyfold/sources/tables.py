@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 
 from tallyfold.operators.joins import join_lookup, join_on
 from tallyfold.operators.sizing import estimated_bytes
-from tallyfold.sources.results import result_rows
-from tallyfold.sources.workspace import completed_writes, fresh_folder
+from tallyfold.results import result_rows
+from tallyfold.workspace import completed_writes, fresh_folder
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert)-(?P<label>\w*)-[0-9a-f]{8}")
 # Later writes are folded into a new full version once there are this many and they reach this share of its size.

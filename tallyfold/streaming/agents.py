@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.learning.replay import CAPACITY, WARMUP
-from tallyfold.learning.steps import (
-    EPISODE_KEYS,
-    RUN_BITS,
-    STEP_KEYS,
-    by_step,
-    complete_transitions,
-    distinct_steps,
-)
+from tallyfold.learning.steps import EPISODE_KEYS, RUN_BITS, STEP_KEYS, by_step, complete_transitions, distinct_steps
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.running import row_numbers
 from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.inputs import stream_input
 from tallyfold.sources.tables import Output
-from tallyfold.sources.workspace import cached
 from tallyfold.streaming.runner import consume
+from tallyfold.workspace import cached
 
 __all__ = ["episode_returns_stream", "replay_memory_stream"]
 

@@ -10,8 +10,8 @@ from tallyfold.plans.epidemic.panels import DAY_KEYS, DEATH_COUNTS, DOSE_COUNTS,
 from tallyfold.plans.epidemic.vaccination import doses_per_day, reports_per_day
 from tallyfold.sources.inputs import read_input, stream_input
 from tallyfold.sources.tables import Output, Table
-from tallyfold.sources.workspace import cached
 from tallyfold.streaming.runner import consume, consume_with_state
+from tallyfold.workspace import cached
 
 __all__ = ["epidemic_totals_stream", "vaccination_total_stream"]
 

@@ -24,8 +24,8 @@ from tallyfold.plans.prices.polls import (
 )
 from tallyfold.sources.inputs import stream_input
 from tallyfold.sources.tables import Output
-from tallyfold.sources.workspace import cached
 from tallyfold.streaming.runner import consume, consume_with_state, span_of
+from tallyfold.workspace import cached
 
 __all__ = ["dip_alert_stream", "dip_closed_windows_stream", "price_dip_monitor", "price_history_upsert"]
 

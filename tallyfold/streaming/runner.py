@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.sources.tables import Output
-from tallyfold.sources.workspace import cached
+from tallyfold.workspace import cached
 
 
 def consume(

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.sources.results import arrow_schema
+from tallyfold.results import arrow_schema
 from tallyfold.sources.schemas import INPUTS
 from tallyfold.sources.tables import Output
 

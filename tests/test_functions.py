@@ -18,7 +18,7 @@ from tallyfold.functions.prices import dip_pct, is_dip
 from tallyfold.functions.text import last_pieces, parse_count, recode, signed_label, split_at_first
 from tallyfold.functions.times import epoch_micros, from_epoch_micros, iso_minute
 from tallyfold.functions.vectors import is_finite_vector
-from tallyfold.sources.results import result_rows
+from tallyfold.results import result_rows
 
 
 @pytest.fixture

@@ -22,7 +22,7 @@ def on_a_line(*places: float) -> np.ndarray:
     return np.outer(places, np.eye(34)[0])
 
 
-@settings(deadline=None, max_examples=25)
+@settings(max_examples=25)
 @given(st.integers(0, 1000), st.integers(1, 1500), st.sampled_from([1, 3, 34]), st.sampled_from([1.0, 1.5]))
 def test_skipping_leaves_keeps_within_the_slack(seed, count, dimension, slack):
     draws = np.random.default_rng(seed)

@@ -14,7 +14,7 @@ from tallyfold.operators.running import by_id, running_sums
 from tallyfold.operators.sampling import collect_sample, in_exact_sample, shuffled_positions
 from tallyfold.operators.scoring import with_each_model
 from tallyfold.operators.skew import HotKeys, numbered_copies
-from tallyfold.sources.results import result_rows
+from tallyfold.results import result_rows
 from tests.support import assert_same_rows, tuples
 
 

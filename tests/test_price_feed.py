@@ -1,5 +1,6 @@
 """The feed source and the backfill, against an archive of ticks that are made up for these tests."""
 
+import io
 import json
 from datetime import datetime, timedelta
 
@@ -65,6 +66,7 @@ def test_three_retries_a_minute_apart(monkeypatch, failures):
     assert waits == [60] * min(failures, 3)
 
 
-def test_a_request_covers_its_range_in_whole_minutes():
-    address = HttpTransport("https://prices.example/values/").address("a/", 61_000, HOUR - 1)
-    assert address.endswith("/values/a%2F?start_date=1970-01-01T00:01&end_date=1970-01-01T01:00&ohlc=false")
+def test_a_request_covers_its_range_in_whole_minutes(monkeypatch):
+    monkeypatch.setattr(price_feed, "urlopen", lambda address, timeout: io.BytesIO(address.encode()))
+    echo = HttpTransport("https://prices.example/values/")("a/", 61_000, HOUR - 1)
+    assert echo.endswith("/values/a%2F?start_date=1970-01-01T00:01&end_date=1970-01-01T01:00&ohlc=false")

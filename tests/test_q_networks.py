@@ -9,7 +9,7 @@ from tallyfold.learning.replay import Replay, numbered_transitions
 from tallyfold.plans.agents.policies import epsilon_decay_assign
 from tallyfold.plans.agents.q_networks import dqn_pooled_finetune, dqn_train, replay_minibatches
 from tallyfold.sources.inputs import read_input
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 from tests.brute_force import complete_transitions, network_values, ordered_steps, saved_models, values_and_targets
 from tests.support import assert_share, grouped, records, stored, tuples
 

@@ -13,10 +13,10 @@ from tallyfold.plans.solvers.quadratic import (
     quadratic_repeated_runs,
     quadratic_sgd_train,
 )
+from tallyfold.results import result_rows
 from tallyfold.sources.inputs import read_input
-from tallyfold.sources.results import result_rows
 from tallyfold.sources.schemas import INPUTS
-from tallyfold.sources.workspace import stage
+from tallyfold.workspace import stage
 from tests.awkward_rows import quadratic_terms
 from tests.brute_force import read_rows
 from tests.support import assert_same_rows, grouped, records, stored, tuples, write_input

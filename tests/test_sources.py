@@ -5,12 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.results import result_rows
 from tallyfold.sources.catalog import rebuild_table
 from tallyfold.sources.inputs import conform, read_input
 from tallyfold.sources.labelled_csv import read_labelled_csv
-from tallyfold.sources.results import result_rows
 from tallyfold.sources.tables import Table
-from tallyfold.sources.workspace import shared_folder, stage
+from tallyfold.workspace import shared_folder, stage
 from tests.support import assert_same_rows, tuples
 
 SCHEMA = "key string, value int"

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.kernel_svm import KernelSvmTrainer, Setting
@@ -60,14 +62,25 @@ def test_a_subsample_of_one_class_gives_a_constant_classifier():
         assert [set(svm.predictions(Points(features[1]))) for svm in (first, last)] == [{-1}, {1}]
 
 
-@pytest.mark.parametrize("gamma", [1e-4, 1e-2, 0.3, 100.0])
+@pytest.mark.parametrize("gamma", [1e-4, 1e-2, 0.3, 100.0, 1e4, 1e9])
 @pytest.mark.parametrize("bias", [0.0, -0.02, 0.9])
-def test_skipped_exponentials_never_change_a_prediction(gamma, bias):
+def test_cheap_bounds_never_change_a_prediction(gamma, bias):
     draws = np.random.default_rng(3)
     features = draws.normal(0, 0.4, (5_000, 34))
     svm = RbfClassifier(gamma, bias, np.tile([1.0, -1.0], 10), features[:20])
     assert (svm.predictions(Points(features)) == np.sign(svm.scores(Points(features)))).all()
-    assert svm.scores(Points(features)) == pytest.approx(svm_scores(svm._asdict(), features), abs=1e-10)
+    if gamma <= 100:
+        assert svm.scores(Points(features)) == pytest.approx(svm_scores(svm._asdict(), features), abs=1e-10)
+
+
+@given(st.integers(0, 1000), st.floats(-5, 5), st.floats(-3, 2), st.floats(-4, 0))
+def test_kernel_sums_lie_within_their_bounds(seed, log_gamma, log_offset, log_spread):
+    draws = np.random.default_rng(seed)
+    points = Points(10**log_offset + draws.normal(0, 10**log_spread, (200, 34)))
+    svm = RbfClassifier(10**log_gamma, 0.0, draws.uniform(size=30), points.features[:30])
+    lower, upper = points.bound_sums(svm, svm.coefs[None], svm.gamma * (2 * points.radius) ** 2)
+    exact = svm_scores(svm._asdict(), points.features)
+    assert (lower <= exact).all() and (exact <= upper).all()
 
 
 def test_problems_of_unequal_difficulty_are_minimised_together():
