@@ -24,7 +24,9 @@ NO_FOLD = -1
 # The corner of the hinge loss is smoothed within this distance of margin 1, which gives it a gradient
 # (Chapelle, "Training a Support Vector Machine in the Primal", 2007).
 SMOOTHING = 0.5
-_TOLERANCE = 1e-4
+# The relative gain per step at which a fit stops. Models that are only compared need less than one that is kept.
+TOLERANCE = 1e-4
+SEARCH_TOLERANCE = 1e-3
 _MAX_PASSES = 100
 _LEAST_EIGENVALUE = 1e-10
 _TYPICAL_CURVATURE = 0.3
@@ -71,7 +73,9 @@ class KernelSvmTrainer:
     def __exit__(self, *exception) -> None:
         self._blocks.__exit__(*exception)
 
-    def fit(self, settings: Sequence[Setting], start: np.ndarray | None = None) -> np.ndarray:
+    def fit(
+        self, settings: Sequence[Setting], start: np.ndarray | None = None, tolerance: float = TOLERANCE
+    ) -> np.ndarray:
         """One row of weights per setting, for `classifier`, for `held_out_losses` or as a later `start`."""
         sizes = np.array([self.count - self._held_out_rows(setting) for setting in settings]).clip(min=1)
         variances = np.array([[*self._bases[setting.gamma].variances, 1] for setting in settings])
@@ -87,7 +91,7 @@ class KernelSvmTrainer:
 
         start = np.zeros_like(variances) if start is None else start
         scale = 1 / (penalties + _TYPICAL_CURVATURE * variances)
-        return minimise_together(objective, start, scale, _TOLERANCE, _MAX_PASSES)
+        return minimise_together(objective, start, scale, tolerance, _MAX_PASSES)
 
     def held_out_losses(self, settings: Sequence[Setting], weights: np.ndarray) -> np.ndarray:
         """Each model's error share on its held-out fold; NaN if that fold is empty."""

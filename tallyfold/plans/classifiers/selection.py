@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.draws import SEED
 from tallyfold.learning.ensembles import GAMMA_EXPONENTS
 from tallyfold.learning.examples import read_examples, split_examples
-from tallyfold.learning.kernel_svm import LANDMARKS, KernelSvmTrainer, Setting
+from tallyfold.learning.kernel_svm import LANDMARKS, SEARCH_TOLERANCE, KernelSvmTrainer, Setting
 from tallyfold.learning.neighbours import base_gamma
 from tallyfold.learning.rbf import RbfClassifier, count_errors, pack_classifiers, score_examples
 from tallyfold.results import result_columns, result_rows
@@ -64,7 +64,7 @@ def cross_validate(
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     settings = [candidate._replace(held_out=fold) for candidate in candidates for fold in range(folds)]
-    weights = trainer.fit(settings)
+    weights = trainer.fit(settings, tolerance=SEARCH_TOLERANCE)
     errors = np.nanmean(trainer.held_out_losses(settings, weights).reshape(-1, folds), axis=1)
     best = int(errors.argmin())
     start = weights[best * folds : (best + 1) * folds].mean(axis=0, keepdims=True)
