@@ -8,6 +8,7 @@ maps in visit order then gives the same iterates as one sequential walk.
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -54,32 +55,29 @@ def train_problems(
     large = problems.where(F.col("n_terms") > shard_terms)
     most_shards = large.agg(F.max(shards)).first()[0]
 
-    def train_whole(some_terms: DataFrame) -> DataFrame:
-        def train(own: pa.Table, problem: pa.Table) -> pa.Table:
-            return _train_directly(own, problem, training)
-
-        return apply_to_matches(some_terms.drop("r"), problems, ["problem_id"], train, _TRACE)
-
+    whole = partial(_train_directly, training=training)
     if most_shards is None:
-        return train_whole(terms)
+        return apply_to_matches(terms, problems, ["problem_id"], whole, _TRACE)
 
     sized = join_summary(terms, large.select("problem_id", shards), ["problem_id"], "left")
-    shard = random_index(F.col("shards"), training.seed, "shard", "term_id")
-    sharded = sized.where(F.col("shards").isNotNull()).withColumn("shard", shard)
-    in_turn = F.hash("problem_id") + F.col("shard")
-    groups = group_across_tasks(sharded, "problem_id", "shard", number=in_turn)
-    maps = groups.applyInArrow(lambda own: _pass_maps(own, training), _PASS_MAPS)
-    for level in reversed(range(math.ceil(math.log(most_shards, _MAPS_PER_PRODUCT)))):
-        neighbours = maps.withColumn("span", F.floor(F.col("turn") * (_MAPS_PER_PRODUCT**level - 1)))
-        groups = group_across_tasks(neighbours, "problem_id", "run", "epoch", "span")
-        maps = groups.applyInArrow(_multiply_maps, _PASS_MAPS)
-
-    def follow(own: pa.Table, problem: pa.Table) -> pa.Table:
-        return _follow_maps(own, problem, training)
+    small_traces = apply_to_matches(sized.where(F.col("shards").isNull()), problems, ["problem_id"], whole, _TRACE)
 
+    maps = _epoch_maps(sized.where(F.col("shards").isNotNull()), most_shards, training)
     per_run = numbered_copies(large, F.lit(len(training.runs)), len(training.runs), "run")
-    followed = apply_to_matches(maps, per_run, ["problem_id", "run"], follow, _TRACE)
-    return train_whole(sized.where(F.col("shards").isNull())).union(followed)
+    follow = partial(_follow_maps, training=training)
+    return small_traces.union(apply_to_matches(maps, per_run, ["problem_id", "run"], follow, _TRACE))
+
+
+def _epoch_maps(terms: DataFrame, most_shards: int, training: Training) -> DataFrame:
+    """One map per problem, run and epoch, from terms that carry their problem's number of `shards`."""
+    sharded = terms.withColumn("shard", random_index(F.col("shards"), training.seed, "shard", "term_id"))
+    shards = group_across_tasks(sharded, "problem_id", "shard", number=F.hash("problem_id") + F.col("shard"))
+    maps = shards.applyInArrow(lambda own: _pass_maps(own, training), _PASS_MAPS)
+    # Maps that are next to each other in turn are multiplied in a tree, so that no task gets too many.
+    for level in reversed(range(math.ceil(math.log(most_shards, _MAPS_PER_PRODUCT)))):
+        spans = maps.withColumn("span", F.floor(F.col("turn") * (_MAPS_PER_PRODUCT**level - 1)))
+        maps = group_across_tasks(spans, "problem_id", "run", "epoch", "span").applyInArrow(_multiply_maps, _PASS_MAPS)
+    return maps
 
 
 class _Shard:
@@ -113,6 +111,7 @@ class _Shard:
 
 
 def _train_directly(terms: pa.Table, problem: pa.Table, training: Training) -> pa.Table:
+    """Walk all runs from zero through all epochs of a problem that is one shard."""
     shard = _Shard(terms, training, 0)
     columns = np.tile(np.eye(shard.size)[:, -1:], (len(training.runs), 1, 1))
     iterates, orders = [], []

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import join_summary
+from tallyfold.operators.sizing import in_one_wave
 
 
 def first_ranked(rows: DataFrame, keys: Sequence[str], value: str, lowest: bool = False) -> DataFrame:
@@ -42,7 +43,7 @@ def frequent_values(rows: DataFrame, column: str, share: float, count: str) -> D
     reported, counters = math.ceil(2 / share), math.ceil(32 / share)
     sketch = F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(counters))
     return (
-        rows.where(F.col(column).isNotNull())
+        in_one_wave(rows.where(F.col(column).isNotNull()))
         .agg(sketch.alias("top"), F.count("*").alias("n_rows"))
         .select("n_rows", F.inline("top"))
         .where(F.col("count") >= 0.75 * share * F.col("n_rows"))

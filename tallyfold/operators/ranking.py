@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numeric import as_column
 from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.sizing import in_one_wave
 from tallyfold.workspace import stage
 
 SORTABLE_VALUES = 100_000
@@ -27,6 +28,7 @@ def rank_sorted_files(stored: DataFrame, order: Sequence[str], name: str) -> Dat
         F.min("_value").alias("first"),
         F.max(F.struct("_value", (-F.col("_index")).alias("back"))).alias("last"),
     )
+    # This window holds one row per file.
     earlier = Window.orderBy("first", "last._value", "_file").rowsBetween(Window.unboundedPreceding, -1)
     files = stage(files.withColumn("_offset", F.coalesce(F.sum("size").over(earlier), F.lit(0))))
     ends = files.groupBy("last._value").agg(F.min(F.col("_offset") - F.col("last.back")).alias("_start"))
@@ -46,7 +48,7 @@ def kth_smallest(rows: DataFrame, value: Column | str, k: int, count: int, sorta
     if not 1 <= k <= count:
         raise ValueError(f"there is no value number {k} among {count}")
     number = F.col("number")
-    left = rows.select(as_column(value).alias("number")).where(number.isNotNull())
+    left = in_one_wave(rows.select(as_column(value).alias("number")).where(number.isNotNull()))
     while count > sortable:
         margin = 2 / _QUANTILE_ACCURACY + 2 / count
         shares = [max(k / count - margin, 0.0), min(k / count + margin, 1.0)]

@@ -29,6 +29,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * _ROW_GROUP_BYTES // 2 else rows
 
 
+def in_one_wave(rows: DataFrame) -> DataFrame:
+    """Read with no more tasks than keep the cluster busy, for an aggregate that merges one sketch per task."""
+    return rows.coalesce(task_count(rows.sparkSession))
+
+
 def group_across_tasks(rows: DataFrame, *keys: str, number: Column | None = None) -> GroupedData:
     """Group for a costly function. Adaptive execution would merge tasks by their bytes, not by their work.
 

@@ -2,14 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyfold.sources.schemas import INPUTS
 
+# A backlog is taken in batches of this size, so that a stop loses little and a batch fits the cache.
+_BATCH_BYTES_PER_CORE = 2**28
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    """Read a table with its declared schema.
+
+    Case and surrounding spaces in column names are ignored, as imports often differ in them. One footer is
+    checked first, because the reader would silently fill a missing column with nulls.
+    """
+    path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(INPUTS[name])
+    spelling = {column.strip().lower(): column for column in spark.read.parquet(path).columns}
+    missing = [column for column in declared.names if column not in spelling]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    as_stored = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
+    return spark.read.schema(as_stored).parquet(path).toDF(*declared.names)
 
 
 def read_saved_models(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -17,20 +30,6 @@ def read_saved_models(spark: SparkSession, data_dir: str, kind: str) -> DataFram
     return read_input(spark, data_dir, "saved_models").select("model_name", kind).where(F.col(kind).isNotNull())
 
 
-def conform(stored: DataFrame, name: str) -> DataFrame:
-    """Give stored rows the columns and types declared for the named input.
-
-    Case and surrounding spaces in column names are ignored, as imports often differ in them. A missing
-    column is an error here, where handing the schema to the reader would silently fill it with nulls.
-    """
-    declared = StructType.fromDDL(INPUTS[name])
-    names = [column.strip().lower() for column in stored.columns]
-    missing = [column for column in declared.names if column not in names]
-    if missing:
-        raise ValueError(f"{name} lacks the columns {missing}")
-    return stored.toDF(*names).to(declared)
-
-
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -38,5 +37,7 @@ def stream_input(
     reader = spark.readStream.schema(INPUTS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     # The file source takes a single file only through a pattern; this one matches nothing but the name.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

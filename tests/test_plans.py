@@ -10,6 +10,7 @@ from tallyfold.plans.epidemic.vaccination import vaccination_rate_view
 from tallyfold.plans.housing.inspection import parcel_lookup
 from tallyfold.plans.prices.dips import dip_sliding_windows
 from tallyfold.plans.prices.polls import check_responses, good_responses, price_request_windows, response_ticks
+from tallyfold.plans.solvers.logistic import logistic_gradient
 from tallyfold.plans.solvers.traces import run_time_summary
 from tallyfold.plans.staff.salaries import top_earners_ranked
 from tallyfold.sources.inputs import read_input
@@ -42,6 +43,10 @@ def test_unneeded_columns_are_not_read_and_no_python_runs(spark, small_dir, job,
     assert f"{unread}:" not in columns and not re.search("Python|Arrow", plan)
 
 
+def test_vectors_are_checked_and_multiplied_without_interpreted_lambdas(spark, small_dir):
+    assert "lambdafunction" not in plan_of(logistic_gradient(spark, small_dir))
+
+
 def test_three_totals_share_one_scan(spark, small_dir):
     assert plan_of(global_totals_reconcile(spark, small_dir)).count("ReadSchema") == 1
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyfold.results import result_rows
 from tallyfold.sources.catalog import rebuild_table
-from tallyfold.sources.inputs import conform, read_input
+from tallyfold.sources.inputs import read_input
 from tallyfold.sources.labelled_csv import read_labelled_csv
 from tallyfold.sources.tables import Table
 from tallyfold.workspace import shared_folder, stage
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_input
 
 SCHEMA = "key string, value int"
 
@@ -21,16 +21,18 @@ def rows(spark):
     return lambda *values: result_rows(spark, values, SCHEMA)
 
 
-def test_spaces_and_case_in_column_names_are_ignored(spark, small_dir):
+def test_spaces_and_case_in_column_names_are_ignored(spark, small_dir, tmp_path):
     sales = read_input(spark, small_dir, "housing")
-    imported = sales.withColumnsRenamed({"unique_id": "Unique_ID ", "parcel_id": " parcel_id"})
-    assert conform(imported, "housing").schema == sales.schema
-    assert_same_rows(conform(imported, "housing"), sales)
+    renamed = sales.withColumnsRenamed({"unique_id": "Unique_ID ", "parcel_id": " parcel_id"}).toArrow()
+    imported = read_input(spark, write_input(tmp_path, "housing", renamed), "housing")
+    assert imported.schema == sales.schema
+    assert_same_rows(imported, sales)
 
 
-def test_a_missing_column_is_an_error(spark, small_dir):
+def test_a_missing_column_is_an_error(spark, small_dir, tmp_path):
+    narrow = read_input(spark, small_dir, "covid_deaths").drop("new_deaths").toArrow()
     with pytest.raises(ValueError, match="new_deaths"):
-        conform(read_input(spark, small_dir, "covid_deaths").drop("new_deaths"), "covid_deaths")
+        read_input(spark, write_input(tmp_path, "covid_deaths", narrow), "covid_deaths")
 
 
 def test_replacing_leaves_earlier_readers_and_other_files_alone(spark, rows, tmp_path):
