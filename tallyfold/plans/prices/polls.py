@@ -1,7 +1,5 @@
 """Polls of the price feed: their requests, the ticks in their answers, and alerts on them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +124,7 @@ def price_alert_flow(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    coins: Sequence[str] | None = None,
+    coins: list[str] | str | None = None,
     threshold: float = DIP_THRESHOLD,
 ) -> DataFrame:
     """Test every poll of the given coins, or of all, and issue an alert for each dip.
@@ -137,7 +135,7 @@ def price_alert_flow(
     output = Output(spark, output_dir)
     responses = read_input(spark, data_dir, "price_polls")
     if coins is not None:
-        responses = responses.where(F.col("coin").isin(*coins))
+        responses = responses.where(F.col("coin").isin(coins))
     outcomes = output.replace("outcomes", poll_outcomes(spread(responses), threshold))
     output.replace("failed_polls", outcomes.where(F.col("outcome") == "failed").select(POLL_KEYS))
 
