@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.operators.sizing import task_count
 from tallyfold.sources.price_feed import (
     FORMAT_NAME,
     RETRIES,
@@ -33,12 +34,14 @@ def backfill_history(
     slices_per_write: int = 32,
     retries: int = RETRIES,
     retry_wait_seconds: float = RETRY_WAIT_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Fetch the coins' ticks from `start` to `end` (UTC, both included) into `history`, and return it.
 
     The range is stored in periods of `slices_per_write` slices. A slice that stays unfetched fails the job,
     and a rerun goes on after the last stored period. Ticks that the table holds are never added again, even
-    if the rerun asks for other coins, times or slices. `busy_coins` gives coins with many ticks shorter slices.
+    if the rerun asks for other coins, times or slices. `busy_coins` gives coins with many ticks shorter slices,
+    and `tasks` limits how many requests the feed gets at once.
     """
     register_price_feed(spark, transport)
     history = Output(spark, output_dir).table("history", TICK_SCHEMA)
@@ -60,7 +63,7 @@ def backfill_history(
             busy_coins=json.dumps(busy_coins or {}),
             retries=retries,
             retry_wait_seconds=retry_wait_seconds,
-            tasks=spark.sparkContext.defaultParallelism,
+            tasks=tasks or task_count(spark),
         )
         stored = history.read().where(F.col("ts").between(*(F.lit(b).cast("timestamp_ntz") for b in bounds)))
         history.append(fetched.join(stored, fetched.columns, "left_anti"), label)

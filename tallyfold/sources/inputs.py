@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyfold.operators.sizing import task_count
 from tallyfold.sources.schemas import INPUTS
 
 # A backlog is taken in batches of this size, so that a stop loses little and a batch fits the cache.
-_BATCH_BYTES_PER_CORE = 2**28
+_BATCH_BYTES_PER_TASK = 2**28
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +39,6 @@ def stream_input(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+        reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
     # The file source takes a single file only through a pattern; this one matches nothing but the name.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

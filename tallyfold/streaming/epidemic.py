@@ -10,7 +10,7 @@ from tallyfold.plans.epidemic.panels import DAY_KEYS, DEATH_COUNTS, DOSE_COUNTS,
 from tallyfold.plans.epidemic.vaccination import doses_per_day, reports_per_day
 from tallyfold.sources.inputs import read_input, stream_input
 from tallyfold.sources.tables import Output, Table
-from tallyfold.streaming.runner import consume, consume_with_state
+from tallyfold.streaming.runner import consume, consume_aggregate
 from tallyfold.workspace import cached
 
 __all__ = ["epidemic_totals_stream", "vaccination_total_stream"]
@@ -35,7 +35,7 @@ def epidemic_totals_stream(
     )
     output = Output(spark, output_dir)
     totals = output.table("totals", changed.schema, ["location"])
-    consume_with_state(changed, output, totals.upsert, every, mode="update")
+    consume_aggregate(changed, output, totals.upsert, every, mode="update")
     return totals.read()
 
 

@@ -24,7 +24,7 @@ from tallyfold.plans.prices.polls import (
 )
 from tallyfold.sources.inputs import stream_input
 from tallyfold.sources.tables import Output
-from tallyfold.streaming.runner import consume, consume_with_state, span_of
+from tallyfold.streaming.runner import consume, consume_aggregate, span_of
 from tallyfold.workspace import cached
 
 __all__ = ["dip_alert_stream", "dip_closed_windows_stream", "price_dip_monitor", "price_history_upsert"]
@@ -161,5 +161,5 @@ def dip_closed_windows_stream(
 
     output = Output(spark, output_dir)
     closed = output.table("closed_windows", verdicts.schema)
-    consume_with_state(verdicts, output, closed.append, every, mode="append")
+    consume_aggregate(verdicts, output, closed.append, every, mode="append")
     return closed.read()

@@ -4,49 +4,59 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyfold.sources.tables import Output
-from tallyfold.workspace import cached
+from tallyfold.workspace import cached, session_setting
 
+Handler = Callable[[DataFrame, str], None]
 
-def consume(
-    stream: DataFrame,
-    output: Output,
-    handle: Callable[[DataFrame, str], None],
-    every: str | None = None,
-    mode: str = "append",
-) -> None:
+_LEAST_STATE_PARTS = 16
+
+
+def consume(stream: DataFrame, output: Output, handle: Handler, every: str | None) -> None:
     """Call `handle(batch, label)` for each batch, keeping the stream's progress in the output folder.
 
     After a stop, Spark replays the unfinished batch with the same rows and so with the same label. Writes
     that carry the label are then skipped if they had completed.
     """
+    _await(_start(stream, output, handle, every, "append"))
+
+
+def consume_aggregate(stream: DataFrame, output: Output, handle: Handler, every: str | None, mode: str) -> None:
+    """Like `consume`, for an aggregate that keeps its state in Spark's state store."""
+
+    def handle_computed(batch: DataFrame, label: str) -> None:
+        # The state moves on only if the batch is computed, so that happens even if its write is skipped.
+        with cached(batch):
+            handle(batch, label)
+
+    # Rows are aggregated before the shuffle, and every part of the state writes files in every batch.
+    spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
+    state_parts = min(int(spark.conf.get(setting)), max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTS))
+    with session_setting(spark, setting, str(state_parts)):
+        query = _start(stream, output, handle_computed, every, mode)
+    _await(query)
+
+
+def _start(stream: DataFrame, output: Output, handle: Handler, every: str | None, mode: str) -> StreamingQuery:
     pace = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    return (
         stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
         .outputMode(mode)
         .option("checkpointLocation", f"{output.folder}/_progress")
         .trigger(**pace)
         .start()
     )
+
+
+def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def consume_with_state(
-    stream: DataFrame, output: Output, handle: Callable[[DataFrame, str], None], every: str | None, mode: str
-) -> None:
-    """Like `consume`, for a stream with state, whose batches must be computed even if their write is skipped."""
-
-    def handle_computed(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            handle(batch, label)
-
-    consume(stream, output, handle_computed, every, mode)
-
-
 def span_of(batch: DataFrame, time: str) -> Column:
     """A condition for the batch's span of a timestamp, which lets a scan of stored rows skip older files."""
     span = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()

@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import hypothesis
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 from tallyfold.operators.skew import HOT_KEY_SETTING
 from tallyfold.session import open_session
 from tallyfold.sources.schemas import INPUTS
+from tallyfold.workspace import session_setting
 from tests.awkward_rows import awkward_tables
 from tests.support import write_input
 
@@ -28,30 +28,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def _changed(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, before)
-
-
 @pytest.fixture
 def large_table_plans(spark) -> Iterator[None]:
     """Makes small inputs take the plans of large, skewed ones: nothing fits a broadcast, and three rows are hot."""
-    with _changed(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), _changed(spark, HOT_KEY_SETTING, "2"):
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, HOT_KEY_SETTING, "2"),
+    ):
         yield
 
 
 @pytest.fixture
 def daylight_saving_zone(spark) -> Iterator[None]:
     """A session zone in which 2024-03-10 02:30 does not exist."""
-    with _changed(spark, "spark.sql.session.timeZone", "America/New_York"):
+    with session_setting(spark, "spark.sql.session.timeZone", "America/New_York"):
         yield
 
 
