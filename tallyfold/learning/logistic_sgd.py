@@ -131,6 +131,26 @@ class Descent(NamedTuple):
         """
         size, passes = len(signed), max(1, len(signed) // self.pass_steps)
         orders = np.array([VisitOrders(run, size, self.seed, block).of_epoch(number)[0] for run in runs])
+        ends, paths = self._walk_passes(signed, orders, starts, steps, passes, keep_paths=measure_bias)
+        lengths = (size - np.arange(passes) - 1) // passes + 1
+        sums = [np.full(len(runs), size), np.tensordot(lengths, ends, axes=1)]
+        if measure_bias:
+            sums.append([self._bias_sums(signed[order], path) for order, path in zip(orders, paths)])
+        return np.column_stack(sums)
+
+    def _walk_passes(
+        self,
+        signed: np.ndarray,
+        orders: np.ndarray,
+        starts: np.ndarray,
+        steps: np.ndarray,
+        passes: int,
+        keep_paths: bool,
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Deal each run's visits out to the passes in turn, and move all passes of all runs a step at a time.
+
+        Gives their ends by pass and run and, if asked, the coefficients before each visit by run and visit.
+        """
         # Both arrays go by pass, then by run, so the passes that have one step more come first.
         betas, visits = np.tile(starts, (passes, 1)), orders.T.ravel()
         step, before = np.tile(steps, passes)[:, None], []
@@ -139,18 +159,13 @@ class Descent(NamedTuple):
             for first in range(0, len(visits), len(betas)):
                 rows = signed.take(visits[first : first + len(betas)], axis=0)
                 moving = betas[: len(rows)]
-                if measure_bias:
+                if keep_paths:
                     before.append(moving.copy())
                 rows *= step[: len(rows)] / (1 + np.exp(np.vecdot(rows, moving, keepdims=True)))
                 moving *= shrink[: len(rows)]
                 moving += rows
-
-        lengths = (size - np.arange(passes) - 1) // passes + 1
-        sums = [np.full(len(runs), size), (lengths @ betas.reshape(passes, -1)).reshape(starts.shape)]
-        if measure_bias:
-            paths = np.concatenate(before).reshape(size, *starts.shape).swapaxes(0, 1)
-            sums.append([self._bias_sums(signed[order], path) for order, path in zip(orders, paths)])
-        return np.column_stack(sums)
+        paths = np.concatenate(before).reshape(-1, *starts.shape).swapaxes(0, 1) if keep_paths else None
+        return betas.reshape(passes, *starts.shape), paths
 
     def _bias_sums(self, visited: np.ndarray, betas: np.ndarray) -> np.ndarray:
         doubts = doubt(np.vecdot(visited, betas))

@@ -51,8 +51,9 @@ def running_sums(
     until the first value. Blocks cost a second pass for their totals; if the `hot` keys are known, only those
     are cut into blocks.
     """
-    levels = ordering.blocks if hot or hot is None else []
-    is_cut = hot.may_be_hot() if hot else F.lit(True)
+    all_are_short = hot is not None and not hot
+    levels = [] if all_are_short else ordering.blocks
+    is_cut = F.lit(True) if hot is None else hot.may_be_hot()
     blocks = {f"_block{level}": F.coalesce(F.when(is_cut, block), F.lit(0)) for level, block in enumerate(levels)}
     place = [*keys, *blocks]
     blocked = rows.withColumns(blocks)

@@ -37,12 +37,10 @@ def collect_sample(rows: DataFrame, id_column: str, size: int, count: int, seed:
     return pool.orderBy(uniform(seed, purpose, id_column), id_column).limit(size).toArrow()
 
 
-def shuffled_positions(
-    rows: DataFrame, keys: Sequence[str], id_column: str, count: int, seed: int, name: str = "position"
-) -> DataFrame:
-    """Number each key's `count` rows from 1 in an independent, uniformly random order."""
+def shuffled_positions(rows: DataFrame, keys: Sequence[str], id_column: str, count: int, seed: int) -> DataFrame:
+    """Give each key's `count` rows a `position` from 1 in an independent, uniformly random order."""
     leading_bits = max(3, count.bit_length() - _BLOCK_BITS)
     levels = [leading_bits // 2, leading_bits] if leading_bits > _BLOCK_BITS else [leading_bits]
     ordering = Ordering(["_draw"], [F.shiftright("_draw", 64 - bits) for bits in levels])
     drawn = rows.withColumn("_draw", random_bits(seed, "shuffle", *keys, id_column))
-    return row_numbers(drawn, keys, ordering, name).drop("_draw")
+    return row_numbers(drawn, keys, ordering, "position").drop("_draw")

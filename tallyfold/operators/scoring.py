@@ -26,18 +26,17 @@ def apply_models(
     model_bytes: Column,
     score: Scorer,
     schema: str,
-    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Call `score(some models, batches of rows)` so that each model meets each row exactly once.
 
-    The models are measured first. Within `broadcast_bytes` they are broadcast and the rows stay where they
+    The models are measured first. Within `BROADCAST_BYTES` they are broadcast and the rows stay where they
     are. Beyond it, both tables are cut into parts of bounded size, and a shuffle brings the parts together.
     """
     size = models.agg(F.sum(model_bytes)).first()[0]
     if size is None:
         return result_rows(rows.sparkSession, [], schema)
-    if size > broadcast_bytes:
-        return _apply_in_tiles(rows, row_keys, models, math.ceil(size / broadcast_bytes), score, schema)
+    if size > BROADCAST_BYTES:
+        return _apply_in_tiles(rows, row_keys, models, math.ceil(size / BROADCAST_BYTES), score, schema)
     shared = rows.sparkSession.sparkContext.broadcast(models.toArrow())
     return spread(rows).mapInArrow(lambda batches: score(shared.value, filter(len, batches)), schema)
 

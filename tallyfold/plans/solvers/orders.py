@@ -25,7 +25,8 @@ def visit_orders(rows: DataFrame, id_column: str, epochs: int, seed: int) -> Dat
     visits = F.when(is_flipflop & (epoch < epochs), F.array(forth, back)).otherwise(F.array(forth))
     permuted = shuffled_positions(fresh, ["scheme", "epoch"], id_column, count, seed)
 
-    slots = shuffled_positions(ids, [], id_column, count, seed, name="slot")
+    # Draws with replacement need the rows numbered in some way, and any one permutation does that.
+    slots = permuted.where(~is_flipflop & (epoch == 1)).select(position.alias("slot"), id_column)
     draws = (
         rows.sparkSession.range(1, count + 1)
         .select(F.lit("sg").alias("scheme"), every_epoch.alias("epoch"), F.col("id").alias("position"))
