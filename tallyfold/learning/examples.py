@@ -46,10 +46,12 @@ class Split(NamedTuple):
 
     @property
     def train(self) -> DataFrame:
+        """The training rows."""
         return self.rows.where(F.col("is_train")).drop("is_train")
 
     @property
     def test(self) -> DataFrame:
+        """The held-out rows."""
         return self.rows.where(~F.col("is_train")).drop("is_train")
 
 

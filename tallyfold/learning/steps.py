@@ -3,7 +3,7 @@
 Rows that agree in agent, episode and step number are copies of one step. Steps may be missing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.operators.running import Ordering
@@ -53,7 +53,11 @@ def lessons(log: DataFrame) -> DataFrame:
     return steps.where(teaches).select(*STEP_KEYS, "state", "action", "reward", "next_state", "next_action")
 
 
+def is_observed() -> Column:
+    """Whether both observations of a transition were logged."""
+    return F.col("obs").isNotNull() & F.col("next_obs").isNotNull()
+
+
 def complete_transitions(log: DataFrame) -> DataFrame:
     """Each training transition once, if both of its observations were logged."""
-    observed = F.col("obs").isNotNull() & F.col("next_obs").isNotNull()
-    return distinct_steps(training_steps(log).where(observed)).drop("is_test")
+    return distinct_steps(training_steps(log).where(is_observed())).drop("is_test")

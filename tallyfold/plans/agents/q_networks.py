@@ -23,12 +23,12 @@ from tallyfold.learning.q_network import (
     taken_values_and_targets,
 )
 from tallyfold.learning.replay import BATCH_SIZE, CAPACITY, EVERY, WARMUP, Replay, numbered_transitions
-from tallyfold.learning.steps import STEP_KEYS, complete_transitions, distinct_steps, training_steps
+from tallyfold.learning.steps import STEP_KEYS, complete_transitions, distinct_steps, is_observed, training_steps
 from tallyfold.operators.reduction import RowBlocks
 from tallyfold.results import result_columns, result_rows
 from tallyfold.sources.inputs import read_input, read_saved_models
 from tallyfold.sources.schemas import INPUTS
-from tallyfold.sources.tables import Output, Table, label_for
+from tallyfold.sources.tables import Output, Table, fingerprint, label_for
 from tallyfold.workspace import stage
 
 __all__ = ["dqn_pooled_finetune", "dqn_td_loss", "dqn_train", "q_network_score", "replay_minibatches"]
@@ -102,8 +102,7 @@ def dqn_train(
     observation to `incomplete_transitions`.
     """
     output, log = Output(spark, output_dir), read_input(spark, data_dir, "pole_transitions")
-    incomplete = training_steps(log).where(F.col("obs").isNull() | F.col("next_obs").isNull())
-    output.replace("incomplete_transitions", incomplete)
+    output.replace("incomplete_transitions", training_steps(log).where(~is_observed()))
 
     numbered = stage(numbered_transitions(log))
     training = AgentTraining(Replay(seed, capacity, warmup, every, batch_size), rate, discount, sync_every, layer_sizes)
@@ -111,9 +110,7 @@ def dqn_train(
     return score_with_own_networks(numbered, networks, discount)
 
 
-def _finetune(
-    model: DataFrame, blocks: RowBlocks, checkpoints: Table, run: str, updates: int, rate: float
-) -> None:
+def _finetune(model: DataFrame, blocks: RowBlocks, checkpoints: Table, run: str, updates: int, rate: float) -> None:
     """Append a checkpoint with its loss for every number of updates that this run has not reached yet."""
     latest = checkpoints.read().where(F.col("run") == run).orderBy(F.desc("updates")).limit(1).toArrow()
     saved = model.toArrow()
@@ -142,12 +139,13 @@ def dqn_pooled_finetune(
     output = Output(spark, output_dir)
     checkpoints = output.table("checkpoints", _CHECKPOINT)
     models = read_saved_models(spark, data_dir, "dqn")
-    transitions = complete_transitions(read_input(spark, data_dir, "pole_transitions"))
-    count, fingerprint = transitions.agg(F.count("*"), F.bit_xor(F.xxhash64(*transitions.columns))).first()
+    log = read_input(spark, data_dir, "pole_transitions")
+    transitions = complete_transitions(log)
+    count, checksum = fingerprint(training_steps(log).where(is_observed()))
 
     runs = []
     for name, weights_hash in models.select("model_name", F.xxhash64("dqn")).collect() if count else []:
-        runs.append(label_for(name, weights_hash, count, fingerprint, rate, discount))
+        runs.append(label_for(name, weights_hash, count, checksum, rate, discount))
         model = models.where(F.col("model_name") == name)
         rows = _values_and_targets(transitions, [*STEP_KEYS, "obs", "action"], model, discount)
         values = F.concat(F.col("obs").cast("array<double>"), F.array("action", "target"))

@@ -119,7 +119,7 @@ def q_learning_resume(
     log = training_steps(read_input(spark, data_dir, "grid_steps"))
     schema = "model_name string, agent_id bigint, last_episode int, q array<double>"
     learners = Output(spark, output_dir).table("learners", schema, LEARNER_KEYS)
-    agents = log.groupBy("agent_id").agg(F.min("episode").alias("first"), F.max("episode").alias("last"))
+    agents = stage(log.groupBy("agent_id").agg(F.min("episode").alias("first"), F.max("episode").alias("last")))
 
     starts = with_each_model(agents.select("agent_id"), restore_q_tables(spark, data_dir), F.lit(8 * N_PAIRS))
     new = starts.join(learners.read(), LEARNER_KEYS, "left_anti")

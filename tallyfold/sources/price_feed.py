@@ -119,9 +119,11 @@ class PriceFeedReader(DataSourceReader):
         self.tasks = max(1, min(int(options.get("tasks", _DEFAULT_TASKS)), self.first_request[-1]))
 
     def partitions(self) -> list[InputPartition]:
+        """One partition per task."""
         return [InputPartition(task) for task in range(self.tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        """Fetch a task's requests. Consecutive ones go to different tasks, which spreads a busy coin."""
         for request in range(partition.value, self.first_request[-1], self.tasks):
             index = bisect_right(self.first_request, request) - 1
             coin, length = self.coins[index], self.slice_ms[index]

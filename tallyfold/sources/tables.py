@@ -33,6 +33,12 @@ def label_for(*settings) -> str:
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:20]
 
 
+def fingerprint(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and a checksum that ignores their order, by which a resumed job recognises its input."""
+    count, checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28,0)"))).first()
+    return count, int(checksum or 0)
+
+
 class _Version(NamedTuple):
     number: int
     kind: str
