@@ -26,7 +26,7 @@ from tallyfold.operators.joins import apply_to_matches, apply_with_lookup
 from tallyfold.operators.reduction import RowBlocks
 from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.tables import Table
-from tallyfold.workspace import scratch_folder
+from tallyfold.workspace import ScratchFolder
 
 STRETCH_ROWS = 500_000
 SYNC_EVERY = 200
@@ -53,7 +53,7 @@ class AgentTraining(NamedTuple):
         """
         spark = numbered.sparkSession
         schema = f"agent_id bigint, {LEARNER_STATE}"
-        learners = Table(spark, f"{scratch_folder(spark)}/learners", schema, ["agent_id"])
+        learners = Table(spark, f"{ScratchFolder(spark).path}/learners", schema, ["agent_id"])
         longest = numbered.agg(F.max("position")).first()[0] or 0
 
         def train(rows: pa.Table, stored: pa.Table) -> pa.Table:

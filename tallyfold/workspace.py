@@ -27,13 +27,19 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder for intermediate data, which is removed again when the application ends."""
-    folder = fresh_folder(spark, "scratch")
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+class ScratchFolder:
+    """A new folder for intermediate data, which is removed again when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = fresh_folder(spark, "scratch")
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts their lineage, outlives any executor, and tells the optimiser their real size.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = f"{ScratchFolder(spark).path}/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
