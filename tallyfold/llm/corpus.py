@@ -100,6 +100,15 @@ def in_blocks(parts: Iterable[Columns], rows: int) -> Iterator[Columns]:
         yield [np.concatenate(column) for column in zip(*held)]
 
 
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Leave out rows without an id, and keep the row with the greatest text of each id. Rows move only if ids repeat."""
+    rows = documents.where(F.col("doc_id").isNotNull())
+    if rows.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+        return rows
+    chosen = F.max_by(F.struct("*"), F.struct("text", F.md5(F.to_json(F.struct("*")))))
+    return rows.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+
+
 @dataclass(frozen=True)
 class Corpus:
     """Documents with distinct ids and without nulls, and their measured size."""

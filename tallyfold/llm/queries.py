@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.corpus import read_table
+from tallyfold.llm.corpus import in_fold, read_table
 from tallyfold.llm.decontamination import find_contamination
+from tallyfold.llm.language_model import fit_language_model
+from tallyfold.llm.near_dedup import near_duplicates
 from tallyfold.llm.packing import cut_pieces, pack_pieces
 from tallyfold.llm.quality import STATISTICS, fit_quality_model, judge_quality, with_statistics
 from tallyfold.llm.secret_scan import PATTERN_KINDS, find_secrets
+from tallyfold.llm.substring_dedup import remove_repeated_words
+from tallyfold.llm.suffix_dedup import remove_repeated_bytes
 from tallyfold.llm.token_counts import length_histogram
+from tallyfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallyfold.workspace import stage
 
 
@@ -60,3 +65,34 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count documents by encoded length, with totals, quantiles and the tokens left at each length as a limit."""
     return length_histogram(_texts(spark, data_dir))
+
+
+def perplexity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a language model from four fifths of the documents, and score all of them with it."""
+    documents, held_out = _texts(spark, data_dir), in_fold(1)
+    scores = fit_language_model(documents.where(~held_out)).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def repeated_words_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of each document that lie in a 50-word run of an earlier one, and digest what is left."""
+    cut = remove_repeated_words(_texts(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bytes of each document that lie in a 50-byte string of an earlier one, and digest what is left."""
+    digest, spans = F.sha2("kept", 256).alias("kept_sha256"), F.size("spans").cast("long").alias("n_spans")
+    return remove_repeated_bytes(_texts(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of word pairs are at least 80% alike, and keep the first of each group."""
+    return near_duplicates(_texts(spark, data_dir), shingle_words=2)
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents, and score all of them."""
+    documents, held_out = _texts(spark, data_dir), in_fold(0)
+    model = fit_toxicity_model(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
