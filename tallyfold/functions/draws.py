@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 SEED = 20200712
 # Increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# The five primes of the XXH64 hash function, and the seed that Spark gives it.
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+_XXH64_SEED = 42
 
 
 def random_bits(seed: int, purpose: str, *identity: Column | str) -> Column:
@@ -30,6 +33,20 @@ def random_index(size: Column | int, seed: int, purpose: str, *identity: Column
     return F.pmod(random_bits(seed, purpose, *identity), F.lit(size))
 
 
+def hashed_longs(*columns: np.ndarray | int) -> np.ndarray:
+    """What Spark's `xxhash64` gives for bigint columns, so that a task can repeat a draw that a plan makes."""
+    first, second, third, fourth, fifth = np.array(_XXH64_PRIMES, dtype=np.uint64)
+    state = np.full(1, _XXH64_SEED, np.uint64)
+    for column in columns:
+        lane = np.array(column, np.int64, ndmin=1).view(np.uint64) * second
+        state = (state + fifth + 8) ^ ((lane << 31 | lane >> 33) * first)
+        state = (state << 27 | state >> 37) * first + fourth
+        state = (state ^ state >> 33) * second
+        state = (state ^ state >> 29) * third
+        state ^= state >> 32
+    return state.view(np.int64)
+
+
 def generator(seed: int, purpose: str, *identity: int) -> np.random.Generator:
     """A NumPy generator for use inside a task."""
     words = [int(word) % 2**64 for word in (seed, *identity)]

@@ -31,6 +31,12 @@ def value_counts(rows: DataFrame, column: str, count: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias(count))
 
 
+def commonest(rows: DataFrame, value: Column) -> object:
+    """The most frequent value, and of several the largest; None without rows."""
+    counts = rows.groupBy(value.alias("value")).count()
+    return counts.agg(F.max(F.struct("count", "value"))["value"]).first()[0]
+
+
 def frequent_values(rows: DataFrame, column: str, share: float, count: str) -> DataFrame:
     """The non-null values that hold at least `share` of the rows, from one pass with fixed memory.
 

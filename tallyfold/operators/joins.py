@@ -14,6 +14,8 @@ from tallyfold.results import arrow_schema
 from tallyfold.workspace import stage
 
 _TILE_ROWS = 4_000
+# Bounds the broadcast filter of `join_few` to this many words of 64 bits.
+_FILTER_WORDS = 2**22
 
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,6 +59,32 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_lookup(rows, measured, keys, how, null_safe=True)
 
 
+def likely_among(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be in `few` and those whose key surely is not.
+
+    The test is a Bloom filter of bounded size. More keys than it can tell apart only let more rows through.
+    """
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS)).alias("_word")
+    places = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    own_bits = first.bitwiseOR(second)
+    words = few.groupBy(word).agg(F.bit_or(own_bits).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(own_bits).eqNullSafe(own_bits)
+    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join wide rows to a stored table that holds few of their keys, shuffling only the rows that may match.
+
+    The wide rows are not sorted. The table grows with them, so it is never broadcast, and every size has one plan.
+    """
+    likely, others = likely_among(rows, few, key)
+    joined = likely.join(few.hint("shuffle_hash"), key, how)
+    return others.unionByName(joined, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def tile_rows(spark: SparkSession) -> int:
     """How many rows of one key a task may be given from each side of a join that pairs them all."""
     return min(_TILE_ROWS, hot_key_rows(spark))

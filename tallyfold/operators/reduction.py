@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_matrix, to_vector
-from tallyfold.operators.sizing import task_count
+from tallyfold.operators.sizing import prepare_for_short_tasks, task_count
 
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -34,6 +34,7 @@ def reduce_batches(
     """
 
     def fold(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        prepare_for_short_tasks()
         total = None
         for array in arrays:
             total = array if total is None else combine(total, array)
@@ -62,7 +63,7 @@ class RowBlocks:
     one lost with its executor is rebuilt exactly. Leaving a `with` statement frees the cache.
     """
 
-    def __init__(self, rows: DataFrame, identity: list[str], values: Column, blocks: int):
+    def __init__(self, rows: DataFrame, identity: list[Column | str], values: Column, blocks: int):
         def pack(group: pa.Table) -> pa.Table:
             matrix = to_matrix(group["values"])[np.argsort(to_vector(group["hash"]), kind="stable")]
             return pa.table({"block": group["block"][:1], "width": [matrix.shape[1]], "matrix": [matrix.tobytes()]})

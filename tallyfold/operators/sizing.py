@@ -1,10 +1,14 @@
 """Size checks and task counts."""
 
+import gc
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 # Parquet is read in whole row groups, which are about this large by default.
 _ROW_GROUP_BYTES = 128 * 2**20
+# A Python process starts with fewer frozen objects than this, and its imported modules hold far more.
+_FROZEN_AT_START = 10_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,11 +22,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def vector_length(rows: DataFrame, column: str) -> int:
+    """The length of a column's vectors, read from any one of them; 1 if there are none."""
+    sample = rows.where(F.col(column).isNotNull()).select(F.size(column)).first()
+    return sample[0] if sample else 1
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def prepare_for_short_tasks() -> None:
+    """Within a task, exempt what the worker has imported from garbage collection, once.
+
+    A worker collects after every task, and going through its modules would take longer than a short task itself.
+    """
+    if gc.get_freeze_count() < _FROZEN_AT_START:
+        gc.freeze()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly work on an input too small to be read by that many tasks."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

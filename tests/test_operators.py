@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_vector
+from tallyfold.operators import joins
 from tallyfold.operators.groups import frequent_values, histogram
 from tallyfold.operators.joins import join_lookup, join_many, join_on
 from tallyfold.operators.ranking import exact_median, kth_smallest, rank_sorted_files
@@ -143,3 +144,13 @@ def test_lost_blocks_are_rebuilt_exactly(spark):
 def test_each_model_meets_each_row_once(spark, model_bytes):
     met = with_each_model(spark.range(30), spark.range(7).toDF("model"), F.lit(model_bytes))
     assert tuples(met) == [(model, row) for model in range(7) for row in range(30)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("filter_words", [1, 2**22])
+def test_a_join_behind_a_filter_equals_the_plain_join(spark, monkeypatch, how, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    rows = spark.range(300).selectExpr("nullif(id, 7) AS key", "id AS own")
+    few = spark.range(0, 400, 7).selectExpr("int(nullif(id, 14)) AS key", "id AS other")
+    assert_same_rows(joins.join_few(rows, few, "key", how), rows.join(few, "key", how))
+    assert filter_words == 1 or joins.likely_among(rows, few, "key")[0].count() < 50
