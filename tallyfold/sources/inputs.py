@@ -6,24 +6,28 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyfold.operators.sizing import task_count
 from tallyfold.sources.schemas import INPUTS
+from tallyfold.workspace import list_names
 
 # A backlog is taken in batches of this size, so that a stop loses little and a batch fits the cache.
 _BATCH_BYTES_PER_TASK = 2**28
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
+def _as_stored(spark: SparkSession, path: str, declared: StructType) -> StructType:
+    """The declared schema in the table's own spelling, as imports often differ in case and surrounding spaces.
 
-    Case and surrounding spaces in column names are ignored, as imports often differ in them. One footer is
-    checked first, because the reader would silently fill a missing column with nulls.
+    One footer is checked, because the reader would silently fill a missing column with nulls.
     """
-    path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(INPUTS[name])
     spelling = {column.strip().lower(): column for column in spark.read.parquet(path).columns}
     missing = [column for column in declared.names if column not in spelling]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    as_stored = StructType([StructField(spelling[field.name], field.dataType) for field in declared])
-    return spark.read.schema(as_stored).parquet(path).toDF(*declared.names)
+    return StructType([StructField(spelling[field.name], field.dataType) for field in declared])
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with its declared schema. A missing column is an error."""
+    path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(INPUTS[name])
+    return spark.read.schema(_as_stored(spark, path, declared)).parquet(path).toDF(*declared.names)
 
 
 def read_saved_models(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -34,11 +38,13 @@ def read_saved_models(spark: SparkSession, data_dir: str, kind: str) -> DataFram
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream with its declared schema; files added to it later become new batches."""
-    reader = spark.readStream.schema(INPUTS[name])
+    """Like `read_input`, as a stream: files added later become new batches. The folder may still be empty."""
+    path, declared = f"{data_dir}/{name}.parquet", StructType.fromDDL(INPUTS[name])
+    has_files = any(not entry.startswith(("_", ".")) for entry in list_names(spark, path))
+    reader = spark.readStream.schema(_as_stored(spark, path, declared) if has_files else declared)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", task_count(spark) * _BATCH_BYTES_PER_TASK)
     # The file source takes a single file only through a pattern; this one matches nothing but the name.
-    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet").toDF(*declared.names)

@@ -18,6 +18,7 @@ INPUTS = {
     "price_polls": "coin string, polled_at timestamp_ntz, attempt int, http_status int, body string",
     "price_ticks": "coin string, ts timestamp_ntz, price double, received_at timestamp_ntz",
     "radar_returns": "example_id bigint, features array<double>, label string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "quadratic_terms": "term_id bigint, problem_id bigint, a array<double>, q array<double>, r double",
     "solver_traces": """
         run_id bigint, epoch int, problem_id bigint, method string, schedule string,

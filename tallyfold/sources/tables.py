@@ -5,6 +5,7 @@ Nothing is overwritten or removed, so earlier readers are undisturbed. A table h
 """
 
 import hashlib
+import json
 import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,20 +13,22 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfold.operators.joins import join_lookup, join_on
-from tallyfold.operators.sizing import estimated_bytes
+from tallyfold.operators.sizing import estimated_bytes, task_count
 from tallyfold.results import result_rows
-from tallyfold.workspace import completed_writes, fresh_folder
+from tallyfold.workspace import fresh_folder, is_complete, list_names, read_note, write_note
 
-_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|append|upsert)-(?P<label>\w*)-[0-9a-f]{8}")
+_VERSION_NAME = re.compile(r"(table_write=)?(?P<number>\d{8})-(?P<kind>full|append|upsert)-(?P<label>\w*)-[0-9a-f]{8}")
 # Later writes are folded into a new full version once there are this many and they reach this share of its size.
 # That keeps the number of files down, and rewrites each row only a few times however long a stream runs.
 _FOLD_COUNT = 16
 _FOLD_SHARE = 0.25
+_DESCRIPTION_FILE = "_description.json"
+_BUCKET = "key_bucket"
 
 
 def label_for(*settings) -> str:
@@ -46,126 +49,195 @@ class _Version(NamedTuple):
     folder: str
 
 
+class _Description(NamedTuple):
+    """What a full version records for itself and the writes after it. `labels` are those folded into it."""
+
+    schema: dict | None = None
+    keys: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
+    buckets: int = 0
+    labels: Sequence[str] = ()
+
+    def bucket(self) -> Column:
+        """The bucket of each row."""
+        types = StructType.fromJson(self.schema)
+        columns = (F.col(name).cast(types[name].dataType) for name in self.bucket_by)
+        return F.pmod(F.xxhash64(*columns), F.lit(self.buckets)).cast("int")
+
+
+class _State(NamedTuple):
+    """A table at one moment: its last full version with the later ones, and the older folders, complete or not."""
+
+    current: list[_Version]
+    older: list[_Version]
+    description: _Description
+
+    def next_number(self) -> int:
+        """The number of the next write."""
+        return self.current[-1].number + 1 if self.current else 1
+
+
 class Table:
     """A stored table. `keys` identify a row for `upsert`; `schema` lets it be read before the first write.
 
+    Rows are stored in folders by a hash of the `bucket_by` columns, if any, so that `matching` reads only the
+    folders that a batch falls into. All three are stored with the table, and a reader need not know them.
     A write that carries a `label` happens once: repeating it, as a restarted job does, changes nothing.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, keys: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        keys: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.keys = list(keys)
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._versions())
+        self.keys, self.bucket_by = list(keys), list(bucket_by)
 
     def has(self, label: str) -> bool:
         """Whether the write with this label has completed."""
-        return any(version.label == label for version in self._versions())
+        return self._has(self._state(), label)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
-        stored, upserts = self._current()
-        if not stored:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return result_rows(self.spark, [], self.schema)
-        rows = self._scan(stored, self.schema)
-        if not upserts:
-            return rows
-        changes = self._scan(upserts, self._change_schema(rows.schema))
-        untouched = join_on(rows, changes.select(self.keys), self.keys, "left_anti", null_safe=True)
-        if len(upserts) > 1:
-            newest = F.max("_version").over(Window.partitionBy(self.keys))
-            changes = changes.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest"))
-        return untouched.unionByName(changes.where(~F.col("_removed")).select(rows.columns))
+        return self._read(self._state())
 
     def matching(self, batch: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         """The current rows that equal a row of `batch` in the given columns, by default the keys."""
-        columns = list(columns or self.keys)
-        if not self.exists():
-            return self.read()
+        columns, state, buckets = list(columns or self.keys), self._state(), None
+        if not state.current:
+            return self._read(state)
+        if state.description.bucket_by and set(state.description.bucket_by) <= set(columns):
+            buckets = [bucket for (bucket,) in batch.select(state.description.bucket()).distinct().collect()]
         join = join_on if columns == self.keys else join_lookup
-        return join(self.read(), batch.select(columns).distinct(), columns, "left_semi", null_safe=True)
+        return join(self._read(state, buckets), batch.select(columns).distinct(), columns, "left_semi", null_safe=True)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make `rows` the whole table, and return them as stored. Sorted rows keep their order."""
-        self._write(rows, "full", label)
+        """Make `rows` the whole table, and return them as stored. Without buckets, sorted rows keep their order."""
+        state = self._state()
+        if not self._has(state, label):
+            state = self._write_version(state, rows, "full", label)
         self.schema = rows.schema
-        return self.read()
+        return self._read(state)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError("a table with keys takes new rows through upsert")
-        self._write(rows, "append", label)
-        self._fold()
+        state = self._state()
+        if not self._has(state, label):
+            self._fold(self._write_version(state, rows, "append" if state.current else "full", label))
 
     def upsert(self, rows: DataFrame, label: str = "", removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` by key and drop the keys in `removed`, writing only those changes."""
         if not self.keys:
             raise ValueError("upsert needs a table with keys")
-        if not self.exists():
-            self._write(rows, "full", label)
+        state = self._state()
+        if self._has(state, label):
             return
+        if not state.current:
+            self._write_version(state, rows, "full", label)
+            return
+        if list(state.description.keys) != self.keys:
+            state = self._rewrite(state)
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             dropped = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
-        self._write(changes.withColumn("_version", F.lit(self._next_number())), "upsert", label)
-        self._fold()
+        changes = changes.withColumn("_version", F.lit(state.next_number()))
+        self._fold(self._write_version(state, changes, "upsert", label))
 
     def superseded(self) -> list[str]:
         """The folders that `read` no longer needs, for a retention policy to clear."""
-        stored, _ = self._current()
-        return [version.folder for version in self._versions() if version.number < stored[0].number]
+        return [version.folder for version in self._state().older]
+
+    def _state(self) -> _State:
+        """List the folder once, and probe only the versions back to the last full one."""
+        names = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path)))
+        older = sorted(_Version(int(n["number"]), n["kind"], n["label"], f"{self.path}/{n[0]}") for n in names)
+        current = []
+        while older and not (current and current[0].kind == "full"):
+            version = older.pop()
+            if is_complete(self.spark, version.folder):
+                current.insert(0, version)
+        note = read_note(self.spark, f"{current[0].folder}/{_DESCRIPTION_FILE}") if current else None
+        return _State(current, older, _Description(**json.loads(note or "{}")))
+
+    def _has(self, state: _State, label: str) -> bool:
+        return bool(label) and (
+            label in state.description.labels
+            or any(version.label == label for version in state.current)
+            or any(version.label == label and is_complete(self.spark, version.folder) for version in state.older)
+        )
+
+    def _read(self, state: _State, buckets: list[int] | None = None) -> DataFrame:
+        if not state.current:
+            if self.schema is None:
+                raise FileNotFoundError(f"no table has been written to {self.path}")
+            return result_rows(self.spark, [], self.schema)
+        description = state.description
+        schema = self.schema or description.schema and StructType.fromJson(description.schema)
+        upserts = [version for version in state.current if version.kind == "upsert"]
+        rows = self._scan(state, [version for version in state.current if version.kind != "upsert"], schema, buckets)
+        if not upserts:
+            return rows
+        keys = list(description.keys or self.keys)
+        change_schema = StructType(list(rows.schema.fields)).add("_removed", "boolean").add("_version", "integer")
+        changes = self._scan(state, upserts, change_schema, buckets)
+        untouched = join_on(rows, changes.select(keys), keys, "left_anti", null_safe=True)
+        if len(upserts) > 1:
+            newest = F.max("_version").over(Window.partitionBy(keys))
+            changes = changes.withColumn("_newest", newest).where(F.col("_version") == F.col("_newest"))
+        return untouched.unionByName(changes.where(~F.col("_removed")).select(rows.columns))
 
-    def _fold(self) -> None:
-        stored, upserts = self._current()
-        base, *later = stored + upserts
+    def _scan(
+        self, state: _State, versions: list[_Version], schema: StructType | None, buckets: list[int] | None = None
+    ) -> DataFrame:
+        folders = [version.folder for version in versions]
+        if not state.description.bucket_by:
+            return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(*folders)
+        with_bucket = StructType(list(schema.fields)).add(_BUCKET, "integer")
+        rows = self.spark.read.schema(with_bucket).option("basePath", self.path).parquet(*folders)
+        return (rows if buckets is None else rows.where(F.col(_BUCKET).isin(buckets))).select(schema.names)
+
+    def _fold(self, state: _State) -> None:
+        base, *later = state.current
         if len(later) < _FOLD_COUNT:
             return
-        if estimated_bytes(self._scan(later)) >= _FOLD_SHARE * estimated_bytes(self._scan([base])):
-            # The last label is carried over, so its write stays recorded when older folders are cleared.
-            self._write_version(self.read(), "full", later[-1].label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not (label and self.has(label)):
-            self._write_version(rows, kind, label)
-
-    def _write_version(self, rows: DataFrame, kind: str, label: str) -> None:
-        name = f"{self._next_number():08d}-{kind}-{label}-{uuid4().hex[:8]}"
+        schema = self._read(state).schema
+        base_bytes, later_bytes = (estimated_bytes(self._scan(state, part, schema)) for part in ([base], later))
+        if later_bytes >= _FOLD_SHARE * base_bytes:
+            self._rewrite(state)
+
+    def _rewrite(self, state: _State) -> _State:
+        """Write the current rows as one version, which remembers their labels when the older folders are cleared."""
+        labels = [*state.description.labels, *(version.label for version in state.current if version.label)]
+        return self._write_version(state, self._read(state), "full", "", labels)
+
+    def _write_version(
+        self, state: _State, rows: DataFrame, kind: str, label: str, folded_labels: Sequence[str] = ()
+    ) -> _State:
+        number = state.next_number()
+        if kind == "full":
+            layout = rows.schema.jsonValue(), self.keys, self.bucket_by, task_count(self.spark)
+            state = _State([], state.older + state.current, _Description(*layout, folded_labels))
+        in_buckets = bool(state.description.bucket_by)
+        # Spark reads partitions of several folders together only if those are named like partitions themselves.
+        name = f"{'table_write=' * in_buckets}{number:08d}-{kind}-{label}-{uuid4().hex[:8]}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a label holds only letters, digits and underscores: {label!r}")
+        folder = f"{self.path}/{name}"
+        if kind == "full":
+            write_note(self.spark, f"{folder}/{_DESCRIPTION_FILE}", json.dumps(state.description._asdict()))
+        if in_buckets:
+            rows = rows.withColumn(_BUCKET, state.description.bucket()).hint("rebalance", _BUCKET)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
-
-    def _versions(self) -> list[_Version]:
-        names = filter(None, map(_VERSION_NAME.fullmatch, completed_writes(self.spark, self.path)))
-        return [_Version(int(n["number"]), n["kind"], n["label"], f"{self.path}/{n[0]}") for n in names]
-
-    def _next_number(self) -> int:
-        return max((version.number for version in self._versions()), default=0) + 1
-
-    def _current(self) -> tuple[list[_Version], list[_Version]]:
-        """The last full version with the appends after it, and the upserts after it."""
-        versions = self._versions()
-        start = max((i for i, version in enumerate(versions) if version.kind == "full"), default=0)
-        current = versions[start:]
-        return [v for v in current if v.kind != "upsert"], [v for v in current if v.kind == "upsert"]
-
-    def _scan(self, versions: list[_Version], schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*(version.folder for version in versions))
-
-    @staticmethod
-    def _change_schema(schema: StructType) -> StructType:
-        return StructType(list(schema.fields)).add("_removed", "boolean").add("_version", "integer")
+        writer.parquet(folder, mode="append", partitionBy=_BUCKET if in_buckets else None)
+        return state._replace(current=[*state.current, _Version(number, kind, label, folder)])
 
 
 class Output:
@@ -175,9 +247,11 @@ class Output:
         self.spark = spark
         self.folder = str(folder) if folder else fresh_folder(spark, "output")
 
-    def table(self, name: str, schema: StructType | str | None = None, keys: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, schema: StructType | str | None = None, keys: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> Table:
         """The table of that name in this folder."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, keys)
+        return Table(self.spark, f"{self.folder}/{name}", schema, keys, bucket_by)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as stored."""

@@ -15,6 +15,8 @@ from tallyfold.workspace import cached
 
 __all__ = ["episode_returns_stream", "replay_memory_stream"]
 
+_RETURNS = "agent_id bigint, episode int, n_steps int, total_reward double"
+
 
 def complete_episodes(steps: DataFrame) -> DataFrame:
     """Of distinct steps, the episodes that have every step up to their first done one, with their return."""
@@ -50,15 +52,18 @@ def episode_returns_stream(
     """
     arriving = stream_input(spark, data_dir, "grid_steps", files_per_batch).select(*STEP_KEYS, "reward", "done")
     output = Output(spark, output_dir)
-    returns = output.table("returns", "agent_id bigint, episode int, n_steps int, total_reward double")
-    open_steps = output.table("open_steps", arriving.schema, STEP_KEYS)
+    returns = output.table("returns", _RETURNS, bucket_by=EPISODE_KEYS)
+    open_steps = output.table("open_steps", arriving.schema, STEP_KEYS, bucket_by=EPISODE_KEYS)
 
     def collect_episodes(batch: DataFrame, label: str) -> None:
-        waiting = open_steps.matching(batch, EPISODE_KEYS)
-        with cached(distinct_steps(batch.unionByName(waiting))) as steps:
-            emitted = returns.matching(batch, EPISODE_KEYS)
-            returns.append(complete_episodes(steps).join(emitted, EPISODE_KEYS, "left_anti"), label)
-            closed = returns.matching(batch, EPISODE_KEYS).select(EPISODE_KEYS)
+        with (
+            cached(open_steps.matching(batch, EPISODE_KEYS)) as waiting,
+            cached(returns.matching(batch, EPISODE_KEYS)) as emitted,
+            cached(distinct_steps(batch.unionByName(waiting))) as steps,
+            cached(complete_episodes(steps).join(emitted, EPISODE_KEYS, "left_anti")) as completed,
+        ):
+            returns.append(completed, label)
+            closed = emitted.unionByName(completed).select(EPISODE_KEYS)
             still_open = join_lookup(steps, closed, EPISODE_KEYS, "left_anti")
             open_steps.upsert(still_open, label, removed=join_lookup(waiting, closed, EPISODE_KEYS, "left_semi"))
 
@@ -81,7 +86,7 @@ def replay_memory_stream(
     """
     transitions = stream_input(spark, data_dir, "pole_transitions", files_per_batch)
     output = Output(spark, output_dir)
-    memory = output.table("memory", transitions.drop("is_test").schema, STEP_KEYS)
+    memory = output.table("memory", transitions.drop("is_test").schema, STEP_KEYS, bucket_by=["agent_id"])
 
     def remember(batch: DataFrame, label: str) -> None:
         with cached(complete_transitions(batch)) as arrived:

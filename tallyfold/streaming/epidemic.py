@@ -10,8 +10,8 @@ from tallyfold.plans.epidemic.panels import DAY_KEYS, DEATH_COUNTS, DOSE_COUNTS,
 from tallyfold.plans.epidemic.vaccination import doses_per_day, reports_per_day
 from tallyfold.sources.inputs import read_input, stream_input
 from tallyfold.sources.tables import Output, Table
-from tallyfold.streaming.runner import consume, consume_aggregate
-from tallyfold.workspace import cached
+from tallyfold.streaming.runner import consume, consume_aggregate, span_of
+from tallyfold.workspace import cached, stage
 
 __all__ = ["epidemic_totals_stream", "vaccination_total_stream"]
 
@@ -35,7 +35,7 @@ def epidemic_totals_stream(
     )
     output = Output(spark, output_dir)
     totals = output.table("totals", changed.schema, ["location"])
-    consume_aggregate(changed, output, totals.upsert, every, mode="update")
+    consume_aggregate(changed, output, totals.upsert, every)
     return totals.read()
 
 
@@ -60,11 +60,11 @@ def vaccination_total_stream(
 ) -> DataFrame:
     """Keep cumulative vaccinations per location and day current in `totals`, for the days of the deaths panel."""
     output = Output(spark, output_dir)
-    totals = output.table("totals", _DAY_TOTALS, DAY_KEYS)
-    reports = reports_per_day(read_input(spark, data_dir, "covid_deaths"))
+    totals = output.table("totals", _DAY_TOTALS, DAY_KEYS, bucket_by=["location"])
+    reports = stage(reports_per_day(read_input(spark, data_dir, "covid_deaths")).orderBy("date", "location"))
 
     def merge(batch: DataFrame, label: str) -> None:
-        with cached(doses_per_day(batch, reports)) as new_doses:
+        with cached(doses_per_day(batch, reports.where(span_of(batch, "date")))) as new_doses:
             totals.upsert(revised_days(totals, new_doses), label)
 
     vaccinations = stream_input(spark, data_dir, "covid_vaccinations", files_per_batch)

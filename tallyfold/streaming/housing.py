@@ -24,7 +24,7 @@ def housing_dedup_stream(
     """
     entries = stream_input(spark, data_dir, "housing", files_per_batch)
     output = Output(spark, output_dir)
-    sales = output.table("sales", entries.schema, SALE_KEYS)
+    sales = output.table("sales", entries.schema, SALE_KEYS, bucket_by=SALE_KEYS)
 
     def merge(batch: DataFrame, label: str) -> None:
         sales.upsert(first_entries(batch.unionByName(sales.matching(batch)), SALE_KEYS, "unique_id"), label)

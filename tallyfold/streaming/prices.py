@@ -1,12 +1,11 @@
 """Watches feed responses and ticks as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.prices import DIP_THRESHOLD, alert_message
-from tallyfold.functions.times import epoch_micros, from_epoch_micros, minutes
+from tallyfold.functions.times import minutes
 from tallyfold.plans.prices.dips import (
-    SLIDE_MINUTES,
     WINDOW_KEYS,
     WINDOW_MINUTES,
     extremes,
@@ -24,7 +23,7 @@ from tallyfold.plans.prices.polls import (
 )
 from tallyfold.sources.inputs import stream_input
 from tallyfold.sources.tables import Output
-from tallyfold.streaming.runner import consume, consume_aggregate, span_of
+from tallyfold.streaming.runner import consume, consume_backlogs, span_of
 from tallyfold.workspace import cached
 
 __all__ = ["dip_alert_stream", "dip_closed_windows_stream", "price_dip_monitor", "price_history_upsert"]
@@ -145,21 +144,42 @@ def dip_closed_windows_stream(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Append the final dip test of each sliding window to `closed_windows` once the watermark has passed it.
+    """Append each sliding window's final dip test to `closed_windows`, once a tick `lateness_minutes` after it is seen.
 
-    This suits a live feed, whose files arrive in the order of reception: the state is only the open windows,
-    and a row never changes. The newest windows stay open until later ticks arrive.
+    Windows close only when all files that have arrived are read, so the order and size of the batches do not
+    matter. Until then they are kept in `open_windows`, where the newest ones stay until later ticks arrive. A
+    punctual tick that still comes after one of its windows was closed is listed in `refused_ticks`, and counts
+    only for its other windows.
     """
     ticks = _punctual_ticks(spark, data_dir, lateness_minutes, files_per_batch)
-    timed = ticks.withColumn("instant", F.timestamp_micros(epoch_micros("ts")))
-    window = F.window("instant", f"{WINDOW_MINUTES} minutes", f"{SLIDE_MINUTES} minutes")
-    windows = extremes(
-        timed.withWatermark("instant", f"{lateness_minutes} minutes"), "coin", window, high="price", low="price"
-    )
-    start = from_epoch_micros(F.unix_micros("window.start")).alias("window_start")
-    verdicts = with_dip_test(windows.select("coin", start, "peak", "bottom"), threshold)
-
-    output = Output(spark, output_dir)
-    closed = output.table("closed_windows", verdicts.schema)
-    consume_aggregate(verdicts, output, closed.append, every, mode="append")
+    output, start = Output(spark, output_dir), F.col("window_start")
+    waiting = output.table("open_windows", f"{_WINDOW}, newest_tick timestamp_ntz")
+    closed = output.table("closed_windows", f"{_WINDOW}, dip_pct double, is_dip boolean")
+    refused = output.table("refused_ticks", ticks.schema)
+    last_closed = _latest(closed.read(), start)
+
+    def is_open() -> Column:
+        return last_closed.isNull() | (start > last_closed)
+
+    def gather(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            refused.append(batch.where(F.col("ts") < last_closed + minutes(WINDOW_MINUTES)), label)
+            seen = window_extremes(batch).withColumn("newest_tick", _latest(batch, F.col("ts")))
+            waiting.append(seen.where(is_open()), label)
+
+    def close() -> None:
+        nonlocal last_closed
+        windows = waiting.read().where(is_open())
+        is_due = start + minutes(WINDOW_MINUTES + lateness_minutes) <= _latest(windows, F.col("newest_tick"))
+        if not windows.where(is_due).isEmpty():
+            closed.append(with_dip_test(extremes(windows.where(is_due), *WINDOW_KEYS), threshold))
+            waiting.replace(windows.where(~is_due))
+            last_closed = _latest(windows.where(is_due), start)
+
+    consume_backlogs(ticks, output, gather, every, close)
     return closed.read()
+
+
+def _latest(rows: DataFrame, time: Column) -> Column:
+    """The rows' latest time as a constant, which is null without rows."""
+    return F.lit(rows.agg(F.max(time).cast("string")).first()[0]).cast("timestamp_ntz")

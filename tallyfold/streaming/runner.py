@@ -1,8 +1,9 @@
 """Runs a stream into stored tables so that every batch takes effect exactly once."""
 
+import time
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +24,25 @@ def consume(stream: DataFrame, output: Output, handle: Handler, every: str | Non
     _await(_start(stream, output, handle, every, "append"))
 
 
-def consume_aggregate(stream: DataFrame, output: Output, handle: Handler, every: str | None, mode: str) -> None:
-    """Like `consume`, for an aggregate that keeps its state in Spark's state store."""
+def consume_backlogs(
+    stream: DataFrame, output: Output, handle: Handler, every: str | None, caught_up: Callable[[], None]
+) -> None:
+    """Like `consume`, but call `caught_up()` whenever all files that had arrived are read, in however many batches."""
+    while True:
+        consume(stream, output, handle, None)
+        caught_up()
+        if not every:
+            return
+        time.sleep(_seconds(stream.sparkSession, every))
+
+
+def _seconds(spark: SparkSession, interval: str) -> float:
+    after_zero = F.timestamp_micros(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(F.unix_micros(after_zero) / 1e6).first()[0]
+
+
+def consume_aggregate(stream: DataFrame, output: Output, handle: Handler, every: str | None) -> None:
+    """Like `consume`, for the changed rows of an aggregate that keeps its state in Spark's state store."""
 
     def handle_computed(batch: DataFrame, label: str) -> None:
         # The state moves on only if the batch is computed, so that happens even if its write is skipped.
@@ -35,7 +53,7 @@ def consume_aggregate(stream: DataFrame, output: Output, handle: Handler, every:
     spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
     state_parts = min(int(spark.conf.get(setting)), max(spark.sparkContext.defaultParallelism, _LEAST_STATE_PARTS))
     with session_setting(spark, setting, str(state_parts)):
-        query = _start(stream, output, handle_computed, every, mode)
+        query = _start(stream, output, handle_computed, every, "update")
     _await(query)
 
 
@@ -57,7 +75,7 @@ def _await(query: StreamingQuery) -> None:
         query.stop()
 
 
-def span_of(batch: DataFrame, time: str) -> Column:
+def span_of(batch: DataFrame, column: str) -> Column:
     """A condition for the batch's span of a timestamp, which lets a scan of stored rows skip older files."""
-    span = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    return F.col(time).between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+    span = batch.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(end).cast("timestamp_ntz") for end in span))

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,20 +36,24 @@ class ScratchFolder:
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder that this object made."""
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+    def remove(self, inner: str = "") -> None:
+        """Remove the folder that this object made, or one that was written inside it."""
+        if ".." in inner.split("/"):
+            raise ValueError(f"{inner} does not lie inside the scratch folder")
+        location = self._location.suffix(f"/{inner}")
+        self._file_system.delete(location, True)
+        self._file_system.cancelDeleteOnExit(location)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute the rows once into shared storage and read them from there.
 
-    This cuts their lineage, outlives any executor, and tells the optimiser their real size.
+    This cuts their lineage, outlives any executor, and tells the optimiser their real size. A filter on
+    the column `partition_by` then reads only its own files.
     """
     spark = rows.sparkSession
     folder = f"{ScratchFolder(spark).path}/rows"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -83,13 +87,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def completed_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of the subfolders that Spark has finished writing."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, from one listing; none if there is no such folder."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    children = [entry.getPath() for entry in file_system.listStatus(path) if entry.isDirectory()]
-    return sorted(child.getName() for child in children if file_system.exists(child.suffix("/_SUCCESS")))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing to the folder."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(marker)
+
+
+def write_note(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small new text file, in whatever store Spark can reach."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, file: str) -> str | None:
+    """The text of a small file, if it exists."""
+    file_system, path = _locate(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def _locate(spark: SparkSession, folder: str):

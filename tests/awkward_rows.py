@@ -218,6 +218,12 @@ def _saved_models(draws: np.random.Generator) -> list[tuple]:
     ]
 
 
+def _embeddings() -> list[tuple]:
+    vectors = [[0.1, -2.0], [0.1, -2.0], [0.3, 1e-30], [0.5], [], None, [None, 1.0], [float("inf"), 1.0]]
+    rows = [(vector, label) for vector in vectors for label in (0, 10, None)]
+    return [(vec_id, *row) for vec_id, row in enumerate(rows)]
+
+
 @cache
 def awkward_tables() -> dict[str, list[tuple]]:
     """The rows of every input table."""
@@ -235,4 +241,5 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "grid_steps": _grid_steps(draws),
         "pole_transitions": _pole_transitions(draws),
         "saved_models": _saved_models(draws),
+        "embeddings": _embeddings(),
     }

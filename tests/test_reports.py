@@ -101,6 +101,7 @@ def test_kept_and_removed_sales_make_up_the_input(spark, awkward_dir, tmp_path):
 def test_a_second_merge_changes_nothing(spark, awkward_dir, tmp_path):
     address_fill_merge(spark, awkward_dir, tmp_path)
     sales = Output(spark, tmp_path).table("working_copy", keys=["unique_id"])
+    assert len(stored(spark, tmp_path, "working_copy")) == sales.read().count()
     before = sales.read()
     merge_filled_addresses(sales)
     assert len(before.columns) == 9

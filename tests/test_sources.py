@@ -1,13 +1,17 @@
 """Inputs, stored tables, the catalog and the shared folder."""
 
+import re
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.results import result_rows
+from tallyfold.sources import tables
 from tallyfold.sources.catalog import rebuild_table
-from tallyfold.sources.inputs import read_input
+from tallyfold.sources.inputs import read_input, stream_input
 from tallyfold.sources.labelled_csv import read_labelled_csv
 from tallyfold.sources.tables import Table
 from tallyfold.workspace import shared_folder, stage
@@ -29,10 +33,11 @@ def test_spaces_and_case_in_column_names_are_ignored(spark, small_dir, tmp_path)
     assert_same_rows(imported, sales)
 
 
-def test_a_missing_column_is_an_error(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("read", [read_input, stream_input])
+def test_a_missing_column_is_an_error(spark, small_dir, tmp_path, read):
     narrow = read_input(spark, small_dir, "covid_deaths").drop("new_deaths").toArrow()
     with pytest.raises(ValueError, match="new_deaths"):
-        read_input(spark, write_input(tmp_path, "covid_deaths", narrow), "covid_deaths")
+        read(spark, write_input(tmp_path, "covid_deaths", narrow), "covid_deaths")
 
 
 def test_replacing_leaves_earlier_readers_and_other_files_alone(spark, rows, tmp_path):
@@ -67,13 +72,14 @@ def test_a_labelled_write_happens_once(spark, rows, tmp_path):
     assert tuples(Table(spark, tmp_path).read()) == [("first", 1), ("second", 1)]
 
 
-def test_upserts_and_removals_match_a_dictionary_across_folding(spark, rows, tmp_path):
-    table, expected, keys = Table(spark, tmp_path, SCHEMA, ["key"]), {}, ["a", None, "b", "", "c"]
+@pytest.mark.parametrize("bucket_by", [[], ["key"]])
+def test_upserts_and_removals_match_a_dictionary_across_folding(spark, rows, tmp_path, bucket_by):
+    table, expected, keys = Table(spark, tmp_path, SCHEMA, ["key"], bucket_by), {}, ["a", None, "b", "", "c"]
     for number in range(19):
         changes, removed = {keys[number % 5]: number, keys[(number + 1) % 5]: None}, keys[(number + 3) % 5]
         table.upsert(rows(*changes.items()), f"batch{number}", removed=rows((removed, 0)))
         expected = {key: value for key, value in {**expected, **changes}.items() if key != removed}
-        assert_same_rows(table.read(), rows(*expected.items()))
+        assert_same_rows(Table(spark, tmp_path).read(), rows(*expected.items()))
     assert table.superseded()
 
 
@@ -84,6 +90,37 @@ def test_appends_stay_single_across_folding(spark, rows, tmp_path):
     assert tuples(table.read()) == [("a", number) for number in range(18)] and len(table.superseded()) == 17
 
 
+def test_old_versions_are_neither_probed_nor_needed(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_FOLD_COUNT", 2)
+    table, probed, is_complete = Table(spark, tmp_path / "all", SCHEMA), [], tables.is_complete
+    for number in range(5):
+        table.append(rows(("a", number)), f"batch{number}")
+    monkeypatch.setattr(tables, "is_complete", lambda *place: probed.append(place) or is_complete(*place))
+    assert table.read().count() == 5 and len(probed) == 1
+
+    cleared = shutil.ignore_patterns(*(Path(folder).name for folder in table.superseded()))
+    retained = Table(spark, shutil.copytree(tmp_path / "all", tmp_path / "retained", ignore=cleared))
+    retained.append(rows(("a", 0)), "batch0")
+    assert retained.read().count() == 5
+
+
+def test_a_table_written_without_keys_can_still_be_upserted(spark, rows, tmp_path):
+    Table(spark, tmp_path).replace(rows(("a", 1), ("b", 2)))
+    Table(spark, tmp_path, keys=["key"]).upsert(rows(("a", 3)))
+    assert tuples(Table(spark, tmp_path).read()) == [("a", 3), ("b", 2)]
+
+
+def test_a_one_key_batch_reads_one_bucket_of_each_version(spark, rows, tmp_path):
+    table = Table(spark, tmp_path, SCHEMA, ["key"], bucket_by=["key"])
+    table.replace(rows(*((str(number), 0) for number in range(50))))
+    table.upsert(rows(("7", 1), (None, 2), *((str(number), 3) for number in range(20, 40))))
+    for key, value in (("7", 1), ("8", 0), (None, 2)):
+        found = table.matching(rows((key, 9)))
+        plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        assert len(re.findall(r"PartitionFilters: .*key_bucket#\d+ = \d", plan)) == plan.count("ReadSchema") == 3
+        assert tuples(found) == [(key, value)]
+
+
 def test_a_rebuilt_table_has_the_declared_types_and_no_earlier_rows(spark, rows, tmp_path):
     for value in (1, 2):
         table = rebuild_table(rows(("a", value)), "rebuilt", "key string, value decimal(18,0)", str(tmp_path))

@@ -1,6 +1,8 @@
 """Streams end with what SQL gives over all rows, however the rows arrive and wherever a run is stopped."""
 
+from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyfold.sources.tables import Output, Table
+from tallyfold.streaming import runner
 from tallyfold.streaming import sql as expected
 from tallyfold.streaming.agents import episode_returns_stream, replay_memory_stream
 from tallyfold.streaming.epidemic import epidemic_totals_stream, vaccination_total_stream
@@ -53,6 +56,7 @@ def test_rows_in_random_order_over_several_runs(spark, small_dir, tmp_path, job,
         write_input(tmp_path, table, part)
     assert_matches_sql(job(spark, str(tmp_path), tmp_path / "out", files_per_batch=1), sql, tmp_path)
     assert_matches_sql(job(spark, str(tmp_path), tmp_path / "out"), sql, tmp_path)
+    assert sum(len(stored(spark, tmp_path / "out", folder.name)) for folder in (tmp_path / "out").glob("[a-z]*")) > 0
 
 
 @each_stream
@@ -93,6 +97,41 @@ def test_windows_close_once_as_ticks_arrive_in_order(spark, small_dir, tmp_path)
         assert_matches_sql(closed, expected.CLOSED_DIP_WINDOWS, tmp_path)
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_backlog_split_by_coin_loses_no_tick(spark, small_dir, tmp_path, files_per_batch):
+    ticks = pq.read_table(Path(small_dir, "price_ticks.parquet")).sort_by("coin")
+    for rows in np.array_split(np.arange(len(ticks)), 4):
+        write_input(tmp_path, "price_ticks", ticks.take(rows))
+    closed = dip_closed_windows_stream(spark, str(tmp_path), tmp_path / "out", files_per_batch=files_per_batch)
+    assert_matches_sql(closed, expected.CLOSED_DIP_WINDOWS, tmp_path)
+    assert not stored(spark, tmp_path / "out", "refused_ticks")
+
+
+def test_a_running_stream_lists_a_tick_that_comes_after_its_window_closed(spark, tmp_path, monkeypatch):
+    def tick(minute: int, price: float) -> tuple:
+        return "A", day(0) + timedelta(minutes=minute), price, day(0) + timedelta(minutes=minute)
+
+    arrivals, pauses = [[tick(1, 1.0), tick(60, 5.0)]], []
+
+    def deliver_or_stop(seconds: float) -> None:
+        pauses.append(seconds)
+        write_input(tmp_path, "price_ticks", arrivals.pop())
+
+    monkeypatch.setattr(runner, "time", SimpleNamespace(sleep=deliver_or_stop))
+    data_dir = write_input(tmp_path, "price_ticks", [tick(0, 5.0), tick(16, 5.0)])
+    with pytest.raises(IndexError):
+        dip_closed_windows_stream(spark, data_dir, tmp_path / "out", every="5 minutes")
+    bottoms = {row["window_start"] - day(0): row["bottom"] for row in stored(spark, tmp_path / "out", "closed_windows")}
+    assert [bottoms[timedelta(minutes=start)] for start in (-10, -5, 0, 5)] == [5, 1, 1, 5] and pauses == [300, 300]
+    assert [row["price"] for row in stored(spark, tmp_path / "out", "refused_ticks")] == [1]
+
+
+def test_a_stream_maps_padded_column_names(spark, small_dir, tmp_path):
+    (sales,) = shuffled_parts(small_dir, "housing", 1)
+    data_dir = write_input(tmp_path, "housing", sales.rename_columns({"unique_id": "Unique_ID "}))
+    assert_matches_sql(housing_dedup_stream(spark, data_dir), expected.DISTINCT_SALES, small_dir)
+
+
 def test_a_late_report_rewrites_only_the_days_from_its_own(spark, tmp_path):
     write_input(tmp_path, "covid_deaths", [("C", place, day(i), 1, 1, 1, "", "") for place in "AB" for i in range(4)])
     on_time = [("C", place, day(i), "10", None) for place in "AB" for i in (0, 1, 3)]
@@ -108,7 +147,7 @@ def test_an_episode_is_emitted_once_and_its_steps_are_then_dropped(spark, tmp_pa
     after_each = [([], 20_001), ([(1, 0, 20_000, -20_000.0)], 0), ([(1, 0, 20_000, -20_000.0)], 0)]
     for arriving, (returns, still_open) in zip((steps[1:], steps[:1], steps), after_each):
         result = episode_returns_stream(spark, write_input(tmp_path, "grid_steps", arriving), tmp_path / "out")
-        open_steps = Output(spark, tmp_path / "out").table("open_steps", keys=["agent_id", "episode", "step_no"])
+        open_steps = Output(spark, tmp_path / "out").table("open_steps")
         assert (tuples(result), open_steps.read().count()) == (returns, still_open)
 
 
