@@ -23,14 +23,10 @@ def fill_from_siblings(records: DataFrame, key: str, id_column: str, value: str)
     go through the join. A null key has no siblings.
     """
     has_gap = F.col(key).isNotNull() & F.col(value).isNull()
-    gaps = records.where(has_gap)
-    donors = (
-        with_keys(records, [key, value])
-        .groupBy(key)
-        .agg(F.min_by(value, id_column).alias(value), F.min(id_column).alias("donor_id"))
-        .join(gaps.select(key).distinct(), key, "left_semi")
-    )
-    filled = join_summary(gaps.drop(value), donors, [key], "left")
+    donor_id = F.when(F.col(value).isNotNull(), F.col(id_column))
+    donor = F.min_by(value, donor_id).alias(value), F.min(donor_id).alias("donor_id")
+    donors = with_keys(records, [key]).groupBy(key).agg(*donor, F.bool_or(has_gap).alias("_needed"))
+    filled = join_summary(records.where(has_gap).drop(value), donors.where("_needed").drop("_needed"), [key], "left")
     return records.where(~has_gap).unionByName(filled, allowMissingColumns=True)
 
 

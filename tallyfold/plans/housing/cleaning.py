@@ -7,6 +7,7 @@ from tallyfold.functions.text import last_pieces, recode, split_at_first
 from tallyfold.operators.records import fill_from_siblings, repeated_entries
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output, Table
+from tallyfold.workspace import stage
 
 __all__ = ["address_fill_merge", "housing_clean"]
 
@@ -47,7 +48,7 @@ def housing_clean(
     The removed entries go to `<table>_duplicates`, each with the id of the entry that was kept.
     """
     output = Output(spark, output_dir)
-    sales = fill_addresses(read_input(spark, data_dir, "housing")).drop("donor_id")
+    sales = stage(fill_addresses(read_input(spark, data_dir, "housing")).drop("donor_id"))
     duplicates = output.replace(f"{table}_duplicates", repeated_entries(sales, SALE_KEYS, "unique_id"))
     kept = sales.join(duplicates.select("unique_id"), "unique_id", "left_anti")
     return output.replace(table, standardise(kept))

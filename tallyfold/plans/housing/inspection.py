@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.text import recode
 from tallyfold.operators.groups import frequent_values, value_counts
+from tallyfold.operators.joins import join_summary
 from tallyfold.operators.records import numbered_repeats, with_siblings
 from tallyfold.operators.stacking import stack
 from tallyfold.plans.housing.cleaning import SALE_KEYS, VACANCY_SPELLINGS
 from tallyfold.sources.inputs import read_input
+from tallyfold.workspace import stage
 
 __all__ = [
+    "address_fill_offers",
     "address_fill_preview",
     "duplicate_sales",
     "frequent_owner_addresses_approx",
@@ -71,6 +74,25 @@ def address_fill_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.withColumnRenamed("sibling_value", "proposed_address")
 
 
+def address_fill_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each parcel with sales that lack a property address, the addresses that its other sales offer, and how often.
+
+    A parcel with nothing on offer has one row with a null address. Unlike `address_fill_preview`, sales are only
+    counted and never paired, so there are at most as many rows as sales.
+    """
+    sales = read_input(spark, data_dir, "housing").where(F.col("parcel_id").isNotNull())
+    address, count = F.col("proposed_address"), F.col("count")
+    counts = stage(sales.groupBy("parcel_id", F.col("property_address").alias("proposed_address")).count())
+    parcels = counts.groupBy("parcel_id").agg(
+        F.sum(F.when(address.isNull(), count)).alias("n_missing"), F.count(address).alias("n_addresses")
+    )
+    return (
+        join_summary(counts, parcels.where(F.col("n_missing") > 0), ["parcel_id"])
+        .where(address.isNotNull() | (F.col("n_addresses") == 0))
+        .select("parcel_id", address, F.when(address.isNull(), 0).otherwise(count).alias("n_offers"), "n_missing")
+    )
+
+
 def repeated_owner_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The owner addresses on more than one sale; the unknown address is one of them."""
     counts = value_counts(read_input(spark, data_dir, "housing"), "owner_address", "n_sales")

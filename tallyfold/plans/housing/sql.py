@@ -47,6 +47,12 @@ ADDRESS_FILL_PREVIEW = f"""
 SELECT h.parcel_id, h.unique_id, s.unique_id AS sibling_id, s.property_address AS proposed_address
 FROM {_SIBLINGS} WHERE h.property_address IS NULL"""
 
+ADDRESS_FILL_OFFERS = """
+SELECT g.parcel_id, h.property_address AS proposed_address, count(h.unique_id) AS n_offers, n_missing
+FROM (SELECT parcel_id, count(*) AS n_missing FROM housing
+      WHERE parcel_id IS NOT NULL AND property_address IS NULL GROUP BY parcel_id) g
+LEFT JOIN housing h ON h.parcel_id = g.parcel_id AND h.property_address IS NOT NULL GROUP BY ALL"""
+
 REPEATED_OWNER_ADDRESSES = """
 SELECT owner_address, count(*) AS n_sales FROM housing GROUP BY owner_address HAVING n_sales > 1"""
 
