@@ -1,7 +1,8 @@
 """Fetches price history from a feed into a table."""
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,53 +19,60 @@ from tallyfold.sources.price_feed import (
     register_price_feed,
 )
 from tallyfold.sources.tables import Output, label_for
+from tallyfold.workspace import stage
 
+COINS_PER_GROUP = 10_000
 _MILLISECOND = timedelta(milliseconds=1)
 
 
+def _coin_groups(coins: DataFrame, size: int) -> Iterator[dict[str, float | None]]:
+    """The coins with their own slice lengths, dealt by hash into groups of about `size`, one group at a time."""
+    own = F.col("slice_minutes") if "slice_minutes" in coins.columns else F.lit(None)
+    coins = stage(coins.where(F.col("coin").isNotNull()).groupBy("coin").agg(F.min(own.cast("double")).alias("own")))
+    groups = math.ceil(coins.count() / size)
+    for group in range(groups):
+        yield dict(coins.where(F.pmod(F.xxhash64("coin"), F.lit(groups)) == group).collect())
+
+
 def backfill_history(
     spark: SparkSession,
     transport: Transport,
-    coins: Sequence[str],
+    coins: DataFrame,
     start: datetime,
     end: datetime,
     output_dir: str | None = None,
     slice_minutes: float = SLICE_MINUTES,
-    busy_coins: Mapping[str, float] | None = None,
     slices_per_write: int = 32,
+    coins_per_group: int = COINS_PER_GROUP,
     retries: int = RETRIES,
     retry_wait_seconds: float = RETRY_WAIT_SECONDS,
     tasks: int | None = None,
 ) -> DataFrame:
     """Fetch the coins' ticks from `start` to `end` (UTC, both included) into `history`, and return it.
 
-    The range is stored in periods of `slices_per_write` slices. A slice that stays unfetched fails the job,
-    and a rerun goes on after the last stored period. Ticks that the table holds are never added again, even
-    if the rerun asks for other coins, times or slices. `busy_coins` gives coins with many ticks shorter slices,
-    and `tasks` limits how many requests the feed gets at once.
+    `coins` has a column `coin`, and may give coins with many ticks shorter `slice_minutes` of their own. They are
+    taken in groups of about `coins_per_group`, and each group's range is stored in periods of `slices_per_write`
+    slices. A slice that stays unfetched fails the job, and a rerun goes on after the last stored period. Ticks that
+    the table holds are never added again, even if the rerun asks for other coins, times or slices. `tasks` limits
+    how many requests the feed gets at once.
     """
     register_price_feed(spark, transport)
     history = Output(spark, output_dir).table("history", TICK_SCHEMA)
-    coin_list = json.dumps(sorted(set(coins)))
     period = timedelta(minutes=slice_minutes * slices_per_write)
+    pace = {"retries": retries, "retry_wait_seconds": retry_wait_seconds, "tasks": tasks or task_count(spark)}
 
-    for number in range((end - start) // period + 1):
-        first = start + number * period
-        last = first + min(period - _MILLISECOND, end - first)
-        bounds = [moment.isoformat(timespec="milliseconds") for moment in (first, last)]
-        label = label_for(coin_list, bounds)
-        if history.has(label):
-            continue
-        fetched = spark.read.format(FORMAT_NAME).load(
-            coins=coin_list,
-            start=bounds[0],
-            end=bounds[1],
-            slice_minutes=slice_minutes,
-            busy_coins=json.dumps(busy_coins or {}),
-            retries=retries,
-            retry_wait_seconds=retry_wait_seconds,
-            tasks=tasks or task_count(spark),
-        )
-        stored = history.read().where(F.col("ts").between(*(F.lit(b).cast("timestamp_ntz") for b in bounds)))
-        history.append(fetched.join(stored, fetched.columns, "left_anti"), label)
+    for group in _coin_groups(coins, coins_per_group):
+        coin_list, busy = json.dumps(sorted(group)), json.dumps({coin: own for coin, own in group.items() if own})
+        for number in range((end - start) // period + 1):
+            first = start + number * period
+            last = first + min(period - _MILLISECOND, end - first)
+            bounds = [moment.isoformat(timespec="milliseconds") for moment in (first, last)]
+            label = label_for(coin_list, bounds)
+            if history.has(label):
+                continue
+            fetched = spark.read.format(FORMAT_NAME).load(
+                coins=coin_list, start=bounds[0], end=bounds[1], slice_minutes=slice_minutes, busy_coins=busy, **pace
+            )
+            stored = history.read().where(F.col("ts").between(*(F.lit(b).cast("timestamp_ntz") for b in bounds)))
+            history.append(fetched.join(stored, fetched.columns, "left_anti"), label)
     return history.read()

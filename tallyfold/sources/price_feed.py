@@ -66,26 +66,37 @@ class ArchiveTransport:
     """Answers like a feed, without any network, from Parquet files of `coin`, `epoch_ms` and `price`.
 
     The files must be sorted by coin and time, also from one to the next, as `orderBy` writes them. A request
-    then finds its row groups by bisection.
+    then finds its files and row groups by bisection, and only the footers on that way are read.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
-        self._groups = None
-        self._loaded = None, None
+        self._files, self._groups, self._loaded = None, {}, (None, None)
 
-    def __getstate__(self) -> dict:
-        return {"folder": self.folder, "_groups": None, "_loaded": (None, None)}
+    def __reduce__(self):
+        return type(self), (self.folder,)
+
+    def _groups_of(self, file: pyarrow.dataset.Fragment) -> list[tuple[dict, pyarrow.dataset.Fragment]]:
+        if file.path not in self._groups:
+            groups = (group for group in file.split_by_row_group() if group.row_groups[0].num_rows)
+            self._groups[file.path] = [(group.row_groups[0].statistics, group) for group in groups]
+        return self._groups[file.path]
+
+    def _groups_with(self, coin: str) -> Iterator[tuple[dict, pyarrow.dataset.Fragment]]:
+        if self._files is None:
+            self._files = list(pyarrow.dataset.dataset(self.folder, format="parquet").get_fragments())
+
+        def first_coin(file: pyarrow.dataset.Fragment) -> str:
+            return next((extremes["coin"]["min"] for extremes, _ in self._groups_of(file)), "")
+
+        first, last = (search(self._files, coin, key=first_coin) for search in (bisect_left, bisect_right))
+        for groups in map(self._groups_of, self._files[max(first - 1, 0) : last]):
+            start = bisect_left(groups, coin, key=lambda group: group[0]["coin"]["max"])
+            yield from groups[start : bisect_right(groups, coin, key=lambda group: group[0]["coin"]["min"])]
 
     def __call__(self, coin: str, start_ms: int, end_ms: int) -> str:
-        if self._groups is None:
-            files = pyarrow.dataset.dataset(self.folder, format="parquet").get_fragments()
-            groups = (group for file in files for group in file.split_by_row_group() if group.row_groups[0].num_rows)
-            self._groups = [(group.row_groups[0].statistics, group) for group in groups]
-        first = bisect_left(self._groups, coin, key=lambda group: group[0]["coin"]["max"])
-        last = bisect_right(self._groups, coin, key=lambda group: group[0]["coin"]["min"])
         entries = []
-        for extremes, group in self._groups[first:last]:
+        for extremes, group in self._groups_with(coin):
             if extremes["epoch_ms"]["min"] <= end_ms and extremes["epoch_ms"]["max"] >= start_ms:
                 coins, millis, prices = self._columns(group)
                 own = bisect_left(coins, coin), bisect_right(coins, coin)

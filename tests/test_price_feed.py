@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyfold.plans.prices.backfill import backfill_history
+from tallyfold.results import result_rows
 from tallyfold.sources import price_feed
 from tallyfold.sources.price_feed import ArchiveTransport, FeedError, HttpTransport, PriceFeedReader
 from tests.support import stored, tuples
@@ -18,6 +19,7 @@ START, END = datetime(1970, 1, 1), datetime(1970, 1, 1, 4)
 TICKS = [("A", 0, 1.0), ("A", HOUR - 1, 2.0), ("A", HOUR, 0.1), ("A", HOUR, 0.1), ("A", HOUR, 4.0)]
 TICKS += [("a/", 4 * HOUR, 0.0), ("a/", 4 * HOUR, -0.0)]
 EXPECTED = sorted({(coin, START + timedelta(milliseconds=ms), price) for coin, ms, price in TICKS})
+COINS = "coin string, slice_minutes double"
 ONE_SLICE = {"coins": '["A"]', "start": "1970-01-01", "end": "1970-01-01T00:00:01"}
 
 
@@ -25,13 +27,16 @@ ONE_SLICE = {"coins": '["A"]', "start": "1970-01-01", "end": "1970-01-01T00:00:0
 def archive(tmp_path) -> ArchiveTransport:
     rows = sorted([*TICKS, ("A", 4 * HOUR + 1, 9.0), ("unwanted", 5, 9.0)])
     table = pa.table(list(zip(*rows)), ["coin", "epoch_ms", "price"])
-    pq.write_table(table, tmp_path / "archive.parquet", row_group_size=4)
-    return ArchiveTransport(str(tmp_path / "archive.parquet"))
+    (tmp_path / "archive").mkdir()
+    for first in range(0, len(rows), 4):
+        pq.write_table(table[first : first + 4], tmp_path / "archive" / f"{first}.parquet", row_group_size=3)
+    return ArchiveTransport(str(tmp_path / "archive"))
 
 
 def test_slices_and_reruns_do_not_change_the_history(spark, archive, tmp_path):
-    for slicing in ((60, None), (17, {"A": 0.7})):
-        history = backfill_history(spark, archive, ["A", "a/", "none"], START, END, tmp_path, *slicing)
+    for usual, own, per_group in ((60, None, 1), (17, 0.7, 10)):
+        coins = result_rows(spark, [("A", own), ("a/", None), ("a/", None), ("none", None), (None, None)], COINS)
+        history = backfill_history(spark, archive, coins, START, END, tmp_path, usual, coins_per_group=per_group)
         assert tuples(history) == EXPECTED
 
 
@@ -42,11 +47,12 @@ def test_an_outage_fails_the_job_and_a_rerun_fetches_only_the_rest(spark, archiv
 
         return transport
 
+    coins = result_rows(spark, [("A",), ("a/",)], "coin string")
     settings = {"slice_minutes": 60, "slices_per_write": 3, "retry_wait_seconds": 0}
     with pytest.raises(Exception, match="failed 4 times"):
-        backfill_history(spark, working_from(0, 3 * HOUR), ["A", "a/"], START, END, tmp_path, **settings)
+        backfill_history(spark, working_from(0, 3 * HOUR), coins, START, END, tmp_path, **settings)
     assert len(stored(spark, tmp_path, "history")) == 4
-    history = backfill_history(spark, working_from(3 * HOUR, 9 * HOUR), ["A", "a/"], START, END, tmp_path, **settings)
+    history = backfill_history(spark, working_from(3 * HOUR, 9 * HOUR), coins, START, END, tmp_path, **settings)
     assert tuples(history) == EXPECTED
 
 
