@@ -12,25 +12,27 @@ from tallyfold.functions.vectors import is_finite_vector
 from tallyfold.operators.sampling import in_exact_sample
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
-from tallyfold.workspace import cached
+from tallyfold.workspace import cached, stage
 
 N_FEATURES = 34
 POSITIVE_LABEL = "g"
 TRAIN_SHARE = Fraction(200, 351)
 
 
-def has_usable_features() -> Column:
+def has_usable_features(n_features: int = N_FEATURES) -> Column:
     """Whether `features` is a complete vector of finite numbers."""
-    return is_finite_vector("features", N_FEATURES)
+    return is_finite_vector("features", n_features)
 
 
-def read_examples(spark: SparkSession, data_dir: str, output: Output | None = None) -> DataFrame:
+def read_examples(
+    spark: SparkSession, data_dir: str, output: Output | None = None, n_features: int = N_FEATURES
+) -> DataFrame:
     """The usable labelled rows as `example_id`, `features` and `y`, which is +1 or -1.
 
     With an `output`, the other rows are set aside in its table `unusable_examples`.
     """
     returns = read_input(spark, data_dir, "radar_returns")
-    usable = F.col("label").isNotNull() & has_usable_features()
+    usable = F.col("label").isNotNull() & has_usable_features(n_features)
     if output is not None:
         reason = F.when(F.col("label").isNull(), "no_label").otherwise("bad_features")
         output.replace("unusable_examples", returns.where(~usable).withColumn("reason", reason))
@@ -62,3 +64,8 @@ def split_examples(rows: DataFrame, seed: int = SEED, train_share: Fraction | fl
         n_train = round(count * train_share)
         is_train = in_exact_sample(ids, "example_id", n_train, count, seed)
     return Split(rows.withColumn("is_train", is_train), n_train, count - n_train)
+
+
+def read_split(output: Output, data_dir: str, seed: int, n_features: int) -> Split:
+    """Validate the rows once, keep the usable ones at hand for the many passes of a fit, and split them."""
+    return split_examples(stage(read_examples(output.spark, data_dir, output, n_features)), seed)

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_lists, to_matrix
 from tallyfold.functions.numeric import decibels
+from tallyfold.functions.vectors import of_length
 from tallyfold.operators.groups import histogram
 from tallyfold.operators.joins import apply_with_lookup
+from tallyfold.operators.sizing import vector_length
 from tallyfold.operators.skew import HotKeys
 
-DIMENSION = 20
 
-
-def solve_problems(terms: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+def solve_problems(terms: DataFrame) -> DataFrame:
     """Per problem: `n_terms`, the sums `a`, `q` and `r`, the minimiser `x_opt` and the `minimum`.
 
     Terms are summed by matrix row before the shuffle, so each task sends one matrix per problem that it has seen.
+    All problems must have the same dimension, which is taken from the data.
     """
 
     @F.arrow_udf("array<double>")
@@ -28,9 +29,10 @@ def solve_problems(terms: DataFrame, dimension: int = DIMENSION) -> DataFrame:
         matrices = to_matrix(a).reshape(*linear.shape, -1)
         return to_lists(np.linalg.solve(2 * matrices, -linear[:, :, None])[:, :, 0])
 
+    dimension = vector_length(terms, "q")
     entry_sums = (F.expr(f"sum(get(a, pos * {dimension} + {column}))") for column in range(dimension))
     matrix_rows = (
-        terms.select("problem_id", "a", "r", F.posexplode("q").alias("pos", "q"))
+        terms.select("problem_id", "a", "r", F.posexplode(of_length("q", dimension)).alias("pos", "q"))
         .groupBy("problem_id", "pos")
         .agg(
             F.count("*").alias("n_terms"),

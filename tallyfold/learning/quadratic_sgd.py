@@ -1,35 +1,39 @@
 """Stochastic gradient on every sum-of-quadratics problem, following the exact step-by-step recurrence.
 
-A problem that fits one shard is trained by one task. A larger one is cut into shards, and an epoch visits
-the shards in random order. A step is an affine map of x, and so is a whole pass over a shard. Tasks can
-therefore work out all passes of all epochs side by side, before knowing where any starts; multiplying their
-maps in visit order then gives the same iterates as one sequential walk.
+Every run has one uniformly random order over all of a problem's terms in each epoch. A problem that fits one piece
+is walked by one task. The order of a larger one is cut into consecutive pieces. A step is an affine map of x, and
+so is a whole piece, so tasks work out all pieces side by side before knowing where any starts; multiplying their
+maps in turn gives the same iterates. The size of the pieces therefore changes only the cost.
 """
 
 import math
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrow import to_lists, to_matrix, to_vector
-from tallyfold.functions.draws import random_index
-from tallyfold.learning.epochs import Run, VisitOrders, averaged_estimates
+from tallyfold.functions.arrow import to_lists, to_matrix
+from tallyfold.functions.numeric import floor_div
+from tallyfold.learning.epochs import Run, averaged_estimates, visit_orders, with_visits
 from tallyfold.learning.quadratic import deviations
 from tallyfold.operators.joins import apply_to_matches, join_summary
-from tallyfold.operators.sizing import group_across_tasks
-from tallyfold.operators.skew import numbered_copies
+from tallyfold.operators.running import Ordering, by_id, row_numbers
+from tallyfold.operators.sizing import group_across_tasks, spread
+from tallyfold.operators.skew import HotKeys, numbered_copies
+from tallyfold.workspace import stage
 
-SHARD_TERMS = 1_024
+PIECE_TERMS = 8_192
 _MAPS_PER_PRODUCT = 1_024
-_TRACE = """problem_id bigint, method string, repeat bigint, epoch int, step_size double, visit_order array<bigint>,
+# A large problem's terms are shuffled once for each run and epoch. One job does so this many times.
+_ORDERS_PER_JOB = 32
+_ORDER_KEYS = ["problem_id", "run", "epoch"]
+_TRACE = """problem_id bigint, n_terms bigint, method string, repeat bigint, epoch int, step_size double,
     iterate array<double>, estimate array<double>, sq_distance double, gap double"""
-_PASS_MAPS = """problem_id bigint, run bigint, epoch int, turn double, visit_order array<bigint>,
-    end array<double>, drift array<double>"""
+_MAPS = "problem_id bigint, run bigint, epoch int, piece bigint, end array<double>, drift array<double>"
 
 
 class Training(NamedTuple):
@@ -39,107 +43,105 @@ class Training(NamedTuple):
     steps: np.ndarray
     seed: int
     fraction: float = 1.0
-    keep_orders: bool = False
+    piece_terms: int = PIECE_TERMS
 
+    @property
+    def epochs(self) -> range:
+        """The numbers of the epochs."""
+        return range(1, len(self.steps) + 1)
 
-def train_problems(
-    terms: DataFrame, problems: DataFrame, training: Training, shard_terms: int = SHARD_TERMS
-) -> DataFrame:
+    def visits(self, ranked: DataFrame, epochs: range) -> DataFrame:
+        """Every visit of these epochs: its run, epoch, `turn` and `piece`, and the columns of the visited term."""
+        slots = spread(ranked.select("problem_id", "n_terms", "rank"))
+        visits = with_visits(slots, self.runs, epochs, F.col("n_terms"), self.seed, F.col("problem_id"))
+        piece = F.floor((F.shiftright("turn", 32) / 2**32 + 0.5) * self.pieces())
+        return visits.withColumn("piece", piece).drop("n_terms").join(ranked, ["problem_id", "rank"])
+
+    def pieces(self) -> Column:
+        """Into how many pieces an order of `n_terms` terms is cut."""
+        return F.ceil(F.col("n_terms") / self.piece_terms)
+
+
+def _ranked(terms: DataFrame, problems: DataFrame) -> DataFrame:
+    """The terms of these problems, each with its problem's `n_terms` and its `rank` there by id."""
+    sized = join_summary(terms, problems.select("problem_id", "n_terms"), ["problem_id"])
+    return stage(row_numbers(sized, ["problem_id"], by_id("term_id"), "rank", HotKeys(terms, ["problem_id"])))
+
+
+def visit_log(terms: DataFrame, problems: DataFrame, training: Training) -> DataFrame:
+    """The `term_id` that `train_problems` visits at each `position`, from 1, of each problem, run and epoch."""
+    visits = training.visits(_ranked(terms.select("problem_id", "term_id"), problems), training.epochs)
+    hot = HotKeys(terms, ["problem_id"], training.piece_terms)
+    numbered = row_numbers(visits, _ORDER_KEYS, Ordering(["turn"], [F.col("piece")]), "position", hot)
+    methods, repeats = (F.get(F.lit(list(column)), F.col("run").cast("int")) for column in zip(*training.runs))
+    run = methods.alias("method"), repeats.alias("repeat")
+    return numbered.select("problem_id", *run, "epoch", "position", "term_id")
+
+
+def train_problems(terms: DataFrame, problems: DataFrame, training: Training) -> DataFrame:
     """One row per problem, run and epoch, for `problems` as stored from `solve_problems`.
 
     A row has the `iterate` after the epoch, the method's `estimate` and that one's `sq_distance` and `gap`.
-    `visit_order` lists the visited term ids if the training keeps them, and is empty otherwise.
     """
-    problems = problems.select("problem_id", "n_terms", "a", "x_opt")
-    shards = F.ceil(F.col("n_terms") / shard_terms).alias("shards")
-    large = problems.where(F.col("n_terms") > shard_terms)
-    most_shards = large.agg(F.max(shards)).first()[0]
-
-    whole = partial(_train_directly, training=training)
-    if most_shards is None:
+    problems, is_large = problems.select("problem_id", "n_terms", "a", "x_opt"), training.pieces() > 1
+    large, whole = problems.where(is_large), partial(_train_directly, training=training)
+    most_pieces = large.agg(F.max(training.pieces())).first()[0]
+    if most_pieces is None:
         return apply_to_matches(terms, problems, ["problem_id"], whole, _TRACE)
 
-    sized = join_summary(terms, large.select("problem_id", shards), ["problem_id"], "left")
-    small_traces = apply_to_matches(sized.where(F.col("shards").isNull()), problems, ["problem_id"], whole, _TRACE)
+    small_terms = join_summary(terms, large.select("problem_id"), ["problem_id"], "left_anti")
+    small_traces = apply_to_matches(small_terms, problems, ["problem_id"], whole, _TRACE)
 
-    maps = _epoch_maps(sized.where(F.col("shards").isNotNull()), most_shards, training)
+    ranked, stride = _ranked(terms.drop("r"), large), max(1, _ORDERS_PER_JOB // len(training.runs))
+    spans = (training.epochs[first : first + stride] for first in range(0, len(training.steps), stride))
+    staged = (stage(_epoch_maps(training.visits(ranked, span), most_pieces, training.steps)) for span in spans)
+    maps = reduce(DataFrame.union, staged)
     per_run = numbered_copies(large, F.lit(len(training.runs)), len(training.runs), "run")
     follow = partial(_follow_maps, training=training)
     return small_traces.union(apply_to_matches(maps, per_run, ["problem_id", "run"], follow, _TRACE))
 
 
-def _epoch_maps(terms: DataFrame, most_shards: int, training: Training) -> DataFrame:
-    """One map per problem, run and epoch, from terms that carry their problem's number of `shards`."""
-    sharded = terms.withColumn("shard", random_index(F.col("shards"), training.seed, "shard", "term_id"))
-    shards = group_across_tasks(sharded, "problem_id", "shard", number=F.hash("problem_id") + F.col("shard"))
-    maps = shards.applyInArrow(lambda own: _pass_maps(own, training), _PASS_MAPS)
-    # Maps that are next to each other in turn are multiplied in a tree, so that no task gets too many.
-    for level in reversed(range(math.ceil(math.log(most_shards, _MAPS_PER_PRODUCT)))):
-        spans = maps.withColumn("span", F.floor(F.col("turn") * (_MAPS_PER_PRODUCT**level - 1)))
-        maps = group_across_tasks(spans, "problem_id", "run", "epoch", "span").applyInArrow(_multiply_maps, _PASS_MAPS)
-    return maps
-
-
-class _Shard:
-    """Some terms of one problem. A point x is carried as the column [x, 1], which makes every step linear."""
-
-    def __init__(self, terms: pa.Table, training: Training, number: int):
-        terms = terms.sort_by("term_id")
-        linear = to_matrix(terms["q"])
-        self.training, self.problem_id = training, terms["problem_id"][0].as_py()
-        self.term_ids = to_vector(terms["term_id"])
-        self.size = linear.shape[1] + 1
-        self.matrices = to_matrix(terms["a"]).reshape(*linear.shape, -1)
-        self.gradients = np.zeros((len(linear), self.size, self.size))
-        self.gradients[:, :-1] = np.dstack([2 * self.matrices, linear])
-        self.orders = [VisitOrders(run, len(linear), training.seed, self.problem_id, number) for run in training.runs]
-
-    def walk(self, epoch: int, columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Take each run's columns through its pass: their ends, drifts, visited ids and turns.
-
-        The drift sums `A g` along the pass. Only the last epoch measures it.
-        """
-        orders, turns = map(np.array, zip(*(own.of_epoch(epoch) for own in self.orders)))
-        steps = np.eye(self.size) - self.training.steps[epoch - 1] * self.gradients
-        drifts = np.zeros_like(columns[:, :-1])
-        is_last = epoch == len(self.training.steps)
-        for visited in orders.T.copy():
-            if is_last:
-                drifts += self.matrices[visited] @ (self.gradients[visited, :-1] @ columns)
-            columns = steps.take(visited, axis=0) @ columns
-        return columns, drifts, self.term_ids[orders if self.training.keep_orders else orders[:, :0]], turns
+def _gradient_maps(terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each term's A, and the square matrix that takes the column [x, 1] to the column [gradient, 0]."""
+    linear = to_matrix(terms["q"])
+    matrices = to_matrix(terms["a"]).reshape(*linear.shape, -1)
+    return matrices, np.pad(np.dstack([2 * matrices, linear]), [(0, 0), (0, 1), (0, 0)])
 
 
 def _train_directly(terms: pa.Table, problem: pa.Table, training: Training) -> pa.Table:
-    """Walk all runs from zero through all epochs of a problem that is one shard."""
-    shard = _Shard(terms, training, 0)
-    columns = np.tile(np.eye(shard.size)[:, -1:], (len(training.runs), 1, 1))
-    iterates, orders = [], []
-    for epoch in range(1, len(training.steps) + 1):
-        columns, drifts, visited, _ = shard.walk(epoch, columns)
+    """Walk all runs from zero through all epochs. The drift sums `A g` along the last one."""
+    matrices, gradients = _gradient_maps(terms.sort_by("term_id"))
+    identity, problem_id = np.eye(gradients.shape[1]), problem["problem_id"][0].as_py()
+    columns, iterates = np.tile(identity[:, -1:], (len(training.runs), 1, 1)), []
+    drifts = np.zeros_like(columns[:, :-1])
+    for epoch, step_size in enumerate(training.steps, 1):
+        steps = identity - step_size * gradients
+        for visited in visit_orders(training.runs, len(steps), training.seed, problem_id, epoch).T.copy():
+            if epoch == len(training.steps):
+                drifts += matrices[visited] @ (gradients[visited, :-1] @ columns)
+            columns = steps.take(visited, axis=0) @ columns
         iterates.append(columns[:, :-1, 0])
-        orders.append(visited)
-    runs = zip(training.runs, np.stack(iterates, axis=1), drifts[:, :, 0], np.stack(orders, axis=1))
+    runs = zip(training.runs, np.stack(iterates, axis=1), drifts[:, :, 0])
     return pa.concat_tables(_trace(problem, training, *run) for run in runs)
 
 
-def _pass_maps(terms: pa.Table, training: Training) -> pa.Table:
-    """Walk the identity matrix through each pass, which gives the pass's end and drift for any start."""
-    shard = _Shard(terms, training, terms["shard"][0].as_py())
-    identity = np.tile(np.eye(shard.size), (len(training.runs), 1, 1))
-    epochs = np.arange(1, len(training.steps) + 1, dtype=np.int32)
-    ends, drifts, visited, turns = map(np.concatenate, zip(*(shard.walk(int(e), identity) for e in epochs)))
-    return pa.table(
-        {
-            "problem_id": np.full(len(turns), shard.problem_id),
-            "run": np.tile(np.arange(len(training.runs)), len(epochs)),
-            "epoch": epochs.repeat(len(training.runs)),
-            "turn": turns,
-            "visit_order": to_lists(visited),
-            "end": to_lists(ends.reshape(len(turns), -1)),
-            "drift": to_lists(drifts.reshape(len(turns), -1)),
-        }
-    )
+def _epoch_maps(visits: DataFrame, most_pieces: int, steps: np.ndarray) -> DataFrame:
+    """For each problem, run and epoch, the matrices that take a start [x, 1] to the epoch's end and drift."""
+
+    def map_piece(piece: pa.Table) -> pa.Table:
+        matrices, gradients = _gradient_maps(piece.sort_by("turn"))
+        ends = np.eye(gradients.shape[1]) - steps[piece["epoch"][0].as_py() - 1] * gradients
+        return _in_turn(piece, ends, matrices @ gradients[:, :-1])
+
+    maps = group_across_tasks(visits, *_ORDER_KEYS, "piece").applyInArrow(map_piece, _MAPS)
+    # Neighbouring maps are multiplied in a tree, so that no task gets too many.
+    while most_pieces > 1:
+        joined = maps.withColumns({"turn": F.col("piece"), "piece": floor_div("piece", _MAPS_PER_PRODUCT)})
+        maps = group_across_tasks(joined, *_ORDER_KEYS, "piece").applyInArrow(
+            lambda own: _in_turn(own, *_square_maps(own.sort_by("turn"))), _MAPS
+        )
+        most_pieces = math.ceil(most_pieces / _MAPS_PER_PRODUCT)
+    return maps
 
 
 def _square_maps(maps: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -148,43 +150,36 @@ def _square_maps(maps: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ends.reshape(-1, size, size), to_matrix(maps["drift"]).reshape(-1, size - 1, size)
 
 
-def _multiply_maps(maps: pa.Table) -> pa.Table:
-    """Replace consecutive passes of one epoch by the single pass that does the same."""
-    maps = maps.sort_by("turn")
-    ends, drifts = _square_maps(maps)
+def _in_turn(piece: pa.Table, ends: np.ndarray, drifts: np.ndarray) -> pa.Table:
+    """The one map that does the same as these, one after another."""
     end, drift = ends[0], drifts[0]
     for next_end, next_drift in zip(ends[1:], drifts[1:]):
         end, drift = next_end @ end, drift + next_drift @ end
-    joined = {"visit_order": to_vector(maps["visit_order"].combine_chunks().flatten()), "end": end, "drift": drift}
-    first = {name: maps[name][:1] for name in ("problem_id", "run", "epoch", "turn")}
-    return pa.table({**first, **{name: to_lists(values.reshape(1, -1)) for name, values in joined.items()}})
+    names = {name: piece[name][:1] for name in (*_ORDER_KEYS, "piece")}
+    return pa.table({**names, "end": to_lists(end.reshape(1, -1)), "drift": to_lists(drift.reshape(1, -1))})
 
 
 def _follow_maps(maps: pa.Table, problem: pa.Table, training: Training) -> pa.Table:
     """Start at zero and apply each epoch's map in turn."""
-    maps = maps.sort_by("epoch")
-    ends, drifts = _square_maps(maps)
+    ends, drifts = _square_maps(maps.sort_by("epoch"))
     points = [np.eye(len(ends[0]))[-1]]
     for end in ends:
         points.append(end @ points[-1])
     run, iterates = training.runs[maps["run"][0].as_py()], np.array(points)[1:, :-1]
-    return _trace(problem, training, run, iterates, drifts[-1] @ points[-2], to_matrix(maps["visit_order"]))
+    return _trace(problem, training, run, iterates, drifts[-1] @ points[-2])
 
 
-def _trace(
-    problem: pa.Table, training: Training, run: Run, iterates: np.ndarray, drift: np.ndarray, orders: np.ndarray
-) -> pa.Table:
+def _trace(problem: pa.Table, training: Training, run: Run, iterates: np.ndarray, drift: np.ndarray) -> pa.Table:
     hessian = 2 * to_matrix(problem["a"]).reshape(len(drift), -1)
     direction = np.linalg.solve(hessian, drift)
     estimates = averaged_estimates(run.method, iterates, training.steps, direction, training.fraction)
     return pa.table(
         {
-            "problem_id": pa.repeat(problem["problem_id"][0], len(iterates)),
+            **{name: pa.repeat(problem[name][0], len(iterates)) for name in ("problem_id", "n_terms")},
             "method": pa.repeat(run.method, len(iterates)),
             "repeat": pa.repeat(run.repeat, len(iterates)),
             "epoch": np.arange(1, len(iterates) + 1, dtype=np.int32),
             "step_size": training.steps,
-            "visit_order": to_lists(orders),
             "iterate": to_lists(iterates),
             "estimate": to_lists(estimates),
             **deviations(estimates, problem),

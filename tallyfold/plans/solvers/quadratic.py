@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.draws import SEED
 from tallyfold.functions.numeric import decibels
-from tallyfold.functions.vectors import dot
+from tallyfold.functions.vectors import dot, of_length
 from tallyfold.learning.epochs import DECAYING_STEP, METHODS, SCHEMES, Step, runs_of, step_sizes
-from tallyfold.learning.quadratic import DIMENSION, deviation_histograms, mean_levels, solve_problems
-from tallyfold.learning.quadratic_sgd import Training, train_problems
+from tallyfold.learning.quadratic import deviation_histograms, mean_levels, solve_problems
+from tallyfold.learning.quadratic_sgd import Training, train_problems, visit_log
+from tallyfold.operators.sizing import vector_length
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
 
@@ -22,21 +23,25 @@ __all__ = [
     "quadratic_minimizer",
     "quadratic_repeated_runs",
     "quadratic_sgd_train",
+    "quadratic_visit_trace",
 ]
 
+_EPOCH_KEYS = ["problem_id", "method", "epoch"]
+
 
 def quadratic_derivatives(spark: SparkSession, data_dir: str, x: float | Sequence[float] = 0.01) -> DataFrame:
     """Each term's gradient `2Ax + q` and Hessian `2A` at a point, one row per position."""
-    matrix_row = F.slice("a", F.col("index") * DIMENSION + 1, DIMENSION)
+    terms = read_input(spark, data_dir, "quadratic_terms")
+    dimension = vector_length(terms, "q")
+    matrix_row = F.slice("a", F.col("index") * dimension + 1, dimension)
     return (
-        read_input(spark, data_dir, "quadratic_terms")
-        .select("term_id", "a", F.posexplode("q").alias("index", "linear"))
+        terms.select("term_id", "a", F.posexplode(of_length("q", dimension)).alias("index", "linear"))
         .withColumn("row", matrix_row)
         .select(
             "term_id",
             (F.col("index") + 1).alias("pos"),
-            (2 * dot("row", np.broadcast_to(x, DIMENSION)) + F.col("linear")).alias("gradient"),
-            F.array(*(2 * F.get("row", column) for column in range(DIMENSION))).alias("hessian_row"),
+            (2 * dot("row", np.broadcast_to(x, dimension)) + F.col("linear")).alias("gradient"),
+            F.array(*(2 * F.get("row", column) for column in range(dimension))).alias("hessian_row"),
         )
     )
 
@@ -55,6 +60,35 @@ def _train(output: Output, data_dir: str, training: Training) -> DataFrame:
     return train_problems(terms, output.replace("minimisers", solve_problems(terms)), training)
 
 
+def _visits(output: Output, data_dir: str, training: Training) -> DataFrame:
+    return visit_log(read_input(output.spark, data_dir, "quadratic_terms"), output.table("minimisers").read(), training)
+
+
+def _train_with_orders(output: Output, data_dir: str, training: Training) -> DataFrame:
+    trace = _train(output, data_dir, training)
+    order = F.sort_array(F.collect_list(F.struct("position", "term_id")))["term_id"].alias("visit_order")
+    return _visits(output, data_dir, training).groupBy(_EPOCH_KEYS).agg(order).join(trace, _EPOCH_KEYS)
+
+
+def quadratic_visit_trace(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    epochs: int = 200,
+    step: Step = DECAYING_STEP,
+) -> DataFrame:
+    """Run all four methods on every problem, writing a `trace` with one row per visit that can be replayed.
+
+    No cell grows with the problem. An epoch's last visit has the `iterate` after it and the method's `estimate`.
+    """
+    output, training = Output(spark, output_dir), Training(runs_of(METHODS), step_sizes(step, epochs), seed)
+    ends = _train(output, data_dir, training).withColumnRenamed("n_terms", "position")
+    visits = _visits(output, data_dir, training).join(ends, [*_EPOCH_KEYS, "position"], "left")
+    step_size = F.element_at(F.lit(training.steps), F.col("epoch")).alias("step_size")
+    return output.replace("trace", visits.select(*_EPOCH_KEYS, "position", "term_id", step_size, "iterate", "estimate"))
+
+
 def quadratic_sgd_train(
     spark: SparkSession,
     data_dir: str,
@@ -65,7 +99,7 @@ def quadratic_sgd_train(
 ) -> DataFrame:
     """Run the three sampling schemes on every problem. The `trace` lists each visit, so it can be replayed."""
     output = Output(spark, output_dir)
-    trace = _train(output, data_dir, Training(runs_of(SCHEMES), step_sizes(step, epochs), seed, keep_orders=True))
+    trace = _train_with_orders(output, data_dir, Training(runs_of(SCHEMES), step_sizes(step, epochs), seed))
     named = trace.withColumnsRenamed({"method": "scheme", "estimate": "average"})
     return output.replace("trace", named.select("problem_id", "scheme", "epoch", "visit_order", "iterate", "average"))
 
@@ -84,9 +118,9 @@ def quadratic_debiased_train(
     Only the last epoch has an `estimate`: the corrected mean over the last `fraction` of the epochs.
     """
     output = Output(spark, output_dir)
-    training = Training(runs_of(["debiased"]), step_sizes(step, epochs), seed, fraction, keep_orders=True)
+    training = Training(runs_of(["debiased"]), step_sizes(step, epochs), seed, fraction)
     estimate = F.when(F.col("epoch") == epochs, F.col("estimate")).alias("estimate")
-    trace = _train(output, data_dir, training)
+    trace = _train_with_orders(output, data_dir, training)
     return output.replace("trace", trace.select("problem_id", "epoch", "step_size", "visit_order", "iterate", estimate))
 
 

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numeric import decibels, from_decibels
-from tallyfold.learning.quadratic import DIMENSION, deviation_histograms, mean_levels, solve_problems, with_deviations
+from tallyfold.functions.vectors import of_length
+from tallyfold.learning.quadratic import deviation_histograms, mean_levels, solve_problems, with_deviations
 from tallyfold.operators.groups import mean_plus_deviation, slope_through_origin
 from tallyfold.operators.joins import join_summary
 from tallyfold.operators.running import by_counter, running_sums
+from tallyfold.operators.sizing import vector_length
 from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.inputs import read_input
 from tallyfold.workspace import stage
@@ -25,7 +27,6 @@ __all__ = [
 
 ROW_KEYS = ["run_id", "epoch"]
 RUN_KIND = ["problem_id", "method", "schedule"]
-_COORDINATES = [f"x{index}" for index in range(DIMENSION)]
 
 
 def _read_traces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +38,16 @@ def _read_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     return solve_problems(read_input(spark, data_dir, "quadratic_terms"))
 
 
-def _distinct_iterates(traces: DataFrame) -> DataFrame:
-    """Each row once, with a column per coordinate: plain doubles keep sums and windows in generated code."""
-    coordinates = [f"get(x, {index}) AS {name}" for index, name in enumerate(_COORDINATES)]
-    flat = traces.selectExpr(*ROW_KEYS, *RUN_KIND, "step_size", *coordinates)
-    return flat.dropDuplicates([*ROW_KEYS, *RUN_KIND])
+def _distinct_iterates(traces: DataFrame, dimension: int) -> tuple[DataFrame, list[str]]:
+    """Each row once, and the names of its coordinates: plain doubles keep sums and windows in generated code."""
+    names = [f"x{index}" for index in range(dimension)]
+    checked = traces.withColumn("x", of_length("x", dimension))
+    flat = checked.selectExpr(*ROW_KEYS, *RUN_KIND, "step_size", *(f"get(x, {i}) AS {x}" for i, x in enumerate(names)))
+    return flat.dropDuplicates([*ROW_KEYS, *RUN_KIND]), names
 
 
-def _mean_iterate() -> Column:
-    return F.array(*map(F.avg, _COORDINATES)).alias("mean_x")
+def _mean_iterate(coordinates: list[str]) -> Column:
+    return F.array(*map(F.avg, coordinates)).alias("mean_x")
 
 
 def _by_position(averages: DataFrame, *keys: str) -> DataFrame:
@@ -55,9 +57,10 @@ def _by_position(averages: DataFrame, *keys: str) -> DataFrame:
 
 def running_averages(traces: DataFrame, hot: HotKeys) -> DataFrame:
     """Per row, its run's `n_epochs`, mean iterate `mean_x` and `mean_step` up to and including that epoch."""
-    sums = {"n_epochs": F.lit(1), **{f"sum_{name}": F.col(name) for name in ("step_size", *_COORDINATES)}}
-    summed = running_sums(_distinct_iterates(traces), ["run_id"], by_counter("epoch"), sums, hot)
-    mean_step, *mean_x = (F.col(f"sum_{name}") / F.col("n_epochs") for name in ("step_size", *_COORDINATES))
+    iterates, coordinates = _distinct_iterates(traces, vector_length(traces, "x"))
+    sums = {"n_epochs": F.lit(1), **{f"sum_{name}": F.col(name) for name in ("step_size", *coordinates)}}
+    summed = running_sums(iterates, ["run_id"], by_counter("epoch"), sums, hot)
+    mean_step, *mean_x = (F.col(f"sum_{name}") / F.col("n_epochs") for name in ("step_size", *coordinates))
     means = F.array(*mean_x).alias("mean_x"), mean_step.alias("mean_step")
     return summed.select(*ROW_KEYS, *RUN_KIND, "step_size", "n_epochs", *means)
 
@@ -81,11 +84,9 @@ def iterate_suffix_average(spark: SparkSession, data_dir: str, fraction: float =
     skipped = F.floor(F.max("epoch") * (1 - F.lit(fraction).cast("decimal(10,9)")))
     cuts = traces.groupBy("run_id").agg(skipped.alias("skipped"))
     suffix = join_summary(traces, cuts, ["run_id"]).where(F.col("epoch") > F.col("skipped"))
-    averages = (
-        _distinct_iterates(suffix)
-        .groupBy("run_id")
-        .agg(F.count("*").alias("n_epochs"), _mean_iterate(), F.avg("step_size").alias("mean_step"))
-    )
+    iterates, coordinates = _distinct_iterates(suffix, vector_length(traces, "x"))
+    means = _mean_iterate(coordinates), F.avg("step_size").alias("mean_step")
+    averages = iterates.groupBy("run_id").agg(F.count("*").alias("n_epochs"), *means)
     return _by_position(averages, "run_id")
 
 
@@ -118,7 +119,8 @@ def mean_convergence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_deviation_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Histograms of the runs' final squared distance and squared gap, per problem, method and schedule."""
     traces = _read_traces(spark, data_dir)
-    runs = _distinct_iterates(traces).groupBy("run_id", *RUN_KIND).agg(F.max("epoch").alias("epoch"), _mean_iterate())
+    iterates, coordinates = _distinct_iterates(traces, vector_length(traces, "x"))
+    runs = iterates.groupBy("run_id", *RUN_KIND).agg(F.max("epoch").alias("epoch"), _mean_iterate(coordinates))
     finals = with_deviations(runs, "mean_x", _read_problems(spark, data_dir), HotKeys(traces, ["problem_id"]))
     return deviation_histograms(stage(finals.select(*RUN_KIND, "sq_distance", "gap")), RUN_KIND, bins)
 

@@ -5,18 +5,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyfold.learning.epochs import METHODS, Run, VisitOrders, averaged_estimates, runs_of
+from tallyfold.learning.descent import Descent, Objective, deal_passes
+from tallyfold.learning.epochs import METHODS, averaged_estimates, runs_of, visit_orders
 from tallyfold.learning.examples import read_examples
-from tallyfold.learning.logistic_sgd import Descent, Epoch, training_blocks
-from tallyfold.plans.solvers.logistic import (
-    logistic_method_comparison,
-    logistic_sgd_train,
-    logistic_step_size_study,
-    ridge_logistic_fit,
-)
+from tallyfold.learning.logistic import row_objective, signed_features
+from tallyfold.operators.reduction import unpack_blocks
+from tallyfold.plans.solvers.custom import REGRESSIONS, custom_objective_train
+from tallyfold.plans.solvers.logistic import logistic_method_comparison, logistic_sgd_train, ridge_logistic_fit
+from tallyfold.plans.solvers.logistic_studies import logistic_repeated_runs, logistic_step_size_study
 from tallyfold.plans.solvers.orders import epoch_visit_order
 from tests.brute_force import logistic_optimum, logistic_value, read_rows, usable_examples
-from tests.support import grouped, records, stored, tuples, write_examples
+from tests.support import assert_same_rows, grouped, records, stored, tuples, write_examples, write_input
 
 RUNS = runs_of(METHODS)
 
@@ -36,41 +35,100 @@ def test_the_optimum_equals_plain_gradient_descent(spark, small_dir, tmp_path, k
     assert values == pytest.approx([logistic_value(features, y, expected)] * 34)
 
 
-@pytest.mark.parametrize("method", METHODS)
-@pytest.mark.parametrize("passes", [1, 4])
-def test_an_epoch_equals_single_row_steps(method, passes):
-    signed, start = np.random.default_rng(0).normal(size=(103, 5)), np.full(5, 0.1)
-    order, _ = VisitOrders(Run(method), 103, 7, 0).of_epoch(2)
-    mean_end, hessian, drift = 0, 0, 0
-    for visits in (order[first::passes] for first in range(passes)):
-        beta = start
-        for row in signed[visits]:
-            p = 1 / (1 + np.exp(row @ beta))
-            gradient, own_hessian = 0.2 * beta - p * row, p * (1 - p) * np.outer(row, row) + 0.2 * np.eye(5)
-            beta, hessian, drift = beta - 0.05 * gradient, hessian + own_hessian, drift + own_hessian @ gradient / 2
-        mean_end += beta * len(visits) / 103
-    steps = np.where(np.array(METHODS) == method, 0.05, 0.3)
-    sums = Descent(7, 0.2, 103 // passes).block_sums(0, signed, RUNS, np.tile(start, (4, 1)), 2, steps, True)
-    epoch = Epoch.from_sums(sums[METHODS.index(method)], 5)
-    assert epoch.visits == 103 and epoch.iterate == pytest.approx(mean_end)
-    assert epoch.bias_direction == pytest.approx(np.linalg.solve(hessian, drift))
-
-
-def test_a_lone_block_gives_the_same_with_and_without_barriers(spark, small_dir):
-    examples, descent, starts = read_examples(spark, small_dir), Descent(1, 0.2), np.zeros((4, 34))
-    with training_blocks(examples, examples.count()) as blocks:
-        paths = descent.train(blocks, RUNS, starts[0], np.tile([0.01, 0.02], (4, 1)))
-        for number, step in enumerate([0.01, 0.02], 1):
-            starts = np.array([end.iterate for end in descent.epoch(blocks, RUNS, starts, number, [step] * 4)])
-    assert np.array([path.iterates[-1] for path in paths]) == pytest.approx(starts, abs=1e-15)
-
-
-def test_many_blocks_converge_as_well(spark, medium_dir):
+@pytest.fixture(scope="module")
+def several_passes_dir(medium_dir, tmp_path_factory) -> str:
+    """The sample data three times over, with noise: four passes under the default settings."""
     _, features, y = usable_examples(medium_dir)
-    with training_blocks(read_examples(spark, medium_dir), len(y), block_rows=250) as blocks:
-        paths = Descent(1, 0.2, pass_steps=100).train(blocks, RUNS, np.zeros(34), np.full((4, 12), 0.01))
-    assert blocks.blocks == 8
-    assert all(closed_share(features, y, logistic_value(features, y, path[-1])) > 0.95 for path, _ in paths)
+    noisy = np.tile(features, (3, 1)) + np.random.default_rng(0).normal(0, 0.05, (3 * len(y), 34))
+    return write_examples(tmp_path_factory.mktemp("passes"), noisy, np.tile(y, 3))
+
+
+def plain_steps(beta: np.ndarray, rows: np.ndarray, step: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The end of single-row steps, and the sums of `H` and of `H g / 2` along them."""
+    hessian, drift = 0, 0
+    for row in rows:
+        p = 1 / (1 + np.exp(row @ beta))
+        gradient, own_hessian = 0.2 * beta - p * row, p * (1 - p) * np.outer(row, row) + 0.2 * np.eye(len(row))
+        beta, hessian, drift = beta - step * gradient, hessian + own_hessian, drift + own_hessian @ gradient / 2
+    return beta, hessian, drift
+
+
+@pytest.mark.parametrize("block_passes", [1, 32])
+def test_an_epoch_equals_single_row_steps_whatever_the_block_size(spark, tmp_path, block_passes):
+    draws, start = np.random.default_rng(0), np.full(5, 0.1)
+    data_dir = write_examples(tmp_path, draws.normal(size=(1_003, 5)), draws.choice([-1, 1], 1_003))
+    examples = read_examples(spark, data_dir, n_features=5)
+    with deal_passes(examples, "example_id", signed_features(), 1_003, seed=7, pass_steps=20) as passes:
+        epoch = Descent([row_objective(0.2)], RUNS, 7, block_passes).epoch(passes, start, 2, 0.05, measure_bias=True)
+        dealt = [own for batch in passes.packed.toArrow().to_batches() for own in unpack_blocks(batch)]
+    assert epoch.visits == 1_003 and len(dealt) == 10 and min(len(rows) for _, rows in dealt) >= 20
+    for run, iterate, direction in zip(RUNS, epoch.iterates[0], epoch.bias_directions[0]):
+        walks = [plain_steps(start, rows[visit_orders([run], len(rows), 7, name, 2)[0]], 0.05) for name, rows in dealt]
+        ends, hessians, drifts = zip(*walks)
+        assert iterate == pytest.approx(np.average(ends, axis=0, weights=[len(rows) for _, rows in dealt]), abs=1e-13)
+        assert direction == pytest.approx(np.linalg.solve(sum(hessians), sum(drifts)), abs=1e-13)
+
+
+def test_repeated_runs_are_unbroken_chains_whether_or_not_the_rows_are_shared(spark, tmp_path):
+    draws = np.random.default_rng(0)
+    features, y = draws.normal(size=(60, 10)), draws.choice([-1, 1], 60)
+    settings = {"seed": 3, "repeats": 2, "epochs": 4, "step": 0.01, "n_features": 10}
+    curves = logistic_repeated_runs(spark, write_examples(tmp_path, features, y), tmp_path / "out", **settings)
+    assert_same_rows(curves, logistic_repeated_runs(spark, str(tmp_path), shared_bytes=0, **settings))
+
+    optimum, levels = logistic_optimum(features, y), {method: [] for method in METHODS}
+    for run in runs_of(METHODS, 2):
+        path = [np.zeros(10)]
+        for epoch in range(1, 5):
+            rows = (y[:, None] * features)[visit_orders([run], 60, 3, 0, epoch)[0]]
+            end, hessian, drift = plain_steps(path[-1], rows, 0.01)
+            path.append(end)
+        corrected = [np.mean(path[first:4], axis=0) + 0.01 * np.linalg.solve(hessian, drift) for first in (0, 2)]
+        finals = corrected if run.method == "debiased" else [np.mean(path[1:], axis=0)]
+        levels[run.method].append([20 * np.log10(np.linalg.norm(final - optimum)) for final in finals])
+    assert curves.count() == 16 and len(stored(spark, tmp_path / "out", "runs")) == 8
+    for row in records(curves.where("epoch = 4")):
+        whole, *suffix = np.transpose(levels[row["method"]])
+        assert (row["n_runs"], row["mean_db"], row["sd_db"]) == pytest.approx((2, whole.mean(), whole.std(ddof=1)))
+        assert row["suffix_db"] == (pytest.approx(np.mean(suffix)) if suffix else None)
+
+
+@pytest.mark.parametrize("name", REGRESSIONS)
+def test_regression_derivatives_match_finite_differences(name):
+    draws, (loss, gradient, hessian) = np.random.default_rng(0), REGRESSIONS[name]
+    row, beta, shifts = draws.normal(size=5), draws.normal(size=4), 1e-6 * np.eye(4)
+    for function, derivative in ((loss, gradient), (gradient, hessian)):
+        slopes = (function(row, beta + shifts) - function(row, beta - shifts)) / 2e-6
+        assert derivative(row, beta) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_both_regressions_reach_their_minimum(spark, medium_dir):
+    rows = np.array([[*row["embedding"], 1, row["label"]] for row in read_rows(medium_dir, "embeddings")])
+    traces = grouped(records(custom_objective_train(spark, medium_dir).orderBy("epoch")), "loss_name")
+    assert traces.keys() == REGRESSIONS.keys()
+    for name, trace in traces.items():
+        (loss, gradient, _), best = REGRESSIONS[name], np.zeros(rows.shape[1] - 1)
+        for _ in range(500):
+            best = best - 0.5 * gradient(rows, best).mean(axis=0)
+        first, reached, least = (loss(rows, np.array(beta)).mean() for beta in (0 * best, trace[-1]["estimate"], best))
+        assert (first - reached) / (first - least) > 0.999 and [row["estimate"] for row in trace[:-1]] == [None] * 99
+        assert all(row["objective"] == pytest.approx(loss(rows, np.array(row["start"])).mean()) for row in trace)
+
+
+def test_a_callers_objective_start_and_callback(spark, tmp_path):
+    odd = [(20, None, 1), (21, [1.0], 1), (22, [1.0, float("nan")], 1), (23, [1.0, None], 1), (24, [9.0, 9.0], None)]
+    data_dir, calls = write_input(tmp_path, "embeddings", [(i, [float(i), 2.0], 7) for i in range(9)] + odd), []
+    centre = Objective(
+        lambda rows, betas: np.square(betas - rows[..., :-1]).sum(axis=-1) / 2,
+        lambda rows, betas: betas - rows[..., :-1],
+        lambda rows, betas: np.eye(3),
+    )
+    settings = {"start": [1, 2, 3], "epochs": 16, "step": 0.1, "before_epoch": lambda *call: calls.append(call)}
+    trace = records(custom_objective_train(spark, data_dir, tmp_path, {"centre": centre}, **settings).orderBy("epoch"))
+    announced = [(number, list(starts["centre"])) for number, starts in calls]
+    assert announced == [(row["epoch"], row["start"]) for row in trace]
+    assert trace[0]["start"] == [1, 2, 3] and trace[-1]["estimate"] == pytest.approx([4, 2, 1], abs=0.5)
+    assert len(stored(spark, tmp_path, "unusable_rows")) == len(odd)
 
 
 def test_debiased_estimates_average_the_starts_and_end_with_the_correction():
@@ -79,21 +137,22 @@ def test_debiased_estimates_average_the_starts_and_end_with_the_correction():
     assert averaged_estimates("debiased", iterates, steps, np.ones(1), 0.5).ravel().tolist() == [0, 1, 2, 9.5]
 
 
-def test_training_resumes_with_the_same_result(spark, medium_dir, tmp_path):
-    _, features, y = usable_examples(medium_dir)
-    logistic_sgd_train(spark, medium_dir, tmp_path, epochs=4)
-    resumed = tuples(logistic_sgd_train(spark, medium_dir, tmp_path))
-    assert resumed == tuples(logistic_sgd_train(spark, medium_dir)) and len(stored(spark, tmp_path, "iterates")) == 10
+def test_training_resumes_with_the_same_result(spark, several_passes_dir, tmp_path):
+    _, features, y = usable_examples(several_passes_dir)
+    logistic_sgd_train(spark, several_passes_dir, tmp_path, epochs=4)
+    resumed = tuples(logistic_sgd_train(spark, several_passes_dir, tmp_path))
+    assert resumed == tuples(logistic_sgd_train(spark, several_passes_dir))
+    assert len(stored(spark, tmp_path, "iterates")) == 10
     _, visits, iterates, betas, values = zip(*resumed)
     assert set(visits) == {len(y)} and betas[-1] == pytest.approx(np.mean(iterates, axis=0))
     assert values == pytest.approx([logistic_value(features, y, np.array(beta)) for beta in betas])
     assert closed_share(features, y, values[-1]) > 0.98
-    assert tuples(logistic_sgd_train(spark, medium_dir, tmp_path, seed=1, epochs=1)) != resumed[:1]
+    assert tuples(logistic_sgd_train(spark, several_passes_dir, tmp_path, seed=1, epochs=1)) != resumed[:1]
 
 
-def test_all_four_methods_approach_the_optimum(spark, medium_dir):
-    _, features, y = usable_examples(medium_dir)
-    optimum, curves = logistic_optimum(features, y), records(logistic_method_comparison(spark, medium_dir))
+def test_all_four_methods_approach_the_optimum(spark, several_passes_dir):
+    _, features, y = usable_examples(several_passes_dir)
+    optimum, curves = logistic_optimum(features, y), records(logistic_method_comparison(spark, several_passes_dir))
     assert len(grouped(curves, "method", "epoch")) == len(curves) == 800
     for row in curves:
         assert row["step_size"] == pytest.approx(0.001 / (3 * row["epoch"] ** 0.75))
@@ -105,7 +164,7 @@ def test_all_four_methods_approach_the_optimum(spark, medium_dir):
 def test_larger_steps_settle_farther_away_as_in_a_plain_loop(spark, small_dir):
     _, features, y = usable_examples(small_dir)
     optimum, draws = logistic_optimum(features, y), np.random.default_rng(0)
-    steps, levels, slopes = map(np.array, zip(*sorted(tuples(logistic_step_size_study(spark, small_dir)))))
+    steps, levels, slopes, _ = map(np.array, zip(*sorted(tuples(logistic_step_size_study(spark, small_dir)))))
     for step, level in zip(steps, levels):
         beta, seen = optimum, []
         for epoch in range(3 * 40):
@@ -118,6 +177,24 @@ def test_larger_steps_settle_farther_away_as_in_a_plain_loop(spark, small_dir):
     assert slopes == pytest.approx(np.linalg.lstsq(steps[:, None], 10 ** (levels / 10))[0][0])
 
 
+@pytest.mark.parametrize("chains", [1, 2])
+def test_the_settled_deviation_of_20_000_rows_is_that_of_a_plain_loop(spark, tmp_path, chains):
+    draws, steps = np.random.default_rng(0), np.array([[0.0002], [0.001]])
+    features = draws.normal(0, 0.5, (20_000 * chains, 10))
+    y = np.sign(features[:, 0] + draws.normal(0, 0.5, len(features)))
+    settings = {"steps": steps[:, 0].tolist(), "epochs": 6, "chain_rows": 20_000, "n_features": 10}
+    study = logistic_step_size_study(spark, write_examples(tmp_path, features, y), **settings)
+    _, levels, _, lengths = zip(*sorted(tuples(study)))
+    features, y = features[:20_000], y[:20_000]
+    optimum = logistic_optimum(features, y)
+    betas, seen = np.array([optimum] * 2), []
+    for _ in range(8):
+        for row in draws.permutation(y[:, None] * features):
+            betas = betas - steps * (0.2 * betas - np.outer(1 / (1 + np.exp(betas @ row)), row))
+        seen.append(20 * np.log10(np.linalg.norm(betas - optimum, axis=1)))
+    assert levels == pytest.approx(np.mean(seen[3:], axis=0), abs=4) and set(lengths) == {20_000}
+
+
 def test_planned_orders_follow_their_schemes(spark, medium_dir):
     ids = sorted(row["example_id"] for row in read_rows(medium_dir, "radar_returns"))
     visits = sorted(records(epoch_visit_order(spark, medium_dir)), key=lambda row: row["position"])
@@ -132,6 +209,17 @@ def test_planned_orders_follow_their_schemes(spark, medium_dir):
     assert all(abs(np.corrcoef(np.argsort(a), np.argsort(b))[0, 1]) < 0.15 for a, b in combinations(fresh, 2))
 
 
-@pytest.mark.parametrize("job", [ridge_logistic_fit, logistic_sgd_train, logistic_method_comparison, epoch_visit_order])
+@pytest.mark.parametrize(
+    "job",
+    [
+        ridge_logistic_fit,
+        logistic_sgd_train,
+        logistic_method_comparison,
+        logistic_repeated_runs,
+        logistic_step_size_study,
+        custom_objective_train,
+        epoch_visit_order,
+    ],
+)
 def test_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).count() == 0

@@ -6,12 +6,13 @@ import pytest
 from tallyfold.learning import quadratic_sgd
 from tallyfold.learning.epochs import METHODS, runs_of
 from tallyfold.learning.quadratic import solve_problems
-from tallyfold.learning.quadratic_sgd import Training, train_problems
+from tallyfold.learning.quadratic_sgd import Training, train_problems, visit_log
 from tallyfold.plans.solvers.quadratic import (
     quadratic_debiased_train,
     quadratic_method_comparison,
     quadratic_repeated_runs,
     quadratic_sgd_train,
+    quadratic_visit_trace,
 )
 from tallyfold.results import result_rows
 from tallyfold.sources.inputs import read_input
@@ -19,7 +20,7 @@ from tallyfold.sources.schemas import INPUTS
 from tallyfold.workspace import stage
 from tests.awkward_rows import quadratic_terms
 from tests.brute_force import read_rows
-from tests.support import assert_same_rows, grouped, records, stored, tuples, write_input
+from tests.support import assert_same_rows, assert_share, grouped, records, stored, tuples, write_input
 
 
 def problems_of(data_dir: str) -> dict[int, dict[int, tuple[np.ndarray, np.ndarray]]]:
@@ -34,8 +35,8 @@ def by_run(trace, *keys: str) -> dict:
     return grouped(sorted(records(trace), key=lambda row: row["epoch"]), *keys)
 
 
-def replay(run: list[dict], terms: dict, steps: list[float]) -> np.ndarray:
-    """Check every iterate, and return the de-biased estimate over the second half of the epochs."""
+def replay(run: list[dict], terms: dict, steps: list[float], skipped: float = 0.5) -> np.ndarray:
+    """Check every iterate, and return the de-biased estimate over the epochs after the `skipped` share."""
     x, starts = np.zeros(20), []
     for row, step in zip(run, steps, strict=True):
         starts.append(x)
@@ -44,8 +45,8 @@ def replay(run: list[dict], terms: dict, steps: list[float]) -> np.ndarray:
             gradient = 2 * a @ x + q
             x, hessian, drift = x - step * gradient, hessian + 2 * a, drift + a @ gradient
         assert np.abs(row["iterate"] - x).max() < 1e-13
-    half = len(run) // 2
-    return np.mean(starts[half:], axis=0) + np.mean(steps[half:]) * np.linalg.solve(hessian, drift)
+    first = int(len(run) * skipped)
+    return np.mean(starts[first:], axis=0) + np.mean(steps[first:]) * np.linalg.solve(hessian, drift)
 
 
 def check_orders(method: str, run: list[dict], terms: dict) -> None:
@@ -60,7 +61,7 @@ def check_orders(method: str, run: list[dict], terms: dict) -> None:
 
 def test_two_scalar_terms(spark):
     terms = result_rows(spark, [(1, 1, [1.0], [-2.0], 0.0), (2, 1, [1.0], [-6.0], 1.0)], INPUTS["quadratic_terms"])
-    assert tuples(solve_problems(terms, dimension=1).select("x_opt", "minimum")) == [([2.0], -7.0)]
+    assert tuples(solve_problems(terms).select("x_opt", "minimum")) == [([2.0], -7.0)]
 
 
 def test_constant_step_traces_replay(spark, awkward_dir):
@@ -81,12 +82,54 @@ def test_debiased_traces_replay(spark, awkward_dir):
         assert [row["estimate"] for row in run] == [None] * 99 + [pytest.approx(estimate, abs=1e-13)]
 
 
-def test_a_problem_cut_into_shards_follows_the_same_recurrence(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(quadratic_sgd, "_MAPS_PER_PRODUCT", 3)
+def with_orders(epochs: dict, visits) -> dict:
+    """Give each row of `by_run` the terms that its epoch visits."""
+    orders = grouped(sorted(records(visits), key=lambda row: row["position"]), "problem_id", "method", "epoch")
+    for run, rows in epochs.items():
+        for row in rows:
+            own = orders[*run, row["epoch"]]
+            assert [visit["position"] for visit in own] == list(range(1, len(own) + 1))
+            row["visit_order"] = [visit["term_id"] for visit in own]
+    return epochs
+
+
+def test_the_trace_of_single_visits_replays(spark, awkward_dir):
+    problems, trace = problems_of(awkward_dir), quadratic_visit_trace(spark, awkward_dir, epochs=30)
+    runs = with_orders(by_run(trace.where("iterate IS NOT NULL"), "problem_id", "method"), trace)
+    steps = [0.001 / (3 * epoch**0.75) for epoch in range(1, 31)]
+    assert len(runs) == 4 * len(problems)
+    for (problem, method), run in runs.items():
+        check_orders(method, run, problems[problem])
+        debiased = replay(run, problems[problem], steps, skipped=0)
+        expected = debiased if method == "debiased" else np.mean([row["iterate"] for row in run], axis=0)
+        assert run[-1]["estimate"] == pytest.approx(expected, abs=1e-13)
+        assert {row["position"] for row in run} == {len(problems[problem])}
+        assert [row["step_size"] for row in run] == pytest.approx(steps)
+
+
+def test_draws_are_uniform_over_all_terms_of_a_large_problem(spark):
+    terms = result_rows(spark, [(term, 1, [1.0], [-2.0], 0.0) for term in range(2_000)], INPUTS["quadratic_terms"])
+    training = Training(runs_of(["sg", "rr"]), np.full(30, 1e-4), seed=1, piece_terms=500)
+    visits = visit_log(terms, stage(solve_problems(terms)), training).orderBy("method", "epoch", "position").toArrow()
+    permuted, drawn = np.reshape(visits["term_id"], (2, 30, 2_000))
+    assert (np.sort(permuted) == np.arange(2_000)).all()
+    assert np.bincount(drawn.ravel(), minlength=2_000).var() == pytest.approx(30, rel=0.15)
+    assert (drawn < 1_000).sum(axis=1).std() == pytest.approx(500**0.5, rel=0.4)
+    for orders in (permuted, drawn):
+        assert_share(np.diff(orders // 500).ravel() != 0, 0.75)
+
+
+def test_the_size_of_the_pieces_changes_neither_orders_nor_iterates(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quadratic_sgd, "_MAPS_PER_PRODUCT", 4)
+    monkeypatch.setattr(quadratic_sgd, "_ORDERS_PER_JOB", 16)
     data_dir = write_input(tmp_path, "quadratic_terms", quadratic_terms(np.random.default_rng(0), {1: 5, 2: 6, 3: 60}))
     terms, problems, steps = read_input(spark, data_dir, "quadratic_terms"), problems_of(data_dir), [2e-4, 1e-4] * 3
-    training = Training(runs_of(METHODS), np.array(steps), seed=1, fraction=0.5, keep_orders=True)
-    runs = by_run(train_problems(terms, stage(solve_problems(terms)), training, shard_terms=5), "problem_id", "method")
+    solved = stage(solve_problems(terms))
+    cut, whole = (Training(runs_of(METHODS), np.array(steps), 1, 0.5, piece_terms) for piece_terms in (5, 10_000))
+    trace, visits = (result(terms, solved, cut).toArrow() for result in (train_problems, visit_log))
+    assert_same_rows(trace, train_problems(terms, solved, whole))
+    assert_same_rows(visits, visit_log(terms, solved, whole))
+    runs = with_orders(by_run(trace, "problem_id", "method"), visits)
     assert len(runs) == 12
     for (problem, method), run in runs.items():
         check_orders(method, run, problems[problem])
