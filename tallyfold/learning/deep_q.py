@@ -1,5 +1,6 @@
 """Trains Q-networks on logged transitions: one per agent in log order, or one on everybody's rows at once."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,19 +21,17 @@ from tallyfold.learning.q_network import (
     stored_networks,
     taken_values_and_targets,
 )
-from tallyfold.learning.replay import Replay
+from tallyfold.learning.replay import BATCHED, Replay
 from tallyfold.learning.steps import STEP_KEYS
-from tallyfold.operators.joins import apply_to_matches, apply_with_lookup
+from tallyfold.operators.joins import apply_to_matches, apply_with_lookup, join_lookup
 from tallyfold.operators.reduction import RowBlocks
 from tallyfold.operators.skew import HotKeys
 from tallyfold.sources.tables import Table
-from tallyfold.workspace import ScratchFolder
+from tallyfold.workspace import ScratchFolder, stage
 
 STRETCH_ROWS = 500_000
 SYNC_EVERY = 200
 _GRADIENT_TILE_ROWS = 512
-# Moments that decay below this are set to zero, as many processors are very slow on subnormal numbers.
-_FADED_MOMENT = 1e-25
 
 
 class AgentTraining(NamedTuple):
@@ -54,46 +53,45 @@ class AgentTraining(NamedTuple):
         spark = numbered.sparkSession
         schema = f"agent_id bigint, {LEARNER_STATE}"
         learners = Table(spark, f"{ScratchFolder(spark).path}/learners", schema, ["agent_id"])
-        longest = numbered.agg(F.max("position")).first()[0] or 0
-
-        def train(rows: pa.Table, stored: pa.Table) -> pa.Table:
-            return self._train_stretch(rows, stored)
-
-        for stretch, before in enumerate(range(0, longest, stretch_rows)):
-            rows = numbered.where(F.col("position").between(before - self.replay.capacity, before + stretch_rows))
-            stored = learners.read()
-            if stretch:
-                going_on = numbered.where(F.col("position") == before + 1).select("agent_id")
-                rows, stored = (side.join(going_on, "agent_id", "left_semi") for side in (rows, stored))
-            rows = self.replay.stretches(rows, stretch_rows).where(F.col("stretch") == stretch)
-            learners.upsert(apply_to_matches(rows, stored, ["agent_id"], train, schema, keep_unmatched=True))
+        lengths = stage(numbered.groupBy("agent_id").agg(F.max("position").alias("length")))
+        reached = join_lookup(self.replay.stretches(numbered, stretch_rows), lengths, ["agent_id"])
+        stretches = stage(reached.where(F.col("stretch") * stretch_rows < F.col("length")), "stretch")
+        for stretch in range(math.ceil((lengths.agg(F.max("length")).first()[0] or 0) / stretch_rows)):
+            sides = stretches.where(F.col("stretch") == stretch), learners.read()
+            learners.upsert(apply_to_matches(*sides, ["agent_id"], self._train_stretch, schema, keep_unmatched=True))
         return learners.read()
 
+    def start(self, agent_id: int) -> Learner:
+        """An agent's untrained learner."""
+        online = QNetwork.random(self.layer_sizes, generator(self.replay.seed, "weights", agent_id))
+        return Learner(online, QNetwork(online.sizes, online.parameters.copy()))
+
+    def restore(self, stored: pa.Table, agent_id: int) -> Learner:
+        """The stored learner, or an untrained one if there is none."""
+        return Learner.from_arrow(stored, np.float32) if stored.num_rows else self.start(agent_id)
+
+    def learn(self, learner: Learner, rows: pa.Table, batches: np.ndarray) -> None:
+        """Make one update for each batch of row indexes. The target network stands still, so all targets come first."""
+        picked, online = rows.select(BATCHED).take(batches.ravel()), learner.online
+        outcomes = to_vector(picked["reward"]), to_matrix(picked["next_obs"]), to_vector(picked["done"])
+        targets = learner.target.targets(*outcomes, self.discount)
+        columns = to_matrix(picked["obs"]), to_vector(picked["action"]), targets
+        gradient = QNetwork(online.sizes, np.empty_like(online.parameters))
+        for batch in zip(*(column.reshape(*batches.shape, *column.shape[1:]) for column in columns)):
+            online.error_gradient(*batch, gradient)
+            learner.update(gradient.parameters, self.rate)
+
     def _train_stretch(self, rows: pa.Table, stored: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
-        learner = Learner.from_arrow(stored, np.float32) if stored.num_rows else self._start(rows)
-        online, target = learner.online, learner.target
-        gradient = QNetwork(online.sizes, np.empty_like(online.parameters))
-        obs, next_obs = to_matrix(rows["obs"]), to_matrix(rows["next_obs"])
-        actions, rewards, done = (to_vector(rows[name]) for name in ("action", "reward", "done"))
+        learner = self.restore(stored, rows["agent_id"][0].as_py())
         _, _, batches = self.replay.draw(rows)
         while len(batches):
             if learner.updates % self.sync_every == 0:
-                target.parameters[:] = online.parameters
-                learner.moments[np.abs(learner.moments) < _FADED_MOMENT] = 0
-            # Until its next renewal the target network stands still, so those targets are computed together.
+                learner.renew_target()
             due, batches = np.split(batches, [self.sync_every - learner.updates % self.sync_every])
-            picks = due.ravel()
-            targets = target.targets(rewards[picks], next_obs[picks], done[picks], self.discount)
-            for batch in zip(obs[due], actions[due], targets.reshape(due.shape)):
-                online.error_gradient(*batch, gradient)
-                learner.update(gradient.parameters, self.rate)
+            self.learn(learner, rows, due)
         return pa.table({"agent_id": rows["agent_id"][:1], **learner.to_arrow()})
 
-    def _start(self, rows: pa.Table) -> Learner:
-        online = QNetwork.random(self.layer_sizes, generator(self.replay.seed, "weights", rows["agent_id"][0].as_py()))
-        return Learner(online, QNetwork(online.sizes, online.parameters.copy()))
-
 
 def score_with_own_networks(transitions: DataFrame, networks: DataFrame, discount: float) -> DataFrame:
     """Each transition's `q` and `target` under its own agent's networks, with the agent's `updates`."""

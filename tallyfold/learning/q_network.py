@@ -20,6 +20,8 @@ LEARNER_STATE = f"updates bigint, dqn {NETWORK_PAIR}, moments array<array<double
 _ADAM_DECAYS = (0.9, 0.999)
 _ADAM_EPSILON = 1e-8
 _TILE_ROWS = 512
+# Moments that decay below this are set to zero, as many processors are very slow on subnormal numbers.
+_FADED_MOMENT = 1e-25
 
 
 class QNetwork:
@@ -111,6 +113,11 @@ class Learner:
         pair = pa.StructArray.from_arrays([self.online.to_arrow(), self.target.to_arrow()], ["online", "target"])
         return {"updates": pa.array([self.updates]), "dqn": pair, "moments": to_lists(self.moments[None].astype(float))}
 
+    def renew_target(self) -> None:
+        """Copy the online weights into the target network."""
+        self.target.parameters[:] = self.online.parameters
+        self.moments[np.abs(self.moments) < _FADED_MOMENT] = 0
+
     def update(self, gradient: np.ndarray, rate: float) -> None:
         """One Adam step with bias correction. `gradient` is used up as working space.
 

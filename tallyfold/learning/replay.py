@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import one_chunk, split_into_lists, to_lists, to_vector
@@ -24,7 +24,7 @@ WARMUP = 200
 EVERY = 5
 BATCH_SIZE = 32
 _BATCH_STRETCH_ROWS = 65_536
-_BATCHED = ("obs", "action", "reward", "next_obs", "done")
+BATCHED = ("obs", "action", "reward", "next_obs", "done")
 
 
 def numbered_transitions(log: DataFrame) -> DataFrame:
@@ -41,6 +41,10 @@ class Replay(NamedTuple):
     every: int = EVERY
     batch_size: int = BATCH_SIZE
 
+    def is_drawing(self) -> Column:
+        """Whether a numbered row draws a minibatch."""
+        return (F.col("position") > self.warmup) & (F.col("step_no") % self.every == 0)
+
     def stretches(self, numbered: DataFrame, stretch_rows: int) -> DataFrame:
         """Each row once for its own `stretch` and for every later one whose memory reaches it."""
         if self.batch_size > min(self.capacity, self.warmup + 1):
@@ -50,7 +54,7 @@ class Replay(NamedTuple):
         bits = random_bits(self.seed, "minibatch", "agent_id", "position")
         rows = numbered.withColumns({"bits": bits, "stretch": F.explode(reaching)})
         is_own = F.col("stretch") == floor_div(index, stretch_rows)
-        return rows.withColumn("draws", is_own & (index >= self.warmup) & (F.col("step_no") % self.every == 0))
+        return rows.withColumn("draws", is_own & self.is_drawing())
 
     def draw(self, stretch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For one stretch, sorted by position: the rows that draw, their memory's size and the rows they pick."""
@@ -74,12 +78,12 @@ class Replay(NamedTuple):
                     **{name: stretch[name].take(drawing) for name in (*STEP_KEYS, "position")},
                     "memory_size": sizes.astype(np.int32),
                     "picks": to_lists(to_vector(stretch["position"])[picked]),
-                    **{f"{name}_batch": split_into_lists(one_chunk(picks[name]), lengths) for name in _BATCHED},
+                    **{f"{name}_batch": split_into_lists(one_chunk(picks[name]), lengths) for name in BATCHED},
                 }
             )
 
         types = dict(numbered.dtypes)
-        lists = ", ".join(f"{name}_batch array<{types[name]}>" for name in _BATCHED)
+        lists = ", ".join(f"{name}_batch array<{types[name]}>" for name in BATCHED)
         schema = f"""agent_id bigint, episode int, step_no int, position bigint,
             memory_size int, picks array<bigint>, {lists}"""
         stretches = self.stretches(numbered, stretch_rows)

@@ -3,7 +3,7 @@
 A learner with a short log is one group in one task. A long log is cut into stretches that run side by side
 from guessed starting tables. Given which action looked best at each step, a stretch is an affine map of its
 starting table, so chaining those maps corrects the guesses. That is exact at once for SARSA. For Q-learning
-it is repeated until no guess moves, and each repetition makes at least one more stretch exact.
+the stretches whose guess moved are run again, and only those; each repetition makes at least one more exact.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_lists, to_matrix, to_vector
@@ -25,7 +25,6 @@ from tallyfold.results import arrow_schema
 from tallyfold.workspace import stage
 
 N_STATES, N_ACTIONS = 48, 4
-N_PAIRS = N_STATES * N_ACTIONS
 RULES = ("q_learning", "sarsa")
 DISCOUNT = 0.9
 STRETCH_STEPS = 1_000_000
@@ -33,21 +32,37 @@ _SETTLED_MOVEMENT = 1e-12
 _LANES = 32
 
 
-def as_pairs(lessons: DataFrame) -> DataFrame:
-    """Name a step's own and its following (state, action) by their indexes in a flat Q-table.
+class Shape(NamedTuple):
+    """The size of a Q-table, which tasks hold flat, with one entry for each pair of a state and an action."""
 
-    The `follower` of a step that ends its episode is `N_PAIRS`, a place whose value is always zero.
-    """
-    pair, follower = (F.col(f"{which}state") * N_ACTIONS + F.col(f"{which}action") for which in ("", "next_"))
-    indexed = lessons.withColumns({"pair": pair, "follower": F.coalesce(follower, F.lit(N_PAIRS))})
-    return indexed.drop("state", "action", "next_state", "next_action")
+    states: int = N_STATES
+    actions: int = N_ACTIONS
+
+    @property
+    def pairs(self) -> int:
+        """The length of a flat table."""
+        return self.states * self.actions
+
+    def as_pairs(self, lessons: DataFrame) -> DataFrame:
+        """Name a step's own and its following pair by their indexes. A step outside the table fails the job.
+
+        The `follower` of a step that ends its episode is `pairs`, a place whose value is always zero.
+        """
+
+        def index(state: Column, action: Column) -> Column:
+            inside = state.between(0, self.states - 1) & action.between(0, self.actions - 1)
+            refusal = F.raise_error(f"a step lies outside a table of {self.states} states and {self.actions} actions")
+            return F.when(~inside, refusal).otherwise(state * self.actions + action)
 
+        pair, follower = (index(F.col(f"{which}state"), F.col(f"{which}action")) for which in ("", "next_"))
+        indexed = lessons.withColumns({"pair": pair, "follower": F.coalesce(follower, F.lit(self.pairs))})
+        return indexed.drop("state", "action", "next_state", "next_action")
 
-def by_state_and_action(tables: DataFrame, keys: Sequence[str], *arrays: str) -> DataFrame:
-    """Spell out flat tables as one row per state and action."""
-    cells = tables.select(*keys, F.posexplode(F.arrays_zip(*arrays)).alias("pair", "cell"))
-    state, action = floor_div("pair", N_ACTIONS).cast("int"), F.col("pair") % N_ACTIONS
-    return cells.select(*keys, state.alias("state"), action.alias("action"), "cell.*")
+    def spelled_out(self, tables: DataFrame, keys: Sequence[str], *arrays: str) -> DataFrame:
+        """Flat tables as one row per state and action."""
+        cells = tables.select(*keys, F.posexplode(F.arrays_zip(*arrays)).alias("pair", "cell"))
+        state, action = floor_div("pair", self.actions).cast("int"), F.col("pair") % self.actions
+        return cells.select(*keys, state.alias("state"), action.alias("action"), "cell.*")
 
 
 class Rule(NamedTuple):
@@ -56,30 +71,32 @@ class Rule(NamedTuple):
     name: str
     rate: float
     discount: float = DISCOUNT
+    shape: Shape = Shape()
 
     def learn(
         self, q: np.ndarray, pairs: np.ndarray, rewards: np.ndarray, followers: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The table after these steps, and for each step the pair whose value it took."""
-        values, sources = [*q.tolist(), *[0.0] * N_ACTIONS], []
-        greedy, rate, discount = self.name == "q_learning", self.rate, self.discount
+        greedy, rate, discount, actions = self.name == "q_learning", self.rate, self.discount, self.shape.actions
+        values, sources = [*q.tolist(), *[0.0] * actions], []
         for pair, reward, source in zip(pairs.tolist(), rewards.tolist(), followers.tolist()):
             if greedy:
-                first = source - source % N_ACTIONS
-                source = values.index(max(values[first : first + N_ACTIONS]), first)
+                first = source - source % actions
+                source = values.index(max(values[first : first + actions]), first)
             values[pair] += rate * (reward + discount * values[source] - values[pair])
             sources.append(source)
-        return np.array(values[:N_PAIRS]), np.array(sources, dtype=int)
+        return np.array(values[:-actions]), np.array(sources, dtype=int)
 
     def sensitivity(self, pairs: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """The matrix by which a change of the starting table carries through these steps."""
-        padding = np.full(-len(pairs) % _LANES, N_PAIRS)
-        offsets = np.arange(_LANES) * (N_PAIRS + 1)
+        size = self.shape.pairs
+        padding = np.full(-len(pairs) % _LANES, size)
+        offsets = np.arange(_LANES) * (size + 1)
         targets, origins = (np.append(own, padding).reshape(_LANES, -1).T + offsets for own in (pairs, sources))
-        rows = np.tile(np.eye(N_PAIRS + 1, N_PAIRS), (_LANES, 1))
+        rows = np.tile(np.eye(size + 1, size), (_LANES, 1))
         for target, origin in zip(targets, origins):
             rows[target] = (1 - self.rate) * rows[target] + self.rate * self.discount * rows[origin]
-        return np.linalg.multi_dot(rows.reshape(_LANES, -1, N_PAIRS)[::-1, :N_PAIRS])
+        return np.linalg.multi_dot(rows.reshape(_LANES, -1, size)[::-1, :size])
 
 
 def learn_in_order(
@@ -92,7 +109,7 @@ def learn_in_order(
     if rule.name not in RULES:
         raise ValueError(f"unknown rule {rule.name!r}; choose from {RULES}")
     keys, whole = list(keys), F.lit(0).cast("bigint").alias("stretch")
-    steps = as_pairs(lessons).select(*keys, whole, "episode", "step_no", "pair", "reward", "follower")
+    steps = rule.shape.as_pairs(lessons).select(*keys, whole, "episode", "step_no", "pair", "reward", "follower")
     starts, is_long = starts.select(*keys, whole, "q"), long_logs.may_be_hot()
     short = _run_stretches(starts.where(~is_long), steps.where(~is_long), keys, rule)
     tables = short.select(*keys, F.col("end").alias("q"), "visits")
@@ -105,15 +122,15 @@ def _learn_in_stretches(steps: DataFrame, starts: DataFrame, keys: list[str], ru
     numbered = row_numbers(steps, keys, by_step(), "number")
     steps = stage(numbered.withColumn("stretch", floor_div(F.col("number") - 1, length)).drop("number"))
     later = steps.where(F.col("stretch") > 0).select(*keys, "stretch").distinct()
-    guesses, finished = starts.unionByName(later.join(starts.select(*keys, "q"), keys)), None
+    guesses, stretch = starts.unionByName(later.join(starts.select(*keys, "q"), keys)), [*keys, "stretch"]
+    runs = stage(_run_stretches(guesses, steps, keys, rule))
     while True:
-        chained = stage(_chain_stretches(_run_stretches(guesses, steps, keys, rule), keys, rule))
-        settled = chained.where(F.col("stretch").isNull()).select(*keys, "q", "visits")
-        finished = settled if finished is None else finished.union(settled)
-        guesses = chained.where(F.col("stretch").isNotNull()).drop("visits")
-        if guesses.isEmpty():
-            return finished
-        steps = join_summary(steps, guesses.select(keys).distinct(), keys, "left_semi")
+        chained = stage(_chain_stretches(runs, keys, rule))
+        moved = chained.where(F.col("stretch").isNotNull()).drop("visits")
+        if moved.isEmpty():
+            return chained.drop("stretch")
+        again = _run_stretches(moved, join_summary(steps, moved.select(stretch), stretch, "left_semi"), keys, rule)
+        runs = stage(runs.join(moved, stretch, "left_anti").unionByName(again))
 
 
 def _run_stretches(guesses: DataFrame, steps: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
@@ -124,7 +141,7 @@ def _run_stretches(guesses: DataFrame, steps: DataFrame, keys: list[str], rule:
         start_is_known = guess["stretch"][0].as_py() == 0
         results = {
             "end": end,
-            "visits": np.bincount(pairs, minlength=N_PAIRS),
+            "visits": np.bincount(pairs, minlength=len(end)),
             "sensitivity": np.empty(0) if start_is_known else rule.sensitivity(pairs, sources).ravel(),
         }
         for name, values in results.items():
@@ -136,22 +153,22 @@ def _run_stretches(guesses: DataFrame, steps: DataFrame, keys: list[str], rule:
 
 
 def _chain_stretches(runs: DataFrame, keys: list[str], rule: Rule) -> DataFrame:
-    """Per learner, its final table under a null stretch if the guesses held, or else better guesses."""
+    """Per learner, better guesses for the stretches whose start moved, and its final table under a null stretch."""
     schema = f"{runs.select(keys).schema.toDDL()}, stretch bigint, q array<double>, visits array<bigint>"
     fields = arrow_schema(schema)
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows))
         for learner, stretches in groupby(rows, lambda row: row.select(keys).to_pylist()[0]):
-            q, visits, held, better = None, 0, True, []
+            q, visits, better = None, 0, []
             for row in stretches:
                 guess, end, sensitivity = (to_matrix(row[name])[0] for name in ("q", "end", "sensitivity"))
                 start = guess if q is None else q
-                better.append({**learner, "stretch": row["stretch"][0].as_py(), "q": start})
-                held &= np.abs(start - guess).max() <= _SETTLED_MOVEMENT * max(1, np.abs(start).max())
-                q = end + sensitivity.reshape(-1, N_PAIRS) @ (start - guess) if len(sensitivity) else end
+                has_moved = np.abs(start - guess).max() > _SETTLED_MOVEMENT * max(1, np.abs(start).max())
+                if has_moved and rule.name != "sarsa":
+                    better.append({**learner, "stretch": row["stretch"][0].as_py(), "q": start})
+                q = end + sensitivity.reshape(-1, len(end)) @ (start - guess) if len(sensitivity) else end
                 visits = visits + to_matrix(row["visits"])[0]
-            final = [{**learner, "q": q, "visits": visits}]
-            yield pa.RecordBatch.from_pylist(final if held or rule.name == "sarsa" else better, fields)
+            yield pa.RecordBatch.from_pylist([*better, {**learner, "q": q, "visits": visits}], fields)
 
     return runs.repartition(*keys).sortWithinPartitions(*keys, "stretch").mapInArrow(chain, schema)

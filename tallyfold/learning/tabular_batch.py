@@ -1,6 +1,6 @@
 """Q-tables from whole logs at once. Spark first reduces the steps to sums per pair and following pair.
 
-There are at most 192 x 193 such sums, however long a log is, and every sweep after that needs only them.
+Their number is bounded by the table's size, however long a log is, and every sweep after that needs only them.
 """
 
 from typing import NamedTuple
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_lists, to_vector
 from tallyfold.learning.steps import by_step
-from tallyfold.learning.tabular import N_ACTIONS, N_PAIRS, RULES, as_pairs
+from tallyfold.learning.tabular import RULES, Shape
 from tallyfold.operators.running import row_numbers
 from tallyfold.operators.skew import HotKeys
 
@@ -22,22 +22,23 @@ _CONVERGED_MOVEMENT = 1e-13
 class _Sums(NamedTuple):
     """Per pair and follower, the total weight of its steps and their weighted reward."""
 
+    shape: Shape
     pair: np.ndarray
     follower: np.ndarray
     weight: np.ndarray
     reward: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table) -> "_Sums":
+    def of(cls, rows: pa.Table, shape: Shape) -> "_Sums":
         rows = rows.sort_by([("pair", "ascending"), ("follower", "ascending")])
-        return cls(*(to_vector(rows[name]) for name in cls._fields))
+        return cls(shape, *(to_vector(rows[name]) for name in cls._fields[1:]))
 
     def per_pair(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.pair, values, N_PAIRS)
+        return np.bincount(self.pair, values, self.shape.pairs)
 
     def targets(self, q: np.ndarray, rule: str, discount: float) -> np.ndarray:
         """Each pair's weighted sum of its steps' targets under the table `q`."""
-        ahead = q.reshape(-1, N_ACTIONS).max(axis=1).repeat(N_ACTIONS) if rule == "q_learning" else q
+        ahead = q.reshape(-1, self.shape.actions).max(axis=1).repeat(self.shape.actions) if rule == "q_learning" else q
         return self.per_pair(self.reward + discount * self.weight * np.append(ahead, 0)[self.follower])
 
 
@@ -47,19 +48,21 @@ def _reduce(lessons: DataFrame, weight: Column, *keys: str) -> DataFrame:
     )
 
 
-def pooled_table(lessons: DataFrame, rule: str, discount: float) -> tuple[np.ndarray, np.ndarray]:
+def pooled_table(lessons: DataFrame, rule: str, discount: float, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
     """The one table in which each taught pair equals the mean target of its steps, and the pairs' visits."""
     if not 0 <= discount < 1:
         raise ValueError("only a discount from 0 to below 1 makes the table unique")
-    sums = _Sums.of(_reduce(as_pairs(lessons), F.lit(1)).toArrow())
-    visits, q = sums.per_pair(sums.weight), np.zeros(N_PAIRS)
+    sums = _Sums.of(_reduce(shape.as_pairs(lessons), F.lit(1)).toArrow(), shape)
+    visits, q = sums.per_pair(sums.weight), np.zeros(shape.pairs)
     while True:
         previous, q = q, sums.targets(q, rule, discount) / visits.clip(min=1)
         if not np.abs(q - previous).max() > _CONVERGED_MOVEMENT * np.abs(q).max():
             return q, visits.astype(np.int64)
 
 
-def replayed_tables(lessons: DataFrame, rate: float, discount: float, sweeps: int, hot: HotKeys) -> DataFrame:
+def replayed_tables(
+    lessons: DataFrame, rate: float, discount: float, sweeps: int, hot: HotKeys, shape: Shape
+) -> DataFrame:
     """Per agent and `rule`, the flat table `q` after sweeps whose targets are fixed beforehand, and `taught`.
 
     Within a sweep, a pair's updates are an exponential average of its targets, in which a step that is
@@ -67,15 +70,15 @@ def replayed_tables(lessons: DataFrame, rate: float, discount: float, sweeps: in
     """
 
     def sweep(rows: pa.Table) -> pa.Table:
-        sums = _Sums.of(rows)
-        kept, tables = 1 - sums.per_pair(sums.weight), np.zeros((len(RULES), N_PAIRS))
+        sums = _Sums.of(rows, shape)
+        kept, tables = 1 - sums.per_pair(sums.weight), np.zeros((len(RULES), shape.pairs))
         for _ in range(sweeps):
             tables = np.array([kept * q + sums.targets(q, rule, discount) for q, rule in zip(tables, RULES)])
-        taught = np.tile(np.isin(np.arange(N_PAIRS), sums.pair), (len(RULES), 1))
+        taught = np.tile(np.isin(np.arange(shape.pairs), sums.pair), (len(RULES), 1))
         agent = pa.repeat(rows["agent_id"][0], len(RULES))
         return pa.table({"rule": RULES, "agent_id": agent, "q": to_lists(tables), "taught": to_lists(taught)})
 
-    numbered = row_numbers(as_pairs(lessons), ["agent_id", "pair"], by_step().reversed(), "from_last", hot)
+    numbered = row_numbers(shape.as_pairs(lessons), ["agent_id", "pair"], by_step().reversed(), "from_last", hot)
     weighted = numbered.withColumn("weight", rate * F.pow(F.lit(1 - rate), F.col("from_last") - 1))
     sums = _reduce(weighted, F.col("weight"), "agent_id")
     schema = "rule string, agent_id bigint, q array<double>, taught array<boolean>"

@@ -4,13 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.draws import SEED, random_index, uniform
-from tallyfold.learning.q_network import LAYER_SIZES
 from tallyfold.learning.steps import STEP_KEYS, by_step, distinct_steps, training_steps
-from tallyfold.learning.tabular import N_ACTIONS
 from tallyfold.operators.joins import join_lookup
 from tallyfold.operators.running import row_numbers
 from tallyfold.operators.skew import HotKeys
-from tallyfold.plans.agents.q_networks import action_values
+from tallyfold.plans.agents.q_networks import action_count, action_values
 from tallyfold.sources.inputs import read_input, read_saved_models
 
 __all__ = ["epsilon_decay_assign", "epsilon_greedy_assign", "greedy_agreement"]
@@ -19,7 +17,7 @@ EPSILON = 0.1
 _CHOICE_KEYS = ["model_name", *STEP_KEYS]
 
 
-def _choose(rows: DataFrame, epsilon: Column, greedy_action: Column, n_actions: int, seed: int) -> DataFrame:
+def _choose(rows: DataFrame, epsilon: Column, greedy_action: Column, n_actions: Column, seed: int) -> DataFrame:
     """Add `explored`, true with chance `epsilon`, and the `chosen_action`: then any one, otherwise the greedy."""
     any_action = random_index(n_actions, seed, "action", *_CHOICE_KEYS)
     explored = rows.withColumn("explored", uniform(seed, "explore", *_CHOICE_KEYS) < epsilon)
@@ -32,8 +30,9 @@ def greedy_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     states = read_saved_models(spark, data_dir, "q_table").select(
         "model_name", F.posexplode("q_table").alias("state", "values")
     )
-    best = F.filter(F.lit(list(range(N_ACTIONS))), lambda action: F.get("values", action) == F.array_max("values"))
-    return states.select("model_name", "state", F.array_max("values").alias("best_value"), best.alias("best_actions"))
+    highest, n_actions = F.array_max("values"), F.size("values").alias("n_actions")
+    best = F.array_compact(F.transform("values", lambda value, action: F.when(value == highest, action)))
+    return states.select("model_name", "state", n_actions, highest.alias("best_value"), best.alias("best_actions"))
 
 
 def epsilon_greedy_assign(
@@ -44,7 +43,7 @@ def epsilon_greedy_assign(
     advised = join_lookup(steps, greedy_policy(spark, data_dir), ["state"])
     tie_break = random_index(F.size("best_actions"), seed, "tie", *_CHOICE_KEYS).cast("int")
     chance = F.when(F.col("is_test"), 0.0).otherwise(epsilon)
-    chosen = _choose(advised, chance, F.get("best_actions", tie_break), N_ACTIONS, seed)
+    chosen = _choose(advised, chance, F.get("best_actions", tie_break), F.col("n_actions"), seed)
     return chosen.select(*_CHOICE_KEYS, "best_actions", "explored", "chosen_action")
 
 
@@ -74,6 +73,7 @@ def epsilon_decay_assign(
     observed = distinct_steps(log.where(F.col("obs").isNotNull()).select(*STEP_KEYS, "obs"))
     calls = row_numbers(observed, ["agent_id"], by_step(), "call", HotKeys(log, ["agent_id"]))
     chance = F.greatest(F.lit(least_epsilon), epsilon - (F.col("call") - 1) * decay)
-    advised = action_values(calls, read_saved_models(spark, data_dir, "dqn")).withColumn("epsilon", chance)
-    chosen = _choose(advised, F.col("epsilon"), F.col("best_action"), LAYER_SIZES[-1], seed)
+    models = read_saved_models(spark, data_dir, "dqn")
+    advised = action_values(calls, models).withColumn("epsilon", chance)
+    chosen = _choose(advised, F.col("epsilon"), F.col("best_action"), F.lit(action_count(models)), seed)
     return chosen.select(*_CHOICE_KEYS, "epsilon", "best_action", "explored", "chosen_action")

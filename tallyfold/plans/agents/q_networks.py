@@ -1,6 +1,6 @@
 """Scores and trains deep Q-networks on the logged transitions of the pole task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrow import to_matrix
 from tallyfold.functions.draws import SEED
 from tallyfold.learning.deep_q import SYNC_EVERY, AgentTraining, pooled_error_gradient, score_with_own_networks
+from tallyfold.learning.parallel_q import ParallelTraining
 from tallyfold.learning.q_network import (
     ADAM_RATE,
     DISCOUNT,
@@ -31,19 +32,37 @@ from tallyfold.sources.schemas import INPUTS
 from tallyfold.sources.tables import Output, Table, fingerprint, label_for
 from tallyfold.workspace import stage
 
-__all__ = ["dqn_pooled_finetune", "dqn_td_loss", "dqn_train", "q_network_score", "replay_minibatches"]
+__all__ = [
+    "dqn_pooled_finetune",
+    "dqn_td_loss",
+    "dqn_train",
+    "dqn_train_parallel",
+    "q_network_score",
+    "replay_minibatches",
+]
 
 _CHECKPOINT = f"run string, model_name string, loss double, {LEARNER_STATE}"
 
 
+def action_count(models: DataFrame) -> int:
+    """How many actions the saved networks value, which must be the same for all."""
+    actions = F.size(F.try_element_at("dqn.online", F.lit(-1))["bias"])
+    fewest, most = models.agg(F.min(actions), F.max(actions)).first()
+    if fewest != most:
+        raise ValueError(f"the saved networks have from {fewest} to {most} actions")
+    return most or LAYER_SIZES[-1]
+
+
 def action_values(steps: DataFrame, models: DataFrame) -> DataFrame:
-    """Replace `obs` by each model's values `q0` and `q1` and its `best_action`, the first on a tie."""
+    """Replace `obs` by each model's values `q0`, `q1` and so on, and its `best_action`, the first on a tie."""
+    names = [f"q{action}" for action in range(action_count(models))]
 
     def compute(online: QNetwork, _: QNetwork, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         values = online.values(to_matrix(batch["obs"]))
-        return {"q0": values[:, 0], "q1": values[:, 1], "best_action": values.argmax(axis=1).astype(np.int32)}
+        return {**dict(zip(names, values.T)), "best_action": values.argmax(axis=1).astype(np.int32)}
 
-    return apply_networks(steps, steps.drop("obs").columns, models, compute, "q0 double, q1 double, best_action int")
+    schema = ", ".join([*(f"{name} double" for name in names), "best_action int"])
+    return apply_networks(steps, steps.drop("obs").columns, models, compute, schema)
 
 
 def _values_and_targets(transitions: DataFrame, kept: list[str], models: DataFrame, discount: float) -> DataFrame:
@@ -99,15 +118,46 @@ def dqn_train(
     """Train a network per agent, and return each transition's value and target under the saved result.
 
     Writes every agent's online and target weights to `networks`, and the training rows that lack an
-    observation to `incomplete_transitions`.
+    observation to `incomplete_transitions`. `layer_sizes` begin with the observations' width and end with the
+    number of actions. One agent's updates run one after another; `dqn_train_parallel` shares them out.
     """
-    output, log = Output(spark, output_dir), read_input(spark, data_dir, "pole_transitions")
-    output.replace("incomplete_transitions", training_steps(log).where(~is_observed()))
+    training = AgentTraining(Replay(seed, capacity, warmup, every, batch_size), rate, discount, sync_every, layer_sizes)
+    return _train_and_score(Output(spark, output_dir), data_dir, training.run, discount)
+
+
+def dqn_train_parallel(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    rate: float = ADAM_RATE,
+    discount: float = DISCOUNT,
+    sync_every: int = SYNC_EVERY,
+    rounds: int = 10,
+    obs_width: int = LAYER_SIZES[0],
+    hidden_sizes: Sequence[int] = LAYER_SIZES[1:-1],
+    n_actions: int = LAYER_SIZES[-1],
+    capacity: int = CAPACITY,
+    warmup: int = WARMUP,
+    every: int = EVERY,
+    batch_size: int = BATCH_SIZE,
+) -> DataFrame:
+    """Like `dqn_train`, but an agent's updates run in parallel passes that are averaged in at most `rounds` rounds.
 
+    The minibatches are the same, and no pass makes more than `sync_every` updates against one target network.
+    """
+    replay, layer_sizes = Replay(seed, capacity, warmup, every, batch_size), (obs_width, *hidden_sizes, n_actions)
+    training = ParallelTraining(AgentTraining(replay, rate, discount, sync_every, layer_sizes), rounds)
+    return _train_and_score(Output(spark, output_dir), data_dir, training.run, discount)
+
+
+def _train_and_score(
+    output: Output, data_dir: str, train: Callable[[DataFrame], DataFrame], discount: float
+) -> DataFrame:
+    log = read_input(output.spark, data_dir, "pole_transitions")
+    output.replace("incomplete_transitions", training_steps(log).where(~is_observed()))
     numbered = stage(numbered_transitions(log))
-    training = AgentTraining(Replay(seed, capacity, warmup, every, batch_size), rate, discount, sync_every, layer_sizes)
-    networks = output.replace("networks", training.run(numbered).drop("moments"))
-    return score_with_own_networks(numbered, networks, discount)
+    return score_with_own_networks(numbered, output.replace("networks", train(numbered).drop("moments")), discount)
 
 
 def _finetune(model: DataFrame, blocks: RowBlocks, checkpoints: Table, run: str, updates: int, rate: float) -> None:

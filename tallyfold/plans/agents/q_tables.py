@@ -1,19 +1,13 @@
-"""Learns tables of action values from the logged steps on the board."""
+"""Learns tables of action values from the logged steps on the board.
+
+Every job takes the `shape` of the table: its numbers of states and of actions, which the log counts from 0.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.learning.steps import lessons, training_steps
-from tallyfold.learning.tabular import (
-    DISCOUNT,
-    N_ACTIONS,
-    N_PAIRS,
-    N_STATES,
-    STRETCH_STEPS,
-    Rule,
-    by_state_and_action,
-    learn_in_order,
-)
+from tallyfold.learning.tabular import DISCOUNT, STRETCH_STEPS, Rule, Shape, learn_in_order
 from tallyfold.learning.tabular_batch import pooled_table, replayed_tables
 from tallyfold.operators.joins import join_summary
 from tallyfold.operators.scoring import with_each_model
@@ -40,13 +34,13 @@ _LOWEST_EPISODE = -(2**31)
 
 def train_agents(log: DataFrame, rule: Rule, stretch_steps: int = STRETCH_STEPS) -> DataFrame:
     """Each agent's table, learnt from zero: `q`, `visits` and `is_greedy` per state and action."""
-    log = training_steps(log)
-    starts = log.select("agent_id").distinct().withColumn("q", F.array_repeat(F.lit(0.0), N_PAIRS))
+    log, actions = training_steps(log), rule.shape.actions
+    starts = log.select("agent_id").distinct().withColumn("q", F.array_repeat(F.lit(0.0), rule.shape.pairs))
     tables = learn_in_order(lessons(log), starts, ["agent_id"], rule, HotKeys(log, ["agent_id"], stretch_steps))
     is_greedy = F.transform(
-        "q", lambda q, pair: q >= F.array_max(F.slice("q", pair - pair % N_ACTIONS + 1, N_ACTIONS)) - _GREEDY_MARGIN
+        "q", lambda q, pair: q >= F.array_max(F.slice("q", pair - pair % actions + 1, actions)) - _GREEDY_MARGIN
     )
-    return by_state_and_action(tables.withColumn("is_greedy", is_greedy), ["agent_id"], "q", "visits", "is_greedy")
+    return rule.shape.spelled_out(tables.withColumn("is_greedy", is_greedy), ["agent_id"], "q", "visits", "is_greedy")
 
 
 def q_learning_train(
@@ -55,10 +49,11 @@ def q_learning_train(
     output_dir: str | None = None,
     rate: float = LEARNING_RATE,
     discount: float = DISCOUNT,
+    shape: tuple[int, int] = Shape(),
 ) -> DataFrame:
     """Learn, save as `q_tables` and return every agent's table, valuing each step by the best next action."""
-    tables = train_agents(read_input(spark, data_dir, "grid_steps"), Rule("q_learning", rate, discount))
-    return Output(spark, output_dir).replace("q_tables", tables)
+    rule = Rule("q_learning", rate, discount, Shape(*shape))
+    return Output(spark, output_dir).replace("q_tables", train_agents(read_input(spark, data_dir, "grid_steps"), rule))
 
 
 def sarsa_train(
@@ -67,20 +62,21 @@ def sarsa_train(
     output_dir: str | None = None,
     rate: float = LEARNING_RATE,
     discount: float = DISCOUNT,
+    shape: tuple[int, int] = Shape(),
 ) -> DataFrame:
     """Learn, save as `q_tables` and return every agent's table, valuing each step by the action really taken next."""
-    tables = train_agents(read_input(spark, data_dir, "grid_steps"), Rule("sarsa", rate, discount))
-    return Output(spark, output_dir).replace("q_tables", tables)
+    rule = Rule("sarsa", rate, discount, Shape(*shape))
+    return Output(spark, output_dir).replace("q_tables", train_agents(read_input(spark, data_dir, "grid_steps"), rule))
 
 
-def restore_q_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_q_tables(spark: SparkSession, data_dir: str, shape: Shape = Shape()) -> DataFrame:
     """The saved tables as `model_name` and flat `q`. Fails if one is not a full table of states and actions."""
     saved = read_saved_models(spark, data_dir, "q_table")
-    full_rows = F.forall("q_table", lambda values: F.size(F.array_compact(values)) == N_ACTIONS)
-    fits = (F.size("q_table") == N_STATES) & (F.size(F.flatten("q_table")) == N_PAIRS) & full_rows
+    full_rows = F.forall("q_table", lambda values: F.size(F.array_compact(values)) == shape.actions)
+    fits = (F.size("q_table") == shape.states) & (F.size(F.flatten("q_table")) == shape.pairs) & full_rows
     misshapen = saved.where(~F.coalesce(fits, F.lit(False))).select("model_name").first()
     if misshapen:
-        raise ValueError(f"the saved table {misshapen.model_name} is not {N_STATES} x {N_ACTIONS}")
+        raise ValueError(f"the saved table {misshapen.model_name} is not {shape.states} x {shape.actions}")
     return saved.select("model_name", F.flatten("q_table").alias("q"))
 
 
@@ -110,6 +106,7 @@ def q_learning_resume(
     rate: float = LEARNING_RATE,
     discount: float = DISCOUNT,
     saves: int = 2,
+    shape: tuple[int, int] = Shape(),
 ) -> DataFrame:
     """Continue Q-learning from each saved table for every agent, saving to `learners` along the way.
 
@@ -121,44 +118,59 @@ def q_learning_resume(
     learners = Output(spark, output_dir).table("learners", schema, LEARNER_KEYS)
     agents = stage(log.groupBy("agent_id").agg(F.min("episode").alias("first"), F.max("episode").alias("last")))
 
-    starts = with_each_model(agents.select("agent_id"), restore_q_tables(spark, data_dir), F.lit(8 * N_PAIRS))
+    shape = Shape(*shape)
+    saved = restore_q_tables(spark, data_dir, shape)
+    starts = with_each_model(agents.select("agent_id"), saved, F.lit(8 * shape.pairs))
     new = starts.join(learners.read(), LEARNER_KEYS, "left_anti")
     learners.upsert(new.select(*LEARNER_KEYS, F.lit(None).cast("int").alias("last_episode"), "q"))
 
-    rule, long_logs = Rule("q_learning", rate, discount), HotKeys(log, ["agent_id"], STRETCH_STEPS)
+    rule, long_logs = Rule("q_learning", rate, discount, shape), HotKeys(log, ["agent_id"], STRETCH_STEPS)
     for left in reversed(range(saves)):
         goal = F.col("last") - F.ceil((F.col("last").cast("bigint") - F.col("first")) * left / saves)
         continue_learning(learners, log, agents.select("agent_id", goal.cast("int").alias("goal")), rule, long_logs)
-    return by_state_and_action(learners.read(), LEARNER_KEYS, "q")
+    return shape.spelled_out(learners.read(), LEARNER_KEYS, "q")
 
 
 def td_replay_sweeps(
-    spark: SparkSession, data_dir: str, rate: float = 0.01, discount: float = DISCOUNT, sweeps: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    rate: float = 0.01,
+    discount: float = DISCOUNT,
+    sweeps: int = 5,
+    shape: tuple[int, int] = Shape(),
 ) -> DataFrame:
     """Each agent's taught values after replaying its log in batch sweeps, under both rules."""
-    log = training_steps(read_input(spark, data_dir, "grid_steps"))
-    tables = replayed_tables(lessons(log), rate, discount, sweeps, HotKeys(log, ["agent_id"]))
-    return by_state_and_action(tables, ["rule", "agent_id"], "q", "taught").where("taught").drop("taught")
+    log, shape = training_steps(read_input(spark, data_dir, "grid_steps")), Shape(*shape)
+    tables = replayed_tables(lessons(log), rate, discount, sweeps, HotKeys(log, ["agent_id"]), shape)
+    return shape.spelled_out(tables, ["rule", "agent_id"], "q", "taught").where("taught").drop("taught")
 
 
-def _pooled_fit(output: Output, data_dir: str, rule: str, discount: float) -> DataFrame:
-    q, visits = pooled_table(lessons(read_input(output.spark, data_dir, "grid_steps")), rule, discount)
-    row = (f"pooled_{rule}", *(values.reshape(N_STATES, N_ACTIONS).tolist() for values in (q, visits)))
+def _pooled_fit(output: Output, data_dir: str, rule: str, discount: float, shape: Shape) -> DataFrame:
+    q, visits = pooled_table(lessons(read_input(output.spark, data_dir, "grid_steps")), rule, discount, shape)
+    row = (f"pooled_{rule}", *(values.reshape(shape).tolist() for values in (q, visits)))
     schema = "model_name string, q_table array<array<double>>, visits array<array<bigint>>"
     stored = output.replace("model", result_rows(output.spark, [row], schema))
     flat = stored.select(F.flatten("q_table").alias("q"), F.flatten("visits").alias("visits"))
-    return by_state_and_action(flat, [], "q", "visits")
+    return shape.spelled_out(flat, [], "q", "visits")
 
 
 def q_learning_pooled_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, discount: float = DISCOUNT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    discount: float = DISCOUNT,
+    shape: tuple[int, int] = Shape(),
 ) -> DataFrame:
     """One converged table of best-action values from all agents' logs, saved as `model` in the saved-model form."""
-    return _pooled_fit(Output(spark, output_dir), data_dir, "q_learning", discount)
+    return _pooled_fit(Output(spark, output_dir), data_dir, "q_learning", discount, Shape(*shape))
 
 
 def sarsa_pooled_fit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, discount: float = DISCOUNT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    discount: float = DISCOUNT,
+    shape: tuple[int, int] = Shape(),
 ) -> DataFrame:
     """One converged table that values how the agents really behaved, exploration included, saved as `model`."""
-    return _pooled_fit(Output(spark, output_dir), data_dir, "sarsa", discount)
+    return _pooled_fit(Output(spark, output_dir), data_dir, "sarsa", discount, Shape(*shape))

@@ -3,15 +3,17 @@
 import numpy as np
 import pytest
 
+from tallyfold.learning import parallel_q
 from tallyfold.learning.deep_q import AgentTraining
+from tallyfold.learning.parallel_q import ParallelTraining
 from tallyfold.learning.q_network import Learner, QNetwork
 from tallyfold.learning.replay import Replay, numbered_transitions
 from tallyfold.plans.agents.policies import epsilon_decay_assign
-from tallyfold.plans.agents.q_networks import dqn_pooled_finetune, dqn_train, replay_minibatches
+from tallyfold.plans.agents.q_networks import dqn_pooled_finetune, dqn_train, dqn_train_parallel, replay_minibatches
 from tallyfold.sources.inputs import read_input
 from tallyfold.workspace import stage
 from tests.brute_force import complete_transitions, network_values, ordered_steps, saved_models, values_and_targets
-from tests.support import assert_share, grouped, records, stored, tuples
+from tests.support import assert_share, grouped, records, stored, tuples, write_input
 
 SMALL_REPLAY = Replay(seed=1, capacity=70, warmup=20, batch_size=8)
 
@@ -103,6 +105,35 @@ def test_each_agent_fits_its_own_targets(spark, medium_dir, tmp_path):
     assert settled
 
 
+def test_a_long_log_is_trained_by_several_tasks_and_fits_its_targets(spark, medium_dir, tmp_path):
+    steps = complete_transitions(medium_dir)
+    repeated = steps * (24_000 // len(steps) + 1)
+    long_log = [{**step, "agent_id": -1, "episode": episode} for episode, step in enumerate(repeated)]
+    data_dir = write_input(tmp_path, "pole_transitions", [tuple(step.values()) for step in steps + long_log])
+    scored = grouped(records(dqn_train_parallel(spark, data_dir)), "agent_id")
+    for agent, log in grouped(steps + long_log, "agent_id").items():
+        updates = sum(step["step_no"] % 5 == 0 for step in log[200:])
+        q, targets = np.array([(row["q"], row["target"]) for row in scored[agent]]).T
+        assert len(q) == len(log) and {row["updates"] for row in scored[agent]} == {updates}
+        assert updates < 200 or np.mean((q - targets) ** 2) < np.mean(targets**2) / 10
+        assert agent != -1 or q.mean() > 3
+
+    numbered = stage(numbered_transitions(read_input(spark, data_dir, "pole_transitions")))
+    _, batches = ParallelTraining(AgentTraining(Replay(seed=1))).schedule(numbered)
+    rounds = grouped(records(batches.where("agent_id = -1").groupBy("round", "task", "pass").count()), "round")
+    assert len(rounds) == 10 and all(len(grouped(passes, "task")) > 1 for passes in rounds.values())
+    assert max(own["count"] for passes in rounds.values() for own in passes) <= 200
+
+
+def test_passes_are_averaged_alike_however_they_are_grouped(numbered, monkeypatch):
+    monkeypatch.setattr(parallel_q, "_AVERAGED_AT_ONCE", 3)
+    training = AgentTraining(SMALL_REPLAY, sync_every=4, layer_sizes=(4, 6, 2))
+    apart, together = (tuples(ParallelTraining(training, 2, passes).run(numbered)) for passes in (1, 1_000))
+    assert [row[:2] for row in apart] == [row[:2] for row in tuples(training.run(numbered))]
+    for (*_, one), (*_, other) in zip(apart, together, strict=True):
+        assert np.array(one["online"][0]["weights"]) == pytest.approx(np.array(other["online"][0]["weights"]), abs=1e-6)
+
+
 def test_pooled_training_equals_full_batch_adam_and_resumes(spark, awkward_dir, tmp_path):
     dqn_pooled_finetune(spark, awkward_dir, tmp_path, updates=1)
     resumed = dqn_pooled_finetune(spark, awkward_dir, tmp_path, updates=3)

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tallyfold.learning import tabular
 from tallyfold.learning.tabular import RULES, Rule
 from tallyfold.plans.agents import q_tables
 from tallyfold.plans.agents.policies import epsilon_greedy_assign
@@ -64,6 +65,18 @@ def test_a_log_cut_into_stretches_gives_the_same_tables(spark, small_dir, rule):
     check_tables(tables, small_dir, rule)
 
 
+def test_a_stretch_is_never_run_twice_from_the_same_start(spark, small_dir, monkeypatch):
+    run, starts = tabular._run_stretches, []
+
+    def recorded(guesses, *others):
+        starts.extend((row.agent_id, row.stretch, tuple(row.q)) for row in guesses.collect())
+        return run(guesses, *others)
+
+    monkeypatch.setattr(tabular, "_run_stretches", recorded)
+    q_tables.train_agents(read_input(spark, small_dir, "grid_steps"), Rule("q_learning", 0.1), stretch_steps=150)
+    assert len({start[:2] for start in starts}) < len(starts) == len(set(starts))
+
+
 def test_resuming_from_saved_tables(spark, data_dir):
     check_resumed(q_tables.q_learning_resume(spark, data_dir), data_dir)
 
