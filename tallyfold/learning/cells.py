@@ -57,12 +57,16 @@ class CellTree:
             nodes = 2 * nodes + (sketches[rows, self.axis[nodes]] > self.cut[nodes])
         return nodes
 
-    def other_cells_within(self, sketches: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a row and a cell, not its own, that comes closer than the row's radius, in row order."""
-        some_rows = np.array_split(np.arange(len(sketches)), len(sketches) // _DESCENDING_ROWS + 1)
-        rows, nodes = map(np.concatenate, zip(*(self._descend(own, sketches, radii) for own in some_rows)))
-        other = nodes != self.cell_of(sketches)[rows]
-        return rows[other], nodes[other]
+    def other_cells_within(self, sketches: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each row with the cells, not its own, that come closer than its radius, and how close: nearest first."""
+        found = []
+        for some_rows in np.array_split(np.arange(len(sketches)), len(sketches) // _DESCENDING_ROWS + 1):
+            rows, nodes = self._descend(some_rows, sketches, radii)
+            found.append((rows, nodes, np.sqrt(_squared_gap(sketches[rows], self.low[nodes], self.high[nodes]))))
+        rows, nodes, gaps = map(np.concatenate, zip(*found))
+        order = np.lexsort((gaps, rows))
+        order = order[nodes[order] != self.cell_of(sketches)[rows[order]]]
+        return rows[order], nodes[order], gaps[order]
 
     def _descend(self, rows: np.ndarray, sketches: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         nodes = np.ones(len(rows), dtype=np.int32)

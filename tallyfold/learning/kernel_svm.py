@@ -27,7 +27,7 @@ SMOOTHING = 0.5
 # The relative gain per step at which a fit stops. Models that are only compared need less than one that is kept.
 TOLERANCE = 1e-4
 SEARCH_TOLERANCE = 1e-3
-_MAX_PASSES = 100
+MAX_PASSES = 100
 _LEAST_EIGENVALUE = 1e-10
 _TYPICAL_CURVATURE = 0.3
 
@@ -40,6 +40,13 @@ class Setting(NamedTuple):
     held_out: int = NO_FOLD
 
 
+class Fits(NamedTuple):
+    """Per setting, a row of weights for `classifier` and `held_out_losses`, and whether it had stopped improving."""
+
+    weights: np.ndarray
+    converged: np.ndarray
+
+
 class _Basis(NamedTuple):
     """Turns kernel values k into centred, uncorrelated features `k @ transform - mean`."""
 
@@ -59,8 +66,10 @@ class KernelSvmTrainer:
         seed: int,
         folds: int = 1,
         landmarks: int = LANDMARKS,
+        smoothing: float = SMOOTHING,
+        max_passes: int = MAX_PASSES,
     ):
-        self.count = count
+        self.count, self.smoothing, self.max_passes = count, smoothing, max_passes
         self.landmarks = to_matrix(collect_sample(train, "example_id", landmarks, count, seed, "landmarks")["features"])
         label_and_fold = F.array("y", random_index(folds, seed, "fold", "example_id")).cast("array<double>")
         self._blocks = RowBlocks.across_cores(train, ["example_id"], F.concat("features", label_and_fold), count)
@@ -75,8 +84,8 @@ class KernelSvmTrainer:
 
     def fit(
         self, settings: Sequence[Setting], start: np.ndarray | None = None, tolerance: float = TOLERANCE
-    ) -> np.ndarray:
-        """One row of weights per setting, for `classifier`, for `held_out_losses` or as a later `start`."""
+    ) -> Fits:
+        """Fit all settings together, in at most `max_passes` passes over the rows."""
         sizes = np.array([self.count - self._held_out_rows(setting) for setting in settings]).clip(min=1)
         variances = np.array([[*self._bases[setting.gamma].variances, 1] for setting in settings])
         penalties = np.outer(1 / (sizes * [setting.cost for setting in settings]), np.ones(variances.shape[1]))
@@ -91,7 +100,7 @@ class KernelSvmTrainer:
 
         start = np.zeros_like(variances) if start is None else start
         scale = 1 / (penalties + _TYPICAL_CURVATURE * variances)
-        return minimise_together(objective, start, scale, tolerance, _MAX_PASSES)
+        return Fits(*minimise_together(objective, start, scale, tolerance, self.max_passes))
 
     def held_out_losses(self, settings: Sequence[Setting], weights: np.ndarray) -> np.ndarray:
         """Each model's error share on its held-out fold; NaN if that fold is empty."""
@@ -132,7 +141,7 @@ class KernelSvmTrainer:
         models = [self.classifier(setting, own) for setting, own in zip(settings, weights)]
         coefs, biases = np.array([model.coefs for model in models]), np.array([[model.bias] for model in models])
         gammas, _, held_out = np.array(settings).T
-        landmarks = self.landmarks
+        landmarks, smoothing = self.landmarks, self.smoothing
 
         def summarise(_: int, rows: np.ndarray) -> np.ndarray:
             sums = np.zeros((len(coefs), len(landmarks) + 3))
@@ -140,9 +149,9 @@ class KernelSvmTrainer:
                 own = gammas == gamma
                 for kernel, y, fold in _kernel_tiles(rows, gamma, landmarks):
                     scores, trains = coefs[own] @ kernel + biases[own], fold != held_out[own, None]
-                    shortfall = 1 + SMOOTHING - y * scores
-                    slopes = (shortfall / (2 * SMOOTHING)).clip(0, 1) * trains
-                    losses = np.vecdot(slopes, shortfall - SMOOTHING * slopes)
+                    shortfall = 1 + smoothing - y * scores
+                    slopes = (shortfall / (2 * smoothing)).clip(0, 1) * trains
+                    losses = np.vecdot(slopes, shortfall - smoothing * slopes)
                     errors = np.count_nonzero(((scores > 0) != (y > 0)) & ~trains, axis=1)
                     slopes *= -y
                     sums[own] += np.column_stack([losses, errors, slopes @ kernel.T, slopes.sum(axis=1)])

@@ -1,6 +1,5 @@
 """L-BFGS for many small convex problems side by side, so that all of them share each pass over the data."""
 
-import logging
 from collections import deque
 from collections.abc import Callable
 
@@ -9,7 +8,6 @@ import numpy as np
 # Takes the indexes of the unsolved problems and their points; gives their values and gradients.
 Objective = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-_log = logging.getLogger(__name__)
 _HISTORY = 20
 _QUIET_STEPS = 3
 _LEAST_CURVATURE = 1e-30
@@ -17,11 +15,12 @@ _LEAST_CURVATURE = 1e-30
 
 def minimise_together(
     objective: Objective, start: np.ndarray, scale: np.ndarray, tolerance: float, max_passes: int
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Minimise one problem per row of `start`. `scale` guesses the diagonal of each inverse Hessian.
 
     A step that does not lower the value is halved in the next pass, so no problem waits for another's line
-    search. A problem is solved once several steps in a row gain less than `tolerance` of its value.
+    search. A problem is solved once several steps in a row gain less than `tolerance` of its value. Returns the
+    points, and whether each was solved within `max_passes`.
     """
     points = start.copy()
     values, gradients = objective(np.arange(len(points)), points)
@@ -32,7 +31,7 @@ def minimise_together(
         strides[quiet >= _QUIET_STEPS] = 0
         active = np.flatnonzero(strides)
         if not len(active):
-            return points
+            break
         steps, changes = -strides[:, None] * directions, np.zeros_like(points)
         tried_values, tried_gradients = objective(active, points[active] + steps[active])
         changes[active] = tried_gradients - gradients[active]
@@ -47,8 +46,7 @@ def minimise_together(
         points[taken] += steps[taken]
         values[taken], gradients[taken] = tried_values[lower], tried_gradients[lower]
         strides[active] = np.where(lower, 1, strides[active] / 2)
-    _log.warning("%d problems were still improving after %d passes", np.count_nonzero(strides), max_passes)
-    return points
+    return points, quiet >= _QUIET_STEPS
 
 
 def _newton_like(gradients: np.ndarray, scale: np.ndarray, history: deque) -> np.ndarray:

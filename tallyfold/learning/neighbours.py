@@ -1,13 +1,15 @@
 """Each example's nearest example of the other class, and the kernel width that follows from the distances.
 
 Each class is cut into cells. An example first meets the other class's cell that it falls into, which gives
-it an upper bound on its distance. It is then sent only to the cells that come closer than that bound.
-Both steps are joins on the cell, and crowded cells are split into tiles.
+it an upper bound on its distance. It then visits the cells that come closer than that bound in rounds,
+nearest first, and after each round drops those that no longer do. All steps are joins on the cell, and crowded
+cells are split into tiles.
 """
 
+import itertools
 import math
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ ANCHORS = 4_096
 _SAMPLE_PER_CELL = 64
 _SAMPLE_LIMITS = (2_048, 500_000)
 _AUDITED_ROWS = 1_024
+# Each round visits this many times as many cells as the one before.
+_FIRST_VISITS, _VISIT_GROWTH = 3, 8
 _CELL = ["side", "cell"]
 _FOUND = "example_id bigint, y int, neighbour_id bigint, distance double"
 
@@ -55,16 +59,29 @@ class OppositeClassSearch:
         candidates = self._candidates
         queries = self._placed(self.examples.withColumn("side", -F.col("y")))
 
-        at_home = f"{_FOUND}, features array<double>, cells array<int>"
-        first = self._meet(queries, candidates, _search_home_cell(self._cells, slack), at_home)
-        first = stage(first.withColumn("features", F.when(F.size("cells") > 0, F.col("features"))))
-        visitors = first.withColumns({"side": -F.col("y"), "cell": F.explode("cells")}).drop("cells")
-        closer = self._meet(visitors, candidates, _search_other_cell(self._cells, slack), _FOUND)
-
-        found = first.select(closer.columns).union(closer)
-        best = found.groupBy("example_id", "y").agg(F.min(F.struct("distance", "neighbour_id")).alias("best"))
+        at_home = f"{_FOUND}, features array<double>, cells array<struct<cell: int, gap: double>>"
+        reached, found = self._meet(queries, candidates, _search_home_cell(self._cells, slack), at_home), []
+        for visits in (_FIRST_VISITS * _VISIT_GROWTH**number for number in itertools.count()):
+            goes_on = F.size("cells") > 0
+            reached = stage(reached.withColumn("features", F.when(goes_on, F.col("features"))))
+            found.append(reached.where(~goes_on))
+            if reached.where(goes_on).isEmpty():
+                break
+            reached = self._visit(reached.where(goes_on), visits, slack)
+        best = _best(reduce(DataFrame.unionByName, found))
         return best.select("example_id", "y", "best.neighbour_id", "best.distance")
 
+    def _visit(self, queries: DataFrame, visits: int, slack: float) -> DataFrame:
+        """Send each query to its nearest remaining cells, and keep those others that can still hold a better match."""
+        due = F.explode(F.slice("cells.cell", 1, visits))
+        visitors = queries.withColumns({"side": -F.col("y"), "cell": due}).drop("cells")
+        closer = _best(self._meet(visitors, self._candidates, _search_other_cell(self._cells, slack), _FOUND))
+        improved = queries.join(closer, ["example_id", "y"], "left").withColumns(
+            {name: F.coalesce(f"best.{name}", name) for name in ("neighbour_id", "distance")}
+        )
+        left = F.filter("cells", lambda cell, index: (index >= visits) & (cell["gap"] * slack < F.col("distance")))
+        return improved.withColumn("cells", left).drop("best")
+
     def near(self, tolerance: float, share: float) -> DataFrame:
         """Like `nearest`, but only `share` of the examples need be within `tolerance` times the least distance.
 
@@ -126,6 +143,10 @@ class OppositeClassSearch:
         return apply_to_matches(queries, candidates, keys, search, schema, keep_unmatched=True, number=number)
 
 
+def _best(found: DataFrame) -> DataFrame:
+    return found.groupBy("example_id", "y").agg(F.min(F.struct("distance", "neighbour_id")).alias("best"))
+
+
 def _search(queries: pa.Table, limits: np.ndarray, candidates: pa.Table, sketcher: Sketcher, slack: float) -> pa.Table:
     """Each query's nearest candidate; its id is null if none beats the query's limit."""
     neighbours, distances = pa.nulls(queries.num_rows, pa.int64()), limits
@@ -144,8 +165,9 @@ def _search_home_cell(classes: dict[int, tuple[Sketcher, CellTree]], slack: floa
         found = _search(queries, np.full(queries.num_rows, np.inf), candidates, sketcher, slack)
         # A query is copied to every tile of a crowded cell, but one copy is enough to send it on.
         radii = np.where(to_vector(queries["is_first_copy"]), to_vector(found["distance"]) / slack, 0)
-        rows, cells = tree.other_cells_within(sketcher(to_matrix(queries["features"])), radii)
-        to_visit = split_into_lists(pa.array(cells), np.bincount(rows, minlength=queries.num_rows))
+        rows, *cells = tree.other_cells_within(sketcher(to_matrix(queries["features"])), radii)
+        listed = pa.StructArray.from_arrays(cells, ["cell", "gap"])
+        to_visit = split_into_lists(listed, np.bincount(rows, minlength=queries.num_rows))
         return found.append_column("features", queries["features"]).append_column("cells", to_visit)
 
     return search
@@ -174,21 +196,21 @@ def opposite_distances(anchors: pa.Table, examples: DataFrame) -> np.ndarray:
     return reduce_batches(spread(examples.select("features", "y")), closest_in, np.minimum)
 
 
-def sampled_distances(examples: DataFrame, count: int, seed: int) -> np.ndarray | None:
-    """The exact distances to the other class of `ANCHORS` random examples; None if a class is empty."""
+def sampled_distances(examples: DataFrame, count: int, seed: int, anchors: int = ANCHORS) -> np.ndarray | None:
+    """The exact distances to the other class of `anchors` random examples; None if a class is empty."""
     if count == 0:
         return None
-    distances = opposite_distances(collect_sample(examples, "example_id", ANCHORS, count, seed, "width"), examples)
+    distances = opposite_distances(collect_sample(examples, "example_id", anchors, count, seed, "width"), examples)
     return distances if np.isfinite(distances).all() else None
 
 
-def base_gamma(examples: DataFrame, count: int, seed: int) -> float | None:
+def base_gamma(examples: DataFrame, count: int, seed: int, anchors: int = ANCHORS) -> float | None:
     """The RBF width `1 / (2 s^2)` for the estimated median distance `s` between the classes (Jaakkola's rule).
 
-    None if a class is empty. Should most examples have a twin in the other class, `s` would be zero; the
-    median of the other distances, or else 1, then keeps the width usable for training.
+    The median is that of `anchors` random examples. None if a class is empty. Should most examples have a twin in
+    the other class, `s` would be zero; the median of the other distances, or else 1, then keeps the width usable.
     """
-    distances = sampled_distances(examples, count, seed)
+    distances = sampled_distances(examples, count, seed, anchors)
     if distances is None:
         return None
     positive = distances[distances > 0]

@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.functions.draws import SEED
-from tallyfold.learning.examples import read_examples
-from tallyfold.learning.neighbours import OppositeClassSearch, sampled_distances
+from tallyfold.learning.examples import N_FEATURES, read_examples
+from tallyfold.learning.neighbours import ANCHORS, OppositeClassSearch, sampled_distances
 from tallyfold.operators.ranking import exact_median
 from tallyfold.results import result_rows
 from tallyfold.workspace import stage
@@ -18,35 +18,43 @@ __all__ = [
 ]
 
 
-def nearest_opposite_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_opposite_class(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Every example's exact distance to the closest example of the other class."""
-    return OppositeClassSearch(read_examples(spark, data_dir), SEED).nearest().drop("neighbour_id")
+    examples = read_examples(spark, data_dir, n_features=n_features)
+    return OppositeClassSearch(examples, SEED).nearest().drop("neighbour_id")
 
 
 def nearest_opposite_class_approx(
-    spark: SparkSession, data_dir: str, tolerance: float = 1.2, share: float = 0.9, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    tolerance: float = 1.2,
+    share: float = 0.9,
+    seed: int = SEED,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """A near example of the other class for every example, at a fraction of the exact search's cost.
 
     For at least `share` of the examples, the distance is within `tolerance` times the least possible.
     """
-    return OppositeClassSearch(read_examples(spark, data_dir), seed).near(tolerance, share)
+    return OppositeClassSearch(read_examples(spark, data_dir, n_features=n_features), seed).near(tolerance, share)
 
 
-def kernel_width_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def kernel_width_median(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """The kernel width from the exact median of all examples' distances to the other class."""
-    search = OppositeClassSearch(read_examples(spark, data_dir), SEED)
+    search = OppositeClassSearch(read_examples(spark, data_dir, n_features=n_features), SEED)
     sigma = None
     if search.has_both_classes:
         sigma = exact_median(stage(search.nearest().select("distance")), "distance", search.count)
     return _width(spark, search.count, sigma)
 
 
-def kernel_width_estimate(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The kernel width from one pass: the median of a random sample's exact distances to the other class."""
-    examples = read_examples(spark, data_dir)
+def kernel_width_estimate(
+    spark: SparkSession, data_dir: str, seed: int = SEED, anchors: int = ANCHORS, n_features: int = N_FEATURES
+) -> DataFrame:
+    """The kernel width from one pass: the median of `anchors` random examples' exact distances to the other class."""
+    examples = read_examples(spark, data_dir, n_features=n_features)
     count = examples.count()
-    distances = sampled_distances(examples, count, seed)
+    distances = sampled_distances(examples, count, seed, anchors)
     return _width(spark, count, None if distances is None else float(np.median(distances)))
 
 

@@ -1,4 +1,7 @@
-"""Trains PAC-Bayes weighted ensembles, the cheap alternative to choosing one SVM by grid search."""
+"""Trains PAC-Bayes weighted ensembles, the cheap alternative to choosing one SVM by grid search.
+
+The base kernel width is estimated from `anchors` of the training rows.
+"""
 
 from collections.abc import Sequence
 
@@ -7,28 +10,32 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.draws import SEED
 from tallyfold.learning.ensembles import ENSEMBLE, SUBSAMPLE_ROWS, fit_members, validate_and_weigh, vote_losses
-from tallyfold.learning.examples import read_examples, split_examples
-from tallyfold.learning.neighbours import base_gamma
+from tallyfold.learning.examples import N_FEATURES, Split, read_split
+from tallyfold.learning.neighbours import ANCHORS, base_gamma
 from tallyfold.learning.pac_bayes import DELTA
 from tallyfold.operators.groups import mean_plus_deviation
+from tallyfold.plans.classifiers.selection import GridSearch
 from tallyfold.sources.tables import Output
 
-__all__ = ["ensemble_size_sweep", "pac_bayes_ensemble_train"]
+__all__ = ["ensemble_baseline_report", "ensemble_size_sweep", "pac_bayes_ensemble_train"]
 
 ENSEMBLE_SIZE = 24
 
 
+def _base_width(split: Split, seed: int, anchors: int) -> float | None:
+    """None without both classes, or without rows left to validate a member on."""
+    return base_gamma(split.train, split.n_train, seed, anchors) if split.n_train > SUBSAMPLE_ROWS else None
+
+
 def train_ensembles(
-    examples: DataFrame, output: Output, sizes: Sequence[int], runs: int, seed: int, delta: float
+    split: Split, width: float | None, output: Output, sizes: Sequence[int], runs: int, seed: int, delta: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Split the examples, then train and test `runs` fresh ensembles of each size.
+    """Train and test `runs` fresh ensembles of each size.
 
     Writes `members` with their subsample ids, their `weights`, and `runs` with each ensemble's bound, test
     loss and training time, and returns the last two. Time is summed over tasks, so it does not depend on how
-    many ensembles train side by side. Without both classes and rows left to validate on, all are empty.
+    many ensembles train side by side. Without a base `width`, all are empty.
     """
-    split = split_examples(examples, seed)
-    width = base_gamma(split.train, split.n_train, seed) if split.n_train > SUBSAMPLE_ROWS else None
     fitted = fit_members(split.train, split.n_train, sizes, runs if width else 0, width or 1.0, seed)
     members = output.replace("members", fitted)
     weights = output.replace("weights", validate_and_weigh(members, split.train, delta))
@@ -44,10 +51,13 @@ def pac_bayes_ensemble_train(
     seed: int = SEED,
     size: int = ENSEMBLE_SIZE,
     delta: float = DELTA,
+    anchors: int = ANCHORS,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Train one ensemble, and return each member's loss and weight with the ensemble's bound and test loss."""
     output = Output(spark, output_dir)
-    weights, runs = train_ensembles(read_examples(spark, data_dir, output), output, [size], 1, seed, delta)
+    split = read_split(output, data_dir, seed, n_features)
+    weights, runs = train_ensembles(split, _base_width(split, seed, anchors), output, [size], 1, seed, delta)
     members = weights.join(runs.select(*ENSEMBLE, "test_loss"), ENSEMBLE)
     return members.select("member", "n_valid", "gamma", "loss", "rho", "lambda", "bound", "test_loss")
 
@@ -60,16 +70,54 @@ def ensemble_size_sweep(
     largest_size: int = ENSEMBLE_SIZE,
     repeats: int = 30,
     delta: float = DELTA,
+    anchors: int = ANCHORS,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """Measure test loss, bound and time for every ensemble size, and write and return a `summary` per size.
+    """Measure test loss, bound and time for every ensemble size, and write and return a `summary` per size."""
+    output = Output(spark, output_dir)
+    split, sizes = read_split(output, data_dir, seed, n_features), range(1, largest_size + 1)
+    _, runs = train_ensembles(split, _base_width(split, seed, anchors), output, sizes, repeats, seed, delta)
+    return output.replace("summary", _by_size(runs))
+
 
-    The split is that of `svm_model_selection` with the same seed, whose test loss and time are the yardstick.
+def ensemble_baseline_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    largest_size: int = ENSEMBLE_SIZE,
+    repeats: int = 30,
+    delta: float = DELTA,
+    anchors: int = ANCHORS,
+    n_features: int = N_FEATURES,
+) -> DataFrame:
+    """Set ensembles of every size beside the cross-validated SVM, on the same split and with the same base width.
+
+    Writes the tables of `train_ensembles` and of `svm_model_selection`, and their `comparison`, which is returned.
+    `excess_loss` is by how much an ensemble's mean test loss plus its standard deviation exceeds the SVM's loss.
     """
     output = Output(spark, output_dir)
-    sizes = range(1, largest_size + 1)
-    _, runs = train_ensembles(read_examples(spark, data_dir, output), output, sizes, repeats, seed, delta)
+    split = read_split(output, data_dir, seed, n_features)
+    width = _base_width(split, seed, anchors)
+    _, runs = train_ensembles(split, width, output, range(1, largest_size + 1), repeats, seed, delta)
+    chosen = GridSearch(seed).run(split, width, output).where("chosen")
+    summary = _by_size(runs)
+    comparison = summary.select(
+        "size",
+        "n_train",
+        F.lit(split.n_test).cast("bigint").alias("n_test"),
+        *summary.drop("size", "n_train").columns,
+        *(chosen.select(name).scalar().alias(name) for name in ("cost_exponent", "gamma_exponent")),
+        chosen.select("test_loss").scalar().alias("baseline_loss"),
+        output.table("timing", "seconds double").read().scalar().alias("baseline_seconds"),
+    )
+    excess = F.col("loss_upper") - F.col("baseline_loss")
+    return output.replace("comparison", comparison.withColumn("excess_loss", excess))
+
+
+def _by_size(runs: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("run", "test_loss", "bound", "seconds")))
-    summary = runs.groupBy("size", "n_train").agg(
+    return runs.groupBy("size", "n_train").agg(
         in_order["test_loss"].alias("losses"),
         in_order["bound"].alias("bounds"),
         in_order["seconds"].alias("seconds"),
@@ -77,4 +125,3 @@ def ensemble_size_sweep(
         mean_plus_deviation("bound").alias("bound_upper"),
         mean_plus_deviation("seconds").alias("seconds_upper"),
     )
-    return output.replace("summary", summary)

@@ -7,20 +7,40 @@ from tallyfold.functions.draws import SEED
 from tallyfold.functions.text import signed_label
 from tallyfold.learning.examples import N_FEATURES, POSITIVE_LABEL, split_examples
 from tallyfold.sources.inputs import read_input
-from tallyfold.sources.labelled_csv import read_labelled_csv
+from tallyfold.sources.labelled_csv import read_labelled_csv, read_unnumbered_csv
 from tallyfold.sources.tables import Output
 
-__all__ = ["ingest_csv_examples", "train_test_split"]
+__all__ = ["ingest_csv_examples", "load_csv_examples", "train_test_split"]
 
 
-def ingest_csv_examples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_examples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_features: int = N_FEATURES
+) -> DataFrame:
     """Load the headerless CSV files in `data_dir`, and return each record with whether it was accepted.
 
-    Accepted records replace the table `examples`. The others go to `rejected` with their text and fault.
+    A record begins with its id. Accepted records replace the table `examples`. The others go to `rejected` with
+    their text and fault.
     """
-    records = read_labelled_csv(spark, data_dir, N_FEATURES)
-    accepted, y = F.col("fault").isNull(), signed_label("label", POSITIVE_LABEL).alias("y")
-    stored = Output(spark, output_dir).replace_all(
+    return _store(read_labelled_csv(spark, data_dir, n_features), POSITIVE_LABEL, Output(spark, output_dir))
+
+
+def load_csv_examples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, positive_label: str = POSITIVE_LABEL
+) -> DataFrame:
+    """Load headerless CSV files whose records have no id, and however many features most of them have.
+
+    Records are numbered by their place in the files, so the same files always give the same ids. The tables are
+    those of `ingest_csv_examples`.
+    """
+    records, n_features = read_unnumbered_csv(spark, data_dir)
+    return _store(records, str(positive_label), Output(spark, output_dir)).select(
+        F.col("example_id").alias("record_id"), F.lit(n_features).alias("n_features"), "accepted", "features", "y"
+    )
+
+
+def _store(records: DataFrame, positive_label: str, output: Output) -> DataFrame:
+    accepted, y = F.col("fault").isNull(), signed_label("label", positive_label).alias("y")
+    stored = output.replace_all(
         {
             "examples": records.where(accepted).select("example_id", "features", y),
             "rejected": records.where(~accepted).select("example_id", "raw", "fault"),

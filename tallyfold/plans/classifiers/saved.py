@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.learning.examples import has_usable_features, read_examples
+from tallyfold.learning.examples import N_FEATURES, has_usable_features, read_examples
 from tallyfold.learning.pac_bayes import DELTA, bounds_by_size, weigh_members
 from tallyfold.learning.rbf import TIE_MARGIN, count_errors, score_examples, vote_sums
 from tallyfold.sources.inputs import read_input, read_saved_models
@@ -12,41 +12,49 @@ from tallyfold.workspace import stage
 __all__ = ["pac_bayes_bound", "pac_bayes_weights", "rbf_svm_score", "svm_zero_one_loss", "weighted_vote"]
 
 
-def rbf_svm_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def rbf_svm_score(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Every complete feature vector's score and its sign under every saved classifier, labelled or not."""
-    vectors = read_input(spark, data_dir, "radar_returns").where(has_usable_features()).drop("label")
+    vectors = read_input(spark, data_dir, "radar_returns").where(has_usable_features(n_features)).drop("label")
     scores = score_examples(vectors, read_saved_models(spark, data_dir, "svm"))
     return scores.withColumn("prediction", F.signum("score").cast("int"))
 
 
-def svm_zero_one_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_zero_one_loss(spark: SparkSession, data_dir: str, n_features: int = N_FEATURES) -> DataFrame:
     """Each saved classifier's share of errors on all labelled examples."""
-    errors = count_errors(read_examples(spark, data_dir), read_saved_models(spark, data_dir, "svm"))
+    examples = read_examples(spark, data_dir, n_features=n_features)
+    errors = count_errors(examples, read_saved_models(spark, data_dir, "svm"))
     return errors.drop("seconds").withColumn("loss", F.col("n_errors") / F.col("n_examples"))
 
 
-def _validation_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _validation_losses(spark: SparkSession, data_dir: str, n_features: int) -> DataFrame:
     """The saved classifiers were fitted on other data, so all examples validate them."""
-    return svm_zero_one_loss(spark, data_dir).select("model_name", "loss", F.col("n_examples").alias("n_valid"))
+    losses = svm_zero_one_loss(spark, data_dir, n_features)
+    return losses.select("model_name", "loss", F.col("n_examples").alias("n_valid"))
 
 
-def pac_bayes_weights(spark: SparkSession, data_dir: str, delta: float = DELTA) -> DataFrame:
+def pac_bayes_weights(
+    spark: SparkSession, data_dir: str, delta: float = DELTA, n_features: int = N_FEATURES
+) -> DataFrame:
     """The weights of the saved classifiers that minimise the PAC-Bayes bound."""
-    weights = weigh_members(_validation_losses(spark, data_dir), ["n_valid"], "model_name", delta)
+    weights = weigh_members(_validation_losses(spark, data_dir, n_features), ["n_valid"], "model_name", delta)
     return weights.select("model_name", "loss", "rho", "lambda", "converged")
 
 
-def pac_bayes_bound(spark: SparkSession, data_dir: str, delta: float = DELTA) -> DataFrame:
+def pac_bayes_bound(
+    spark: SparkSession, data_dir: str, delta: float = DELTA, n_features: int = N_FEATURES
+) -> DataFrame:
     """How the minimised bound and its KL term change as the saved classifiers join an ensemble in name order."""
-    return bounds_by_size(_validation_losses(spark, data_dir), "model_name", delta).drop("converged")
+    return bounds_by_size(_validation_losses(spark, data_dir, n_features), "model_name", delta).drop("converged")
 
 
-def weighted_vote(spark: SparkSession, data_dir: str, delta: float = DELTA) -> DataFrame:
+def weighted_vote(
+    spark: SparkSession, data_dir: str, delta: float = DELTA, n_features: int = N_FEATURES
+) -> DataFrame:
     """Each example's PAC-Bayes weighted vote beside the plain majority. A tie is 0 and counts as an error."""
-    weights = stage(pac_bayes_weights(spark, data_dir, delta))
+    weights = stage(pac_bayes_weights(spark, data_dir, delta, n_features))
     voters = read_saved_models(spark, data_dir, "svm").join(weights, "model_name")
     vote = F.when(F.abs("weighted") <= TIE_MARGIN, 0).otherwise(F.signum("weighted").cast("int"))
-    return vote_sums(read_examples(spark, data_dir), voters).select(
+    return vote_sums(read_examples(spark, data_dir, n_features=n_features), voters).select(
         "example_id",
         "y",
         vote.alias("vote"),

@@ -1,8 +1,13 @@
-"""Fits a single RBF SVM, with given settings or with those that cross-validation chooses."""
+"""Fits a single RBF SVM, with given settings or with those that cross-validation chooses.
+
+The kernel is approximated through `landmarks` rows, and the base width is estimated from `anchors` rows. The hinge is
+smoothed within `smoothing` of its corner. A fit that `max_passes` cut short is stored with `converged` false.
+"""
 
 import time
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.draws import SEED
 from tallyfold.learning.ensembles import GAMMA_EXPONENTS
-from tallyfold.learning.examples import read_examples, split_examples
-from tallyfold.learning.kernel_svm import LANDMARKS, SEARCH_TOLERANCE, KernelSvmTrainer, Setting
-from tallyfold.learning.neighbours import base_gamma
+from tallyfold.learning.examples import N_FEATURES, Split, read_split
+from tallyfold.learning.kernel_svm import LANDMARKS, MAX_PASSES, SEARCH_TOLERANCE, SMOOTHING, KernelSvmTrainer, Setting
+from tallyfold.learning.neighbours import ANCHORS, base_gamma
 from tallyfold.learning.rbf import RbfClassifier, count_errors, pack_classifiers, score_examples
 from tallyfold.results import result_columns, result_rows
 from tallyfold.sources.schemas import RBF_CLASSIFIER
@@ -24,11 +29,13 @@ __all__ = ["rbf_svm_fit", "svm_model_selection"]
 COST_EXPONENTS = (-3, -2, -1, 0, 1, 2, 3)
 _GRID = """cost_exponent int, gamma_exponent int, cost double, gamma double, n_train bigint, n_test bigint,
     cv_error double, chosen boolean, test_loss double"""
+_MODEL = f"model_name string, svm {RBF_CLASSIFIER}, converged boolean"
+_FOLD_FITS = "gamma double, cost double, fold int, error double, converged boolean"
 
 
-def _save_model(output: Output, name: str, classifier: RbfClassifier) -> DataFrame:
-    columns = [[name], pack_classifiers([classifier])]
-    return output.replace("model", result_columns(output.spark, columns, f"model_name string, svm {RBF_CLASSIFIER}"))
+def _save_model(output: Output, name: str, classifier: RbfClassifier, converged: bool) -> DataFrame:
+    columns = [[name], pack_classifiers([classifier]), [bool(converged)]]
+    return output.replace("model", result_columns(output.spark, columns, _MODEL)).drop("converged")
 
 
 def rbf_svm_fit(
@@ -39,36 +46,75 @@ def rbf_svm_fit(
     cost: float = 1.0,
     gamma: float | None = None,
     landmarks: int = LANDMARKS,
+    anchors: int = ANCHORS,
+    smoothing: float = SMOOTHING,
+    max_passes: int = MAX_PASSES,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Fit one classifier on the training rows, save it as `model`, and score all examples with the saved one.
 
     Without a `gamma`, the width comes from the distances between the classes among the training rows.
     """
     output = Output(spark, output_dir)
-    split = split_examples(read_examples(spark, data_dir, output), seed)
+    split = read_split(output, data_dir, seed, n_features)
     lowest, highest = split.train.agg(F.min("y"), F.max("y")).first()
     if lowest == highest:
-        classifier = RbfClassifier.constant(lowest or 1)
+        classifier, converged = RbfClassifier.constant(lowest or 1), True
     else:
-        setting = Setting(gamma or base_gamma(split.train, split.n_train, seed), cost)
-        with KernelSvmTrainer(split.train, split.n_train, [setting.gamma], seed, landmarks=landmarks) as trainer:
-            classifier = trainer.classifier(setting, trainer.fit([setting])[0])
-    scores = score_examples(split.rows, _save_model(output, "rbf_svm", classifier))
+        setting = Setting(gamma or base_gamma(split.train, split.n_train, seed, anchors), cost)
+        solver = {"landmarks": landmarks, "smoothing": smoothing, "max_passes": max_passes}
+        with KernelSvmTrainer(split.train, split.n_train, [setting.gamma], seed, **solver) as trainer:
+            (weights,), (converged,) = trainer.fit([setting])
+            classifier = trainer.classifier(setting, weights)
+    scores = score_examples(split.rows, _save_model(output, "rbf_svm", classifier, converged))
     return scores.drop("model_name").withColumn("prediction", F.when(F.col("score") > 0, 1).otherwise(-1))
 
 
-def cross_validate(
-    trainer: KernelSvmTrainer, candidates: Sequence[Setting], folds: int
-) -> tuple[np.ndarray, int, RbfClassifier]:
-    """Each candidate's mean error over the folds, the index of the best, and that one refitted on all rows."""
-    if folds < 2:
-        raise ValueError("cross-validation needs at least two folds")
-    settings = [candidate._replace(held_out=fold) for candidate in candidates for fold in range(folds)]
-    weights = trainer.fit(settings, tolerance=SEARCH_TOLERANCE)
-    errors = np.nanmean(trainer.held_out_losses(settings, weights).reshape(-1, folds), axis=1)
-    best = int(errors.argmin())
-    start = weights[best * folds : (best + 1) * folds].mean(axis=0, keepdims=True)
-    return errors, best, trainer.classifier(candidates[best], trainer.fit([candidates[best]], start)[0])
+class GridSearch(NamedTuple):
+    """Cross-validates every pair of a cost and a multiple of the base width, both given as powers of ten."""
+
+    seed: int
+    folds: int = 5
+    cost_exponents: Sequence[int] = COST_EXPONENTS
+    gamma_exponents: Sequence[int] = GAMMA_EXPONENTS
+    landmarks: int = LANDMARKS
+    smoothing: float = SMOOTHING
+    max_passes: int = MAX_PASSES
+
+    def run(self, split: Split, width: float | None, output: Output) -> DataFrame:
+        """Write `fold_fits`, the refitted `model`, the `timing` and the `grid`, which is empty without a width."""
+        if self.folds < 2:
+            raise ValueError("cross-validation needs at least two folds")
+        if width is None:
+            return output.replace("grid", result_rows(output.spark, [], _GRID))
+        cells = list(product(self.cost_exponents, self.gamma_exponents))
+        candidates = [Setting(gamma=width * 10.0**g, cost=10.0**c) for c, g in cells]
+        errors, best, model = self._choose(split, candidates, output)
+        tested = count_errors(split.test, model).first()
+        test_loss, sizes = tested.n_errors / tested.n_examples, (split.n_train, split.n_test)
+        grid = [
+            (*cell, own.cost, own.gamma, *sizes, error, i == best, test_loss if i == best else None)
+            for i, (cell, own, error) in enumerate(zip(cells, candidates, errors))
+        ]
+        return output.replace("grid", result_rows(output.spark, grid, _GRID))
+
+    def _choose(self, split: Split, candidates: list[Setting], output: Output) -> tuple[np.ndarray, int, DataFrame]:
+        """Each candidate's mean error over the folds, the index of the best, and that one refitted on all rows."""
+        gammas, started = sorted({candidate.gamma for candidate in candidates}), time.perf_counter()
+        settings = [candidate._replace(held_out=fold) for candidate in candidates for fold in range(self.folds)]
+        solver = self.seed, self.folds, self.landmarks, self.smoothing, self.max_passes
+        with KernelSvmTrainer(split.train, split.n_train, gammas, *solver) as trainer:
+            fits = trainer.fit(settings, tolerance=SEARCH_TOLERANCE)
+            losses = trainer.held_out_losses(settings, fits.weights)
+            errors = np.nanmean(losses.reshape(-1, self.folds), axis=1)
+            best = int(errors.argmin())
+            start = fits.weights.reshape(len(candidates), self.folds, -1)[best].mean(axis=0, keepdims=True)
+            (weights,), (converged,) = trainer.fit([candidates[best]], start)
+            classifier = trainer.classifier(candidates[best], weights)
+        timing = result_rows(output.spark, [(time.perf_counter() - started,)], "seconds double")
+        fold_fits = [(*setting, *outcome) for setting, *outcome in zip(settings, losses, fits.converged)]
+        output.replace_all({"timing": timing, "fold_fits": result_rows(output.spark, fold_fits, _FOLD_FITS)})
+        return errors, best, _save_model(output, "selected_svm", classifier, converged)
 
 
 def svm_model_selection(
@@ -80,30 +126,17 @@ def svm_model_selection(
     cost_exponents: Sequence[int] = COST_EXPONENTS,
     gamma_exponents: Sequence[int] = GAMMA_EXPONENTS,
     landmarks: int = LANDMARKS,
+    anchors: int = ANCHORS,
+    smoothing: float = SMOOTHING,
+    max_passes: int = MAX_PASSES,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Choose cost and width by cross-validated grid search, refit the best and measure it on the test rows.
 
-    Writes the chosen `model`, the `timing` of search and refit, and the `grid`, which is returned. The grid
-    is empty if the training rows lack a class.
+    Writes the chosen `model`, the error and convergence of all `fold_fits`, the `timing` of search and refit, and
+    the `grid`, which is returned. The grid is empty if the training rows lack a class.
     """
     output = Output(spark, output_dir)
-    split = split_examples(read_examples(spark, data_dir, output), seed)
-    width = base_gamma(split.train, split.n_train, seed)
-    if width is None:
-        return output.replace("grid", result_rows(spark, [], _GRID))
-
-    cells = list(product(cost_exponents, gamma_exponents))
-    candidates = [Setting(gamma=width * 10.0**g, cost=10.0**c) for c, g in cells]
-    gammas = sorted({candidate.gamma for candidate in candidates})
-    started = time.perf_counter()
-    with KernelSvmTrainer(split.train, split.n_train, gammas, seed, folds, landmarks) as trainer:
-        errors, best, classifier = cross_validate(trainer, candidates, folds)
-    output.replace("timing", result_rows(spark, [(time.perf_counter() - started,)], "seconds double"))
-
-    tested = count_errors(split.test, _save_model(output, "selected_svm", classifier)).first()
-    test_loss = tested.n_errors / tested.n_examples
-    grid = [
-        (*cell, own.cost, own.gamma, split.n_train, split.n_test, error, i == best, test_loss if i == best else None)
-        for i, (cell, own, error) in enumerate(zip(cells, candidates, errors))
-    ]
-    return output.replace("grid", result_rows(spark, grid, _GRID))
+    split = read_split(output, data_dir, seed, n_features)
+    search = GridSearch(seed, folds, cost_exponents, gamma_exponents, landmarks, smoothing, max_passes)
+    return search.run(split, base_gamma(split.train, split.n_train, seed, anchors), output)

@@ -1,27 +1,27 @@
-"""Reads labelled vectors from headerless CSV records: an id, the features V1 to Vn, then the label."""
+"""Reads labelled vectors from headerless CSV records: perhaps an id, the features V1 to Vn, then the label.
 
-from pyspark.sql import DataFrame, SparkSession
+Lines are read as text and then parsed, so that a rejected record keeps exactly what was delivered. An empty line
+is no record.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.functions.vectors import is_finite_vector
+from tallyfold.operators.groups import commonest
+from tallyfold.operators.joins import join_summary
+from tallyfold.workspace import stage
 
 _MALFORMED = "malformed"
 
 
-def read_labelled_csv(spark: SparkSession, path: str, n_features: int) -> DataFrame:
-    """One row per line, with `example_id`, `features`, `label`, the `raw` line and its `fault`, if any.
-
-    Lines are read as text and then parsed, so that a rejected record keeps exactly what was delivered.
-    """
+def _parsed(lines: DataFrame, n_features: int, leading_id: bool) -> DataFrame:
     features = [f"V{number}" for number in range(1, n_features + 1)]
-    label = f"V{n_features + 1}"
-    fields = ["example_id bigint", *(f"{name} double" for name in features), f"{label} string"]
+    fields = ["example_id bigint"] * leading_id + [*(f"{name} double" for name in features), "label string"]
     schema = ", ".join([*fields, f"{_MALFORMED} string"])
     record = F.from_csv("raw", schema, {"escape": '"', "columnNameOfCorruptRecord": _MALFORMED})
-
-    lines = spark.read.text(path).toDF("raw").where(F.col("raw") != "")
-    records = lines.select("raw", F.inline_outer(F.array(record))).select(
-        "example_id", F.array(*features).alias("features"), F.col(label).alias("label"), "raw", _MALFORMED
+    records = lines.select("*", F.inline_outer(F.array(record))).select(
+        "example_id", F.array(*features).cast("array<double>").alias("features"), "label", "raw", _MALFORMED
     )
     fault = (
         F.when(F.col(_MALFORMED).isNotNull() | F.col("example_id").isNull(), "malformed_record")
@@ -29,3 +29,27 @@ def read_labelled_csv(spark: SparkSession, path: str, n_features: int) -> DataFr
         .when(F.col("label").isNull() | (F.col("label") == ""), "no_label")
     )
     return records.withColumn("fault", fault).drop(_MALFORMED)
+
+
+def read_labelled_csv(spark: SparkSession, path: str, n_features: int) -> DataFrame:
+    """Records that begin with their id: `example_id`, `features`, `label`, the `raw` line and its `fault`, if any."""
+    return _parsed(spark.read.text(path).toDF("raw").where(F.col("raw") != ""), n_features, leading_id=True)
+
+
+def read_unnumbered_csv(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """The same for records without an id, with the number of features that most of them have (on a tie, the larger).
+
+    A record's id is its place, from 0, in the files taken by name, however Spark splits them.
+    """
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    lines = spark.read.text(path).where(F.col("value") != "")
+    lines = stage(lines.select(F.col("value").alias("raw"), *place, F.monotonically_increasing_id().alias("number")))
+
+    # This window holds one row for each block of a file.
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("number").alias("last"))
+    shift = F.sum("lines").over(Window.orderBy("file", "block")) - 1 - F.col("last")
+    placed = join_summary(lines, blocks.select("file", "block", shift.alias("shift")), ["file", "block"])
+    numbered = placed.select("raw", (F.col("number") + F.col("shift")).alias("example_id"))
+
+    n_features = commonest(lines, F.regexp_count(F.regexp_replace("raw", '"[^"]*"', ""), F.lit(","))) or 0
+    return _parsed(numbered, n_features, leading_id=False), n_features

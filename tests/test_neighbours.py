@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyfold.learning import neighbours
 from tallyfold.learning.cells import Sketcher, nearest_candidates
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.neighbours import OppositeClassSearch, base_gamma
@@ -46,15 +47,32 @@ def test_many_cells_and_a_third_of_the_rows_in_one_point(spark, medium_dir, tmp_
     assert [row[3] for row in tuples(search.nearest())] == pytest.approx(opposite_distances(features, y), abs=1e-9)
 
 
+def test_visiting_cells_in_rounds_saves_visits(spark, medium_dir, monkeypatch):
+    _, features, y = usable_examples(medium_dir)
+    visit, totals = OppositeClassSearch._visit, []
+
+    def counted(search, queries, visits, slack):
+        totals[-1] += queries.selectExpr(f"sum(least(size(cells), {visits}))").first()[0]
+        return visit(search, queries, visits, slack)
+
+    monkeypatch.setattr(OppositeClassSearch, "_visit", counted)
+    search = OppositeClassSearch(read_examples(spark, medium_dir), seed=1, cell_rows=20)
+    for first_visits in (neighbours._FIRST_VISITS, 10_000):
+        monkeypatch.setattr(neighbours, "_FIRST_VISITS", first_visits)
+        totals.append(0)
+        assert [row[3] for row in tuples(search.nearest())] == pytest.approx(opposite_distances(features, y), abs=1e-9)
+    assert totals[0] < totals[1]
+
+
 @pytest.mark.parametrize("shape", ["sample data", "plane"])
 def test_approximate_neighbours_are_real_and_mostly_near(spark, medium_dir, tmp_path, shape):
     _, features, y = usable_examples(medium_dir)
     if shape == "plane":
         features = np.random.default_rng(0).uniform(size=(len(y), 2)) @ np.eye(2, 34)
     found = tuples(nearest_opposite_class_approx(spark, write_examples(tmp_path, features, y)))
-    _, _, neighbours, distances = map(np.array, zip(*found))
-    assert (y[neighbours] == -y).all()
-    assert distances == pytest.approx(np.linalg.norm(features - features[neighbours], axis=1))
+    _, _, found_ids, distances = map(np.array, zip(*found))
+    assert (y[found_ids] == -y).all()
+    assert distances == pytest.approx(np.linalg.norm(features - features[found_ids], axis=1))
     assert np.mean(distances <= 1.2 * opposite_distances(features, y) + 1e-6) >= 0.9
 
 

@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from tallyfold.plans.classifiers.ensembles import pac_bayes_ensemble_train
 from tallyfold.plans.epidemic.reports import case_fatality_daily, global_totals_reconcile, negative_corrections
 from tallyfold.plans.epidemic.vaccination import vaccination_rate_view
+from tallyfold.plans.housing.cleaning import housing_clean
 from tallyfold.plans.housing.inspection import parcel_lookup
 from tallyfold.plans.prices.dips import dip_sliding_windows
 from tallyfold.plans.prices.polls import check_responses, good_responses, price_request_windows, response_ticks
@@ -14,6 +16,7 @@ from tallyfold.plans.solvers.logistic import logistic_gradient
 from tallyfold.plans.solvers.traces import run_time_summary
 from tallyfold.plans.staff.salaries import top_earners_ranked
 from tallyfold.sources.inputs import read_input
+from tallyfold.workspace import session_setting
 
 
 def plan_of(result: DataFrame) -> str:
@@ -65,3 +68,20 @@ def test_group_maxima_are_joined_back_without_a_window_or_a_shuffle_of_the_rows(
 def test_a_summary_beyond_the_broadcast_limit_is_joined_with_salt(spark, small_dir):
     plan = plan_of(top_earners_ranked(spark, small_dir))
     assert "SortMergeJoin LeftSemi" in plan and "_salt" in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "most"), [(housing_clean, "housing", 3), (pac_bayes_ensemble_train, "radar_returns", 2)]
+)
+def test_an_input_is_scanned_only_a_few_times(spark, small_dir, job, table, most):
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    earlier = store.executionsList()
+    last = earlier.last().executionId() if earlier.nonEmpty() else -1
+    # An adaptive plan would be described twice, as it began and as it ended.
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        job(spark, small_dir).count()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = map(store.execution, range(last + 1, store.executionsList().last().executionId() + 1))
+    plans = [execution.get().physicalPlanDescription() for execution in executions if execution.nonEmpty()]
+    assert 0 < sum(len(re.findall(rf"Location: .*/{table}\.parquet", plan)) for plan in plans) <= most

@@ -10,8 +10,9 @@ from tallyfold.learning.kernel_svm import KernelSvmTrainer, Setting
 from tallyfold.learning.lbfgs import minimise_together
 from tallyfold.learning.rbf import Points, RbfClassifier, pack_classifiers, unpack_classifiers
 from tallyfold.learning.small_svm import fit_small_svms
-from tallyfold.plans.classifiers.preparation import ingest_csv_examples, train_test_split
+from tallyfold.plans.classifiers.preparation import ingest_csv_examples, load_csv_examples, train_test_split
 from tallyfold.plans.classifiers.selection import rbf_svm_fit, svm_model_selection
+from tallyfold.workspace import session_setting
 from tests.brute_force import read_rows, svm_scores, usable_examples
 from tests.support import assert_share, grouped, records, stored, tuples, write_examples, write_input
 
@@ -26,6 +27,21 @@ def test_csv_examples_are_loaded_exactly(spark, tmp_path):
     assert [row["fault"] for row in stored(spark, tmp_path, "rejected")] == ["no_label"]
 
 
+def test_csv_without_ids_is_numbered_by_place_however_it_is_split(spark, tmp_path):
+    # The last three records are broken on purpose, made up for this test.
+    lines = [f"{number},0.5,yes" for number in (0, 0, *range(300))] + ['1,2,"no, never"', "1,yes", "x,2,yes", "1,2,"]
+    (tmp_path / "csv").mkdir()
+    for name, part in (("a", lines[:100]), ("b", lines[100:])):
+        (tmp_path / "csv" / f"{name}.csv").write_text("\n\n".join(part))
+    expected = [(2, True, [float(number), 0.5], 1) for number in (0, 0, *range(300))]
+    expected += [(2, True, [1.0, 2.0], -1), *[(2, False, None, None)] * 3]
+    for block_bytes in ("128m", "500"):
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", block_bytes):
+            loaded = load_csv_examples(spark, str(tmp_path / "csv"), tmp_path, "yes")
+        assert tuples(loaded) == [(record_id, *record) for record_id, record in enumerate(expected)]
+    assert {row["raw"] for row in stored(spark, tmp_path, "rejected")} == set(lines[-3:])
+
+
 def test_the_split_is_exact_fair_and_blind_to_layout(spark, medium_dir, tmp_path):
     sides = tuples(train_test_split(spark, medium_dir, tmp_path))
     flags = [row[3] for row in sides]
@@ -91,8 +107,9 @@ def test_problems_of_unequal_difficulty_are_minimised_together():
         offsets = points - minimisers[active]
         return 1 + (curvatures[active] * offsets**2).sum(axis=1) / 2, curvatures[active] * offsets
 
-    found = minimise_together(objective, np.zeros((3, 8)), np.ones((3, 8)), tolerance=1e-14, max_passes=200)
-    assert found == pytest.approx(minimisers, abs=1e-4)
+    assert not minimise_together(objective, np.zeros((3, 8)), np.ones((3, 8)), tolerance=1e-14, max_passes=3)[1].any()
+    found, solved = minimise_together(objective, np.zeros((3, 8)), np.ones((3, 8)), tolerance=1e-14, max_passes=200)
+    assert found == pytest.approx(minimisers, abs=1e-4) and solved.all()
 
 
 def test_the_distributed_fit_agrees_with_the_exact_solver(spark, medium_dir, tmp_path):
@@ -100,7 +117,7 @@ def test_the_distributed_fit_agrees_with_the_exact_solver(spark, medium_dir, tmp
     (exact,) = fit_small_svms(features[None, :600], y[None, :600], np.array([0.2]), 1.0)
     train, setting = read_examples(spark, write_examples(tmp_path, features[:600], y[:600])), Setting(0.2, 1.0)
     with KernelSvmTrainer(train, 600, [0.2], seed=1) as trainer:
-        approximate = trainer.classifier(setting, trainer.fit([setting])[0])
+        approximate = trainer.classifier(setting, trainer.fit([setting]).weights[0])
     unseen = Points(features[600:])
     assert np.mean(approximate.predictions(unseen) == exact.predictions(unseen)) > 0.97
 
@@ -110,7 +127,7 @@ def test_one_fit_generalises_and_never_sees_the_held_out_rows(spark, medium_dir,
     scored = tuples(rbf_svm_fit(spark, write_examples(tmp_path / "a", features, y), tmp_path / "a"))
     _, _, is_train, scores, predictions = map(np.array, zip(*scored))
     (model,) = stored(spark, tmp_path / "a", "model")
-    assert scores == pytest.approx(svm_scores(model["svm"], features), abs=1e-9)
+    assert model["converged"] and scores == pytest.approx(svm_scores(model["svm"], features), abs=1e-9)
     assert len(set(zip(map(tuple, features), scores))) == len(set(map(tuple, features))) < len(y)
     assert np.mean((predictions != y)[~is_train]) < np.mean(y < 0) / 3
 
@@ -131,6 +148,12 @@ def test_the_grid_search_chooses_its_best_cell(spark, medium_dir, tmp_path):
     assert stored(spark, tmp_path, "timing")[0]["seconds"] > 0
 
 
+def test_a_fit_that_is_cut_short_says_so(spark, small_dir, tmp_path):
+    svm_model_selection(spark, small_dir, tmp_path, cost_exponents=[1], gamma_exponents=[0], max_passes=3)
+    fits = stored(spark, tmp_path, "model") + stored(spark, tmp_path, "fold_fits")
+    assert [fit["converged"] for fit in fits] == [False] * 6
+
+
 def test_folds_are_really_held_out_and_equal_seeds_agree(spark, tmp_path):
     draws = np.random.default_rng(0)
     noise = write_examples(tmp_path, draws.uniform(-1, 1, (300, 34)), draws.choice([-1, 1], 300))
