@@ -46,9 +46,9 @@ def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command line."""
-    jobs = all_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the command line, by default for `all_jobs`."""
+    jobs = jobs or all_jobs()
     parser = _parser(list(jobs))
     options = parser.parse_args(arguments)
     if options.command == "list":
