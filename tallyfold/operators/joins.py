@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.operators.sizing import fits_broadcast, group_across_tasks, spread, task_count
+from tallyfold.operators.sizing import estimated_bytes, fits_broadcast, group_across_tasks, spread, task_count
 from tallyfold.operators.skew import HotKeys, cut_into_tiles, hot_key_rows
 from tallyfold.results import arrow_schema
 from tallyfold.workspace import stage
 
 _TILE_ROWS = 4_000
-# Bounds the broadcast filter of `join_few` to this many words of 64 bits.
-_FILTER_WORDS = 2**22
+# The filter of `join_few` has one 64-bit word for so many bytes of the stored table, up to a fixed number.
+_BYTES_PER_FILTER_WORD, _FILTER_WORDS = 32, 2**21
 
 
 def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,7 +65,8 @@ def likely_among(rows: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame,
     The test is a Bloom filter of bounded size. More keys than it can tell apart only let more rows through.
     """
     hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
-    word = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS)).alias("_word")
+    size = min(_FILTER_WORDS, 1 + estimated_bytes(few) // _BYTES_PER_FILTER_WORD)
+    word = F.pmod(F.shiftright(hashed, 12), F.lit(size)).alias("_word")
     places = (F.shiftright(hashed, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
     first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     own_bits = first.bitwiseOR(second)
