@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_lists, to_matrix
-from tallyfold.functions.draws import distinct_indexes, random_index, uniform
+from tallyfold.functions.draws import distinct_indexes, hashed_longs, random_index, uniform
 from tallyfold.functions.numeric import floor_div, percent, round_half_away, softplus, whole_percent
 from tallyfold.functions.prices import dip_pct, is_dip
 from tallyfold.functions.text import last_pieces, parse_count, recode, signed_label, split_at_first
@@ -130,3 +130,9 @@ def test_arrays_survive_the_trip_through_arrow():
     cube = np.arange(24.0).reshape(4, 3, 2)
     assert to_lists(cube).to_pylist() == cube.tolist()
     assert (to_matrix(to_lists(cube[:, :, 0])[1:3]) == cube[1:3, :, 0]).all()
+
+
+def test_tasks_repeat_the_hashes_of_a_plan(spark):
+    values = [0, 1, -1, 2**63 - 1, -(2**63)]
+    hashes = (F.xxhash64(F.lit(7).cast("bigint"), F.lit(value).cast("bigint")) for value in values)
+    assert list(spark.range(1).select(*hashes).first()) == hashed_longs(7, values).tolist()
