@@ -10,7 +10,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tallyfold.llm.arrays import distinct, equal_runs, mix, offsets, owners, ranges, sums, window_hashes
+from tallyfold.llm.arrays import distinct, equal_runs, mix, offsets, ranges, sums, window_hashes
 from tallyfold.llm.texts import plain_words
 
 _BUCKET_BITS = 20

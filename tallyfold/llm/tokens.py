@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tallyfold.llm.arrays import distinct, offsets, ranges
 from tallyfold.llm.corpus import Shared
-from tallyfold.llm.texts import SPACE, Texts, Words, hash_spans
+from tallyfold.llm.texts import SPACE, Texts, Words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _CACHE_SLOTS, _CACHE_IDS = 2**22, 2**24

@@ -9,7 +9,7 @@ from tallyfold.llm.arrays import KeySet, covered, mix, window_hashes, window_min
 from tallyfold.llm.corpus import Corpus
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts, plain_words
-from tallyfold.workspace import completed_writes
+from tallyfold.workspace import list_names
 from tests.llm.support import by_id, documents, odd_rows, words_of
 
 TEXTS = st.lists(st.none() | st.text("ab \n\t\x00é語", max_size=40), max_size=6)
@@ -67,6 +67,6 @@ def test_staging_removes_only_what_is_not_kept(spark):
         passing = staging.write(spark.range(5))
         kept = staging.write(passing, keep=True)
         folder = passing.inputFiles()[0].rsplit("/", 2)[0]
-        assert completed_writes(spark, folder)
-    assert not completed_writes(spark, folder)
+        assert list_names(spark, folder)
+    assert not list_names(spark, folder)
     assert kept.count() == 5
