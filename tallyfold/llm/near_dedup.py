@@ -24,7 +24,7 @@ from tallyfold.llm.corpus import Corpus, Shared, one_row_per_id, record_batch, t
 from tallyfold.llm.minhash import CirculantMinHash, first_linked, shingle_sets
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts
-from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.joins import join_few, join_lookup, likely_among
 from tallyfold.operators.sizing import group_across_tasks
 from tallyfold.results import arrow_schema
 
@@ -104,7 +104,8 @@ class _Search:
     def with_hosts(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is shared, each with the first document that has the key."""
         hosts = rows.groupBy(key).agg(F.min("doc_id").alias("host"), F.count("*").alias("count"))
-        return join_lookup(rows, self.staging.write(hosts.where("count > 1").drop("count")), [key])
+        hosts = self.staging.write(hosts.where("count > 1").drop("count"))
+        return join_lookup(likely_among(rows, hosts, key)[0], hosts, [key])
 
     def components(self, members: DataFrame) -> DataFrame:
         """The components that the gatherings (host, doc_id, size) give."""
@@ -151,7 +152,7 @@ class _Search:
                 repeated = (np.repeat(column, sizes) for column in (to_vector(batch["doc_id"]), sizes))
                 yield record_batch([np.concatenate(sets).view(np.int64), *repeated], fields)
 
-        shingles = self.corpus.rows.join(members, "doc_id", "left_semi").mapInArrow(listed, schema)
+        shingles = join_few(self.corpus.rows, members, "doc_id", "left_semi").mapInArrow(listed, schema)
         holders = shingles.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles")
         )
@@ -172,5 +173,5 @@ class _Search:
 
         members = self.staging.write(members.select("doc_id", "size", F.xxhash64(*tile).alias("tile")))
         calls = 1 + (members.agg(F.sum("size")).first()[0] or 0) // 2**20
-        texts = members.join(self.corpus.rows, "doc_id").withColumn("call", F.pmod("tile", F.lit(calls)))
+        texts = join_few(self.corpus.rows, members, "doc_id").withColumn("call", F.pmod("tile", F.lit(calls)))
         return group_across_tasks(texts, "call", number=F.col("call")).applyInArrow(compare, _LINKS)
