@@ -15,7 +15,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import one_chunk, split_into_lists, to_vector
@@ -24,7 +24,7 @@ from tallyfold.llm.corpus import Columns, Corpus, Shared, in_blocks, record_batc
 from tallyfold.llm.parcels import Inbox, Layout, Parcel, bucket_of, receive, relay, send
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts
-from tallyfold.operators.joins import join_lookup
+from tallyfold.operators.joins import join_few, join_lookup
 from tallyfold.operators.sizing import group_across_tasks
 from tallyfold.operators.skew import hot_key_rows
 from tallyfold.results import arrow_schema
@@ -96,7 +96,7 @@ def with_repeated_spans(documents: DataFrame, method: Method, home_bytes: int) -
         whole = corpus.rows.withColumn("start", F.lit(0))
         spans = search.spans(whole, corpus.n_bytes, method.anchor, home_bytes)
         listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        return corpus.rows.join(staging.write(listed, keep=True), "doc_id", "left")
+        return join_few(corpus.rows, staging.write(listed, keep=True), "doc_id", "left")
 
 
 def _anchors_of(batch: pa.RecordBatch, method: Method, anchor: int) -> Columns:
@@ -126,6 +126,23 @@ def _join_runs(inbox: Inbox) -> list:
     return [doc_ids[firsts[documents]], lists]
 
 
+def _excerpts(parts: DataFrame, regions: DataFrame) -> DataFrame:
+    """What each part of a document holds of each of that document's regions, with a digest of its text and home."""
+    held = parts.select("doc_id", F.col("start").alias("origin"), F.col("text").cast("binary").alias("bytes"))
+    origin, limit = F.col("origin"), F.col("limit")
+
+    def excerpt(region: Column) -> Column:
+        start, end = F.greatest(region.start, origin), F.least(region.end, limit)
+        text = F.substring("bytes", (start - origin + 1).cast("int"), (end - start).cast("int"))
+        return F.struct(start.alias("start"), end.alias("end"), region.home.alias("home"), text.alias("text"))
+
+    touched = F.filter("regions", lambda region: (region.start < limit) & (region.end > origin))
+    joined = join_few(held.withColumn("limit", origin + F.length("bytes")), regions, "doc_id")
+    excerpts = joined.select("doc_id", F.inline(F.transform(touched, excerpt)))
+    with_home = F.concat(F.col("home").cast("string").cast("binary"), F.lit(b":"), "text")
+    return excerpts.withColumn("digest", F.unhex(F.substring(F.sha2(with_home, 256), 1, 32)))
+
+
 @dataclass(frozen=True)
 class _Search:
     corpus: Corpus
@@ -134,7 +151,7 @@ class _Search:
 
     def spans(self, parts: DataFrame, size: int, anchor: int, home_bytes: int | None) -> DataFrame:
         """The repeated spans (doc_id, start, end) among parts of documents (doc_id, start, text) of `size` bytes."""
-        excerpts = self.staging.write(self._excerpts(self.staging.write(self._regions(parts, size, anchor))))
+        excerpts = self.staging.write(_excerpts(parts, self.staging.write(self._regions(parts, size, anchor))))
         holders = excerpts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         copied = self.staging.write(holders.where("first < last").drop("last"))
         is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
@@ -208,13 +225,6 @@ class _Search:
         schema = "doc_id long, regions array<struct<start: long, end: long, home: long>>"
         return receive(_join_runs, schema, relay(find_homes, send(parts, post)))
 
-    def _excerpts(self, regions: DataFrame) -> DataFrame:
-        texts = self.corpus.rows.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(regions, "doc_id")
-        cut = "transform(regions, r -> struct(r.start, r.end, r.home, substr(bytes, r.start + 1, r.end - r.start)))"
-        excerpts = texts.select("doc_id", F.inline(F.expr(cut))).toDF("doc_id", "start", "end", "home", "text")
-        with_home = F.concat(F.concat(F.col("home").cast("string"), F.lit(":")).cast("binary"), "text")
-        return excerpts.withColumn("digest", F.unhex(F.substring(F.sha2(with_home, 256), 1, 32)))
-
     def _compare(self, excerpts: DataFrame, size: int) -> DataFrame:
         """Run the method over each home that has excerpts of several documents. Small homes share a call."""
         method, schema = self.method, "doc_id long, start long, end long"
