@@ -258,6 +258,7 @@ def fit_language_model(
 
         weighed = step(sampler.weigh_words, _VOCABULARY.among(parent), _USES.among(counted))
         staging.release(parent)
+        staging.release_partitions(counted, "kind", _USES.kind, _SEATING.kind, _FURTHER_TABLES.kind)
         pairs = relay(sampler.weigh_pairs, _PAIRS.among(counted), _SEATING.among(seated), _FACTORS.among(weighed))
         pairs = WeightTable(_PAIR_WEIGHTS, staging.write(pairs, "kind", keep=True), sampler.buckets)
         words = staging.write(weighed.where(F.col("kind") != _FACTORS.kind), "kind", keep=True)

@@ -44,3 +44,9 @@ class Staging:
             if id(table) in released:
                 folder.remove()
         self._folders = [entry for entry in self._folders if id(entry[0]) not in released]
+
+    def release_partitions(self, table: DataFrame, column: str, *values: str) -> None:
+        """Remove the partitions of such a table that nothing will read again."""
+        (folder,) = (folder for written, folder in self._folders if written is table)
+        for value in values:
+            folder.remove(f"rows/{column}={value}")
