@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrow import to_vector
 from tallyfold.llm.arrays import GOLDEN, distinct, sums
 from tallyfold.llm.corpus import Columns, Corpus, in_blocks, text_slices
-from tallyfold.llm.parcels import Inbox, Layout, Parcel, bucket_of, relay, send, tallies
+from tallyfold.llm.parcels import Inbox, Layout, Parcels, bucket_of, relay, send, tallies
 from tallyfold.llm.seating import Prior
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts
@@ -123,14 +123,14 @@ class _Sampler:
         """The sum of the parent's weights."""
         return self.parent_prior.strength + self.parent_customers
 
-    def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+    def count_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Parcels]:
         """Count the pairs of a partition, block by block."""
         for pairs, words in in_blocks((_tokens(batch)[:2] for batch in text_slices(batches)), BLOCK_FEATURES):
             examples, numbers = distinct(pairs)
             pairs = pairs[examples]
-            yield from _COUNTS.scatter(bucket_of(pairs, self.buckets), pairs, words[examples], np.bincount(numbers))
+            yield _COUNTS.scatter(bucket_of(pairs, self.buckets), pairs, words[examples], np.bincount(numbers))
 
-    def gather_pairs(self, inbox: Inbox) -> Iterator[Parcel]:
+    def gather_pairs(self, inbox: Inbox) -> Iterator[Parcels]:
         """Add up a bucket's pairs, and seat the customers of each at one table."""
         pairs, dishes, counts = inbox.read(_COUNTS)
         examples, numbers = distinct(pairs)
@@ -140,40 +140,40 @@ class _Sampler:
         words, context, dish = _with_word_list(contexts, dishes)
         yield _PAIRS.parcel(inbox.bucket, words, context, dish, counts, tally=counts.sum())
         uses = sums(dish, counts, len(words)), *(np.bincount(role, minlength=len(words)) for role in (context, dish))
-        yield from _USES.scatter(bucket_of(words, self.buckets), words, *uses, sender=inbox.bucket)
+        yield _USES.scatter(bucket_of(words, self.buckets), words, *uses, sender=inbox.bucket)
 
         words, context, dish = _with_word_list(contexts[repeated], dishes[repeated])
         yield _SEATING.parcel(inbox.bucket, words, context, dish, counts[repeated], 0 * dish, tally=len(pairs))
-        yield from self._report(inbox, words, context, dish, 0 * dish)
+        yield self._report(inbox, words, context, dish, 0 * dish)
 
-    def _report(self, inbox: Inbox, words, context, dish, further: np.ndarray) -> Iterator[Parcel]:
+    def _report(self, inbox: Inbox, words, context, dish, further: np.ndarray) -> Parcels:
         totals = (sums(role, further, len(words)) for role in (context, dish))
         return _FURTHER_TABLES.scatter(bucket_of(words, self.buckets), words, *totals, sender=inbox.bucket)
 
-    def gather_words(self, inbox: Inbox) -> Iterator[Parcel]:
+    def gather_words(self, inbox: Inbox) -> Iterator[Parcels]:
         """Add up a bucket's words, and seat the parent's customers of each at one table."""
         words, *uses = inbox.read(_USES)
         examples, numbers = distinct(words)
         words, (counts, as_context, as_dish) = words[examples], (sums(numbers, use, 0) for use in uses)
         yield _VOCABULARY.parcel(inbox.bucket, words, counts, as_context, as_dish, 0 * counts, 0 * counts, tally=len(words))
-        yield from self._draw_rates(inbox, words, as_context, as_dish, self._random(1, inbox.bucket))
+        yield self._draw_rates(inbox, words, as_context, as_dish, self._random(1, inbox.bucket))
 
-    def _draw_rates(self, inbox: Inbox, words, tables, parent_weights, random: np.random.Generator) -> Iterator[Parcel]:
+    def _draw_rates(self, inbox: Inbox, words, tables, parent_weights, random: np.random.Generator) -> Parcels:
         """Draw each restaurant's auxiliary variable, and each dish's probability around the parent's prediction."""
         asked = np.searchsorted(words, inbox.read(_FURTHER_TABLES)[0])
         factors = self.context_prior.draw_openness(tables, random), random.gamma(parent_weights) / self.parent_total()
         return inbox.answer(_FURTHER_TABLES, _FACTORS, *(factor[asked] for factor in factors))
 
-    def seat_contexts(self, inbox: Inbox) -> Iterator[Parcel]:
+    def seat_contexts(self, inbox: Inbox) -> Iterator[Parcels]:
         """Draw the tables of a bucket's repeated pairs."""
         (words, context, dish, counts, sampled), (openness, probability) = inbox.read(_SEATING), inbox.read(_FACTORS)
         rates = openness[context].astype(float) * probability[dish]
         tables = self.context_prior.draw_tables(counts, rates, self._random(2, inbox.bucket))
         sampled += tables * (self.sweep > self.burn_in)
         yield _SEATING.parcel(inbox.bucket, words, context, dish, counts, sampled, tally=(tables - 1).sum())
-        yield from self._report(inbox, words, context, dish, tables - 1)
+        yield self._report(inbox, words, context, dish, tables - 1)
 
-    def seat_parent(self, inbox: Inbox) -> Iterator[Parcel]:
+    def seat_parent(self, inbox: Inbox) -> Iterator[Parcels]:
         """Draw the parent's tables for a bucket's words."""
         words, counts, as_context, as_dish, sampled_tables, sampled_probability = inbox.read(_VOCABULARY)
         reported, *further = inbox.read(_FURTHER_TABLES)
@@ -187,9 +187,9 @@ class _Sampler:
             sampled_probability += weights / self.parent_total()
         columns = words, counts, as_context, as_dish, sampled_tables, sampled_probability
         yield _VOCABULARY.parcel(inbox.bucket, *columns, tally=parent_tables.sum())
-        yield from self._draw_rates(inbox, words, tables, weights + self.unseated_weight(), random)
+        yield self._draw_rates(inbox, words, tables, weights + self.unseated_weight(), random)
 
-    def weigh_words(self, inbox: Inbox) -> Iterator[Parcel]:
+    def weigh_words(self, inbox: Inbox) -> Iterator[Parcels]:
         """Average the samples: a word's probability in the parent, and the share that it hands on as a context."""
         words, counts, _, _, sampled_tables, sampled_probability = inbox.read(_VOCABULARY)
         handed_on = self.context_prior.parent_weight(sampled_tables / self.samples)
@@ -198,9 +198,9 @@ class _Sampler:
         unigram = np.log10(2 * counts + 1)
         yield from _WORD_WEIGHTS.parcels(inbox.bucket, words, counts / self.n_tokens, counts > 0, unigram, weight)
         asked = np.searchsorted(words, inbox.read(_USES)[0])
-        yield from inbox.answer(_USES, _FACTORS, handed_on[asked], probability[asked])
+        yield inbox.answer(_USES, _FACTORS, handed_on[asked], probability[asked])
 
-    def weigh_pairs(self, inbox: Inbox) -> Iterator[Parcel]:
+    def weigh_pairs(self, inbox: Inbox) -> Iterator[Parcels]:
         """Average the samples: by how much a pair's own tables raise its probability over the parent's part."""
         (words, context, dish, counts), (handed_on, probability) = inbox.read(_PAIRS), inbox.read(_FACTORS)
         tables = np.ones(len(counts))

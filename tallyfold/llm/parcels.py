@@ -3,36 +3,33 @@
 A Spark row for each token or anchor would take several times the size of the text. A task instead makes one row,
 a parcel, for each bucket that it has records for. Spark shuffles and groups the parcels. Where a record goes
 depends on the record alone, so a task that is run again delivers the same records to the same buckets.
+
+With very many buckets, parcels hold too few records to compress. They are then made and read without a loop over
+them, so that a record never costs much more than a Spark row of its own would.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.arrays import equal_runs
+from tallyfold.functions.arrow import one_chunk, to_vector
+from tallyfold.llm.arrays import equal_runs, offsets, ranges
 from tallyfold.llm.corpus import record_batch
-from tallyfold.operators.sizing import group_across_tasks
+from tallyfold.llm.texts import to_binary
+from tallyfold.operators.sizing import group_across_tasks, prepare_for_short_tasks
 from tallyfold.results import arrow_schema
 
-_PARCELS = "bucket long, sender long, tally long, payload binary, kind string"
-_PARCELS_PER_BATCH = 64
-
+# `sender` is the bucket to answer, `tally` a number that `tallies` adds up, and `packed` says if it is compressed.
+_PARCELS = "bucket long, sender long, tally long, records long, packed boolean, payload binary, kind string"
+_LEAST_PACKED_RECORDS = 64
 
-class Parcel(NamedTuple):
-    """Records for one bucket. `sender` is the bucket to answer, and `tally` a number that `tallies` adds up."""
-
-    bucket: int
-    sender: int
-    tally: int
-    payload: bytes
-    kind: str
+Parcels = pa.RecordBatch
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -40,46 +37,79 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
 
+def _used_bytes(column: np.ndarray) -> int:
+    return (int(column.view(f"u{column.itemsize}").max(initial=1)).bit_length() + 7) // 8
+
+
+def _planes(column: np.ndarray) -> np.ndarray:
+    """A view of the lowest byte of every value, then of the next, and so on."""
+    return column.view(np.uint8).reshape(-1, column.itemsize).T
+
+
 class Layout:
     """One kind of parcel: the types of its columns.
 
-    A first column of integers is stored as differences, and all are stored byte by byte, so that sorted keys and
-    small numbers take little room.
+    A first column of integers is stored as differences, and all are stored byte by byte without their leading
+    zeros, so that sorted keys and small numbers take little room.
     """
 
     def __init__(self, kind: str, **types: type):
-        self.kind, self._types = kind, [np.dtype(kind) for kind in types.values()]
-        self._keyed = self._types[0].kind in "iu"
+        self.kind, self._record = kind, np.dtype(list(types.items()))
+        self._keyed = self._record[0].kind in "iu"
 
-    def parcel(self, bucket: int, *columns: np.ndarray, sender: int = 0, tally: int = 0) -> Parcel:
-        """Pack columns, which may differ in length."""
-        typed = [np.ascontiguousarray(column, kind) for column, kind in zip(columns, self._types, strict=True)]
-        if self._keyed:
-            typed[0] = np.concatenate((typed[0][:1], typed[0][1:] - typed[0][:-1]))
-        planes = b"".join(column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes() for column in typed)
-        lengths = np.array([len(column) for column in typed], "<u4").tobytes()
-        return Parcel(bucket, sender, int(tally), lengths + pa.compress(planes, "zstd", asbytes=True), self.kind)
+    def parcel(self, bucket: int, *columns: np.ndarray, tally: int = 0) -> Parcels:
+        """One parcel of columns, which may differ in length."""
+        return self._parcels([bucket], [len(columns[0])], pa.array([self._pack(columns)]), True, tally=tally)
 
-    def scatter(self, buckets: np.ndarray, *columns: np.ndarray, sender: int = 0) -> Iterator[Parcel]:
-        """Pack each record for its bucket, keeping their order."""
+    def scatter(self, buckets: np.ndarray, *columns: np.ndarray, sender: int = 0) -> Parcels:
+        """One parcel for each bucket that has records, which keep their order."""
         if (buckets[1:] < buckets[:-1]).any():
             order = np.argsort(buckets, kind="stable")
             buckets, columns = buckets[order], [column[order] for column in columns]
-        for first, size in zip(*equal_runs(buckets)):
-            yield self.parcel(int(buckets[first]), *(column[first : first + size] for column in columns), sender=sender)
+        firsts, sizes = equal_runs(buckets)
+        packed = len(buckets) >= _LEAST_PACKED_RECORDS * len(firsts)
+        if packed:
+            parts = ([column[first:end] for column in columns] for first, end in zip(firsts, firsts + sizes))
+            payloads = pa.array(map(self._pack, parts))
+        else:
+            records = np.asarray(np.rec.fromarrays(columns, self._record))
+            payloads = to_binary(records.view(np.uint8), offsets(sizes) * self._record.itemsize)
+        return self._parcels(buckets[firsts], sizes, payloads, packed, sender)
+
+    def _parcels(self, buckets, records, payloads: pa.Array, packed: bool, sender: int = 0, tally: int = 0) -> Parcels:
+        numbers = {"bucket": buckets, "sender": sender, "tally": tally, "records": records}
+        columns = {name: np.full(len(payloads), values, np.int64) for name, values in numbers.items()}
+        contents = {"packed": pa.repeat(packed, len(payloads)), "payload": payloads.cast(pa.binary())}
+        return pa.record_batch({**columns, **contents, "kind": pa.repeat(self.kind, len(payloads))})
+
+    def _pack(self, columns: Sequence[np.ndarray]) -> bytes:
+        typed = [np.ascontiguousarray(column, self._record[place]) for place, column in enumerate(columns)]
+        if self._keyed:
+            typed[0] = np.concatenate((typed[0][:1], typed[0][1:] - typed[0][:-1]))
+        shapes = [(len(column), _used_bytes(column)) for column in typed]
+        planes = np.concatenate([plane for column, (_, used) in zip(typed, shapes) for plane in _planes(column)[:used]])
+        return np.array(shapes, "<u4").tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
-    def unpack(self, payloads: Sequence[bytes]) -> list[np.ndarray]:
+    def unpack(self, parcels: pa.Table) -> list[np.ndarray]:
         """The columns of these parcels, one after another."""
-        width = len(self._types)
-        lengths = np.array([np.frombuffer(payload, "<u4", width) for payload in payloads], np.int64).reshape(-1, width)
-        sizes = np.array([kind.itemsize for kind in self._types])
-        columns = [np.empty(total, kind) for total, kind in zip(lengths.sum(axis=0), self._types)]
-        for payload, counts, ends in zip(payloads, lengths, lengths.cumsum(axis=0)):
-            data = np.frombuffer(pa.decompress(payload[4 * width :], int(counts @ sizes), "zstd"), np.uint8)
-            parts = [column[end - count : end] for column, count, end in zip(columns, counts, ends)]
-            for part in parts:
-                planes, data = data[: part.nbytes], data[part.nbytes :]
-                part.view(np.uint8).reshape(-1, part.itemsize)[:] = planes.reshape(part.itemsize, -1).T
+        width, packed = len(self._record), to_vector(parcels["packed"])
+        payloads = parcels["payload"].filter(packed).to_pylist()
+        shapes = np.frombuffer(b"".join(payload[: 8 * width] for payload in payloads), "<u4").reshape(-1, width, 2)
+        lengths = np.repeat(to_vector(parcels["records"])[:, None], width, axis=1)
+        lengths[packed] = shapes[:, :, 0]
+        starts = lengths.cumsum(axis=0) - lengths
+        columns = [np.zeros(total, self._record[place]) for place, total in enumerate(lengths.sum(axis=0))]
+
+        plain = one_chunk(parcels["payload"]).filter(~packed).buffers()[2] or b""
+        records = np.frombuffer(plain, self._record, lengths[~packed, 0].sum())
+        for place, name in enumerate(self._record.names):
+            columns[place][ranges(starts[~packed, place], lengths[~packed, place])] = records[name]
+
+        for payload, firsts, counts, used in zip(payloads, starts[packed], lengths[packed], shapes[:, :, 1]):
+            data = np.frombuffer(pa.decompress(payload[8 * width :], int(counts @ used), "zstd"), np.uint8)
+            parts = [column[first : first + count] for column, first, count in zip(columns, firsts, counts)]
+            for plane in (plane for part, size in zip(parts, used) for plane in _planes(part)[:size]):
+                plane[:], data = data[: len(plane)], data[len(plane) :]
             if self._keyed:
                 parts[0].cumsum(dtype=parts[0].dtype, out=parts[0])
         return columns
@@ -94,42 +124,46 @@ class Inbox:
 
     def __init__(self, rows: pa.Table):
         self.bucket: int = rows["bucket"][0].as_py()
-        self._parcels = defaultdict(list)
-        for sender, kind, payload in sorted(zip(*(rows[name].to_pylist() for name in ("sender", "kind", "payload")))):
-            self._parcels[kind].append((sender, payload))
+        self._rows = rows
+
+    def _of_kind(self, layout: Layout) -> pa.Table:
+        places = np.flatnonzero(to_vector(pc.equal(self._rows["kind"], layout.kind)))
+        return self._rows.take(places[np.argsort(to_vector(self._rows["sender"])[places], kind="stable")])
 
     def read(self, layout: Layout) -> list[np.ndarray]:
         """The columns of all parcels of one kind."""
-        return layout.unpack([payload for _, payload in self._parcels[layout.kind]])
+        return layout.unpack(self._of_kind(layout))
 
-    def answer(self, question: Layout, layout: Layout, *columns: np.ndarray) -> Iterator[Parcel]:
+    def answer(self, question: Layout, layout: Layout, *columns: np.ndarray) -> Parcels:
         """Return a record for each record of `question`. A sender that asked in key order reads them in that order."""
-        asked = self._parcels[question.kind]
-        counts = np.array([int.from_bytes(payload[:4], "little") for _, payload in asked], np.int64)
-        return layout.scatter(np.repeat([sender for sender, _ in asked], counts), *columns, sender=self.bucket)
+        asked = self._of_kind(question)
+        senders = np.repeat(to_vector(asked["sender"]), to_vector(asked["records"]))
+        return layout.scatter(senders, *columns, sender=self.bucket)
 
 
-def send(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Parcel]]) -> DataFrame:
+def send(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Parcels]]) -> DataFrame:
     """The parcels that `function` makes of each partition's rows."""
-    fields = arrow_schema(_PARCELS)
+    return rows.mapInArrow(function, _PARCELS)
 
-    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parcels in batched(function(batches), _PARCELS_PER_BATCH):
-            yield record_batch(list(zip(*parcels)), fields)
 
-    return rows.mapInArrow(as_batches, _PARCELS)
+def _by_bucket(function: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str, *parcels: DataFrame) -> DataFrame:
+    def open_inbox(rows: pa.Table) -> pa.Table:
+        prepare_for_short_tasks()
+        return pa.Table.from_batches(function(Inbox(rows)))
+
+    groups = group_across_tasks(reduce(DataFrame.unionByName, parcels), "bucket", number=F.col("bucket"))
+    return groups.applyInArrow(open_inbox, schema)
 
 
 def receive(function: Callable[[Inbox], Sequence], schema: str, *parcels: DataFrame) -> DataFrame:
     """Group parcels by bucket, and return the columns that `function` makes of each group."""
     fields = arrow_schema(schema)
-    groups = group_across_tasks(reduce(DataFrame.unionByName, parcels), "bucket", number=F.col("bucket"))
-    return groups.applyInArrow(lambda rows: pa.table(record_batch(function(Inbox(rows)), fields)), schema)
+    return _by_bucket(lambda inbox: [record_batch(function(inbox), fields)], schema, *parcels)
 
 
-def relay(function: Callable[[Inbox], Iterable[Parcel]], *parcels: DataFrame) -> DataFrame:
+def relay(function: Callable[[Inbox], Iterable[Parcels]], *parcels: DataFrame) -> DataFrame:
     """Group parcels by bucket, and return the new parcels that `function` makes of each group."""
-    return receive(lambda inbox: list(zip(*function(inbox))) or [[]] * len(Parcel._fields), _PARCELS, *parcels)
+    return _by_bucket(function, _PARCELS, *parcels)
 
 
 def tallies(parcels: DataFrame) -> dict[str, int]:

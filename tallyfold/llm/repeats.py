@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrow import one_chunk, split_into_lists, to_vector
 from tallyfold.llm.arrays import changes, equal_runs, find, marked_groups, mix, owners, ranges, window_minima
 from tallyfold.llm.corpus import Columns, Corpus, Shared, in_blocks, record_batch, text_slices
-from tallyfold.llm.parcels import Inbox, Layout, Parcel, bucket_of, receive, relay, send
+from tallyfold.llm.parcels import Inbox, Layout, Parcels, bucket_of, receive, relay, send
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts
 from tallyfold.operators.joins import join_few, join_lookup
@@ -197,21 +197,21 @@ class _Search:
         buckets = 1 + size // (bytes_per_anchor * _ANCHORS_PER_BUCKET)
         hot = Shared(parts.sparkSession, self._hot_anchors(parts, anchor))
 
-        def to_documents(doc_ids: np.ndarray, *columns: np.ndarray) -> Iterator[Parcel]:
+        def to_documents(doc_ids: np.ndarray, *columns: np.ndarray) -> Parcels:
             order = np.argsort(doc_ids)
             return _HOMED.scatter(bucket_of(mix(doc_ids[order]), buckets), *(c[order] for c in (doc_ids, *columns)))
 
-        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcels]:
             hot_hashes, hot_homes = hot.value
             found = (_anchors_of(batch, method, anchor) for batch in text_slices(batches, method.unit_bytes * 2**16))
             for block in in_blocks(found, 2 * _ANCHORS_PER_BUCKET):
                 order = np.argsort(block[0])
                 is_hot, places = find(hot_hashes, block[0][order])
-                yield from to_documents(*(column[order[is_hot]] for column in block[1:]), hot_homes[places])
+                yield to_documents(*(column[order[is_hot]] for column in block[1:]), hot_homes[places])
                 block = [column[order[~is_hot]] for column in block]
-                yield from _ANCHORS.scatter(bucket_of(block[0], buckets), *block)
+                yield _ANCHORS.scatter(bucket_of(block[0], buckets), *block)
 
-        def find_homes(inbox: Inbox) -> Iterator[Parcel]:
+        def find_homes(inbox: Inbox) -> Iterator[Parcels]:
             hashes, *columns = inbox.read(_ANCHORS)
             order = np.argsort(hashes)
             (firsts, counts), (doc_ids, starts, sizes) = equal_runs(hashes[order]), (c[order] for c in columns)
@@ -219,7 +219,7 @@ class _Search:
             in_first = np.where(doc_ids == np.repeat(first_ids, counts), starts, np.iinfo(np.int32).max)
             homes = np.repeat(_home(first_ids, np.minimum.reduceat(in_first, firsts)), counts)
             shared = np.repeat(first_ids < np.maximum.reduceat(doc_ids, firsts), counts)
-            yield from to_documents(doc_ids[shared], starts[shared], sizes[shared], homes[shared])
+            yield to_documents(doc_ids[shared], starts[shared], sizes[shared], homes[shared])
             yield _HOMED.parcel(inbox.bucket, *inbox.read(_HOMED))
 
         schema = "doc_id long, regions array<struct<start: long, end: long, home: long>>"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyfold.llm.arrays import distinct, equal_runs, find, mix, owners, sums
 from tallyfold.llm.corpus import Columns, Corpus, Shared, in_blocks, text_slices
-from tallyfold.llm.parcels import Inbox, Layout, Parcel, bucket_of, receive, relay, send
+from tallyfold.llm.parcels import Inbox, Layout, Parcels, bucket_of, receive, relay, send
 
 # A bucket serves about this much text, and a task sorts this many features at a time.
 BUCKET_BYTES, BLOCK_FEATURES = 2**23, 2**20
@@ -25,7 +25,7 @@ class WeightColumns:
         self.rare, self.frequent = (Layout(kind, key=np.uint64, **types) for kind in ("rare", "frequent"))
         self.sums = Layout("sums", doc_id=np.int64, n_features=np.int64, **dict.fromkeys(types, np.float64))
 
-    def parcels(self, bucket: int, keys: np.ndarray, shares: np.ndarray, *weights: np.ndarray) -> Iterator[Parcel]:
+    def parcels(self, bucket: int, keys: np.ndarray, shares: np.ndarray, *weights: np.ndarray) -> Iterator[Parcels]:
         """One bucket of a table: its sorted keys, their shares of all occurrences, and their weights."""
         is_frequent = shares * _FREQUENT_ONE_IN >= 1
         for layout, chosen in ((self.frequent, is_frequent), (self.rare, ~is_frequent)):
@@ -49,28 +49,28 @@ class WeightTable:
         """
         columns, buckets, postings = self.columns, self.buckets, Layout("postings", key=np.uint64, doc_id=np.int64)
         copies = corpus.parts(2 * BUCKET_BYTES * buckets)
-        collected = sorted(columns.frequent.among(self.parcels).select("bucket", "payload").collect())
-        frequent = Shared(corpus.rows.sparkSession, columns.frequent.unpack([bytes(row.payload) for row in collected]))
+        collected = columns.frequent.among(self.parcels).where("records > 0").toArrow().sort_by("bucket")
+        frequent = Shared(corpus.rows.sparkSession, columns.frequent.unpack(collected))
 
-        def partial_sums(doc_ids: np.ndarray, *totals: np.ndarray) -> Iterator[Parcel]:
+        def partial_sums(doc_ids: np.ndarray, *totals: np.ndarray) -> Parcels:
             return columns.sums.scatter(bucket_of(mix(doc_ids), buckets * copies), doc_ids, *totals)
 
-        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcels]:
             known, *weights = frequent.value
             for keys, doc_ids in in_blocks(map(features, text_slices(batches)), BLOCK_FEATURES):
                 (firsts, sizes), order = equal_runs(doc_ids), np.argsort(keys)
                 keys, rows, doc_ids = keys[order], owners(sizes)[order], doc_ids[firsts]
                 found, places = find(known, keys)
-                yield from partial_sums(doc_ids, sizes, *(sums(rows[found], w[places], len(sizes)) for w in weights))
+                yield partial_sums(doc_ids, sizes, *(sums(rows[found], w[places], len(sizes)) for w in weights))
                 keys, rows = keys[~found], rows[~found]
                 targets = bucket_of(keys, buckets) * copies + bucket_of(mix(doc_ids), copies)[rows]
-                yield from postings.scatter(targets, keys, doc_ids[rows])
+                yield postings.scatter(targets, keys, doc_ids[rows])
 
-        def look_up(inbox: Inbox) -> Iterator[Parcel]:
+        def look_up(inbox: Inbox) -> Iterator[Parcels]:
             (known, *weights), (keys, doc_ids) = inbox.read(columns.rare), inbox.read(postings)
             found, places = find(known, keys)
             doc_ids, *totals = _per_document(doc_ids[found], [column[places] for column in weights])
-            yield from partial_sums(doc_ids, np.zeros(len(doc_ids)), *totals)
+            yield partial_sums(doc_ids, np.zeros(len(doc_ids)), *totals)
             yield columns.sums.parcel(inbox.bucket, *inbox.read(columns.sums))
 
         def add_up(inbox: Inbox) -> Columns:
