@@ -70,7 +70,8 @@ def near_duplicates(
 def drop_near_duplicates(documents: DataFrame, **parameters) -> DataFrame:
     """The kept documents of `near_duplicates`, with all their columns. Of rows that share an id, one stays."""
     dropped = near_duplicates(documents, **parameters).where(~F.col("kept")).select("doc_id")
-    return one_row_per_id(documents).join(dropped, "doc_id", "left_anti").to(documents.schema)
+    rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
+    return join_few(rows, dropped, "doc_id", "left_anti").select("row.*")
 
 
 def _one_tile(count: str) -> Column:
