@@ -5,13 +5,13 @@ shares most of its n-grams, and so their vectors, with the words that it resembl
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tallyfold.llm.arrays import distinct, equal_runs, mix, offsets, ranges, sums, window_hashes
-from tallyfold.llm.texts import plain_words
+from tallyfold.llm.texts import plain_words, slice_bounds, to_binary
 
 _BUCKET_BITS = 20
 _GRAM_SIZES = (3, 4, 5, 6)
@@ -22,9 +22,47 @@ _TYPICAL_SHARE = 3e-4
 # Steps shrink once every slope is below this, instead of being scaled up to full length.
 _FLAT_SLOPE = 0.02
 _MOMENTUM, _LAYER_STEP, _BIAS_STEP = 0.5, 0.05, 3.0
+# Texts are counted and words spelt out in parts of this size, which keeps the working arrays small.
+_PART_WORDS = 2**14
 _CONTRAST = np.array([-1.0, 1.0])
 
 
+class _Uses(NamedTuple):
+    """How often some texts use each of their different words."""
+
+    n_texts: int
+    texts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+
+def _count_words(texts: pa.Array) -> tuple[_Uses, np.ndarray, pa.Array]:
+    """The uses, the hashes of the different words, and the words themselves, each between `<` and `>`."""
+    words = plain_words(texts)
+    hashes = words.hashes()
+    examples, numbers = distinct(hashes)
+    pairs = np.sort((words.rows() << 32) + numbers)
+    firsts, counts = equal_runs(pairs)
+    columns = (column.astype(np.int32) for column in (pairs[firsts] >> 32, pairs[firsts], counts))
+
+    sizes = words.ends[examples] - words.starts[examples] + 2
+    spelt, bounds = words.data[ranges(words.starts[examples] - 1, sizes)], offsets(sizes)
+    spelt[bounds[:-1]], spelt[bounds[1:] - 1] = ord("<"), ord(">")
+    return _Uses(len(texts), *columns), hashes[examples], to_binary(spelt, bounds)
+
+
+def _grams(hashes: np.ndarray, spelt: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For every n-gram of some words, the number of its word and its bucket."""
+    characters = np.frombuffer(b"".join(spelt.to_pylist()).decode().encode("utf-32-le"), "<u4")
+    word_of, characters = np.cumsum(characters == ord("<")) - 1, mix(characters)
+    holders, buckets = [np.arange(len(hashes))], [_bucket(hashes)]
+    for size in _GRAM_SIZES:
+        starts = np.flatnonzero(word_of[: 1 - size] == word_of[size - 1 :])
+        holders.append(word_of[starts])
+        buckets.append(_bucket(window_hashes(characters, size)[starts]))
+    return np.concatenate(holders).astype(np.int16), np.concatenate(buckets)
+
+
 class SubwordBags:
     """The share that each hashed n-gram has in each text, held as two sparse factors: text by word, word by n-gram.
 
@@ -32,38 +70,45 @@ class SubwordBags:
     """
 
     def __init__(self, texts: pa.Array):
-        words = plain_words(texts)
-        hashes = words.hashes()
+        slices = [texts.slice(*rows) for rows in slice_bounds(texts)] or [texts]
+        uses, hashes, spelt = zip(*map(_count_words, slices))
+        firsts, hashes, spelt = offsets(list(map(len, hashes))), np.concatenate(hashes), pa.concat_arrays(spelt)
         examples, numbers = distinct(hashes)
-        self.n_texts, self._n_words = len(texts), len(examples)
-
-        sizes = words.ends[examples] - words.starts[examples] + 2
-        spelt, bounds = words.data[ranges(words.starts[examples] - 1, sizes)], offsets(sizes)
-        spelt[bounds[:-1]], spelt[bounds[1:] - 1] = ord("<"), ord(">")
-        characters = np.frombuffer(spelt.tobytes().decode().encode("utf-32-le"), "<u4")
-        word_of, characters = np.cumsum(characters == ord("<"), dtype=np.int32) - 1, mix(characters)
-        holders, buckets = [np.arange(len(examples), dtype=np.int32)], [_bucket(hashes[examples])]
-        for size in _GRAM_SIZES:
-            starts = np.flatnonzero(word_of[: 1 - size] == word_of[size - 1 :])
-            holders.append(word_of[starts])
-            buckets.append(_bucket(window_hashes(characters, size)[starts]))
-        self._holders, self.buckets = np.concatenate(holders), np.concatenate(buckets)
-
-        uses = np.sort((words.rows() << 32) + numbers)
-        firsts, counts = equal_runs(uses)
-        self._texts, self._words = (uses[firsts] >> 32).astype(np.int32), uses[firsts].astype(np.int32)
-        grams = sums(self._texts, counts * np.bincount(self._holders)[self._words], self.n_texts)
-        self._shares = (counts / (grams[self._texts] + _PADDING_GRAMS)).astype(np.float32)
+        numbers = numbers.astype(np.int32)
+        self._uses = [own._replace(words=numbers[own.words + first]) for own, first in zip(uses, firsts)]
+        self._n_words, self._part_starts = len(examples), range(_PART_WORDS, len(examples), _PART_WORDS)
+        self._parts = [_grams(hashes[part], spelt.take(part)) for part in np.split(examples, self._part_starts)]
+        grams_per_word = np.concatenate([np.bincount(holders) for holders, _ in self._parts])
+        self._sizes = self._totals(grams_per_word) + _PADDING_GRAMS
+
+    def _totals(self, per_word: np.ndarray) -> np.ndarray:
+        totals = [sums(own.texts, per_word.take(own.words) * own.counts, own.n_texts) for own in self._uses]
+        return np.concatenate(totals)
+
+    def renumber(self) -> np.ndarray:
+        """Return the buckets that occur, and from now on name each by its place among them."""
+        occurs = np.zeros(2**_BUCKET_BITS, bool)
+        for _, buckets in self._parts:
+            occurs[buckets] = True
+        places = np.cumsum(occurs, dtype=np.int32) - 1
+        for _, buckets in self._parts:
+            buckets[:] = places[buckets]
+        return np.flatnonzero(occurs)
 
     def average(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of its n-grams' values; 0 without words."""
-        per_word = np.bincount(self._holders, values.take(self.buckets), self._n_words)
-        return np.bincount(self._texts, per_word.take(self._words) * self._shares, self.n_texts)
+        per_word = [np.bincount(holders, values.take(buckets)) for holders, buckets in self._parts]
+        return self._totals(np.concatenate(per_word)) / self._sizes
 
-    def spread(self, values: np.ndarray, buckets: int) -> np.ndarray:
+    def spread(self, values: np.ndarray, n_buckets: int) -> np.ndarray:
         """The transpose of `average`: for each n-gram, the texts' values weighted by its shares."""
-        per_word = np.bincount(self._words, values.take(self._texts) * self._shares, self._n_words)
-        return np.bincount(self.buckets, per_word.take(self._holders), buckets)
+        per_word, per_bucket = np.zeros(self._n_words), np.zeros(n_buckets)
+        slice_ends = np.cumsum([own.n_texts for own in self._uses])
+        for own, per_text in zip(self._uses, np.split(values / self._sizes, slice_ends)):
+            np.add.at(per_word, own.words, per_text.take(own.texts) * own.counts)
+        for (holders, buckets), part in zip(self._parts, np.split(per_word, self._part_starts)):
+            np.add.at(per_bucket, buckets, part.take(holders))
+        return per_bucket
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -84,15 +129,22 @@ class SubwordModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    @cached_property
-    def _margins(self) -> np.ndarray:
-        margins = np.zeros(2**_BUCKET_BITS)
-        margins[self.buckets] = self.embeddings @ (self.weights @ _CONTRAST)
-        return margins
+    def scorer(self) -> "SubwordScorer":
+        """The layer is linear, so it can be applied to the embeddings before they are averaged."""
+        margins = np.zeros(2**_BUCKET_BITS, np.float32)
+        margins[self.buckets] = self.embeddings @ (self.weights @ _CONTRAST).astype(np.float32)
+        return SubwordScorer(margins, self.bias)
+
+
+class SubwordScorer(NamedTuple):
+    """All that scoring needs of a model: by how much each bucket favours label 1, and the bias."""
+
+    margins: np.ndarray
+    bias: np.ndarray
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The probability of label 1. The layer is linear, so it is applied to the embeddings before averaging."""
-        return _label_one(SubwordBags(texts).average(self._margins), self.bias)
+    def __call__(self, texts: pa.Array) -> np.ndarray:
+        """The probability of label 1 for each text."""
+        return _label_one(SubwordBags(texts).average(self.margins), self.bias)
 
 
 def _label_one(margins: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -122,8 +174,7 @@ def fit_subword_model(texts: pa.Array, labels: np.ndarray, settings: Training =
     The layer starts from the label counts with one more row of label 0, so that without rows label 0 is predicted.
     """
     bags, random = SubwordBags(texts), np.random.default_rng(settings.seed)
-    is_seen = np.bincount(bags.buckets, minlength=1) > 0
-    seen, bags.buckets = np.flatnonzero(is_seen), (np.cumsum(is_seen, dtype=np.int32) - 1)[bags.buckets]
+    seen = bags.renumber()
     embeddings, velocity = (np.zeros((len(seen), settings.dimensions), np.float32) for _ in range(2))
     weights = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2))
     bias = np.log(np.bincount(labels, minlength=2) + [1.5, 0.5])
@@ -133,12 +184,12 @@ def fit_subword_model(texts: pa.Array, labels: np.ndarray, settings: Training =
     row_weights = np.where(labels == 1, settings.positive_weight, 1.0)
     # Training sees each n-gram's share centred, and scaled by its typical deviation; both are undone at the end.
     means = bags.spread(np.full(len(labels), 1 / len(labels)), len(seen))
-    scales = (_TYPICAL_SHARE * (means + _TYPICAL_SHARE / 50)) ** -0.5
+    scales = (_TYPICAL_SHARE * (means + _TYPICAL_SHARE / 50)).astype(np.float32) ** -0.5
     for _ in range(settings.epochs):
-        contrast = weights @ _CONTRAST
+        contrast = (weights @ _CONTRAST).astype(np.float32)
         margins = embeddings @ contrast * scales
         errors = (_label_one(bags.average(margins) - means @ margins, bias) - labels) * row_weights / row_weights.sum()
-        slopes = (bags.spread(errors, len(seen)) - means * errors.sum()) * scales
+        slopes = (bags.spread(errors, len(seen)) - means * errors.sum()).astype(np.float32) * scales
         pulls = np.sign(slopes) * (abs(slopes) / max(abs(slopes).max(), _FLAT_SLOPE)) ** settings.sharpness
         velocity *= _MOMENTUM
         velocity += np.outer(pulls, contrast / (contrast @ contrast))
@@ -146,4 +197,4 @@ def fit_subword_model(texts: pa.Array, labels: np.ndarray, settings: Training =
         bias -= _BIAS_STEP * errors.sum() * _CONTRAST
         embeddings -= settings.step * velocity
     embeddings *= scales[:, None]
-    return SubwordModel(seen, embeddings, weights, bias - means @ embeddings @ weights)
+    return SubwordModel(seen, embeddings, weights, bias - means.astype(np.float32) @ embeddings @ weights)

@@ -25,7 +25,7 @@ def fit_toxicity_model(
     The sample is drawn by a hash of the ids. Null labels are ignored, and without any label nothing is toxic.
     """
     sizes = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
-    labelled = sizes.join(known_labels(labels, "toxic"), "doc_id").groupBy("doc_id", "label").agg(F.max("size").alias("size"))
+    labelled = sizes.groupBy("doc_id").agg(F.max("size").alias("size")).join(known_labels(labels, "toxic"), "doc_id")
     drawn, room, fits = first_by_hash(labelled, sample_rows).toArrow(), sample_bytes, []
     for size in drawn["size"].to_pylist():
         fits.append(size <= room)
@@ -41,8 +41,6 @@ def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
 
     The text is the only input. One without words, or null, gets the score of the model's bias. Nothing is shuffled.
     """
-    shared = Shared(documents.sparkSession, model)
-    scored = with_text_columns(
-        on_all_cores(documents), lambda texts: [shared.value.probabilities(texts)], "score double", ["text"], _SLICE_BYTES
-    )
+    scorer, rows = Shared(documents.sparkSession, model.scorer()), on_all_cores(documents)
+    scored = with_text_columns(rows, lambda texts: [scorer.value(texts)], "score double", slice_bytes=_SLICE_BYTES)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

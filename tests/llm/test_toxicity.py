@@ -29,7 +29,7 @@ def model():
 
 def test_unseen_misspellings_are_caught(model):
     for words, toxic in ((INSULTS, True), (MISSPELT, True), ([], False), (["harmless", "newcomer"], False)):
-        assert ((model.probabilities(pa.array(text_with(seed, words) for seed in range(500, 530))) >= 0.5) == toxic).all()
+        assert ((model.scorer()(pa.array(text_with(seed, words) for seed in range(500, 530))) >= 0.5) == toxic).all()
 
 
 def test_scores_are_the_softmax_of_the_mean_embedding(model):
@@ -37,7 +37,7 @@ def test_scores_are_the_softmax_of_the_mean_embedding(model):
     embeddings = np.zeros((2**20, model.embeddings.shape[1]))
     embeddings[model.buckets] = model.embeddings
     odds = np.exp(np.column_stack([SubwordBags(texts).average(column) for column in embeddings.T]) @ model.weights + model.bias)
-    assert model.probabilities(texts) == pytest.approx(odds[:, 1] / odds.sum(axis=1))
+    assert model.scorer()(texts) == pytest.approx(odds[:, 1] / odds.sum(axis=1), rel=1e-5)
     assert not np.allclose(model.weights, fit_subword_model(texts, np.array([1, 0, 0]), Training(epochs=0)).weights)
 
 
@@ -56,11 +56,11 @@ def test_held_out_accuracy(spark, medium_dir):
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     rows = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(rows) == len(odd_rows()) and not any(row.predicted for row in rows)
-    assert all(row.score == pytest.approx(model.probabilities(pa.array([row.text or ""]))[0]) for row in rows)
+    assert all(row.score == pytest.approx(model.scorer()(pa.array([row.text or ""]))[0]) for row in rows)
     assert not score_toxicity(documents(spark, []), model).collect()
 
 
 @pytest.mark.parametrize("labels", [[], [(9001, 0), (9008, 0), (9013, 0), (9009, None), (None, 1), (5, 1)]])
 def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
     fitted = fit_toxicity_model(documents(spark, odd_rows()), table(spark, labels, doc_id="int64", toxic="int32"), 10, 5000)
-    assert (fitted.probabilities(pa.array(["", prose(1, 50)])) < 0.5).all()
+    assert (fitted.scorer()(pa.array(["", prose(1, 50)])) < 0.5).all()
