@@ -101,7 +101,7 @@ def in_blocks(parts: Iterable[Columns], rows: int) -> Iterator[Columns]:
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """Leave out rows without an id, and keep the row with the greatest text of each id. Rows move only if ids repeat."""
+    """The row with the greatest text of each id; none without an id. Rows move only if ids repeat."""
     rows = documents.where(F.col("doc_id").isNotNull())
     if rows.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         return rows

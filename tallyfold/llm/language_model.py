@@ -36,6 +36,7 @@ _COUNTS = Layout("counts", pair=np.uint64, word=np.uint64, count=np.int64)
 # In these two, `context` and `dish` are places in the bucket's sorted `words`.
 _PAIRS = Layout("pairs", words=np.uint64, context=np.int32, dish=np.int32, count=np.int64)
 _SEATING = Layout("seating", words=np.uint64, context=np.int32, dish=np.int32, count=np.int64, sampled=np.int64)
+# In these three, `as_context` counts the tables in a word's restaurant and `as_dish` those that serve the word.
 _USES = Layout("uses", word=np.uint64, count=np.int64, as_context=np.int64, as_dish=np.int64)
 _FURTHER_TABLES = Layout("further_tables", word=np.uint64, as_context=np.int64, as_dish=np.int64)
 _VOCABULARY = Layout(
@@ -155,7 +156,8 @@ class _Sampler:
         words, *uses = inbox.read(_USES)
         examples, numbers = distinct(words)
         words, (counts, as_context, as_dish) = words[examples], (sums(numbers, use, 0) for use in uses)
-        yield _VOCABULARY.parcel(inbox.bucket, words, counts, as_context, as_dish, 0 * counts, 0 * counts, tally=len(words))
+        columns = words, counts, as_context, as_dish, np.zeros(len(words)), np.zeros(len(words))
+        yield _VOCABULARY.parcel(inbox.bucket, *columns, tally=len(words))
         yield self._draw_rates(inbox, words, as_context, as_dish, self._random(1, inbox.bucket))
 
     def _draw_rates(self, inbox: Inbox, words, tables, parent_weights, random: np.random.Generator) -> Parcels:
@@ -176,9 +178,10 @@ class _Sampler:
     def seat_parent(self, inbox: Inbox) -> Iterator[Parcels]:
         """Draw the parent's tables for a bucket's words."""
         words, counts, as_context, as_dish, sampled_tables, sampled_probability = inbox.read(_VOCABULARY)
-        reported, *further = inbox.read(_FURTHER_TABLES)
+        reported, further_as_context, further_as_dish = inbox.read(_FURTHER_TABLES)
         places, random = np.searchsorted(words, reported), self._random(1, inbox.bucket)
-        tables, customers = (first + sums(places, more, len(words)) for first, more in zip((as_context, as_dish), further))
+        tables = as_context + sums(places, further_as_context, len(words))
+        customers = as_dish + sums(places, further_as_dish, len(words))
         rate = self.parent_prior.draw_openness(self.parent_tables, self._random(3)) / (self.n_words + 1)
         parent_tables = self.parent_prior.draw_tables(customers, np.full(len(words), rate), random)
         weights = customers - self.parent_prior.discount * parent_tables
@@ -206,7 +209,8 @@ class _Sampler:
         tables = np.ones(len(counts))
         tables[counts > 1] = inbox.read(_SEATING)[-1] / self.samples
         weight = np.log10(1 + (counts - self.context_prior.discount * tables) / handed_on[context] / probability[dish])
-        return _PAIR_WEIGHTS.parcels(inbox.bucket, words[context] * GOLDEN + words[dish], counts / self.n_tokens, weight)
+        pairs = words[context] * GOLDEN + words[dish]
+        return _PAIR_WEIGHTS.parcels(inbox.bucket, pairs, counts / self.n_tokens, weight)
 
 
 def _with_word_list(contexts: np.ndarray, dishes: np.ndarray) -> Columns:

@@ -78,7 +78,8 @@ def first_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
             possible = np.flatnonzero((100 + percent) * np.minimum(shared[one], shared[waiting]) >= enough)
             own, others = numbers[bounds[one] : bounds[one + 1]], waiting[possible]
             marks[own] = 1
-            common = np.add.reduceat(marks[numbers[ranges(bounds[others], shared[others])]], offsets(shared[others])[:-1])
+            is_common = marks[numbers[ranges(bounds[others], shared[others])]]
+            common = np.add.reduceat(is_common, offsets(shared[others])[:-1])
             marks[own] = 0
             linked = possible[(100 + percent) * common >= enough[possible]]
             firsts[waiting[linked]] = first

@@ -42,7 +42,7 @@ def near_duplicates(
     rows: int = 6,
     tile_bytes: int = 2**22,
 ) -> DataFrame:
-    """Per document: `n_shingles`, the smallest id `component_id` that it is linked to, and whether it is that one (`kept`).
+    """Per document: `n_shingles`, the smallest id linked to it as `component_id`, and `kept` if that is its own.
 
     Documents are linked if their full shingle sets have a Jaccard similarity of at least `percent`, directly or
     through others. With the default `bands` of `rows` coordinates, a pair at exactly 80% shares no band once in
@@ -91,7 +91,8 @@ class _Search:
     tile_bytes: int
 
     def sketches(self, hasher: CirculantMinHash) -> DataFrame:
-        shared, width, fields = Shared(self.corpus.rows.sparkSession, hasher), self.shingle_words, arrow_schema(_SKETCHES)
+        shared = Shared(self.corpus.rows.sparkSession, hasher)
+        width, fields = self.shingle_words, arrow_schema(_SKETCHES)
 
         def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
@@ -117,13 +118,14 @@ class _Search:
         found = smallest_reachable(links, self.staging)
         if crowded.isEmpty():
             return found
-        return smallest_reachable(found.union(self._links_across_tiles(members.where("tiles > 1"), found)), self.staging)
+        further = self._links_across_tiles(members.where("tiles > 1").drop("tiles"), found)
+        return smallest_reachable(found.union(further), self.staging)
 
     def _tile_counts(self, members: DataFrame, name: str) -> DataFrame:
         return members.groupBy("host").agg(F.ceil(F.sum("size") / self.tile_bytes).alias(name))
 
     def _links_across_tiles(self, members: DataFrame, found: DataFrame) -> DataFrame:
-        members = members.drop("tiles").join(self._unlinkable(members), "doc_id", "left_anti").join(found, "doc_id", "left")
+        members = members.join(self._unlinkable(members), "doc_id", "left_anti").join(found, "doc_id", "left")
         members = self.staging.write(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
         groups = members.groupBy("host", "component_id").agg(F.sum("size").alias("size"))
         gatherings = groups.groupBy("host").agg(

@@ -115,7 +115,7 @@ def _offsets_in_bins(bins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` that an attention mask needs."""
+    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` for an attention mask."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")

@@ -109,8 +109,8 @@ def fit_quality_model(
 
     Null labels are ignored. Without any label the model scores 0.5, which rejects nothing.
     """
-    labelled = statistics.select("doc_id", _features().alias("features")).join(known_labels(labels, "quality"), "doc_id")
-    sample = first_by_hash(labelled, sample_rows).toArrow()
+    features = statistics.select("doc_id", _features().alias("features"))
+    sample = first_by_hash(features.join(known_labels(labels, "quality"), "doc_id"), sample_rows).toArrow()
     directions = np.array([direction for *_, direction in FEATURES])
     return fit_forest(_matrix(one_chunk(sample["features"])), to_vector(sample["label"]), directions, settings)
 

@@ -16,6 +16,19 @@ from tallyfold.llm.token_counts import length_histogram
 from tallyfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from tallyfold.workspace import stage
 
+__all__ = [
+    "contamination_report",
+    "near_duplicate_report",
+    "packing_report",
+    "perplexity_report",
+    "quality_report",
+    "repeated_bytes_report",
+    "repeated_words_report",
+    "secret_report",
+    "token_length_report",
+    "toxicity_report",
+]
+
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", F.col("text").cast("string"))
@@ -25,7 +38,8 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document whether it holds benchmark items, how many, and which at what distance."""
     found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     matches = F.transform("matches", lambda match: F.concat_ws(":", match.item_id, match.distance))
-    return found.select("doc_id", "contaminated", "n_items", "min_distance", F.array_join(matches, ",").alias("matches"))
+    listed = F.array_join(matches, ",").alias("matches")
+    return found.select("doc_id", "contaminated", "n_items", "min_distance", listed)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

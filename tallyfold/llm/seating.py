@@ -54,10 +54,10 @@ class Prior:
                 mass = np.exp(logs - logs.max(axis=1, keepdims=True)).cumsum(axis=1)
                 tables[dishes] += (mass < random.random((len(dishes), 1)) * mass[:, -1:]).sum(axis=1)
         crowded = customers > EXACT_CUSTOMERS
-        tables[crowded] += self._draw_further_tables(customers[crowded] - 1, log_rates[crowded], random)
+        tables[crowded] += self._draw_crowded(customers[crowded] - 1, log_rates[crowded], random)
         return tables
 
-    def _draw_further_tables(self, others: np.ndarray, log_rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    def _draw_crowded(self, others: np.ndarray, log_rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Beyond the Stirling table, a binomial with the conditional's saddle-point mean and variance stands in.
 
         The saddle point `z` solves `rate * z * (1 - z) ** (discount - 1) = customers`; its logit is bisected.

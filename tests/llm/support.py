@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 Row = tuple[int | None, str | None]
 _SYLLABLES = "ka lo mi ren tu sha vé ör ni pa quo zé ß dra 語".split()
 # Names that the operators use for their own columns.
-CLASHING = "label matches secrets score n_words n_tokens start length piece bucket kind old new kept sequence_id".split()
+CLASHING = "label matches secrets score n_words n_tokens start length piece bucket kind old new kept".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -34,7 +34,8 @@ def test_no_match_within_the_budget_is_missed(error_percent):
     index = PieceIndex(pa.table({"item_id": range(40), "text": list(map(" ".join, items))}), error_percent, 4)
     for text, found in zip(texts, index.matches(pa.array(map(" ".join, texts)))):
         distances = [(table_distance(item, text), number) for number, item in enumerate(items) if len(item) >= 4]
-        assert sorted(found) == sorted(pair for pair in distances if 100 * pair[0] <= error_percent * len(items[pair[1]]))
+        within_budget = [pair for pair in distances if 100 * pair[0] <= error_percent * len(items[pair[1]])]
+        assert sorted(found) == sorted(within_budget)
 
 
 @pytest.mark.parametrize("shard_bytes", [2**24, 400])

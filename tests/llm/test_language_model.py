@@ -24,7 +24,8 @@ def table_weights(customers: int, discount: float, rate: float, tables: tuple[in
     choices = [((*tables[:at], size + 1, *tables[at + 1 :]), size - discount) for at, size in enumerate(tables)]
     weights = Counter()
     for seated, weight in [*choices, ((*tables, 1), rate)]:
-        weights.update({count: weight * rest for count, rest in table_weights(customers - 1, discount, rate, seated).items()})
+        for count, rest in table_weights(customers - 1, discount, rate, seated).items():
+            weights[count] += weight * rest
     return weights
 
 
@@ -39,8 +40,8 @@ def test_table_counts_follow_the_seating_process(customers, rate):
 @pytest.mark.parametrize("rate", [0.01, 3.0, 60.0, 2000.0])
 def test_crowded_dishes_continue_the_exact_draws(rate):
     exact, crowded = (
-        Prior(0.8, 1).draw_tables(np.full(4000, seating.EXACT_CUSTOMERS + more), np.full(4000, rate), np.random.default_rng(1))
-        for more in (0, 1)
+        Prior(0.8, 1).draw_tables(np.full(4000, customers), np.full(4000, rate), np.random.default_rng(1))
+        for customers in (seating.EXACT_CUSTOMERS, seating.EXACT_CUSTOMERS + 1)
     )
     assert crowded.mean() == pytest.approx(exact.mean(), rel=0.04)
     assert crowded.std() == pytest.approx(exact.std(), rel=0.15, abs=0.03)

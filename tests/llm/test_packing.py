@@ -56,7 +56,8 @@ def test_documents_come_back_out_of_the_sequences(spark):
     rows += [(100 + extra, " a" * (126 + extra)) for extra in range(3)]
     packed = pack_pieces(cut_pieces(documents(spark, rows), capacity=128), capacity=128)
     pieces = sorted(packed.drop("ids").collect())
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     assert sequences.keys() == sequences_of(pieces, 128).keys()
     restored = defaultdict(list)
     for piece in pieces:
@@ -68,7 +69,7 @@ def test_documents_come_back_out_of_the_sequences(spark):
 
 def test_exchanges_save_sequences_whatever_the_layout(spark):
     sizes = np.random.default_rng(0).integers(15, 80, 1500).tolist()
-    pieces = table(spark, ((doc_id, 0, size) for doc_id, size in enumerate(sizes)), doc_id="int64", piece="int32", length="int64")
+    pieces = table(spark, enumerate(sizes), doc_id="int64", length="int64").selectExpr("*", "0 as piece")
     alone = pack_pieces(pieces, 100, partition_pieces=60, exchanges=0).collect()
     exchanged, again = (sorted(pack_pieces(rows, 100, 60).collect()) for rows in (pieces, pieces.repartition(3)))
     assert exchanged == again and [piece.length for piece in exchanged] == sizes

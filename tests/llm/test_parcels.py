@@ -29,7 +29,8 @@ def test_every_sender_gets_its_own_records_back_in_order(sizes, buckets):
         answers.append(inbox.answer(RECORDS, ANSWERS, weight))
     answered = pa.Table.from_batches(answers, sent.schema)
     for sender in np.flatnonzero(sizes):
-        assert (Inbox(answered.filter(answered["bucket"].to_numpy() == sender)).read(ANSWERS)[0] == weights[sender]).all()
+        inbox = Inbox(answered.filter(answered["bucket"].to_numpy() == sender))
+        assert (inbox.read(ANSWERS)[0] == weights[sender]).all()
 
 
 def test_the_columns_of_one_parcel_may_differ_in_length():

@@ -81,9 +81,11 @@ def test_held_out_accuracy(spark, medium_dir):
 
 def test_without_usable_labels_only_the_rules_decide(spark):
     half_repeated = f"{prose(3, 25)} {prose(4, 50)} {prose(3, 25)}"
-    rows = [(1, prose(1, 50)), (2, prose(2, 49)), (3, half_repeated), (4, "a b c " * 30), (5, None), (None, prose(5, 60))]
+    rows = [(1, prose(1, 50)), (2, prose(2, 49)), (3, half_repeated), (4, "a b c " * 30), (5, None)]
+    rows.append((None, prose(5, 60)))
     statistics = with_statistics(documents(spark, rows))
-    model = fit_quality_model(statistics, table(spark, [(1, None), (None, 0), (77, 0)], doc_id="int64", quality="int32"))
+    labels = table(spark, [(1, None), (None, 0), (77, 0)], doc_id="int64", quality="int32")
+    model = fit_quality_model(statistics, labels)
     assert {row.doc_id for row in judge_quality(statistics, model).where("kept").collect()} == {1, 3, None}
     assert not judge_quality(with_statistics(documents(spark, [])), model).collect()
 

@@ -41,7 +41,8 @@ def corpus_rows() -> list:
     words = passage.split()
     rows = [(doc_id, f"{prose(doc_id, doc_id % 7)} {passage}\n{prose(-doc_id, 9)}") for doc_id in range(100, 160)]
     rows += [(1, " ".join(words[:49])), (2, "\t".join(words[5:55])), (3, long_text), (4, edited(long_text, 1, 30))]
-    rows += [(5, f"{prose(3, 70)} {prose(3, 70)}"), (6, "la " * 3000), (7, "la " * 51), (8, "x" * 49 + "é"), (9, "x" * 49 + "è")]
+    rows += [(5, f"{prose(3, 70)} {prose(3, 70)}"), (6, "la " * 3000), (7, "la " * 51)]
+    rows += [(8, "x" * 49 + "é"), (9, "x" * 49 + "è")]
     return rows + odd_rows()
 
 
@@ -52,7 +53,8 @@ def test_suffix_array_and_its_groups(period, times, tail):
     assert suffix_array(np.array(symbols, np.int64)).tolist() == order
 
     def lyndon_prefix(start: int) -> list[int]:
-        return symbols[start : next(end for end in range(start + 1, len(symbols) + 1) if symbols[end:] < symbols[start:])]
+        end = next(end for end in range(start + 1, len(symbols) + 1) if symbols[end:] < symbols[start:])
+        return symbols[start:end]
 
     groups = lyndon_groups(np.array(symbols, np.int64))[0].of
     assert all(lyndon_prefix(start) == lyndon_prefix(order[group]) for start, group in enumerate(groups))

@@ -63,7 +63,8 @@ def by_pattern(text: str | None) -> list[tuple[str, int, int]]:
         ("access", "(AKIA[A-Z0-9]+)", 18),
         ("hex", "([0-9a-f]+)", 16),
     )
-    spans = [(kind, *m.span()) for kind, rule, least in rules for m in re.finditer(rule, text or "") if len(m[1]) >= least]
+    matches = ((kind, match, least) for kind, rule, least in rules for match in re.finditer(rule, text or ""))
+    spans = [(kind, *match.span()) for kind, match, least in matches if len(match[1]) >= least]
     return sorted(spans, key=lambda span: span[1])
 
 

@@ -61,7 +61,8 @@ def test_totals_quantiles_and_truncation(spark):
     limits = sorted({0, 1, 2048, 4095, 4096, 50_000, lengths[60], lengths[-1], 10**12})
     left = [sum(min(length, limit) for length in lengths) for limit in limits]
     assert sorted(truncated_totals(histogram, limits).collect()) == [
-        (limit, kept, sum(lengths) - kept, sum(length > limit for length in lengths)) for limit, kept in zip(limits, left)
+        (limit, kept, sum(lengths) - kept, sum(length > limit for length in lengths))
+        for limit, kept in zip(limits, left)
     ]
     shares = ["0", "0.1", "0.5", "0.99", "1"]
     expected = [(float(share), lengths[max(ceil(Fraction(share) * len(lengths)), 1) - 1]) for share in shares]
@@ -70,4 +71,5 @@ def test_totals_quantiles_and_truncation(spark):
 
 def test_an_empty_table_has_an_empty_histogram(spark):
     histogram = length_histogram(documents(spark, []))
-    assert histogram.collect() == truncated_totals(histogram, [5]).collect() == length_quantiles(histogram, [0.5]).collect() == []
+    for result in (histogram, truncated_totals(histogram, [5]), length_quantiles(histogram, [0.5])):
+        assert not result.collect()

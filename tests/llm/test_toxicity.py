@@ -24,7 +24,8 @@ def text_with(seed: int, words: list[str]) -> str:
 @pytest.fixture(scope="module")
 def model():
     labels = np.arange(200) % 4 == 0
-    return fit_subword_model(pa.array(text_with(seed, INSULTS * int(toxic)) for seed, toxic in enumerate(labels)), labels * 1)
+    texts = pa.array(text_with(seed, INSULTS if toxic else []) for seed, toxic in enumerate(labels))
+    return fit_subword_model(texts, labels.astype(int))
 
 
 def test_unseen_misspellings_are_caught(model):
@@ -36,7 +37,8 @@ def test_scores_are_the_softmax_of_the_mean_embedding(model):
     texts = pa.array([text_with(1000, MISSPELT), "", "語"])
     embeddings = np.zeros((2**20, model.embeddings.shape[1]))
     embeddings[model.buckets] = model.embeddings
-    odds = np.exp(np.column_stack([SubwordBags(texts).average(column) for column in embeddings.T]) @ model.weights + model.bias)
+    means = np.column_stack([SubwordBags(texts).average(column) for column in embeddings.T])
+    odds = np.exp(means @ model.weights + model.bias)
     assert model.scorer()(texts) == pytest.approx(odds[:, 1] / odds.sum(axis=1), rel=1e-5)
     assert not np.allclose(model.weights, fit_subword_model(texts, np.array([1, 0, 0]), Training(epochs=0)).weights)
 
@@ -48,7 +50,8 @@ def test_spreading_is_the_transpose_of_averaging():
 
 
 def test_held_out_accuracy(spark, medium_dir):
-    rows = toxicity_report(spark, medium_dir).where("held_out").join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
+    held_out = toxicity_report(spark, medium_dir).where("held_out")
+    rows = held_out.join(read_table(spark, medium_dir, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.75
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.05
 
@@ -62,5 +65,6 @@ def test_odd_rows_are_scored_by_their_text_alone(spark, model):
 
 @pytest.mark.parametrize("labels", [[], [(9001, 0), (9008, 0), (9013, 0), (9009, None), (None, 1), (5, 1)]])
 def test_without_a_toxic_example_nothing_is_toxic(spark, labels):
-    fitted = fit_toxicity_model(documents(spark, odd_rows()), table(spark, labels, doc_id="int64", toxic="int32"), 10, 5000)
+    given = table(spark, labels, doc_id="int64", toxic="int32")
+    fitted = fit_toxicity_model(documents(spark, odd_rows()), given, sample_rows=10, sample_bytes=5000)
     assert (fitted.scorer()(pa.array(["", prose(1, 50)])) < 0.5).all()
