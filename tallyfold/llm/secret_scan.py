@@ -48,12 +48,12 @@ def _decode_lines(lines: str) -> bytes:
     return decode_base64(_LINE_BREAKS.sub("", lines))
 
 
-def _decoded_candidates(text: str) -> Iterator[tuple[bytes, int, int]]:
+def _decoded_candidates(text: str, layers: int) -> Iterator[tuple[bytes, int, int]]:
     for match in _ARMOURED.finditer(text):
         yield _decode_lines(match[2]), *match.span()
     for match in _WRAPPED_BASE64.finditer(text):
         # What follows the last full line may be the rest of the data or the next word of the text.
-        lines = (match[1] if _kind_of(_decode_lines(match[1])) else match[0]).rstrip()
+        lines = (match[1] if _kind_of(_decode_lines(match[1]), layers) else match[0]).rstrip()
         yield _decode_lines(lines), match.start(), match.start() + len(lines)
     for match in _BASE64.finditer(text):
         yield decode_base64(match[0]), *match.span()
@@ -62,18 +62,19 @@ def _decoded_candidates(text: str) -> Iterator[tuple[bytes, int, int]]:
             yield bytes.fromhex(match[0]), *match.span()
 
 
-def _kind_of(data: bytes) -> str | None:
-    """A key, or a text that holds a key or token and was encoded once more, as configuration files do."""
+def _kind_of(data: bytes, layers: int) -> str | None:
+    """A key, or a text that holds a key or token under at most `layers` further encodings, as settings files do."""
     kind = private_key_kind(data)
-    if kind is None and data.isascii():
-        return next((secret.kind for secret in _confirmed_secrets(data.decode())), None)
+    if kind is None and layers and data.isascii():
+        return next((secret.kind for secret in _confirmed_secrets(data.decode(), layers - 1)), None)
     return kind
 
 
-def _confirmed_secrets(text: str) -> Iterator[Secret]:
+def _confirmed_secrets(text: str, layers: int = 3) -> Iterator[Secret]:
     tokens = (match for match in _SIGNED_TOKEN.finditer(text) if is_signed_token(*match.group(2, 3, 4)))
     found = [Secret("signed_token", *match.span(1)) for match in tokens]
-    found += [Secret(kind, start, end) for data, start, end in _decoded_candidates(text) if (kind := _kind_of(data))]
+    candidates = _decoded_candidates(text, layers)
+    found += [Secret(kind, *span) for data, *span in candidates if (kind := _kind_of(data, layers))]
     reached = 0
     for secret in sorted(found, key=lambda secret: (secret.start, -secret.end)):
         if secret.end > reached:
