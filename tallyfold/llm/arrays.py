@@ -1,10 +1,22 @@
 """NumPy idioms for flat arrays that hold many groups, and 64-bit hashing."""
 
+import ctypes
+import platform
+
 import numpy as np
 
 # An odd multiplier, 2**64 divided by the golden ratio, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIXER, _SECOND_MIXER = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Two settings of the GNU C library's allocator, by their numbers: M_TRIM_THRESHOLD and M_MMAP_THRESHOLD.
+_ALLOCATOR_SETTINGS = {-1: 2**27, -3: 2**25}
+
+
+def reuse_freed_memory() -> None:
+    """Let this process keep 128 MB of freed arrays for the next ones, instead of having fresh pages cleared."""
+    if platform.libc_ver()[0] == "glibc":
+        for setting, size in _ALLOCATOR_SETTINGS.items():
+            ctypes.CDLL(None).mallopt(setting, size)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -80,21 +92,41 @@ def true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit integers in stable order, and where each came from. `argsort` would take several times as long.
+
+    Each key's leading bits are sorted with its position below them. That rarely leaves anything to put right.
+    """
+    if not len(keys):
+        return keys, np.arange(0)
+    packed, position_mask = (keys - keys.min()).view(np.uint64), np.uint64(2 ** len(keys).bit_length() - 1)
+    packed <<= np.uint64(64 - max(int(packed.max()).bit_length(), 1))
+    packed &= ~position_mask
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = np.bitwise_and(packed, position_mask, out=packed).view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        correction = np.argsort(keys, kind="stable")
+        return keys[correction], order[correction]
+    return keys, order
+
+
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each different key, in the order of the keys, and for each key its number in that order."""
-    order = np.argsort(keys)
-    is_first = changes(keys[order])
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(is_first) - 1
-    return order[is_first], numbers
+    keys, order = sort_keys(keys)
+    is_first = changes(keys)
+    steps, numbers = is_first.astype(np.int32), np.empty(len(keys), np.int32)
+    steps[:1] = 0
+    numbers[order] = steps.cumsum(dtype=np.int32)
+    return order[np.flatnonzero(is_first)], numbers.astype(np.int64)
 
 
 def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks the wanted keys that are among the sorted ones, and gives the places of those."""
     places = np.searchsorted(sorted_keys, wanted)
-    found = places < len(sorted_keys)
-    found[found] = sorted_keys[places[found]] == wanted[found]
-    return found, places[found]
+    found = sorted_keys.take(places, mode="clip") == wanted if len(sorted_keys) else np.zeros(len(wanted), bool)
+    return found, places.compress(found)
 
 
 class KeySet:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import to_vector
 from tallyfold.llm.arrays import GOLDEN, distinct, sums
-from tallyfold.llm.corpus import Columns, Corpus, in_blocks, text_slices
+from tallyfold.llm.corpus import Columns, Corpus, Shared, in_blocks, text_slices
 from tallyfold.llm.parcels import Inbox, Layout, Parcels, bucket_of, relay, send, tallies
 from tallyfold.llm.seating import Prior
 from tallyfold.llm.staging import Staging
@@ -100,8 +100,7 @@ class LanguageModel:
 class _Sampler:
     """The steps that the buckets take, and the few corpus-wide numbers that they need."""
 
-    context_prior: Prior
-    parent_prior: Prior
+    priors: Shared[tuple[Prior, Prior]]
     burn_in: int
     samples: int
     seed: int
@@ -113,6 +112,16 @@ class _Sampler:
     parent_tables: int = 0
     unknown_probability: float = 0.0
 
+    @property
+    def context_prior(self) -> Prior:
+        """The prior of the context restaurants. Being broadcast, it keeps its Stirling numbers from task to task."""
+        return self.priors.value[0]
+
+    @property
+    def parent_prior(self) -> Prior:
+        """The prior of the restaurant that they share."""
+        return self.priors.value[1]
+
     def _random(self, *step: int) -> np.random.Generator:
         return np.random.default_rng([self.seed, self.sweep, *step])
 
@@ -236,8 +245,8 @@ def fit_language_model(
     """
     if burn_in < 0 or samples < 1:
         raise ValueError("burn_in must be at least 0, and samples at least 1")
-    corpus = Corpus.of(documents)
-    sampler = _Sampler(context_prior, parent_prior, burn_in, samples, seed, corpus.parts(bucket_bytes))
+    corpus, priors = Corpus.of(documents), Shared(documents.sparkSession, (context_prior, parent_prior))
+    sampler = _Sampler(priors, burn_in, samples, seed, corpus.parts(bucket_bytes))
     with Staging(documents.sparkSession) as staging:
 
         def step(function, *parcels: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import one_chunk, to_vector
-from tallyfold.llm.arrays import equal_runs, offsets, ranges
+from tallyfold.llm.arrays import equal_runs, offsets, ranges, reuse_freed_memory
 from tallyfold.llm.corpus import record_batch
 from tallyfold.llm.texts import to_binary
 from tallyfold.operators.sizing import group_across_tasks, prepare_for_short_tasks
@@ -143,12 +143,18 @@ class Inbox:
 
 def send(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Parcels]]) -> DataFrame:
     """The parcels that `function` makes of each partition's rows."""
-    return rows.mapInArrow(function, _PARCELS)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcels]:
+        reuse_freed_memory()
+        return function(batches)
+
+    return rows.mapInArrow(post, _PARCELS)
 
 
 def _by_bucket(function: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str, *parcels: DataFrame) -> DataFrame:
     def open_inbox(rows: pa.Table) -> pa.Table:
         prepare_for_short_tasks()
+        reuse_freed_memory()
         return pa.Table.from_batches(function(Inbox(rows)))
 
     groups = group_across_tasks(reduce(DataFrame.unionByName, parcels), "bucket", number=F.col("bucket"))

@@ -6,24 +6,19 @@ in proportion to `S(c, t) * rate ** t`, where `S` is the generalised Stirling nu
 arrangements. All customers of all dishes can thus be seated afresh at once, on any number of machines.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 
 EXACT_CUSTOMERS = 1024
 _CELLS_AT_ONCE = 2**19
 
 
-@dataclass(frozen=True)
 class Prior:
     """The discount and strength that the restaurants of one level share."""
 
-    discount: float
-    strength: float
-
-    def __post_init__(self):
-        if not (0 < self.discount < 1 and self.strength > 0):
+    def __init__(self, discount: float, strength: float):
+        if not (0 < discount < 1 and strength > 0):
             raise ValueError("the discount must lie between 0 and 1, and the strength be positive")
+        self.discount, self.strength, self._stirling = discount, strength, np.empty((0, 0))
 
     def parent_weight(self, tables: np.ndarray | int) -> np.ndarray | float:
         """The weight with which a new customer opens a table, in restaurants with so many tables."""
@@ -34,13 +29,14 @@ class Prior:
         return random.gamma(self.strength / self.discount + tables, self.discount)
 
     def log_stirling(self, most: int) -> np.ndarray:
-        """The logarithms of `S(c, t)` for all `c` and `t` up to `most`."""
-        table = np.full((most + 1, most + 1), -np.inf)
-        np.fill_diagonal(table, 0)
-        for seated in range(1, most):
-            joins = table[seated, 1 : seated + 1] + np.log(seated - self.discount * np.arange(1, seated + 1))
-            table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated, :seated], joins)
-        return table
+        """The logarithms of `S(c, t)` for all `c` and `t` up to at least `most`. The largest table so far is kept."""
+        if len(self._stirling) <= most:
+            self._stirling = table = np.full((most + 1, most + 1), -np.inf)
+            np.fill_diagonal(table, 0)
+            for seated in range(1, most):
+                joins = table[seated, 1 : seated + 1] + np.log(seated - self.discount * np.arange(1, seated + 1))
+                table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated, :seated], joins)
+        return self._stirling
 
     def draw_tables(self, customers: np.ndarray, rates: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """Seat the customers of each dish afresh, and count their tables."""

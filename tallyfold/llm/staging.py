@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.workspace import ScratchFolder, session_setting
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Rows can hold megabytes, so the writer must look at their size from the first one on.
-_WRITE_OPTIONS = {"parquet.block.size": 2**25, "parquet.page.size.row.check.min": 1}
+# Rows can hold megabytes, so the writer must look at their size from the first one on, and not hash them.
+_WRITE_OPTIONS = {"parquet.block.size": 2**25, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 
 
 class Staging:

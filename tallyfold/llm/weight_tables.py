@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfold.llm.arrays import distinct, equal_runs, find, mix, owners, sums
+from tallyfold.llm.arrays import distinct, equal_runs, find, mix, owners, sort_keys, sums
 from tallyfold.llm.corpus import Columns, Corpus, Shared, in_blocks, text_slices
 from tallyfold.llm.parcels import Inbox, Layout, Parcels, bucket_of, receive, relay, send
 
@@ -58,18 +58,18 @@ class WeightTable:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcels]:
             known, *weights = frequent.value
             for keys, doc_ids in in_blocks(map(features, text_slices(batches)), BLOCK_FEATURES):
-                (firsts, sizes), order = equal_runs(doc_ids), np.argsort(keys)
-                keys, rows, doc_ids = keys[order], owners(sizes)[order], doc_ids[firsts]
+                (firsts, sizes), (keys, order) = equal_runs(doc_ids), sort_keys(keys)
+                rows, doc_ids = owners(sizes)[order], doc_ids[firsts]
                 found, places = find(known, keys)
-                yield partial_sums(doc_ids, sizes, *(sums(rows[found], w[places], len(sizes)) for w in weights))
-                keys, rows = keys[~found], rows[~found]
+                holders, keys, rows = rows.compress(found), keys.compress(~found), rows.compress(~found)
+                yield partial_sums(doc_ids, sizes, *(sums(holders, own[places], len(sizes)) for own in weights))
                 targets = bucket_of(keys, buckets) * copies + bucket_of(mix(doc_ids), copies)[rows]
                 yield postings.scatter(targets, keys, doc_ids[rows])
 
         def look_up(inbox: Inbox) -> Iterator[Parcels]:
             (known, *weights), (keys, doc_ids) = inbox.read(columns.rare), inbox.read(postings)
             found, places = find(known, keys)
-            doc_ids, *totals = _per_document(doc_ids[found], [column[places] for column in weights])
+            doc_ids, *totals = _per_document(doc_ids.compress(found), [column[places] for column in weights])
             yield partial_sums(doc_ids, np.zeros(len(doc_ids)), *totals)
             yield columns.sums.parcel(inbox.bucket, *inbox.read(columns.sums))
 

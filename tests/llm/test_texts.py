@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyfold.llm.arrays import KeySet, covered, mix, window_hashes, window_minima
+from tallyfold.llm.arrays import KeySet, covered, mix, sort_keys, window_hashes, window_minima
 from tallyfold.llm.corpus import Corpus
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts, plain_words
@@ -48,6 +48,12 @@ def test_covered_positions(spans):
     assert set(np.flatnonzero(covered(starts, starts + sizes, 25))) == expected
 
 
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_sort_keys(values):
+    for keys in (np.array(values, np.int64), np.array(values, np.int64).view(np.uint64)):
+        assert all(map(np.array_equal, sort_keys(keys), (np.sort(keys), np.argsort(keys, kind="stable"))))
+
+
 @given(st.sets(st.integers(0, 50)), st.lists(st.integers(0, 50)))
 def test_key_set(members, wanted):
     keys, hashes = KeySet(np.sort(mix(np.array(list(members), np.int64)))), mix(np.array(wanted, np.int64))
