@@ -16,6 +16,7 @@ from tallyfold.operators.sizing import spread
 from tallyfold.results import arrow_schema
 
 Columns = Sequence[np.ndarray]
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +35,15 @@ def on_all_cores(documents: DataFrame) -> DataFrame:
     return spread(documents) if few_files else documents
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python 4 MB at a time from now on, unless it has been given a size.
+
+    By default a batch is 10,000 texts, and each task holds several copies of it outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 class Shared[T]:
     """A broadcast object of bounded size. Its class travels with it, and a worker unpacks it only once."""
 
@@ -69,6 +79,7 @@ def with_text_columns(
 
     Only the inputs travel to Python. Existing columns with the names of new ones are replaced.
     """
+    use_small_batches(documents.sparkSession)
     fields = arrow_schema(schema)
 
     def compute(*columns: pa.Array) -> pa.Array:
@@ -120,6 +131,7 @@ class Corpus:
     @classmethod
     def of(cls, documents: DataFrame) -> "Corpus":
         """Leave out rows without an id, and keep the greatest text of each id. Texts move only if ids repeat."""
+        use_small_batches(documents.sparkSession)
         text = F.coalesce(F.col("text").cast("string"), F.lit(""))
         rows = documents.select(F.col("doc_id").cast("long"), text.alias("text")).where(F.col("doc_id").isNotNull())
         per_id = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes"))
