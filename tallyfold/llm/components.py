@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.staging import Staging
-from tallyfold.operators.joins import join_lookup
 
 
 def smallest_reachable(links: DataFrame, staging: Staging) -> DataFrame:
@@ -12,15 +11,18 @@ def smallest_reachable(links: DataFrame, staging: Staging) -> DataFrame:
 
     In each round every node points to its smallest neighbour, hands its other links over to that one, and then
     jumps to where that one points. Chains thus halve, links never multiply, and no node's links are gathered.
+    Both sides of each join are stored tables, so adaptive execution can split a node with very many links.
     """
     node, other = F.col("doc_id"), F.col("component_id")
     links = staging.write(_downwards(links, node, other))
     while True:
-        pointers = staging.write(links.groupBy("doc_id").agg(F.min(other).alias("up"), F.count("*").alias("degree")))
-        onwards = pointers.select(node.alias("component_id"), F.col("up").alias("onward"))
-        joined = join_lookup(join_lookup(links, pointers, ["doc_id"]), onwards, ["component_id"], "left")
-        if joined.where((F.col("degree") > 1) | F.col("onward").isNotNull()).isEmpty():
+        ends = links.unionByName(links.select(other.alias("doc_id")), allowMissingColumns=True)
+        roles = F.min(other).alias("up"), F.count("*").alias("degree")
+        pointers = staging.write(ends.groupBy("doc_id").agg(*roles).where("up is not null"))
+        if not pointers.where("degree > 1").count():
             return links
+        onwards = pointers.select(node.alias("component_id"), F.col("up").alias("onward"))
+        joined = links.join(pointers, "doc_id").join(onwards, "component_id", "left")
         holder = F.when(other == F.col("up"), node).otherwise(F.col("up"))
         spent, links = links, staging.write(_downwards(joined, holder, F.coalesce("onward", other)))
         staging.release(spent, pointers)

@@ -6,6 +6,8 @@
 3. Each gathering is cut into tiles of bounded size, which all include the host. A task compares full sets and
    returns a spanning forest, never pairs.
 4. In a gathering of several tiles, whoever is not yet connected to its largest group meets all the tiles.
+
+Every join on a key that can be hot has a stored table on its other side, so adaptive execution splits the key.
 """
 
 from collections.abc import Iterator
@@ -24,7 +26,7 @@ from tallyfold.llm.corpus import Corpus, Shared, one_row_per_id, record_batch, t
 from tallyfold.llm.minhash import CirculantMinHash, first_linked, shingle_sets
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts
-from tallyfold.operators.joins import join_few, join_lookup, likely_among
+from tallyfold.operators.joins import join_few
 from tallyfold.operators.sizing import group_across_tasks
 from tallyfold.results import arrow_schema
 
@@ -32,6 +34,7 @@ _SKETCHES = "doc_id long, n_shingles long, size long, digest binary, bands array
 _LINKS = "doc_id long, component_id long"
 # Counted on top of each text, so that a tile holds a bounded number of even the shortest documents.
 _BYTES_PER_DOCUMENT = 1000
+_BYTES_PER_CALL = 2**20
 
 
 def near_duplicates(
@@ -55,14 +58,15 @@ def near_duplicates(
         search = _Search(corpus, staging, shingle_words, percent, tile_bytes)
         sketches = staging.write(search.sketches(CirculantMinHash(bands, rows)))
         filled = sketches.where(F.col("n_shingles") > 0)
-        copies = search.with_hosts(filled.select("doc_id", "digest"), "digest").where("doc_id != host")
-        copies = staging.write(copies.drop("digest"))
+        copies = filled.join(search.hosts(filled, "digest"), "digest").where("doc_id != host")
+        copies = staging.write(copies.select("doc_id", "host"))
         banded = filled.join(copies, "doc_id", "left_anti").select("doc_id", "size", F.explode("bands").alias("band"))
-        components = search.components(staging.write(search.with_hosts(banded, "band").drop("band").distinct()))
+        members = join_few(banded, search.hosts(banded, "band"), "band").drop("band").distinct()
+        components = search.components(staging.write(members))
 
         hosted = sketches.select("doc_id", "n_shingles").join(copies, "doc_id", "left")
         hosted = hosted.withColumn("host", F.coalesce("host", "doc_id"))
-        found = join_lookup(hosted, components.withColumnRenamed("doc_id", "host"), ["host"], "left")
+        found = hosted.join(components.withColumnRenamed("doc_id", "host"), "host", "left")
         found = found.select("doc_id", "n_shingles", F.coalesce("component_id", "host").alias("component_id"))
         return staging.write(found.withColumn("kept", F.col("doc_id") == F.col("component_id")), keep=True)
 
@@ -103,45 +107,57 @@ class _Search:
 
         return self.corpus.rows.mapInArrow(sketch, _SKETCHES)
 
-    def with_hosts(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key is shared, each with the first document that has the key."""
-        hosts = rows.groupBy(key).agg(F.min("doc_id").alias("host"), F.count("*").alias("count"))
-        hosts = self.staging.write(hosts.where("count > 1").drop("count"))
-        return join_lookup(likely_among(rows, hosts, key)[0], hosts, [key])
+    def hosts(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each key that several documents have, with the first of them."""
+        counted = rows.groupBy(key).agg(F.min("doc_id").alias("host"), F.count("*").alias("count"))
+        return self.staging.write(counted.where("count > 1").drop("count"))
 
     def components(self, members: DataFrame) -> DataFrame:
         """The components that the gatherings (host, doc_id, size) give."""
-        crowded = self.staging.write(self._tile_counts(members, "tiles").where("tiles > 1"))
-        members = join_lookup(members, crowded, ["host"], "left").fillna(1, "tiles")
+        loads = members.groupBy("host").agg(F.sum("size").alias("load"), self._tiles(F.sum("size")).alias("tiles"))
+        size, most_tiles = loads.agg(F.sum("load"), F.max("tiles")).first()
+        members, calls = members.withColumn("node", F.col("doc_id")), 1 + (size or 0) // _BYTES_PER_CALL
+        if most_tiles in (None, 1):
+            return smallest_reachable(self._links(members, calls, "host"), self.staging)
+
+        crowded = self.staging.write(loads.where("tiles > 1").drop("load"))
         tiles = F.when(F.col("doc_id") == F.col("host"), _every_tile("tiles")).otherwise(_one_tile("tiles"))
-        links = self._links(members.withColumn("tile", F.explode(tiles)), "host", "tile")
-        found = smallest_reachable(links, self.staging)
-        if crowded.isEmpty():
+        tiled = members.join(crowded, "host", "left").fillna(1, "tiles").withColumn("tile", F.explode(tiles))
+        found = smallest_reachable(self._links(tiled, calls, "host", "tile"), self.staging)
+
+        grouped = members.join(crowded, "host", "left_semi").join(found, "doc_id", "left")
+        further = self._links_across_tiles(grouped.withColumn("node", F.coalesce("component_id", "node")))
+        if further is None or not further.count():
             return found
-        further = self._links_across_tiles(members.where("tiles > 1").drop("tiles"), found)
         return smallest_reachable(found.union(further), self.staging)
 
-    def _tile_counts(self, members: DataFrame, name: str) -> DataFrame:
-        return members.groupBy("host").agg(F.ceil(F.sum("size") / self.tile_bytes).alias(name))
+    def _tiles(self, size: Column) -> Column:
+        return F.ceil(size / self.tile_bytes)
 
-    def _links_across_tiles(self, members: DataFrame, found: DataFrame) -> DataFrame:
-        members = members.join(self._unlinkable(members), "doc_id", "left_anti").join(found, "doc_id", "left")
-        members = self.staging.write(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-        groups = members.groupBy("host", "component_id").agg(F.sum("size").alias("size"))
+    def _links_across_tiles(self, members: DataFrame, sifted: bool = False) -> DataFrame | None:
+        """The links between the groups, named by `node`, that the members of crowded gatherings belong to."""
+        groups = members.groupBy("host", "node").agg(F.sum("size").alias("size"))
         gatherings = groups.groupBy("host").agg(
-            F.max(F.struct("size", "component_id"))["component_id"].alias("largest"),
-            F.ceil(F.sum("size") / self.tile_bytes).alias("tiles"),
-            F.ceil((F.sum("size") - F.max("size")) / self.tile_bytes).alias("stray_tiles"),
+            F.max(F.struct("size", "node"))["node"].alias("largest"),
+            self._tiles(F.sum("size")).alias("tiles"),
+            self._tiles(F.sum("size") - F.max("size")).alias("stray_tiles"),
         )
-        members = join_lookup(members, self.staging.write(gatherings.where("stray_tiles > 0")), ["host"])
-        strays = members.where("component_id != largest")
+        gatherings = self.staging.write(gatherings.where("stray_tiles > 0"))
+        calls, most_stray_tiles = gatherings.selectExpr("sum(tiles * stray_tiles)", "max(stray_tiles)").first()
+        if not calls:
+            return None
+        if most_stray_tiles > 1 and not sifted:
+            linkable = members.join(self._unlinkable(members), "doc_id", "left_anti")
+            return self._links_across_tiles(self.staging.write(linkable), sifted=True)
 
         def placed(rows: DataFrame, tiles: Column, stray_tiles: Column) -> DataFrame:
             return rows.withColumn("tile", F.explode(tiles)).withColumn("stray_tile", F.explode(stray_tiles))
 
-        everyone = placed(members, _one_tile("tiles"), _every_tile("stray_tiles"))
-        visitors = placed(strays, _every_tile("tiles"), _one_tile("stray_tiles"))
-        return self._links(everyone.union(visitors).distinct(), "host", "tile", "stray_tile")
+        members = members.join(gatherings, "host")
+        other_tiles = F.array_except(_every_tile("tiles"), _one_tile("tiles"))
+        residents = placed(members, _one_tile("tiles"), _every_tile("stray_tiles"))
+        visitors = placed(members.where("node != largest"), other_tiles, _one_tile("stray_tiles"))
+        return self.staging.write(self._links(residents.union(visitors), calls, "host", "tile", "stray_tile"))
 
     def _unlinkable(self, members: DataFrame) -> DataFrame:
         """Those of the documents that have too many shingles that no other one has, as under a shared footer."""
@@ -162,19 +178,18 @@ class _Search:
         unshared = holders.where("holders = 1").groupBy("doc_id", "n_shingles").count()
         return unshared.where(100 * F.col("count") > (100 - self.percent) * F.col("n_shingles")).select("doc_id")
 
-    def _links(self, members: DataFrame, *tile: str) -> DataFrame:
-        """Compare the documents of each tile. Small tiles share a call."""
+    def _links(self, members: DataFrame, calls: int, *tile: str) -> DataFrame:
+        """Compare the documents of each tile, and link their nodes. The tiles are dealt out to so many calls."""
         width, percent, fields = self.shingle_words, self.percent, arrow_schema(_LINKS)
 
         def compare(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
-            doc_ids, firsts = to_vector(rows["doc_id"]), np.empty(len(rows), np.int64)
+            nodes, firsts = to_vector(rows["node"]), np.empty(len(rows), np.int64)
             for start, size in zip(*equal_runs(to_vector(rows["tile"]))):
                 sets = shingle_sets(one_chunk(rows["text"].slice(start, size)), width)
-                firsts[start : start + size] = doc_ids[start + first_linked(sets, percent)]
-            return pa.table(record_batch([doc_ids, firsts], fields).filter(doc_ids != firsts))
+                firsts[start : start + size] = nodes[start + first_linked(sets, percent)]
+            return pa.table(record_batch([nodes, firsts], fields).filter(nodes != firsts))
 
-        members = self.staging.write(members.select("doc_id", "size", F.xxhash64(*tile).alias("tile")))
-        calls = 1 + (members.agg(F.sum("size")).first()[0] or 0) // 2**20
+        members = members.select("doc_id", "node", F.xxhash64(*tile).alias("tile"))
         texts = join_few(self.corpus.rows, members, "doc_id").withColumn("call", F.pmod("tile", F.lit(calls)))
         return group_across_tasks(texts, "call", number=F.col("call")).applyInArrow(compare, _LINKS)
