@@ -1,8 +1,13 @@
 """Bounded, repeatable samples of labelled documents."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.functions.draws import SEED
+from tallyfold.llm.staging import Staging
+from tallyfold.operators.sampling import collect_sample
+
 
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """One `label` for each `doc_id`. Only 0 and 1 count, and 1 wins where a document has both."""
@@ -11,6 +16,8 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return valid.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def first_by_hash(rows: DataFrame, count: int) -> DataFrame:
-    """At most `count` rows, chosen and ordered by a hash of `doc_id`, whatever the layout of the table."""
-    return rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(count)
+def training_sample(rows: DataFrame, size: int) -> pa.Table:
+    """At most `size` rows, chosen and ordered by a hash of `doc_id`. Hardly more than that leave their tasks."""
+    with Staging(rows.sparkSession) as staging:
+        rows = staging.write(rows)
+        return collect_sample(rows, "doc_id", size, rows.count(), SEED, "training")

@@ -9,7 +9,7 @@ from tallyfold.functions.arrow import one_chunk, to_vector
 from tallyfold.llm.arrays import covered, distinct, mix, window_hashes
 from tallyfold.llm.boosted_trees import Boosting, Forest, fit_forest
 from tallyfold.llm.corpus import on_all_cores, with_text_columns
-from tallyfold.llm.labels import first_by_hash, known_labels
+from tallyfold.llm.labels import known_labels, training_sample
 from tallyfold.llm.texts import NEWLINE, SPACE, Texts, Words, hash_spans
 
 STATISTICS = (
@@ -110,7 +110,7 @@ def fit_quality_model(
     Null labels are ignored. Without any label the model scores 0.5, which rejects nothing.
     """
     features = statistics.select("doc_id", _features().alias("features"))
-    sample = first_by_hash(features.join(known_labels(labels, "quality"), "doc_id"), sample_rows).toArrow()
+    sample = training_sample(features.join(known_labels(labels, "quality"), "doc_id"), sample_rows)
     directions = np.array([direction for *_, direction in FEATURES])
     return fit_forest(_matrix(one_chunk(sample["features"])), to_vector(sample["label"]), directions, settings)
 

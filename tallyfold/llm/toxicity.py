@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import one_chunk, to_vector
 from tallyfold.llm.corpus import Shared, on_all_cores, with_text_columns
-from tallyfold.llm.labels import first_by_hash, known_labels
+from tallyfold.llm.labels import known_labels, training_sample
 from tallyfold.llm.subword_model import SubwordModel, Training, fit_subword_model
 
 # Each different word of a slice is spelt out once, so larger slices than usual pay.
@@ -26,7 +26,7 @@ def fit_toxicity_model(
     """
     sizes = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
     labelled = sizes.groupBy("doc_id").agg(F.max("size").alias("size")).join(known_labels(labels, "toxic"), "doc_id")
-    drawn, room, fits = first_by_hash(labelled, sample_rows).toArrow(), sample_bytes, []
+    drawn, room, fits = training_sample(labelled, sample_rows), sample_bytes, []
     for size in drawn["size"].to_pylist():
         fits.append(size <= room)
         room -= size * fits[-1]
