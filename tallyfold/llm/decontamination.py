@@ -2,10 +2,11 @@
 
 An item that is cut into one piece more than its error budget keeps at least one piece intact in any match. Exact
 piece hits therefore locate every possible match, and Myers' bit-parallel algorithm measures only those places.
+It is spared where a text lacks too many of the item's word pairs, as after a hit on a prompt that many items share.
 """
 
 from collections import defaultdict
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from math import ceil
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.arrays import KeySet, equal_runs, merge_spans, owners, ranges, window_hashes
+from tallyfold.llm.arrays import GOLDEN, KeySet, equal_runs, find, merge_spans, owners, ranges, window_hashes
 from tallyfold.llm.corpus import Shared, on_all_cores, with_text_columns
 from tallyfold.llm.texts import plain_words
 
@@ -42,7 +43,11 @@ def least_distance(pattern: Sequence[Hashable], text: Iterable[Hashable]) -> int
 
 
 class PieceIndex:
-    """Some benchmark items, and the hashes of their pieces by length."""
+    """Some benchmark items, and for each different piece the items that have it.
+
+    A text needs memory for its own words plus the items', never their product, however often it repeats a piece
+    and however many items share that piece.
+    """
 
     def __init__(self, items: pa.Table, error_percent: int, min_words: int):
         words = plain_words(items["text"])
@@ -52,41 +57,60 @@ class PieceIndex:
         counts = np.where(self._sizes >= min_words, self._budgets + 1, 0)
         item, number = owners(counts), ranges(0, counts)
         starts, ends = ((number + side) * self._sizes[item] // counts[item] for side in (0, 1))
-        self._pieces = {}
-        for length in np.unique(ends - starts).tolist():
-            chosen = np.flatnonzero(ends - starts == length)
-            keys = window_hashes(self._words, length)[self._bounds[item[chosen]] + starts[chosen]]
-            chosen, keys = chosen[np.argsort(keys)], np.sort(keys)
-            firsts, repeats = equal_runs(keys)
-            self._pieces[length] = KeySet(keys[firsts]), firsts, repeats, item[chosen], starts[chosen]
-
-    def _hits(self, hashes: np.ndarray) -> np.ndarray:
-        """Three rows that hold, for each exact hit, its position, the item and the piece's place in the item."""
-        hits = [np.empty((3, 0), np.int64)]
-        for length, (keys, firsts, repeats, items, starts) in self._pieces.items():
-            positions, places = keys.find(window_hashes(hashes, length))
-            pieces = ranges(firsts[places], repeats[places])
-            hits.append(np.stack((np.repeat(positions, repeats[places]), items[pieces], starts[pieces])))
-        return np.hstack(hits)
+        self._lengths, keys = np.unique(ends - starts).tolist(), np.empty(len(item), np.uint64)
+        for length in self._lengths:
+            chosen = ends - starts == length
+            keys[chosen] = window_hashes(self._words, length)[self._bounds[item[chosen]] + starts[chosen]]
+
+        # An item's equal pieces become one entry, which says how far a match can reach to each side of a hit.
+        order = np.argsort(keys, kind="stable")
+        firsts, copies = equal_runs(keys[order], item[order])
+        earliest, latest = order[firsts], order[firsts + copies - 1]
+        self._items = item[earliest]
+        self._before = starts[latest] + self._budgets[self._items]
+        self._after = (self._sizes + self._budgets)[self._items] - starts[earliest]
+        self._first_entries, self._entry_counts = equal_runs(keys[earliest])
+        self._pieces = KeySet(keys[earliest[self._first_entries]])
 
     def matches(self, texts: pa.Array) -> list[list[tuple[int, int]]]:
         """For each text, the distance and id of every item that it holds within the item's budget."""
         words = plain_words(texts)
         hashes = words.hashes()
-        hits = self._hits(hashes)
-        positions, items, starts = hits[:, np.lexsort(hits[:2])]
+        hits = (self._pieces.find(window_hashes(hashes, length)) for length in self._lengths)
+        positions, pieces = np.hstack([np.empty((2, 0), np.int64), *hits])
         rows = np.searchsorted(words.bounds, positions, "right") - 1
-        lows = np.maximum(positions - starts - self._budgets[items], words.bounds[rows])
-        highs = np.minimum(positions - starts + self._sizes[items] + self._budgets[items], words.bounds[rows + 1])
-        found = [[] for _ in range(len(texts))]
-        for first, count in zip(*equal_runs(items, rows)):
-            item = items[first]
+        order, found = np.lexsort((pieces, rows)), [[] for _ in range(len(texts))]
+        for first, count in zip(*equal_runs(rows[order])):
+            own, row = order[first : first + count], rows[order[first]]
+            low, high = words.bounds[row : row + 2]
+            found[row].extend(self._verified(hashes[low:high], positions[own] - low, pieces[own]))
+        return found
+
+    def _verified(self, text: np.ndarray, positions: np.ndarray, pieces: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The matches around one text's hits, which are sorted by piece."""
+        first_hits, hit_counts = equal_runs(pieces)
+        holders = self._entry_counts[pieces[first_hits]]
+        entries, hit_runs = ranges(self._first_entries[pieces[first_hits]], holders), owners(holders)
+        order = np.argsort(self._items[entries])
+        firsts, counts = equal_runs(self._items[entries[order]])
+        items = self._items[entries[order[firsts]]]
+        likely = self._has_enough_pairs(text, items)
+        for item, first, count in zip(items[likely], firsts[likely], counts[likely]):
+            own = order[first : first + count]
+            hits = positions[ranges(first_hits[hit_runs[own]], hit_counts[hit_runs[own]])]
+            entry = np.repeat(entries[own], hit_counts[hit_runs[own]])
+            stretches = zip(*merge_spans(np.maximum(hits - self._before[entry], 0), hits + self._after[entry]))
             pattern = self._words[self._bounds[item] : self._bounds[item + 1]].tolist()
-            stretches = zip(*merge_spans(lows[first : first + count], highs[first : first + count]))
-            distance = min(least_distance(pattern, hashes[low:high].tolist()) for low, high in stretches)
+            distance = min(least_distance(pattern, text[low:high].tolist()) for low, high in stretches)
             if distance <= self._budgets[item]:
-                found[rows[first]].append((distance, self._ids[item]))
-        return found
+                yield distance, self._ids[item]
+
+    def _has_enough_pairs(self, text: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """Marks the items that can still match. An edit destroys at most two of an item's pairs of adjacent words."""
+        counts = self._sizes[items] - 1
+        places = ranges(self._bounds[items], counts)
+        present, _ = find(np.sort(window_hashes(text, 2)), self._words[places] * GOLDEN + self._words[places + 1])
+        return np.bincount(owners(counts)[~present], minlength=len(items)) <= 2 * self._budgets[items]
 
 
 def find_contamination(

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -38,6 +39,19 @@ def test_no_match_within_the_budget_is_missed(error_percent):
         assert sorted(found) == sorted(within_budget)
 
 
+def test_a_prompt_that_all_items_share_and_a_text_repeats_needs_little_memory():
+    prompt = prose(0, 10)
+    items = [f"{prompt} {prose(number, 40)}" for number in range(1, 1001)] + ["la " * 500]
+    index = PieceIndex(pa.table({"item_id": range(1001), "text": items}), 20, 6)
+    texts = pa.array([f"{prompt} " * 3000 + edited(items[7], 1, 10), prompt, "la " * 10_000])
+    tracemalloc.start()
+    try:
+        assert index.matches(texts) == [[(10, 7)], [], [(0, 1000)]]
+        assert tracemalloc.get_traced_memory()[1] < 16 * 2**20
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("shard_bytes", [2**24, 400])
 def test_planted_items_among_odd_rows(spark, shard_bytes):
     first, second = prose(1, 30), prose(2, 100)
