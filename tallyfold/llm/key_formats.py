@@ -11,6 +11,13 @@ _DEEPEST_NESTING = 16
 # The encoded object identifiers under which PKCS #5 and PKCS #12 list their password-based ciphers.
 _PASSWORD_CIPHERS = bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01")
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The OpenSSH ciphers that append an authentication tag to the key, and its size.
+_TAGGED_CIPHERS = b"aes128-gcm@openssh.com", b"aes256-gcm@openssh.com", b"chacha20-poly1305@openssh.com"
+_TAG_BYTES = 16
+# OpenPGP (RFC 9580): the packet type of a secret key, the key versions in use, and the public-key algorithms.
+_PGP_SECRET_KEY = 5
+_PGP_VERSIONS = (4, 5, 6)
+_PGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 # The signature sizes in bytes of the JSON Web Signature algorithms that fix one.
 _SIGNATURE_BYTES = {
     "HS256": (32,),
@@ -88,9 +95,37 @@ def _after_strings(data: bytes, position: int, count: int) -> int:
 
 
 def _openssh_key_kind(data: bytes) -> str | None:
+    cipher = data[len(_OPENSSH_MAGIC) + 4 : _after_strings(data, len(_OPENSSH_MAGIC), 1)]
     position = _after_strings(data, len(_OPENSSH_MAGIC), 3)
-    keys = int.from_bytes(data[position : position + 4])
-    return "openssh_private_key" if keys and _after_strings(data, position + 4, keys + 1) == len(data) else None
+    keys, end = int.from_bytes(data[position : position + 4]), len(data) - _TAG_BYTES * (cipher in _TAGGED_CIPHERS)
+    return "openssh_private_key" if keys and _after_strings(data, position + 4, keys + 1) == end else None
+
+
+def _pgp_packet(data: bytes, position: int) -> tuple[int, int, int]:
+    """The type of the OpenPGP packet at this position, and where its body starts and ends."""
+    header, first, second = data[position : position + 3]
+    if not header & 0x40:
+        kind, start = header >> 2 & 0x0F, position + 1 + 2 ** (header & 3)
+        size = int.from_bytes(data[position + 1 : start])
+    elif first < 192:
+        kind, start, size = header & 0x3F, position + 2, first
+    elif first < 255:
+        kind, start, size = header & 0x3F, position + 3, 192 + 256 * (first - 192) + second
+    else:
+        kind, start, size = header & 0x3F, position + 6, int.from_bytes(data[position + 2 : position + 6])
+    if not header & 0x80 or start + size > len(data):
+        raise ValueError("this is no packet, or it overruns the data")
+    return kind, start, start + size
+
+
+def _pgp_key_kind(data: bytes) -> str | None:
+    kind, start, end = _pgp_packet(data, 0)
+    version, *_, algorithm = data[start : start + 6]
+    if kind != _PGP_SECRET_KEY or version not in _PGP_VERSIONS or algorithm not in _PGP_ALGORITHMS:
+        return None
+    while end < len(data):
+        *_, end = _pgp_packet(data, end)
+    return "pgp_private_key"
 
 
 def private_key_kind(data: bytes) -> str | None:
@@ -98,11 +133,17 @@ def private_key_kind(data: bytes) -> str | None:
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return _openssh_key_kind(data)
-        return _der_key_kind(data) if data.startswith(b"\x30") else None
+        return _der_key_kind(data) if data.startswith(b"\x30") else _pgp_key_kind(data)
     except ValueError:
         return None
 
 
+def is_encrypted_pem_key(label: str, body: str, data: bytes) -> bool:
+    """Whether an armoured private key names a block cipher and an initial vector, and its data fills whole blocks."""
+    cipher = re.search(r"DEK-Info: *[A-Z0-9-]{3,20}-CBC,((?:[0-9A-Fa-f]{16}){1,2})\b", body)
+    return bool(cipher and data) and label.endswith("PRIVATE KEY") and 2 * len(data) % len(cipher[1]) == 0
+
+
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
     """Whether three base64 parts are a JSON Web Signature: the header names an algorithm that fits the signature."""
     try:

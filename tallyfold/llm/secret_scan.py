@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import filterfalse
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyfold.llm.corpus import on_all_cores, with_text_columns
-from tallyfold.llm.key_formats import decode_base64, is_signed_token, private_key_kind
+from tallyfold.llm.key_formats import decode_base64, is_encrypted_pem_key, is_signed_token, private_key_kind
 
 PATTERN_KINDS = ("assign", "access", "hex")
 _SECRETS = "secrets array<struct<kind: string, start: long, end: long>>"
@@ -20,8 +21,12 @@ _SHORTEST_VALUE = 12
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
-_LINE_BREAKS = re.compile(r"\s|\\[rn]")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))++)-----END \1-----")
+_ESCAPED_BREAKS = re.compile(r"\\[rn]")
+_ARMOUR_HEADERS = re.compile("(?:Proc-Type|DEK-Info|Version|Comment|Charset):.*")
+_BASE64_RUNS = re.compile("[A-Za-z0-9+/=]+")
+# Runs that are no data: the operators and comment marks of source code around a line, and OpenPGP's checksum.
+_NO_DATA = re.compile("[+/]{1,3}=?|=[^=]{4}")
 _SIGNED_TOKEN = re.compile(r"(?<![\w-])(?=((e[wy][\w-]{10,}+)\.([\w-]++)\.([\w-]++)))", re.ASCII)
 _WRAPPED_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{60,}+\r?\n)++)[A-Za-z0-9+/]*+={0,2}")
 _BASE64 = re.compile("[A-Za-z0-9+/_-]{40,}={0,2}")
@@ -45,12 +50,19 @@ def _pattern_secrets(text: str) -> Iterator[Secret]:
 
 
 def _decode_lines(lines: str) -> bytes:
-    return decode_base64(_LINE_BREAKS.sub("", lines))
+    """Lines of base64, which may have headers and be quoted, indented or commented out."""
+    runs = _BASE64_RUNS.findall(_ARMOUR_HEADERS.sub("", _ESCAPED_BREAKS.sub("\n", lines)))
+    return decode_base64("".join(filterfalse(_NO_DATA.fullmatch, runs)))
 
 
-def _decoded_candidates(text: str, layers: int) -> Iterator[tuple[bytes, int, int]]:
+def _armoured_secrets(text: str, layers: int) -> Iterator[Secret]:
     for match in _ARMOURED.finditer(text):
-        yield _decode_lines(match[2]), *match.span()
+        data = _decode_lines(match[2])
+        if kind := "encrypted_private_key" if is_encrypted_pem_key(*match.groups(), data) else _kind_of(data, layers):
+            yield Secret(kind, *match.span())
+
+
+def _decoded_candidates(text: str, layers: int) -> Iterator[tuple[bytes, int, int]]:
     for match in _WRAPPED_BASE64.finditer(text):
         # What follows the last full line may be the rest of the data or the next word of the text.
         lines = (match[1] if _kind_of(_decode_lines(match[1]), layers) else match[0]).rstrip()
@@ -73,6 +85,7 @@ def _kind_of(data: bytes, layers: int) -> str | None:
 def _confirmed_secrets(text: str, layers: int = 3) -> Iterator[Secret]:
     tokens = (match for match in _SIGNED_TOKEN.finditer(text) if is_signed_token(*match.group(2, 3, 4)))
     found = [Secret("signed_token", *match.span(1)) for match in tokens]
+    found += _armoured_secrets(text, layers)
     candidates = _decoded_candidates(text, layers)
     found += [Secret(kind, *span) for data, *span in candidates if (kind := _kind_of(data, layers))]
     reached = 0
@@ -106,8 +119,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     Three kinds need only a pattern: 'assign' (a value of 12 or more characters given to a name such as
     `password`), 'access' (a cloud access key id) and 'hex' (16 or more digits). The others are reported only if
-    base64 or hex decodes to a private key in DER or OpenSSH form, or to a signed token. Findings of different kinds
-    may overlap. Nothing is shuffled.
+    base64 or hex decodes to a private key in DER, OpenSSH, OpenPGP or encrypted PEM form, or to a signed token.
+    Findings of different kinds may overlap. Nothing is shuffled.
     """
     return with_text_columns(on_all_cores(documents), lambda texts: [_scan(texts)], _SECRETS)
 

@@ -54,6 +54,7 @@ KEYS = {
     "openssh_private_key": b"".join(
         (b"openssh-key-v1\0", ssh_strings(b"none", b"none", b""), b"\0\0\0\1", ssh_strings(noise(51), noise(136)))
     ),
+    "pgp_private_key": b"\x94\x58\x04time\x16" + noise(82) + b"\xcd\x06nobody" + b"\xc2\xc0\x08" + noise(200),
 }
 
 
@@ -88,6 +89,32 @@ def test_lengths_that_do_not_add_up_are_refused(kind):
         assert not confirmed(armoured(damaged))
 
 
+@pytest.mark.parametrize("between", ['\\n" +\n  "', "\n// ", "\n> ", "\r\n  # ", "',\n'", "\\\\n", " "])
+def test_keys_quoted_in_code_and_mail(between):
+    for kind, key in KEYS.items():
+        quoted = armoured(key).replace("\n", between)
+        assert confirmed(f'key = "{quoted}";') == [(kind, quoted)]
+
+
+def test_armour_with_a_header_and_a_checksum():
+    lines = armoured(KEYS["pgp_private_key"]).replace("PRIVATE KEY", "PGP PRIVATE KEY BLOCK").split("\n")
+    block = "\n".join([lines[0], "Comment: made-up key", "", *lines[1:-1], "=AbC1", lines[-1]])
+    assert confirmed(block) == [("pgp_private_key", block)]
+
+
+def test_an_encrypted_pem_key_must_fill_the_blocks_of_its_cipher():
+    headers = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{noise(16).hex().upper()}\n\n"
+    whole, cut = (armoured(noise(size)).replace("\n", headers, 1) for size in (128, 120))
+    assert confirmed(whole) == [("encrypted_private_key", whole)]
+    assert not confirmed(cut) and not confirmed(whole.replace("PRIVATE KEY", "MESSAGE"))
+
+
+def test_an_authenticated_openssh_key_must_end_in_its_tag():
+    head = b"openssh-key-v1\0" + ssh_strings(b"aes256-gcm@openssh.com", b"bcrypt", noise(24))
+    key = head + b"\0\0\0\1" + ssh_strings(noise(51), noise(144))
+    assert (private_key_kind(key + noise(16)), private_key_kind(key)) == ("openssh_private_key", None)
+
+
 def test_lookalikes_are_refused():
     public_key = der(0x30, ALGORITHM, der(3, noise(33)))
     overrun = der(0x30, der(2, b"\0"), der(0x30, b"\x06\x09abc"), der(4, der(4, noise(32))))
@@ -104,7 +131,7 @@ def test_signed_tokens(algorithm, size):
 
 @given(st.binary(max_size=60))
 def test_arbitrary_bytes_never_raise(data):
-    for framed in (data, der(0x30, data), b"\x30" + data, b"openssh-key-v1\0" + data):
+    for framed in (data, der(0x30, data), b"\x30" + data, KEYS["pgp_private_key"] + data, b"openssh-key-v1\0" + data):
         assert private_key_kind(framed) in (None, *KEYS)
 
 
