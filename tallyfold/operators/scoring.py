@@ -2,19 +2,22 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.joins import apply_to_matches
-from tallyfold.operators.sizing import spread
+from tallyfold.operators.sizing import estimated_bytes, spread
 from tallyfold.operators.skew import numbered_copies
 from tallyfold.results import arrow_schema, result_rows
 
 Scorer = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 BROADCAST_BYTES = 32 * 2**20
+BROADCAST_PARTS = 4
 TILE_ROWS = 65_536
 _LEAST_TILES_PER_CORE = 2
 
@@ -29,16 +32,23 @@ def apply_models(
 ) -> DataFrame:
     """Call `score(some models, batches of rows)` so that each model meets each row exactly once.
 
-    The models are measured first. Within `BROADCAST_BYTES` they are broadcast and the rows stay where they
-    are. Beyond it, both tables are cut into parts of bounded size, and a shuffle brings the parts together.
+    The models are measured first. Up to `BROADCAST_PARTS` parts of `BROADCAST_BYTES` are broadcast: the rows stay
+    where they are and are read once for each part, so that a task holds only one. Beyond that, or if several parts
+    outweigh the rows, both tables are cut into parts of bounded size, and a shuffle brings the parts together.
     """
     size = models.agg(F.sum(model_bytes)).first()[0]
     if size is None:
         return result_rows(rows.sparkSession, [], schema)
-    if size > BROADCAST_BYTES:
-        return _apply_in_tiles(rows, row_keys, models, math.ceil(size / BROADCAST_BYTES), score, schema)
-    shared = rows.sparkSession.sparkContext.broadcast(models.toArrow())
-    return spread(rows).mapInArrow(lambda batches: score(shared.value, filter(len, batches)), schema)
+    parts = max(1, math.ceil(size / BROADCAST_BYTES))
+    if parts > (BROADCAST_PARTS if estimated_bytes(rows) > size else 1):
+        return _apply_in_tiles(rows, row_keys, models, parts, score, schema)
+    rows, table = spread(rows), models.toArrow()
+
+    def apply_part(part: int) -> DataFrame:
+        shared = rows.sparkSession.sparkContext.broadcast(table.take(np.arange(part, table.num_rows, parts)))
+        return rows.mapInArrow(lambda batches: score(shared.value, filter(len, batches)), schema)
+
+    return reduce(DataFrame.union, map(apply_part, range(min(parts, table.num_rows))))
 
 
 def with_each_model(keys: DataFrame, models: DataFrame, model_bytes: Column) -> DataFrame:

@@ -140,10 +140,12 @@ def test_lost_blocks_are_rebuilt_exactly(spark):
         assert before[0] == 1_000 and (blocks.total(order_sensitive) == before).all()
 
 
-@pytest.mark.parametrize("model_bytes", [8, 2**24], ids=["broadcast", "tiles"])
-def test_each_model_meets_each_row_once(spark, model_bytes):
-    met = with_each_model(spark.range(30), spark.range(7).toDF("model"), F.lit(model_bytes))
+@pytest.mark.parametrize("part_bytes", [64, 16, 8], ids=["broadcast", "broadcast_in_parts", "tiles"])
+def test_each_model_meets_each_row_once(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr("tallyfold.operators.scoring.BROADCAST_BYTES", part_bytes)
+    met = with_each_model(spark.range(30), spark.range(7).toDF("model"), F.lit(8))
     assert tuples(met) == [(model, row) for model in range(7) for row in range(30)]
+    assert ("CoGroups" in met._jdf.queryExecution().executedPlan().toString()) == (part_bytes == 8)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
