@@ -5,10 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallyfold.learning.descent import Descent, Objective, deal_passes
-from tallyfold.learning.epochs import METHODS, averaged_estimates, runs_of, visit_orders
+from tallyfold.learning.descent import Descent, Objective, Walkers, deal_passes
+from tallyfold.learning.epochs import METHODS, ascending_places, averaged_estimates, runs_of, visit_orders
 from tallyfold.learning.examples import read_examples
-from tallyfold.learning.logistic import row_objective, signed_features
+from tallyfold.learning.logistic import LogisticWalkers, row_objective, signed_features
 from tallyfold.operators.reduction import unpack_blocks
 from tallyfold.plans.solvers.custom import REGRESSIONS, custom_objective_train
 from tallyfold.plans.solvers.logistic import logistic_method_comparison, logistic_sgd_train, ridge_logistic_fit
@@ -93,6 +93,24 @@ def test_repeated_runs_are_unbroken_chains_whether_or_not_the_rows_are_shared(sp
         assert row["suffix_db"] == (pytest.approx(np.mean(suffix)) if suffix else None)
 
 
+@pytest.mark.parametrize("step", [1e-5, 0.05, 5.0])
+@pytest.mark.parametrize("scale", [1, 1_000])
+def test_steady_logistic_walks_equal_those_by_gradients(step, scale):
+    draws = np.random.default_rng(0)
+    rows, visits, starts = draws.normal(0, scale, (50, 6)), draws.integers(50, size=(70, 3)), draws.normal(size=(3, 6))
+    plain, fast = Walkers(row_objective(0.2), starts), LogisticWalkers(0.2, starts)
+    for walkers in (plain, fast):
+        walkers.walk_steadily(rows, visits, step, measure_bias=True)
+    for name in ("betas", "hessians", "drifts"):
+        assert getattr(fast, name) == pytest.approx(getattr(plain, name), rel=1e-8)
+
+
+def test_turns_that_differ_only_in_their_last_bits_keep_their_order():
+    draws = np.random.default_rng(0)
+    turns = np.array([draws.integers(-(2**63), 2**63, 2_048), draws.permutation(2_048) - 1_000])
+    assert (ascending_places(turns) == turns.argsort(axis=1)).all()
+
+
 @pytest.mark.parametrize("name", REGRESSIONS)
 def test_regression_derivatives_match_finite_differences(name):
     draws, (loss, gradient, hessian) = np.random.default_rng(0), REGRESSIONS[name]
