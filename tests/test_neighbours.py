@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyfold.learning import neighbours
-from tallyfold.learning.cells import Sketcher, nearest_candidates
+from tallyfold.learning.cells import CellTree, Sketcher, nearest_candidates
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.neighbours import OppositeClassSearch, base_gamma
 from tallyfold.plans.classifiers.distances import (
@@ -64,6 +64,21 @@ def test_visiting_cells_in_rounds_saves_visits(spark, medium_dir, monkeypatch):
     assert totals[0] < totals[1]
 
 
+def test_a_task_lists_a_bounded_number_of_cells_at_a_time(spark, tmp_path, monkeypatch):
+    class BoundedTree(CellTree):
+        def other_cells_within(self, sketches, radii):
+            if len(sketches) * 2**self.depth > 64:
+                raise MemoryError(f"{len(sketches)} queries at once")
+            return super().other_cells_within(sketches, radii)
+
+    monkeypatch.setattr(neighbours, "CellTree", BoundedTree)
+    monkeypatch.setattr(neighbours, "_BATCH_VISITS", 64)
+    draws = np.random.default_rng(0)
+    features, y = draws.normal(size=(600, 34)), draws.choice([-1, 1], 600)
+    found = tuples(nearest_opposite_class(spark, write_examples(tmp_path, features, y)))
+    assert [row[2] for row in found] == pytest.approx(opposite_distances(features, y), abs=1e-9)
+
+
 @pytest.mark.parametrize("shape", ["sample data", "plane"])
 def test_approximate_neighbours_are_real_and_mostly_near(spark, medium_dir, tmp_path, shape):
     _, features, y = usable_examples(medium_dir)
