@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.functions.arrow import to_lists, to_matrix
+from tallyfold.functions.arrow import one_chunk, split_into_lists, to_lists, to_matrix
 from tallyfold.functions.numeric import floor_div
 from tallyfold.learning.epochs import Run, averaged_estimates, visit_orders, with_visits
 from tallyfold.learning.quadratic import deviations
@@ -31,6 +31,7 @@ _MAPS_PER_PRODUCT = 1_024
 # A large problem's terms are shuffled once for each run and epoch. One job does so this many times.
 _ORDERS_PER_JOB = 32
 _ORDER_KEYS = ["problem_id", "run", "epoch"]
+_EPOCH_KEYS = ["problem_id", "method", "repeat", "epoch"]
 _TRACE = """problem_id bigint, n_terms bigint, method string, repeat bigint, epoch int, step_size double,
     iterate array<double>, estimate array<double>, sq_distance double, gap double"""
 _MAPS = "problem_id bigint, run bigint, epoch int, piece bigint, end array<double>, drift array<double>"
@@ -83,14 +84,50 @@ def train_problems(terms: DataFrame, problems: DataFrame, training: Training) ->
 
     A row has the `iterate` after the epoch, the method's `estimate` and that one's `sq_distance` and `gap`.
     """
+    small_traces, large_traces = _train_by_size(terms, problems, training, list_orders=False)
+    return small_traces if large_traces is None else small_traces.union(large_traces)
+
+
+def train_with_orders(terms: DataFrame, problems: DataFrame, training: Training) -> DataFrame:
+    """The rows of `train_problems`, each with the ids of the terms that its epoch visits in `visit_order`."""
+    small_traces, large_traces = _train_by_size(terms, problems, training, list_orders=True)
+    if large_traces is None:
+        return small_traces
+    order = F.sort_array(F.collect_list(F.struct("position", "term_id")))["term_id"].alias("visit_order")
+    orders = visit_log(terms, problems.where(training.pieces() > 1), training).groupBy(_EPOCH_KEYS).agg(order)
+    return small_traces.unionByName(orders.join(large_traces, _EPOCH_KEYS))
+
+
+def train_with_visits(terms: DataFrame, problems: DataFrame, training: Training) -> DataFrame:
+    """The rows of `visit_log`, with the `iterate` and `estimate` of `train_problems` on each epoch's last visit.
+
+    The task that walks a problem of one piece also lists its visits, so those are never shuffled.
+    """
+    small_traces, large_traces = _train_by_size(terms, problems, training, list_orders=True)
+    results, position = ["iterate", "estimate"], F.col("index").cast("bigint") + 1
+    listed = small_traces.select("*", F.posexplode("visit_order").alias("index", "term_id"))
+    at_the_end = (F.when(position == F.col("n_terms"), F.col(name)).alias(name) for name in results)
+    small_visits = listed.select(*_EPOCH_KEYS, position.alias("position"), "term_id", *at_the_end)
+    if large_traces is None:
+        return small_visits
+    ends = large_traces.select(*_EPOCH_KEYS, F.col("n_terms").alias("position"), *results)
+    large_visits = visit_log(terms, problems.where(training.pieces() > 1), training)
+    return small_visits.unionByName(large_visits.join(ends, [*_EPOCH_KEYS, "position"], "left"))
+
+
+def _train_by_size(
+    terms: DataFrame, problems: DataFrame, training: Training, list_orders: bool
+) -> tuple[DataFrame, DataFrame | None]:
+    """The traces of the problems of one piece, on request with their `visit_order`, and those of any larger ones."""
     problems, is_large = problems.select("problem_id", "n_terms", "a", "x_opt"), training.pieces() > 1
-    large, whole = problems.where(is_large), partial(_train_directly, training=training)
+    large, whole = problems.where(is_large), partial(_train_directly, training=training, list_orders=list_orders)
+    schema = f"{_TRACE}, visit_order array<bigint>" if list_orders else _TRACE
     most_pieces = large.agg(F.max(training.pieces())).first()[0]
     if most_pieces is None:
-        return apply_to_matches(terms, problems, ["problem_id"], whole, _TRACE)
+        return apply_to_matches(terms, problems, ["problem_id"], whole, schema), None
 
     small_terms = join_summary(terms, large.select("problem_id"), ["problem_id"], "left_anti")
-    small_traces = apply_to_matches(small_terms, problems, ["problem_id"], whole, _TRACE)
+    small_traces = apply_to_matches(small_terms, problems, ["problem_id"], whole, schema)
 
     ranked, stride = _ranked(terms.drop("r"), large), max(1, _ORDERS_PER_JOB // len(training.runs))
     spans = (training.epochs[first : first + stride] for first in range(0, len(training.steps), stride))
@@ -98,7 +135,7 @@ def train_problems(terms: DataFrame, problems: DataFrame, training: Training) ->
     maps = reduce(DataFrame.union, staged)
     per_run = numbered_copies(large, F.lit(len(training.runs)), len(training.runs), "run")
     follow = partial(_follow_maps, training=training)
-    return small_traces.union(apply_to_matches(maps, per_run, ["problem_id", "run"], follow, _TRACE))
+    return small_traces, apply_to_matches(maps, per_run, ["problem_id", "run"], follow, _TRACE)
 
 
 def _gradient_maps(terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -108,21 +145,29 @@ def _gradient_maps(terms: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return matrices, np.pad(np.dstack([2 * matrices, linear]), [(0, 0), (0, 1), (0, 0)])
 
 
-def _train_directly(terms: pa.Table, problem: pa.Table, training: Training) -> pa.Table:
+def _train_directly(terms: pa.Table, problem: pa.Table, training: Training, list_orders: bool) -> pa.Table:
     """Walk all runs from zero through all epochs. The drift sums `A g` along the last one."""
-    matrices, gradients = _gradient_maps(terms.sort_by("term_id"))
+    terms = terms.sort_by("term_id")
+    matrices, gradients = _gradient_maps(terms)
     identity, problem_id = np.eye(gradients.shape[1]), problem["problem_id"][0].as_py()
     columns, iterates = np.tile(identity[:, -1:], (len(training.runs), 1, 1)), []
-    drifts = np.zeros_like(columns[:, :-1])
+    drifts, orders = np.zeros_like(columns[:, :-1]), []
     for epoch, step_size in enumerate(training.steps, 1):
         steps = identity - step_size * gradients
-        for visited in visit_orders(training.runs, len(steps), training.seed, problem_id, epoch).T.copy():
+        order = visit_orders(training.runs, len(steps), training.seed, problem_id, epoch)
+        if list_orders:
+            orders.append(order.astype(np.min_scalar_type(len(steps))))
+        for visited in order.T.copy():
             if epoch == len(training.steps):
                 drifts += matrices[visited] @ (gradients[visited, :-1] @ columns)
             columns = steps.take(visited, axis=0) @ columns
         iterates.append(columns[:, :-1, 0])
     runs = zip(training.runs, np.stack(iterates, axis=1), drifts[:, :, 0])
-    return pa.concat_tables(_trace(problem, training, *run) for run in runs)
+    trace = pa.concat_tables(_trace(problem, training, *run) for run in runs)
+    if not list_orders:
+        return trace
+    visited_ids = one_chunk(terms["term_id"]).take(np.stack(orders, axis=1).ravel())
+    return trace.append_column("visit_order", split_into_lists(visited_ids, np.full(len(trace), len(terms))))
 
 
 def _epoch_maps(visits: DataFrame, most_pieces: int, steps: np.ndarray) -> DataFrame:

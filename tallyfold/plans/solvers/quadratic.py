@@ -1,6 +1,6 @@
 """Sum-of-quadratics problems: derivatives, exact minimisers, and stochastic-gradient runs on all of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from tallyfold.functions.numeric import decibels
 from tallyfold.functions.vectors import dot, of_length
 from tallyfold.learning.epochs import DECAYING_STEP, METHODS, SCHEMES, Step, runs_of, step_sizes
 from tallyfold.learning.quadratic import deviation_histograms, mean_levels, solve_problems
-from tallyfold.learning.quadratic_sgd import Training, train_problems, visit_log
+from tallyfold.learning.quadratic_sgd import Training, train_problems, train_with_orders, train_with_visits
 from tallyfold.operators.sizing import vector_length
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.tables import Output
@@ -26,7 +26,7 @@ __all__ = [
     "quadratic_visit_trace",
 ]
 
-_EPOCH_KEYS = ["problem_id", "method", "epoch"]
+_VISIT_KEYS = ["problem_id", "method", "epoch", "position"]
 
 
 def quadratic_derivatives(spark: SparkSession, data_dir: str, x: float | Sequence[float] = 0.01) -> DataFrame:
@@ -55,19 +55,9 @@ def quadratic_minimizer(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _train(output: Output, data_dir: str, training: Training) -> DataFrame:
+def _train(output: Output, data_dir: str, training: Training, train: Callable = train_problems) -> DataFrame:
     terms = read_input(output.spark, data_dir, "quadratic_terms")
-    return train_problems(terms, output.replace("minimisers", solve_problems(terms)), training)
-
-
-def _visits(output: Output, data_dir: str, training: Training) -> DataFrame:
-    return visit_log(read_input(output.spark, data_dir, "quadratic_terms"), output.table("minimisers").read(), training)
-
-
-def _train_with_orders(output: Output, data_dir: str, training: Training) -> DataFrame:
-    trace = _train(output, data_dir, training)
-    order = F.sort_array(F.collect_list(F.struct("position", "term_id")))["term_id"].alias("visit_order")
-    return _visits(output, data_dir, training).groupBy(_EPOCH_KEYS).agg(order).join(trace, _EPOCH_KEYS)
+    return train(terms, output.replace("minimisers", solve_problems(terms)), training)
 
 
 def quadratic_visit_trace(
@@ -83,10 +73,9 @@ def quadratic_visit_trace(
     No cell grows with the problem. An epoch's last visit has the `iterate` after it and the method's `estimate`.
     """
     output, training = Output(spark, output_dir), Training(runs_of(METHODS), step_sizes(step, epochs), seed)
-    ends = _train(output, data_dir, training).withColumnRenamed("n_terms", "position")
-    visits = _visits(output, data_dir, training).join(ends, [*_EPOCH_KEYS, "position"], "left")
+    visits = _train(output, data_dir, training, train_with_visits)
     step_size = F.element_at(F.lit(training.steps), F.col("epoch")).alias("step_size")
-    return output.replace("trace", visits.select(*_EPOCH_KEYS, "position", "term_id", step_size, "iterate", "estimate"))
+    return output.replace("trace", visits.select(*_VISIT_KEYS, "term_id", step_size, "iterate", "estimate"))
 
 
 def quadratic_sgd_train(
@@ -98,8 +87,8 @@ def quadratic_sgd_train(
     step: Step = 0.0001,
 ) -> DataFrame:
     """Run the three sampling schemes on every problem. The `trace` lists each visit, so it can be replayed."""
-    output = Output(spark, output_dir)
-    trace = _train_with_orders(output, data_dir, Training(runs_of(SCHEMES), step_sizes(step, epochs), seed))
+    output, training = Output(spark, output_dir), Training(runs_of(SCHEMES), step_sizes(step, epochs), seed)
+    trace = _train(output, data_dir, training, train_with_orders)
     named = trace.withColumnsRenamed({"method": "scheme", "estimate": "average"})
     return output.replace("trace", named.select("problem_id", "scheme", "epoch", "visit_order", "iterate", "average"))
 
@@ -120,7 +109,7 @@ def quadratic_debiased_train(
     output = Output(spark, output_dir)
     training = Training(runs_of(["debiased"]), step_sizes(step, epochs), seed, fraction)
     estimate = F.when(F.col("epoch") == epochs, F.col("estimate")).alias("estimate")
-    trace = _train_with_orders(output, data_dir, training)
+    trace = _train(output, data_dir, training, train_with_orders)
     return output.replace("trace", trace.select("problem_id", "epoch", "step_size", "visit_order", "iterate", estimate))
 
 

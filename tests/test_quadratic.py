@@ -6,7 +6,7 @@ import pytest
 from tallyfold.learning import quadratic_sgd
 from tallyfold.learning.epochs import METHODS, runs_of
 from tallyfold.learning.quadratic import solve_problems
-from tallyfold.learning.quadratic_sgd import Training, train_problems, visit_log
+from tallyfold.learning.quadratic_sgd import Training, train_problems, train_with_orders, train_with_visits, visit_log
 from tallyfold.plans.solvers.quadratic import (
     quadratic_debiased_train,
     quadratic_method_comparison,
@@ -17,6 +17,7 @@ from tallyfold.plans.solvers.quadratic import (
 from tallyfold.results import result_rows
 from tallyfold.sources.inputs import read_input
 from tallyfold.sources.schemas import INPUTS
+from tallyfold.sources.tables import Output
 from tallyfold.workspace import stage
 from tests.awkward_rows import quadratic_terms
 from tests.brute_force import read_rows
@@ -138,6 +139,32 @@ def test_the_size_of_the_pieces_changes_neither_orders_nor_iterates(spark, tmp_p
         assert run[-1]["estimate"] == pytest.approx(expected, abs=1e-13)
 
 
+@pytest.mark.parametrize("job", [quadratic_visit_trace, quadratic_sgd_train, quadratic_debiased_train])
+def test_the_visits_of_small_problems_are_never_shuffled(spark, awkward_dir, monkeypatch, capsys, job):
+    replace = Output.replace
+
+    def explained(output, name, rows):
+        if name == "trace":
+            rows.explain()
+        return replace(output, name, rows)
+
+    monkeypatch.setattr(Output, "replace", explained)
+    assert job(spark, awkward_dir, epochs=2).count() > 0
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any("epoch" in line for line in shuffles)
+
+
+def test_listed_and_shuffled_visits_give_the_same_traces(spark, tmp_path):
+    data_dir = write_input(tmp_path, "quadratic_terms", quadratic_terms(np.random.default_rng(0), {1: 5, 2: 12}))
+    terms = read_input(spark, data_dir, "quadratic_terms")
+    solved = stage(solve_problems(terms))
+    cut, whole = (Training(runs_of(METHODS, 2), np.full(2, 1e-4), 1, piece_terms=size) for size in (5, 10_000))
+    for train in (train_with_orders, train_with_visits):
+        assert_same_rows(train(terms, solved, cut), train(terms, solved, whole))
+    listed = train_with_visits(terms, solved, whole).drop("iterate", "estimate")
+    assert_same_rows(listed, visit_log(terms, solved, whole))
+
+
 def test_all_methods_close_in_on_the_minimiser(spark, medium_dir):
     problems = problems_of(medium_dir)
     runs = by_run(quadratic_method_comparison(spark, medium_dir), "problem_id", "method")
