@@ -8,7 +8,7 @@ import pytest
 from tallyfold.learning.descent import Descent, Objective, Walkers, deal_passes
 from tallyfold.learning.epochs import METHODS, ascending_places, averaged_estimates, runs_of, visit_orders
 from tallyfold.learning.examples import read_examples
-from tallyfold.learning.logistic import LogisticWalkers, row_objective, signed_features
+from tallyfold.learning.logistic import LogisticWalkers, row_objective, signed_features, walk_under_each_step
 from tallyfold.operators.reduction import unpack_blocks
 from tallyfold.plans.solvers.custom import REGRESSIONS, custom_objective_train
 from tallyfold.plans.solvers.logistic import logistic_method_comparison, logistic_sgd_train, ridge_logistic_fit
@@ -179,6 +179,18 @@ def test_all_four_methods_approach_the_optimum(spark, several_passes_dir):
     assert all(closed_share(features, y, row["objective"]) > 0.9 for row in grouped(curves, "epoch")[200])
 
 
+@pytest.mark.parametrize("steps", [(0.0002, 0.001), (1e-6, 0.5), (0.001, 5.0)])
+@pytest.mark.parametrize("count", [1, 64, 150])
+def test_steps_solved_together_equal_single_row_steps(steps, count):
+    draws = np.random.default_rng(0)
+    rows, starts = draws.normal(0, 0.5, (count, 6)), draws.normal(size=(3, 2, 6))
+    orders = visit_orders(runs_of(["rr"], 3), count, 1, 0, 1)
+    ends = walk_under_each_step(rows, orders, starts, np.array(steps), 0.2)
+    for run, size in np.ndindex(3, 2):
+        expected, _, _ = plain_steps(starts[run, size], rows[orders[run]], steps[size])
+        assert ends[run, size] == pytest.approx(expected, abs=1e-12)
+
+
 def test_larger_steps_settle_farther_away_as_in_a_plain_loop(spark, small_dir):
     _, features, y = usable_examples(small_dir)
     optimum, draws = logistic_optimum(features, y), np.random.default_rng(0)
