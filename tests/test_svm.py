@@ -89,6 +89,25 @@ def test_cheap_bounds_never_change_a_prediction(gamma, bias):
         assert svm.scores(Points(features)) == pytest.approx(svm_scores(svm._asdict(), features), abs=1e-10)
 
 
+@pytest.mark.parametrize("gamma", [0.005, 100.0, 1e4])
+@pytest.mark.parametrize("bias", [-0.4, 0.4])
+def test_very_wide_and_very_narrow_kernels_are_not_evaluated_at_every_point(monkeypatch, gamma, bias):
+    features = np.random.default_rng(3).normal(0, 0.4, (5_000, 34))
+    svm = RbfClassifier(gamma, bias, np.tile([1.0, -1.0], 10), features[:20])
+    expected, scores, scored = np.sign(svm.scores(Points(features))), RbfClassifier.scores, []
+    monkeypatch.setattr(Points, "bound_sums", lambda *_: pytest.fail("every kernel value was bounded"))
+    monkeypatch.setattr(RbfClassifier, "scores", lambda own, points: scored.append(len(points)) or scores(own, points))
+    assert (svm.predictions(Points(features)) == expected).all() and sum(scored) < 250
+
+
+@given(st.integers(0, 1000), st.floats(-5, 6), st.floats(-3, 2), st.floats(-4, 0), st.sampled_from([1, 3, 34]))
+def test_predictions_are_the_signs_of_the_scores(seed, log_gamma, log_offset, log_bias, dimension):
+    draws = np.random.default_rng(seed)
+    points = Points(10**log_offset + draws.normal(0, 0.5, (300, dimension)))
+    svm = RbfClassifier(10**log_gamma, draws.normal(0, 10**log_bias), np.tile([1.0, -1.0], 5), points.features[:10])
+    assert (svm.predictions(points) == np.sign(svm.scores(points))).all()
+
+
 @given(st.integers(0, 1000), st.floats(-5, 5), st.floats(-3, 2), st.floats(-4, 0))
 def test_kernel_sums_lie_within_their_bounds(seed, log_gamma, log_offset, log_spread):
     draws = np.random.default_rng(seed)
