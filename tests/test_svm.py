@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tallyfold.learning import kernel_svm
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.kernel_svm import KernelSvmTrainer, Setting
 from tallyfold.learning.lbfgs import minimise_together
@@ -141,6 +142,25 @@ def test_the_distributed_fit_agrees_with_the_exact_solver(spark, medium_dir, tmp
     assert np.mean(approximate.predictions(unseen) == exact.predictions(unseen)) > 0.97
 
 
+def test_rows_far_from_every_landmark_get_no_kernel_values():
+    features = np.random.default_rng(0).normal(size=(500, 34))
+    points, labels_and_folds = Points(features), np.column_stack([np.arange(500), -np.arange(500)])
+    ((kernel, y, fold),) = kernel_svm._kernel_tiles(points, labels_and_folds, 100.0, features[40:50], -60)
+    assert kernel == pytest.approx(np.eye(10)) and y[:10].tolist() == list(range(40, 50))
+    assert sorted(y) == list(range(500)) and (fold == -y).all()
+
+
+def test_vanishing_kernel_values_do_not_change_a_fit(spark, tmp_path, monkeypatch):
+    features, scores = np.random.default_rng(0).normal(size=(400, 3)), []
+    train = read_examples(spark, write_examples(tmp_path, features, features[:, 0] + 0.3), n_features=3)
+    for exponent in (kernel_svm._VANISHING_EXPONENT, -np.inf):
+        monkeypatch.setattr(kernel_svm, "_VANISHING_EXPONENT", exponent)
+        with KernelSvmTrainer(train, 400, [100.0], seed=1, landmarks=30) as trainer:
+            setting = Setting(100.0, 1.0)
+            scores.append(trainer.classifier(setting, trainer.fit([setting]).weights[0]).scores(Points(features)))
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
 def test_one_fit_generalises_and_never_sees_the_held_out_rows(spark, medium_dir, tmp_path):
     _, features, y = usable_examples(medium_dir)
     scored = tuples(rbf_svm_fit(spark, write_examples(tmp_path / "a", features, y), tmp_path / "a"))
