@@ -16,7 +16,7 @@ from tallyfold.plans.classifiers.distances import (
     nearest_opposite_class_approx,
 )
 from tests.brute_force import opposite_distances, usable_examples
-from tests.support import records, tuples, write_examples
+from tests.support import assert_same_rows, records, tuples, write_examples
 
 
 def on_a_line(*places: float) -> np.ndarray:
@@ -91,6 +91,21 @@ def test_approximate_neighbours_are_real_and_mostly_near(spark, medium_dir, tmp_
     assert np.mean(distances <= 1.2 * opposite_distances(features, y) + 1e-6) >= 0.9
 
 
+def test_approximate_neighbours_are_found_in_batches_whose_size_changes_nothing(spark, tmp_path, monkeypatch):
+    class BoundedTree(CellTree):
+        def other_cells_within(self, sketches, radii):
+            if len(sketches) > 7:
+                raise MemoryError(f"{len(sketches)} queries at once")
+            return super().other_cells_within(sketches, radii)
+
+    draws = np.random.default_rng(0)
+    data_dir = write_examples(tmp_path, draws.normal(size=(400, 34)), draws.choice([-1, 1], 400))
+    expected = nearest_opposite_class_approx(spark, data_dir).toArrow()
+    monkeypatch.setattr(neighbours, "CellTree", BoundedTree)
+    monkeypatch.setattr(neighbours, "_BATCH_QUERIES", 7)
+    assert_same_rows(nearest_opposite_class_approx(spark, data_dir), expected)
+
+
 def test_the_estimate_lies_in_the_middle_tenth_of_more_rows_than_it_samples(spark, tmp_path):
     draws = np.random.default_rng(2)
     features, y = draws.normal(size=(6_000, 3)) * draws.uniform(size=(6_000, 1)), draws.choice([-1, 1], 6_000)
