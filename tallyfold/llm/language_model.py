@@ -7,7 +7,7 @@ word. A single boundary token ends every text and is the context of its first wo
 Pairs are stored in buckets by their own hash, so a frequent word makes no bucket large. Words are stored in
 buckets by theirs. In a Gibbs sweep, the pair buckets seat their customers and report table totals per word; the
 word buckets add these up, seat the parent, and answer with the rates for the next sweep. A pair that was seen
-once always has one table and takes no part.
+once always has one table and takes no part. Pairs and words are written once and stay where they are.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.arrow import to_vector
 from tallyfold.llm.arrays import GOLDEN, distinct, sums
 from tallyfold.llm.corpus import Columns, Corpus, Shared, in_blocks, text_slices
-from tallyfold.llm.parcels import Inbox, Layout, Parcels, bucket_of, relay, send, tallies
+from tallyfold.llm.parcels import Depot, Inbox, Layout, Parcels, bucket_of, relay, send, tallies
 from tallyfold.llm.seating import Prior
 from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import Texts
@@ -35,19 +35,14 @@ _UNDO_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 2**64))
 _COUNTS = Layout("counts", pair=np.uint64, word=np.uint64, count=np.int64)
 # In these two, `context` and `dish` are places in the bucket's sorted `words`.
 _PAIRS = Layout("pairs", words=np.uint64, context=np.int32, dish=np.int32, count=np.int64)
-_SEATING = Layout("seating", words=np.uint64, context=np.int32, dish=np.int32, count=np.int64, sampled=np.int64)
+_SEATING = Layout("seating", words=np.uint64, context=np.int32, dish=np.int32, count=np.int64)
 # In these three, `as_context` counts the tables in a word's restaurant and `as_dish` those that serve the word.
 _USES = Layout("uses", word=np.uint64, count=np.int64, as_context=np.int64, as_dish=np.int64)
 _FURTHER_TABLES = Layout("further_tables", word=np.uint64, as_context=np.int64, as_dish=np.int64)
-_VOCABULARY = Layout(
-    "vocabulary",
-    word=np.uint64,
-    count=np.int64,
-    as_context=np.int64,
-    as_dish=np.int64,
-    sampled_tables=np.int64,
-    sampled_probability=np.float64,
-)
+_VOCABULARY = Layout("vocabulary", word=np.uint64, count=np.int64, as_context=np.int64, as_dish=np.int64)
+# Sums over the samples so far, in the order of a bucket's seating and of its vocabulary.
+_PAIR_SAMPLES = Layout("pair_samples", tables=np.int64)
+_WORD_SAMPLES = Layout("word_samples", probability=np.float64, tables=np.int64)
 _FACTORS = Layout("factors", as_context=np.float32, as_dish=np.float32)
 _WORD_WEIGHTS = WeightColumns(known=np.uint8, unigram=np.float64, word_weight=np.float64)
 _PAIR_WEIGHTS = WeightColumns(pair_weight=np.float32)
@@ -153,7 +148,8 @@ class _Sampler:
         yield _USES.scatter(bucket_of(words, self.buckets), words, *uses, sender=inbox.bucket)
 
         words, context, dish = _with_word_list(contexts[repeated], dishes[repeated])
-        yield _SEATING.parcel(inbox.bucket, words, context, dish, counts[repeated], 0 * dish, tally=len(pairs))
+        yield _SEATING.parcel(inbox.bucket, words, context, dish, counts[repeated], tally=len(pairs))
+        yield _PAIR_SAMPLES.parcel(inbox.bucket, 0 * dish)
         yield self._report(inbox, words, context, dish, 0 * dish)
 
     def _report(self, inbox: Inbox, words, context, dish, further: np.ndarray) -> Parcels:
@@ -165,8 +161,8 @@ class _Sampler:
         words, *uses = inbox.read(_USES)
         examples, numbers = distinct(words)
         words, (counts, as_context, as_dish) = words[examples], (sums(numbers, use, 0) for use in uses)
-        columns = words, counts, as_context, as_dish, np.zeros(len(words)), np.zeros(len(words))
-        yield _VOCABULARY.parcel(inbox.bucket, *columns, tally=len(words))
+        yield _VOCABULARY.parcel(inbox.bucket, words, counts, as_context, as_dish, tally=len(words))
+        yield _WORD_SAMPLES.parcel(inbox.bucket, np.zeros(len(words)), np.zeros(len(words)))
         yield self._draw_rates(inbox, words, as_context, as_dish, self._random(1, inbox.bucket))
 
     def _draw_rates(self, inbox: Inbox, words, tables, parent_weights, random: np.random.Generator) -> Parcels:
@@ -177,16 +173,17 @@ class _Sampler:
 
     def seat_contexts(self, inbox: Inbox) -> Iterator[Parcels]:
         """Draw the tables of a bucket's repeated pairs."""
-        (words, context, dish, counts, sampled), (openness, probability) = inbox.read(_SEATING), inbox.read(_FACTORS)
+        (words, context, dish, counts), (openness, probability) = inbox.read(_SEATING), inbox.read(_FACTORS)
         rates = openness[context].astype(float) * probability[dish]
         tables = self.context_prior.draw_tables(counts, rates, self._random(2, inbox.bucket))
-        sampled += tables * (self.sweep > self.burn_in)
-        yield _SEATING.parcel(inbox.bucket, words, context, dish, counts, sampled, tally=(tables - 1).sum())
+        sampled = inbox.read(_PAIR_SAMPLES)[0] + tables * (self.sweep > self.burn_in)
+        yield _PAIR_SAMPLES.parcel(inbox.bucket, sampled, tally=(tables - 1).sum())
         yield self._report(inbox, words, context, dish, tables - 1)
 
     def seat_parent(self, inbox: Inbox) -> Iterator[Parcels]:
         """Draw the parent's tables for a bucket's words."""
-        words, counts, as_context, as_dish, sampled_tables, sampled_probability = inbox.read(_VOCABULARY)
+        words, _, as_context, as_dish = inbox.read(_VOCABULARY)
+        sampled_probability, sampled_tables = inbox.read(_WORD_SAMPLES)
         reported, further_as_context, further_as_dish = inbox.read(_FURTHER_TABLES)
         places, random = np.searchsorted(words, reported), self._random(1, inbox.bucket)
         tables = as_context + sums(places, further_as_context, len(words))
@@ -197,13 +194,13 @@ class _Sampler:
         if self.sweep > self.burn_in:
             sampled_tables += tables
             sampled_probability += weights / self.parent_total()
-        columns = words, counts, as_context, as_dish, sampled_tables, sampled_probability
-        yield _VOCABULARY.parcel(inbox.bucket, *columns, tally=parent_tables.sum())
+        yield _WORD_SAMPLES.parcel(inbox.bucket, sampled_probability, sampled_tables, tally=parent_tables.sum())
         yield self._draw_rates(inbox, words, tables, weights + self.unseated_weight(), random)
 
     def weigh_words(self, inbox: Inbox) -> Iterator[Parcels]:
         """Average the samples: a word's probability in the parent, and the share that it hands on as a context."""
-        words, counts, _, _, sampled_tables, sampled_probability = inbox.read(_VOCABULARY)
+        words, counts, _, _ = inbox.read(_VOCABULARY)
+        sampled_probability, sampled_tables = inbox.read(_WORD_SAMPLES)
         handed_on = self.context_prior.parent_weight(sampled_tables / self.samples)
         probability = sampled_probability / self.samples + self.unknown_probability
         weight = np.log10(probability / self.unknown_probability * handed_on / (self.context_prior.strength + counts))
@@ -216,7 +213,7 @@ class _Sampler:
         """Average the samples: by how much a pair's own tables raise its probability over the parent's part."""
         (words, context, dish, counts), (handed_on, probability) = inbox.read(_PAIRS), inbox.read(_FACTORS)
         tables = np.ones(len(counts))
-        tables[counts > 1] = inbox.read(_SEATING)[-1] / self.samples
+        tables[counts > 1] = inbox.read(_PAIR_SAMPLES)[0] / self.samples
         weight = np.log10(1 + (counts - self.context_prior.discount * tables) / handed_on[context] / probability[dish])
         pairs = words[context] * GOLDEN + words[dish]
         return _PAIR_WEIGHTS.parcels(inbox.bucket, pairs, counts / self.n_tokens, weight)
@@ -249,31 +246,35 @@ def fit_language_model(
     sampler = _Sampler(priors, burn_in, samples, seed, corpus.parts(bucket_bytes))
     with Staging(documents.sparkSession) as staging:
 
-        def step(function, *parcels: DataFrame) -> DataFrame:
-            return staging.write(relay(function, *parcels), "kind")
+        def step(function, held: Depot, *parcels: DataFrame) -> DataFrame:
+            return staging.write(relay(function, *parcels, held=held), "kind")
 
-        counted = seated = step(sampler.gather_pairs, send(corpus.rows, sampler.count_pairs))
+        by_pair = Depot.write(staging, relay(sampler.gather_pairs, send(corpus.rows, sampler.count_pairs)))
+        counted = seated = by_pair.parcels
         totals = tallies(counted)
         sampler.n_tokens, n_pairs = totals[_PAIRS.kind], totals[_SEATING.kind]
         sampler.parent_customers = n_pairs
-        parent = step(sampler.gather_words, _USES.among(counted), _FURTHER_TABLES.among(counted))
+        by_word = Depot.write(
+            staging, relay(sampler.gather_words, _USES.among(counted), _FURTHER_TABLES.among(counted))
+        )
+        parent, seating, vocabulary = by_word.parcels, by_pair.only(_SEATING), by_word.only(_VOCABULARY)
         sampler.n_words = sampler.parent_tables = tallies(parent)[_VOCABULARY.kind]
 
         for sampler.sweep in range(1, burn_in + samples + 1):
-            spent = [table for table in (seated, parent) if table is not counted]
-            seated = step(sampler.seat_contexts, _SEATING.among(seated), _FACTORS.among(parent))
-            sampler.parent_customers = n_pairs + tallies(seated)[_SEATING.kind]
-            parent = step(sampler.seat_parent, _VOCABULARY.among(parent), _FURTHER_TABLES.among(seated))
-            sampler.parent_tables = tallies(parent)[_VOCABULARY.kind]
+            spent = [seated, parent] if sampler.sweep > 1 else []
+            seated = step(sampler.seat_contexts, seating, _PAIR_SAMPLES.among(seated), _FACTORS.among(parent))
+            sampler.parent_customers = n_pairs + tallies(seated)[_PAIR_SAMPLES.kind]
+            parent = step(sampler.seat_parent, vocabulary, _WORD_SAMPLES.among(parent), _FURTHER_TABLES.among(seated))
+            sampler.parent_tables = tallies(parent)[_WORD_SAMPLES.kind]
             if sampler.sweep > burn_in:
                 sampler.unknown_probability += sampler.unseated_weight() / sampler.parent_total() / samples
             staging.release(*spent)
 
-        weighed = step(sampler.weigh_words, _VOCABULARY.among(parent), _USES.among(counted))
-        staging.release(parent)
-        staging.release_partitions(counted, "kind", _USES.kind, _SEATING.kind, _FURTHER_TABLES.kind)
-        pairs = relay(sampler.weigh_pairs, _PAIRS.among(counted), _SEATING.among(seated), _FACTORS.among(weighed))
-        pairs = WeightTable(_PAIR_WEIGHTS, staging.write(pairs, "kind", keep=True), sampler.buckets)
-        words = staging.write(weighed.where(F.col("kind") != _FACTORS.kind), "kind", keep=True)
-    words = WeightTable(_WORD_WEIGHTS, words, sampler.buckets)
-    return LanguageModel(sampler.n_tokens, sampler.n_words, sampler.unknown_probability, words, pairs)
+        weighed = step(sampler.weigh_words, vocabulary, _WORD_SAMPLES.among(parent), _USES.among(counted))
+        staging.release(parent, by_word.table)
+        staging.release_partitions(by_pair.table, "kind", _USES.kind, _SEATING.kind, _FURTHER_TABLES.kind)
+        averages = _PAIR_SAMPLES.among(seated), _FACTORS.among(weighed)
+        pairs = Depot.write(staging, relay(sampler.weigh_pairs, *averages, held=by_pair.only(_PAIRS)), keep=True)
+        words = Depot.write(staging, weighed.where(F.col("kind") != _FACTORS.kind), keep=True)
+    tables = WeightTable(_WORD_WEIGHTS, words, sampler.buckets), WeightTable(_PAIR_WEIGHTS, pairs, sampler.buckets)
+    return LanguageModel(sampler.n_tokens, sampler.n_words, sampler.unknown_probability, *tables)

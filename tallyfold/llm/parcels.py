@@ -10,24 +10,28 @@ them, so that a record never costs much more than a Spark row of its own would.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import one_chunk, to_vector
 from tallyfold.llm.arrays import equal_runs, offsets, ranges, reuse_freed_memory
 from tallyfold.llm.corpus import record_batch
+from tallyfold.llm.staging import Staging
 from tallyfold.llm.texts import to_binary
-from tallyfold.operators.sizing import group_across_tasks, prepare_for_short_tasks
+from tallyfold.operators.sizing import group_across_tasks, prepare_for_short_tasks, task_count
 from tallyfold.results import arrow_schema
 
 # `sender` is the bucket to answer, `tally` a number that `tallies` adds up, and `packed` says if it is compressed.
 _PARCELS = "bucket long, sender long, tally long, records long, packed boolean, payload binary, kind string"
 _LEAST_PACKED_RECORDS = 64
+# Among so many numbers for each task, one hashes to it all but surely. A task without one would merely stay idle.
+_TRIED_HOMES = 32
 
 Parcels = pa.RecordBatch
 
@@ -58,8 +62,8 @@ class Layout:
         self._keyed = self._record[0].kind in "iu"
 
     def parcel(self, bucket: int, *columns: np.ndarray, tally: int = 0) -> Parcels:
-        """One parcel of columns, which may differ in length."""
-        return self._parcels([bucket], [len(columns[0])], pa.array([self._pack(columns)]), True, tally=tally)
+        """One parcel that a bucket leaves for itself. Its columns may differ in length."""
+        return self._parcels([bucket], [len(columns[0])], pa.array([self._pack(columns)]), True, bucket, tally)
 
     def scatter(self, buckets: np.ndarray, *columns: np.ndarray, sender: int = 0) -> Parcels:
         """One parcel for each bucket that has records, which keep their order."""
@@ -141,6 +145,43 @@ class Inbox:
         return layout.scatter(senders, *columns, sender=self.bucket)
 
 
+@dataclass(frozen=True)
+class Depot:
+    """Parcels stored with their sender's task, so that a bucket gets back what it left for itself without a shuffle.
+
+    Spark places stored rows by a hash, which would give some tasks several times their share of the buckets.
+    `homes` is therefore an array of one number that hashes to each task, and the buckets take these in turn.
+    """
+
+    table: DataFrame
+    tasks: int
+    homes: Column
+
+    @classmethod
+    def write(cls, staging: Staging, parcels: DataFrame, keep: bool = False) -> "Depot":
+        """Store the parcels as a table of `staging`."""
+        tasks = task_count(parcels.sparkSession)
+        numbers = parcels.sparkSession.range(_TRIED_HOMES * tasks, numPartitions=1)
+        firsts = numbers.groupBy(F.pmod(F.hash("id"), F.lit(tasks))).min("id").collect()
+        homes = F.expr(f"array({', '.join(f'{number}L' for _, number in sorted(firsts))})")
+        placed = parcels.withColumn("home", homes[F.col("sender") % F.size(homes)])
+        return cls(staging.write_bucketed(placed, "home", tasks, "kind", keep), tasks, homes)
+
+    @property
+    def parcels(self) -> DataFrame:
+        """All the parcels, to be read or sent on."""
+        return self.table.drop("home")
+
+    def only(self, *layouts: Layout) -> "Depot":
+        """The parcels of some kinds that buckets left for themselves."""
+        return replace(self, table=self.table.where(F.col("kind").isin([layout.kind for layout in layouts])))
+
+    def grouped_with(self, sent: DataFrame) -> GroupedData:
+        """Group these parcels by bucket together with the sent ones, which alone are shuffled."""
+        addressed = sent.withColumn("home", self.homes[F.col("bucket") % F.size(self.homes)])
+        return self.table.unionByName(addressed.repartition(self.tasks, "home")).groupBy("home", "bucket")
+
+
 def send(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Parcels]]) -> DataFrame:
     """The parcels that `function` makes of each partition's rows."""
 
@@ -151,13 +192,16 @@ def send(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterato
     return rows.mapInArrow(post, _PARCELS)
 
 
-def _by_bucket(function: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str, *parcels: DataFrame) -> DataFrame:
+def _by_bucket(
+    function: Callable[[Inbox], Iterable[pa.RecordBatch]], schema: str, *parcels: DataFrame, held: Depot | None = None
+) -> DataFrame:
     def open_inbox(rows: pa.Table) -> pa.Table:
         prepare_for_short_tasks()
         reuse_freed_memory()
         return pa.Table.from_batches(function(Inbox(rows)))
 
-    groups = group_across_tasks(reduce(DataFrame.unionByName, parcels), "bucket", number=F.col("bucket"))
+    sent = reduce(DataFrame.unionByName, parcels)
+    groups = held.grouped_with(sent) if held else group_across_tasks(sent, "bucket", number=F.col("bucket"))
     return groups.applyInArrow(open_inbox, schema)
 
 
@@ -167,9 +211,9 @@ def receive(function: Callable[[Inbox], Sequence], schema: str, *parcels: DataFr
     return _by_bucket(lambda inbox: [record_batch(function(inbox), fields)], schema, *parcels)
 
 
-def relay(function: Callable[[Inbox], Iterable[Parcels]], *parcels: DataFrame) -> DataFrame:
-    """Group parcels by bucket, and return the new parcels that `function` makes of each group."""
-    return _by_bucket(function, _PARCELS, *parcels)
+def relay(function: Callable[[Inbox], Iterable[Parcels]], *parcels: DataFrame, held: Depot | None = None) -> DataFrame:
+    """Group parcels by bucket, with any `held` ones, and return the new parcels that `function` makes of each group."""
+    return _by_bucket(function, _PARCELS, *parcels, held=held)
 
 
 def tallies(parcels: DataFrame) -> dict[str, int]:

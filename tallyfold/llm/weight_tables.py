@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyfold.llm.arrays import distinct, equal_runs, find, mix, owners, sort_keys, sums
 from tallyfold.llm.corpus import Columns, Corpus, Shared, in_blocks, text_slices
-from tallyfold.llm.parcels import Inbox, Layout, Parcels, bucket_of, receive, relay, send
+from tallyfold.llm.parcels import Depot, Inbox, Layout, Parcels, bucket_of, receive, relay, send
 
 # A bucket serves about this much text, and a task sorts this many features at a time.
 BUCKET_BYTES, BLOCK_FEATURES = 2**23, 2**20
@@ -37,7 +37,7 @@ class WeightTable:
     """Weights by feature hash, stored in `buckets` parts."""
 
     columns: WeightColumns
-    parcels: DataFrame
+    depot: Depot
     buckets: int
 
     def totals(self, corpus: Corpus, features: Callable[[pa.RecordBatch], Columns]) -> DataFrame:
@@ -49,7 +49,7 @@ class WeightTable:
         """
         columns, buckets, postings = self.columns, self.buckets, Layout("postings", key=np.uint64, doc_id=np.int64)
         copies = corpus.parts(2 * BUCKET_BYTES * buckets)
-        collected = columns.frequent.among(self.parcels).where("records > 0").toArrow().sort_by("bucket")
+        collected = columns.frequent.among(self.depot.parcels).where("records > 0").toArrow().sort_by("bucket")
         frequent = Shared(corpus.rows.sparkSession, columns.frequent.unpack(collected))
 
         def partial_sums(doc_ids: np.ndarray, *totals: np.ndarray) -> Parcels:
@@ -77,11 +77,16 @@ class WeightTable:
             doc_ids, *totals = inbox.read(columns.sums)
             return _per_document(doc_ids, totals)
 
-        copied = columns.rare.among(self.parcels).selectExpr(
-            "* except (bucket)", f"explode(sequence(bucket * {copies}, (bucket + 1) * {copies} - 1)) as bucket"
-        )
+        posted = send(corpus.rows, post)
+        if copies == 1:
+            looked_up = relay(look_up, posted, held=self.depot.only(columns.rare))
+        else:
+            copied = columns.rare.among(self.depot.parcels).selectExpr(
+                "* except (bucket)", f"explode(sequence(bucket * {copies}, (bucket + 1) * {copies} - 1)) as bucket"
+            )
+            looked_up = relay(look_up, posted, copied)
         schema = ", ".join(["doc_id long", "n_features long", *(f"{name} double" for name in columns.names)])
-        return receive(add_up, schema, relay(look_up, send(corpus.rows, post), copied))
+        return receive(add_up, schema, looked_up)
 
 
 def _per_document(doc_ids: np.ndarray, values: Sequence[np.ndarray]) -> Columns:

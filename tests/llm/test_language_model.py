@@ -6,11 +6,13 @@ from math import log10
 import numpy as np
 import pytest
 
-from tallyfold.llm import seating, weight_tables
+from tallyfold.llm import parcels, seating, weight_tables
 from tallyfold.llm.language_model import fit_language_model
 from tallyfold.llm.queries import perplexity_report
 from tallyfold.llm.seating import Prior
-from tests.llm.support import ascii_lower, by_id, documents, odd_rows, words_of
+from tallyfold.workspace import session_setting
+from tests.llm.support import ascii_lower, by_id, documents, odd_rows, prose, words_of
+from tests.support import assert_same_rows
 
 
 def tokens_of(text: str) -> list[str | None]:
@@ -88,6 +90,41 @@ def test_counts_and_base_scores_on_odd_rows(spark):
         assert row.perplexity == pytest.approx(10 ** (-row.score / len(tokens))) and row.score < 0
 
 
+@pytest.fixture
+def sent_bytes(monkeypatch) -> Counter:
+    """The bytes of each kind of parcel that have been handed to a shuffle."""
+    by_bucket, sizes = parcels._by_bucket, Counter()
+
+    def measured(function, schema, *sent, **held):
+        for rows in sent:
+            sizes.update(dict(rows.selectExpr("kind", "length(payload)").groupBy("kind").sum().collect()))
+        return by_bucket(function, schema, *sent, **held)
+
+    monkeypatch.setattr(parcels, "_by_bucket", measured)
+    return sizes
+
+
+def test_pairs_words_and_weights_stay_in_their_buckets(spark, sent_bytes):
+    texts = documents(spark, [(doc_id, prose(doc_id % 3, 200)) for doc_id in range(5)])
+    fit_language_model(texts, burn_in=0, samples=1, bucket_bytes=2_000).score(texts)
+    assert sent_bytes["factors"] and not sent_bytes.keys() & {"pairs", "seating", "vocabulary", "rare"}
+
+
+def test_odd_rows_score_the_same_with_other_tasks_and_without_bucketed_tables(spark, monkeypatch):
+    monkeypatch.setattr(weight_tables, "_FREQUENT_ONE_IN", 100)
+    texts = documents(spark, odd_rows())
+
+    def scores():
+        return fit_language_model(texts, burn_in=0, samples=2, bucket_bytes=150_000).score(texts).toArrow()
+
+    with (
+        session_setting(spark, "spark.sql.sources.bucketing.enabled", "false"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "5"),
+    ):
+        all_shuffled = scores()
+    assert_same_rows(scores(), all_shuffled)
+
+
 def test_held_out_texts_score_better_than_under_the_base_model(spark, small_dir):
     score, base = perplexity_report(spark, small_dir).where("held_out").groupBy().sum("score", "base_score").first()
     assert score > base

@@ -1,11 +1,16 @@
 """Records come out of their parcels as they went in, whether or not the parcels were worth compressing."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallyfold.llm.parcels import Inbox, Layout, bucket_of
+from tallyfold.llm.parcels import Depot, Inbox, Layout, bucket_of, relay
+from tallyfold.llm.staging import Staging
+from tallyfold.operators.sizing import task_count
 
 RECORDS = Layout("records", key=np.uint64, doc_id=np.int64, weight=np.float32)
 ANSWERS = Layout("answers", weight=np.float32)
@@ -36,3 +41,21 @@ def test_every_sender_gets_its_own_records_back_in_order(sizes, buckets):
 def test_the_columns_of_one_parcel_may_differ_in_length():
     columns = [np.array([5, 2**64 - 1, 0], np.uint64), np.array([], np.int64), np.array([-0.5], np.float32)]
     assert all(map(np.array_equal, Inbox(pa.table(RECORDS.parcel(0, *columns))).read(RECORDS), columns))
+
+
+def test_held_parcels_meet_sent_ones_in_even_tasks_without_being_shuffled(spark):
+    tasks, tables = task_count(spark), spark.catalog.listTables()
+    made = pa.Table.from_batches(ANSWERS.parcel(bucket, np.full(3, bucket)) for bucket in range(3 * tasks))
+    parcels = spark.createDataFrame(made)
+
+    def add_up(inbox):
+        yield ANSWERS.parcel(inbox.bucket, np.zeros(1), tally=inbox.read(ANSWERS)[0].sum())
+
+    with Staging(spark) as staging:
+        met = relay(add_up, parcels.where("bucket != 5"), held=Depot.write(staging, parcels).only(ANSWERS))
+        met = met.select("bucket", "tally", F.spark_partition_id().alias("task"))
+        rows = sorted(met.collect())
+    assert [row.tally for row in rows] == [bucket * (3 if bucket == 5 else 6) for bucket in range(3 * tasks)]
+    assert Counter(row.task for row in rows) == dict.fromkeys(range(tasks), 3)
+    assert met._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString().count("Exchange") == 1
+    assert spark.catalog.listTables() == tables
