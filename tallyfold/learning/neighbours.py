@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfold.functions.arrow import split_into_lists, to_matrix, to_vector
@@ -24,7 +24,7 @@ from tallyfold.operators.reduction import reduce_batches
 from tallyfold.operators.sampling import collect_sample
 from tallyfold.operators.sizing import spread
 from tallyfold.operators.skew import HotKeys, cut_into_tiles
-from tallyfold.workspace import stage
+from tallyfold.workspace import session_setting, stage
 
 CELL_ROWS = 65_536
 # The median of this many distances misses the middle tenth of all distances with a chance under 1e-9.
@@ -51,7 +51,7 @@ class OppositeClassSearch:
     """Searches `examples`, which have a unique `example_id`, `features` and a `y` of +1 or -1."""
 
     def __init__(self, examples: DataFrame, seed: int, cell_rows: int = CELL_ROWS):
-        self.examples, self.seed, self.cell_rows = examples, seed, cell_rows
+        self.examples, self.seed, self.cell_rows, self._tile_rows = examples, seed, cell_rows, 2 * cell_rows
         sizes = dict(examples.groupBy("y").count().collect())
         self.count = sum(sizes.values())
         self.has_both_classes = len(sizes) == 2
@@ -66,20 +66,18 @@ class OppositeClassSearch:
             nothing = {"neighbour_id": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")}
             return self.examples.select("example_id", "y").withColumns(nothing)
 
-        candidates = self._candidates
         queries = self._placed(self.examples.withColumn("side", -F.col("y")))
 
         at_home = f"{_FOUND}, features array<double>, cells array<struct<cell: int, gap: double>>"
         most_cells = max(2**tree.depth for _, tree in self._cells.values())
         batch_rows = min(_BATCH_QUERIES, math.ceil(_BATCH_VISITS / most_cells))
-        reached, found = self._meet(queries, candidates, _search_home_cell(self._cells, slack), at_home, batch_rows), []
+        reached, found = self._meet(queries, _search_home_cell(self._cells, slack), at_home, batch_rows), []
         for visits in (_FIRST_VISITS * _VISIT_GROWTH**number for number in itertools.count()):
-            goes_on = F.size("cells") > 0
-            reached = stage(reached.withColumn("features", F.when(goes_on, F.col("features"))))
-            found.append(reached.where(~goes_on))
-            if reached.where(goes_on).isEmpty():
+            settled, pending = _store_apart(reached)
+            found.append(settled)
+            if pending is None:
                 break
-            reached = self._visit(reached.where(goes_on), visits, slack)
+            reached = self._visit(pending, visits, slack)
         best = _best(reduce(DataFrame.unionByName, found))
         return best.select("example_id", "y", "best.neighbour_id", "best.distance")
 
@@ -87,7 +85,7 @@ class OppositeClassSearch:
         """Send each query to its nearest remaining cells, and keep those others that can still hold a better match."""
         due = F.explode(F.slice("cells.cell", 1, visits))
         visitors = queries.withColumns({"side": -F.col("y"), "cell": due}).drop("cells")
-        closer = _best(self._meet(visitors, self._candidates, _search_other_cell(slack), _FOUND, _BATCH_QUERIES))
+        closer = _best(self._meet(visitors, _search_other_cell(slack), _FOUND, _BATCH_QUERIES))
         improved = queries.join(closer, ["example_id", "y"], "left").withColumns(
             {name: F.coalesce(f"best.{name}", name) for name in ("neighbour_id", "distance")}
         )
@@ -121,6 +119,11 @@ class OppositeClassSearch:
         distinct = self.examples.groupBy("y", "features").agg(F.min("example_id").alias("example_id"))
         return stage(self._placed(distinct.withColumnRenamed("y", "side")))
 
+    @cached_property
+    def _crowded_candidates(self) -> HotKeys:
+        """The cells with too many candidates for one task, which are the same in every round."""
+        return HotKeys(self._candidates, _CELL, self._tile_rows)
+
     def _cut_class(self, y: int, size: int) -> tuple[Sketcher, CellTree]:
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
         cells = max(size / self.cell_rows, cores)
@@ -144,11 +147,11 @@ class OppositeClassSearch:
 
         return rows.withColumn("cell", cell_of("side", "features"))
 
-    def _meet(self, queries: DataFrame, candidates: DataFrame, search: Callable, schema: str, batch_rows: int) -> DataFrame:
+    def _meet(self, queries: DataFrame, search: Callable, schema: str, batch_rows: int) -> DataFrame:
         """Call `search` with batches of each cell's queries and its candidates, in tiles where either are too many."""
-        tile, tile_rows = [], 2 * self.cell_rows
-        if self.count > tile_rows:
-            crowded = (HotKeys(side, _CELL, tile_rows) for side in (queries, candidates))
+        candidates, tile = self._candidates, []
+        if self.count > self._tile_rows:
+            crowded = HotKeys(queries, _CELL, self._tile_rows), self._crowded_candidates
             queries, candidates, tile = cut_into_tiles(queries, candidates, *crowded, ["example_id"])
         queries = queries.withColumn("is_first_copy", F.col(tile[-1]) == 0 if tile else F.lit(True))
         keys, number = [*_CELL, *tile], F.hash("side", *tile).cast("bigint") + F.col("cell")
@@ -156,6 +159,17 @@ class OppositeClassSearch:
         return stream_past_matches(queries, candidates, keys, prepare, search, schema, number, batch_rows)
 
 
+def _store_apart(reached: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The settled queries, and those with cells left to visit, if any. Either can be read without the other."""
+    goes_on, written = F.col("goes_on"), Observation()
+    marked = reached.withColumn("goes_on", F.size("cells") > 0).observe(written, F.count_if(goes_on).alias("pending"))
+    # With room for both of its files to stay open, a task need not sort its rows to part them.
+    with session_setting(reached.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "3"):
+        stored = stage(marked.withColumn("features", F.when(goes_on, F.col("features"))), "goes_on")
+    settled, pending = (stored.where(part).drop("goes_on") for part in (~goes_on, goes_on))
+    return settled, pending if written.get["pending"] else None
+
+
 def _best(found: DataFrame) -> DataFrame:
     return found.groupBy("example_id", "y").agg(F.min(F.struct("distance", "neighbour_id")).alias("best"))
 

@@ -1,5 +1,7 @@
 """The neighbour search and the kernel width against comparing all pairs."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,6 +11,7 @@ from tallyfold.learning import neighbours
 from tallyfold.learning.cells import CellTree, Sketcher, nearest_candidates
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.neighbours import OppositeClassSearch, base_gamma
+from tallyfold.operators.skew import HotKeys
 from tallyfold.plans.classifiers.distances import (
     kernel_width_estimate,
     kernel_width_median,
@@ -16,7 +19,7 @@ from tallyfold.plans.classifiers.distances import (
     nearest_opposite_class_approx,
 )
 from tests.brute_force import opposite_distances, usable_examples
-from tests.support import assert_same_rows, records, tuples, write_examples
+from tests.support import assert_same_rows, records, tuples, write_examples, write_input
 
 
 def on_a_line(*places: float) -> np.ndarray:
@@ -64,6 +67,30 @@ def test_visiting_cells_in_rounds_saves_visits(spark, medium_dir, monkeypatch):
     assert totals[0] < totals[1]
 
 
+def test_later_rounds_read_no_settled_queries_and_do_not_count_the_candidates_again(spark, tmp_path, monkeypatch):
+    counted, plans, visit = [], [], OppositeClassSearch._visit
+
+    def planned(search, queries, visits, slack):
+        plans.append(queries._jdf.queryExecution().executedPlan().toString())
+        return visit(search, queries, visits, slack)
+
+    monkeypatch.setattr(OppositeClassSearch, "_visit", planned)
+    monkeypatch.setattr(neighbours, "HotKeys", lambda rows, *rest: counted.append(rows) or HotKeys(rows, *rest))
+    draws = np.random.default_rng(0)
+    features, y = draws.normal(size=(300, 34)), draws.choice([-1, 1], 300)
+    search = OppositeClassSearch(read_examples(spark, write_examples(tmp_path, features, y)), seed=1, cell_rows=20)
+    assert [row[3] for row in tuples(search.nearest())] == pytest.approx(opposite_distances(features, y), abs=1e-9)
+    assert len(plans) > 1 and all(re.search(r"PartitionFilters: \[[^]]*goes_on", plan) for plan in plans)
+    assert sum(rows is search._candidates for rows in counted) == 1
+
+
+def test_repeated_and_missing_ids_give_one_row_and_unusable_rows_none(spark, tmp_path):
+    ids, labels = [1, 1, 2, 2, None, 3, 4], ["g", "g", "b", "b", "b", "g", None]
+    rows = [*zip(ids, on_a_line(0, 0, 3, 7, 20, 9, 1).tolist(), labels), (5, None, "g"), (6, [1.0], "b")]
+    found = nearest_opposite_class(spark, write_input(tmp_path, "radar_returns", rows))
+    assert tuples(found) == [(None, -1, 11), (1, 1, 3), (2, -1, 2), (3, 1, 2)]
+
+
 def test_a_task_lists_a_bounded_number_of_cells_at_a_time(spark, tmp_path, monkeypatch):
     class BoundedTree(CellTree):
         def other_cells_within(self, sketches, radii):
