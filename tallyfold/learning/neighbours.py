nearest_opposite_class: plan cells and tiles from one sample

Symptom: The search scanned and validated its input six times.
Evidence: Each class drew its sample in a pass of its own, and another pass sent every vector through Python only to see which cells were crowded.
Fix: One sample gives both classes the same examples as before and also shows the crowded cells. It keeps the limit of 500,000 rows; a class too rare or too large for it still gets its own pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 1012 s, shuffle 6.23 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 11348 -> 10746 s, shuffle 86.79 -> 86.64 GB, spill 0.00 -> 0.00 GB, read 36.09 -> 17.09 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 973 -> 916 s, shuffle 6.23 -> 6.24 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 1.84 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -24,6 +24,7 @@ from tallyfold.operators.reduction import reduce_batches
 from tallyfold.operators.sampling import collect_sample
 from tallyfold.operators.sizing import spread
 from tallyfold.operators.skew import HotKeys, cut_into_tiles
+from tallyfold.results import result_columns
 from tallyfold.workspace import session_setting, stage
 
 CELL_ROWS = 65_536
@@ -55,6 +56,7 @@ class OppositeClassSearch:
         sizes = dict(examples.groupBy("y").count().collect())
         self.count = sum(sizes.values())
         self.has_both_classes = len(sizes) == 2
+        self._sample = self._draw_for_both(sizes) if self.has_both_classes else None
         self._cells = {y: self._cut_class(y, size) for y, size in sizes.items() if self.has_both_classes}
 
     def nearest(self, slack: float = 1.0) -> DataFrame:
@@ -71,7 +73,8 @@ class OppositeClassSearch:
         at_home = f"{_FOUND}, features array<double>, cells array<struct<cell: int, gap: double>>"
         most_cells = max(2**tree.depth for _, tree in self._cells.values())
         batch_rows = min(_BATCH_QUERIES, math.ceil(_BATCH_VISITS / most_cells))
-        reached, found = self._meet(queries, _search_home_cell(self._cells, slack), at_home, batch_rows), []
+        search, found = _search_home_cell(self._cells, slack), []
+        reached = self._meet(queries, search, at_home, batch_rows, self._crowded_homes)
         for visits in (_FIRST_VISITS * _VISIT_GROWTH**number for number in itertools.count()):
             settled, pending = _store_apart(reached)
             found.append(settled)
@@ -124,12 +127,36 @@ class OppositeClassSearch:
         """The cells with too many candidates for one task, which are the same in every round."""
         return HotKeys(self._candidates, _CELL, self._tile_rows)
 
+    @cached_property
+    def _crowded_homes(self) -> HotKeys | None:
+        """The cells that too many queries fall into, by the sample. None without a sample, or if none can be."""
+        if self.count <= self._tile_rows or not self._sample.num_rows:
+            return None
+        sides = -to_vector(self._sample["y"])
+        cells = _cells_of(self._cells, sides, to_matrix(self._sample["features"]))
+        homes = result_columns(self.examples.sparkSession, [sides, cells], "side int, cell int")
+        return HotKeys(homes, _CELL, math.ceil(self._tile_rows * self._sample.num_rows / self.count))
+
+    def _cells_and_sample(self, size: int) -> tuple[float, int]:
+        """Into how many cells a class of this size is cut, and by how many of its examples."""
+        cells = max(size / self.cell_rows, self.examples.sparkSession.sparkContext.defaultParallelism)
+        return cells, int(np.clip(cells * _SAMPLE_PER_CELL, *_SAMPLE_LIMITS))
+
+    def _draw_for_both(self, sizes: dict[int, int]) -> pa.Table:
+        """One random sample with enough examples of each class, except of one that would make it too large."""
+        wanted = {y: self._cells_and_sample(size)[1] for y, size in sizes.items()}
+        shares = (min(1, (wanted[y] + 6 * math.sqrt(wanted[y])) / size) for y, size in sizes.items())
+        most = min(2 * sum(wanted.values()), _SAMPLE_LIMITS[1])
+        share = max((share for share in shares if share * self.count <= most), default=0)
+        return collect_sample(self.examples, "example_id", int(share * self.count), self.count, self.seed, "cells")
+
     def _cut_class(self, y: int, size: int) -> tuple[Sketcher, CellTree]:
-        cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        cells = max(size / self.cell_rows, cores)
-        wanted = int(np.clip(cells * _SAMPLE_PER_CELL, *_SAMPLE_LIMITS))
-        members = self.examples.where(F.col("y") == y)
-        sample = to_matrix(collect_sample(members, "example_id", wanted, size, self.seed, "cells")["features"])
+        cells, wanted = self._cells_and_sample(size)
+        # Either way, these are the members with the lowest draws.
+        drawn = self._sample.filter(to_vector(self._sample["y"]) == y)[:wanted]
+        if drawn.num_rows < min(wanted, size):
+            drawn = collect_sample(self.examples.where(F.col("y") == y), "example_id", wanted, size, self.seed, "cells")
+        sample = to_matrix(drawn["features"])
         sketcher = Sketcher(sample)
         return sketcher, CellTree(sketcher(sample), min(cells, len(sample) / 8))
 
@@ -139,19 +166,20 @@ class OppositeClassSearch:
 
         @F.arrow_udf("int")
         def cell_of(side: pa.Array, features: pa.Array) -> pa.Array:
-            sides, points = to_vector(side), to_matrix(features)
-            cells = np.zeros(len(sides), dtype=np.int32)
-            for y, (sketcher, tree) in classes.items():
-                cells[sides == y] = tree.cell_of(sketcher(points[sides == y]))
-            return pa.array(cells)
+            return pa.array(_cells_of(classes, to_vector(side), to_matrix(features)))
 
         return rows.withColumn("cell", cell_of("side", "features"))
 
-    def _meet(self, queries: DataFrame, search: Callable, schema: str, batch_rows: int) -> DataFrame:
-        """Call `search` with batches of each cell's queries and its candidates, in tiles where either are too many."""
+    def _meet(
+        self, queries: DataFrame, search: Callable, schema: str, batch_rows: int, hot: HotKeys | None = None
+    ) -> DataFrame:
+        """Call `search` with batches of each cell's queries and its candidates, in tiles where either are too many.
+
+        The queries are counted first, unless their `hot` cells are known.
+        """
         candidates, tile = self._candidates, []
         if self.count > self._tile_rows:
-            crowded = HotKeys(queries, _CELL, self._tile_rows), self._crowded_candidates
+            crowded = HotKeys(queries, _CELL, self._tile_rows) if hot is None else hot, self._crowded_candidates
             queries, candidates, tile = cut_into_tiles(queries, candidates, *crowded, ["example_id"])
         queries = queries.withColumn("is_first_copy", F.col(tile[-1]) == 0 if tile else F.lit(True))
         keys, number = [*_CELL, *tile], F.hash("side", *tile).cast("bigint") + F.col("cell")
@@ -159,6 +187,13 @@ class OppositeClassSearch:
         return stream_past_matches(queries, candidates, keys, prepare, search, schema, number, batch_rows)
 
 
+def _cells_of(classes: dict[int, tuple[Sketcher, CellTree]], sides: np.ndarray, points: np.ndarray) -> np.ndarray:
+    cells = np.zeros(len(sides), dtype=np.int32)
+    for y, (sketcher, tree) in classes.items():
+        cells[sides == y] = tree.cell_of(sketcher(points[sides == y]))
+    return cells
+
+
 def _store_apart(reached: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The settled queries, and those with cells left to visit, if any. Either can be read without the other."""
     goes_on, written = F.col("goes_on"), Observation()

@@ -7,10 +7,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyfold.functions.arrow import to_matrix
 from tallyfold.learning import neighbours
 from tallyfold.learning.cells import CellTree, Sketcher, nearest_candidates
 from tallyfold.learning.examples import read_examples
 from tallyfold.learning.neighbours import OppositeClassSearch, base_gamma
+from tallyfold.operators.sampling import collect_sample
 from tallyfold.operators.skew import HotKeys
 from tallyfold.plans.classifiers.distances import (
     kernel_width_estimate,
@@ -84,6 +86,36 @@ def test_later_rounds_read_no_settled_queries_and_do_not_count_the_candidates_ag
     assert sum(rows is search._candidates for rows in counted) == 1
 
 
+def test_one_sample_plans_the_cells_of_both_classes_and_finds_a_crowded_one(spark, tmp_path):
+    rows_read, draws = spark.sparkContext.accumulator(0), np.random.default_rng(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    features, y = on_a_line(*draws.normal(size=600)), draws.choice([-1, 1], 600)
+    features[::2] = features[0]
+    examples = read_examples(spark, write_examples(tmp_path, features, y))
+    search = OppositeClassSearch(examples.mapInArrow(counted, examples.schema), seed=1, cell_rows=50)
+    assert [row[3] for row in tuples(search.nearest())] == pytest.approx(opposite_distances(features, y), abs=1e-9)
+    # One pass each for the sizes of the classes, the sample, the candidates and the queries.
+    assert rows_read.value == 4 * 600
+    assert search._crowded_homes
+
+
+@pytest.mark.parametrize(("positives", "most_sampled"), [(1_400, 500_000), (9, 500_000), (1_400, 100)])
+def test_a_class_is_cut_by_its_own_lowest_draws_however_rare(spark, tmp_path, monkeypatch, positives, most_sampled):
+    monkeypatch.setattr(neighbours, "_SAMPLE_LIMITS", (100, most_sampled))
+    features, y = np.random.default_rng(0).normal(size=(3_000, 34)), np.where(np.arange(3_000) < positives, 1, -1)
+    examples = read_examples(spark, write_examples(tmp_path, features, y))
+    search = OppositeClassSearch(examples, seed=1)
+    for side, size in ((1, positives), (-1, 3_000 - positives)):
+        _, wanted = search._cells_and_sample(size)
+        own = collect_sample(examples.where(f"y = {side}"), "example_id", wanted, size, 1, "cells")
+        assert (search._cells[side][0].centre == to_matrix(own["features"]).mean(axis=0)).all()
+
+
 def test_repeated_and_missing_ids_give_one_row_and_unusable_rows_none(spark, tmp_path):
     ids, labels = [1, 1, 2, 2, None, 3, 4], ["g", "g", "b", "b", "b", "g", None]
     rows = [*zip(ids, on_a_line(0, 0, 3, 7, 20, 9, 1).tolist(), labels), (5, None, "g"), (6, [1.0], "b")]
