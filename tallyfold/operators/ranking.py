kernel_width_median: find both middle distances in one search

Symptom: For an even number of examples, the median read all distances six times.
Evidence: The lower and the upper middle value each ran their own quantile sketch, range count and top-k, although one bracket holds both.
Fix: kth_smallest takes several ranks and lets them share these passes; exact_median asks for both at once. The last step collects at most 100,000 values, whatever the table's size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1006 -> 1100 s, shuffle 6.24 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.89 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 11540 -> 11733 s, shuffle 86.67 -> 86.66 GB, spill 0.00 -> 0.00 GB, read 36.38 -> 17.38 GB, longest task 48 -> 49 s, peak JVM execution memory of a task 739 -> 739 MB; with hot keys, at 1 GB of input CPU 1046 -> 1017 s, shuffle 6.24 -> 6.26 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.89 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -39,32 +39,48 @@ def rank_sorted_files(stored: DataFrame, order: Sequence[str], name: str) -> Dat
     return rows.select(*stored.columns, (F.coalesce("_start", start_in_file) + 1).alias(name))
 
 
-def kth_smallest(rows: DataFrame, value: Column | str, k: int, count: int, sortable: int = SORTABLE_VALUES):
-    """The exact `k`-th smallest, from 1, of a column's `count` non-null numbers.
+def kth_smallest(rows: DataFrame, value: Column | str, k: int | list[int], count: int, sortable: int = SORTABLE_VALUES):
+    """The exact `k`-th smallest, from 1, of a column's `count` non-null numbers, or a list of them for a list of `k`.
 
     Approximate quantiles bracket the answer and exact counts place the bracket, which shrinks it about
     two-thousandfold per step. Once at most `sortable` values remain, a top-k finishes the search.
+    Ranks that lie close together share all of these passes.
     """
-    if not 1 <= k <= count:
+    ranks = k if isinstance(k, list) else [k]
+    if not 1 <= min(ranks) <= max(ranks) <= count:
         raise ValueError(f"there is no value number {k} among {count}")
+    numbers = in_one_wave(rows.select(as_column(value).alias("number")).where(F.col("number").isNotNull()))
+    found = _at_ranks(numbers, ranks, count, sortable)
+    return [found[rank] for rank in k] if isinstance(k, list) else found[k]
+
+
+def _at_ranks(numbers: DataFrame, ranks: list[int], count: int, sortable: int) -> dict:
+    """The number at each rank. The bracket is laid around the first one, and is wide enough for its neighbours."""
     number = F.col("number")
-    left = in_one_wave(rows.select(as_column(value).alias("number")).where(number.isNotNull()))
-    while count > sortable:
-        margin = 2 / _QUANTILE_ACCURACY + 2 / count
-        shares = [max(k / count - margin, 0.0), min(k / count + margin, 1.0)]
-        low, high = left.agg(F.percentile_approx(number, shares, _QUANTILE_ACCURACY)).first()[0]
-        ranges = [number < low, number == low, (number > low) & (number < high), (number > low) & (number >= high)]
-        sizes = left.agg(*map(F.count_if, ranges)).first()
-        found = next(i for i in range(len(ranges)) if k <= sum(sizes[: i + 1]))
-        if found == 1:
-            return low
-        left, k, count = left.where(ranges[found]), k - sum(sizes[:found]), sizes[found]
-    return left.orderBy(number).limit(k).agg(F.max(number)).first()[0]
+    if count <= sortable:
+        lowest = numbers.orderBy(number).take(max(ranks))
+        return {rank: lowest[:rank][-1].number for rank in ranks}
+
+    margin = 2 / _QUANTILE_ACCURACY + 2 / count
+    shares = [max(ranks[0] / count - margin, 0.0), min(ranks[0] / count + margin, 1.0)]
+    low, high = numbers.agg(F.percentile_approx(number, shares, _QUANTILE_ACCURACY)).first()[0]
+    ranges = [number < low, number == low, (number > low) & (number < high), (number > low) & (number >= high)]
+    sizes = numbers.agg(*map(F.count_if, ranges)).first()
+    found, before = {}, 0
+    for place, size in enumerate(sizes):
+        inside = [rank - before for rank in ranks if before < rank <= before + size]
+        if place == 1 or not inside:
+            values = dict.fromkeys(inside, low)
+        else:
+            values = _at_ranks(numbers.where(ranges[place]), inside, size, sortable)
+        found |= {before + rank: value for rank, value in values.items()}
+        before += size
+    return found
 
 
 def exact_median(rows: DataFrame, value: str, count: int, sortable: int = SORTABLE_VALUES) -> float | None:
     """The median of a column's `count` non-null numbers. Spark's `median` would gather them in one task."""
     if count == 0:
         return None
-    middle = {(count + 1) // 2, count // 2 + 1}
-    return sum(kth_smallest(rows, value, k, count, sortable) for k in middle) / len(middle)
+    middle = sorted({(count + 1) // 2, count // 2 + 1})
+    return sum(kth_smallest(rows, value, middle, count, sortable)) / len(middle)

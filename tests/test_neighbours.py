@@ -123,6 +123,13 @@ def test_repeated_and_missing_ids_give_one_row_and_unusable_rows_none(spark, tmp
     assert tuples(found) == [(None, -1, 11), (1, 1, 3), (2, -1, 2), (3, 1, 2)]
 
 
+@pytest.mark.parametrize(("repeated", "sigma"), [(1, 3), (2, 3.5), (4, 4)])
+def test_the_width_counts_rows_with_a_repeated_id_but_has_one_distance_for_them(spark, tmp_path, repeated, sigma):
+    rows = list(zip(range(4), on_a_line(0, 1, 3, 5).tolist(), "bbgg"))
+    data_dir = write_input(tmp_path, "radar_returns", [*rows, *rows[:repeated], (4, None, "g"), (5, rows[0][1], None)])
+    assert tuples(kernel_width_median(spark, data_dir)) == [(4 + repeated, sigma, 0.5 / sigma**2)]
+
+
 def test_a_task_lists_a_bounded_number_of_cells_at_a_time(spark, tmp_path, monkeypatch):
     class BoundedTree(CellTree):
         def other_cells_within(self, sketches, radii):

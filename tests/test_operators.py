@@ -91,6 +91,26 @@ def test_exact_median(spark, values):
     assert exact_median(result_rows(spark, zip(values), "v double"), "v", len(values)) == np.median(values)
 
 
+@pytest.mark.parametrize("ranks", [[300, 301], [450, 451], [900, 1, 555]])
+def test_several_ranks_are_found_together_also_across_ties(skewed, ranks):
+    ordered = tuples(skewed.select("value"))
+    assert kth_smallest(skewed, "value", ranks, 900, sortable=20) == [ordered[rank - 1][0] for rank in ranks]
+
+
+@pytest.mark.parametrize(("sortable", "passes"), [(1_000, 1), (50, 3)])
+def test_both_middle_values_come_from_the_same_passes(spark, sortable, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(1_000).select(F.when(F.col("id") < 900, F.col("id") ** 2).alias("v"))
+    assert exact_median(rows.mapInArrow(counted, rows.schema), "v", 900, sortable) == (449**2 + 450**2) / 2
+    assert rows_read.value == passes * 1_000
+
+
 def test_frequent_values_among_far_more_values_than_counters(spark):
     row = F.col("id")
     value = F.when(row % 3 == 0, "third").when(row % 600 % 199 == 1, "edge").when(row % 1500 == 2, "rare")
