@@ -7,7 +7,8 @@ word. A single boundary token ends every text and is the context of its first wo
 Pairs are stored in buckets by their own hash, so a frequent word makes no bucket large. Words are stored in
 buckets by theirs. In a Gibbs sweep, the pair buckets seat their customers and report table totals per word; the
 word buckets add these up, seat the parent, and answer with the rates for the next sweep. A pair that was seen
-once always has one table and takes no part. Pairs and words are written once and stay where they are.
+once always has one table and takes no part. Pairs and words are written once and stay where they are. A pair
+bucket names its words only once; later reports and answers list their numbers in that order.
 """
 
 from collections.abc import Iterator
@@ -37,9 +38,12 @@ _COUNTS = Layout("counts", pair=np.uint64, word=np.uint64, count=np.int64)
 _PAIRS = Layout("pairs", words=np.uint64, context=np.int32, dish=np.int32, count=np.int64)
 _SEATING = Layout("seating", words=np.uint64, context=np.int32, dish=np.int32, count=np.int64)
 # In these three, `as_context` counts the tables in a word's restaurant and `as_dish` those that serve the word.
-_USES = Layout("uses", word=np.uint64, count=np.int64, as_context=np.int64, as_dish=np.int64)
-_FURTHER_TABLES = Layout("further_tables", word=np.uint64, as_context=np.int64, as_dish=np.int64)
+_USES = Layout("uses", word=np.uint64, count=np.int64, as_context=np.int64, as_dish=np.int64, seated=np.bool_)
+_FURTHER_TABLES = Layout("further_tables", as_context=np.int64, as_dish=np.int64)
 _VOCABULARY = Layout("vocabulary", word=np.uint64, count=np.int64, as_context=np.int64, as_dish=np.int64)
+# The places in a bucket's vocabulary of all words that the pair buckets named, and of those in their seatings.
+_NAMED = Layout("named", place=np.int32, sender=np.int32)
+_REPORTED = Layout("reported", place=np.int32)
 # Sums over the samples so far, in the order of a bucket's seating and of its vocabulary.
 _PAIR_SAMPLES = Layout("pair_samples", tables=np.int64)
 _WORD_SAMPLES = Layout("word_samples", probability=np.float64, tables=np.int64)
@@ -145,7 +149,9 @@ class _Sampler:
         words, context, dish = _with_word_list(contexts, dishes)
         yield _PAIRS.parcel(inbox.bucket, words, context, dish, counts, tally=counts.sum())
         uses = sums(dish, counts, len(words)), *(np.bincount(role, minlength=len(words)) for role in (context, dish))
-        yield _USES.scatter(bucket_of(words, self.buckets), words, *uses, sender=inbox.bucket)
+        seated = np.zeros(len(words), bool)
+        seated[context[repeated]] = seated[dish[repeated]] = True
+        yield _USES.scatter(bucket_of(words, self.buckets), words, *uses, seated, sender=inbox.bucket)
 
         words, context, dish = _with_word_list(contexts[repeated], dishes[repeated])
         yield _SEATING.parcel(inbox.bucket, words, context, dish, counts[repeated], tally=len(pairs))
@@ -154,20 +160,21 @@ class _Sampler:
 
     def _report(self, inbox: Inbox, words, context, dish, further: np.ndarray) -> Parcels:
         totals = (sums(role, further, len(words)) for role in (context, dish))
-        return _FURTHER_TABLES.scatter(bucket_of(words, self.buckets), words, *totals, sender=inbox.bucket)
+        return _FURTHER_TABLES.scatter(bucket_of(words, self.buckets), *totals, sender=inbox.bucket)
 
     def gather_words(self, inbox: Inbox) -> Iterator[Parcels]:
         """Add up a bucket's words, and seat the parent's customers of each at one table."""
-        words, *uses = inbox.read(_USES)
+        words, *uses, seated = inbox.read(_USES)
         examples, numbers = distinct(words)
         words, (counts, as_context, as_dish) = words[examples], (sums(numbers, use, 0) for use in uses)
         yield _VOCABULARY.parcel(inbox.bucket, words, counts, as_context, as_dish, tally=len(words))
+        yield _NAMED.parcel(inbox.bucket, numbers, inbox.senders(_USES))
+        yield _REPORTED.parcel(inbox.bucket, numbers[seated])
         yield _WORD_SAMPLES.parcel(inbox.bucket, np.zeros(len(words)), np.zeros(len(words)))
-        yield self._draw_rates(inbox, words, as_context, as_dish, self._random(1, inbox.bucket))
+        yield self._draw_rates(inbox, numbers[seated], as_context, as_dish, self._random(1, inbox.bucket))
 
-    def _draw_rates(self, inbox: Inbox, words, tables, parent_weights, random: np.random.Generator) -> Parcels:
+    def _draw_rates(self, inbox: Inbox, asked, tables, parent_weights, random: np.random.Generator) -> Parcels:
         """Draw each restaurant's auxiliary variable, and each dish's probability around the parent's prediction."""
-        asked = np.searchsorted(words, inbox.read(_FURTHER_TABLES)[0])
         factors = self.context_prior.draw_openness(tables, random), random.gamma(parent_weights) / self.parent_total()
         return inbox.answer(_FURTHER_TABLES, _FACTORS, *(factor[asked] for factor in factors))
 
@@ -184,8 +191,8 @@ class _Sampler:
         """Draw the parent's tables for a bucket's words."""
         words, _, as_context, as_dish = inbox.read(_VOCABULARY)
         sampled_probability, sampled_tables = inbox.read(_WORD_SAMPLES)
-        reported, further_as_context, further_as_dish = inbox.read(_FURTHER_TABLES)
-        places, random = np.searchsorted(words, reported), self._random(1, inbox.bucket)
+        further_as_context, further_as_dish = inbox.read(_FURTHER_TABLES)
+        (places,), random = inbox.read(_REPORTED), self._random(1, inbox.bucket)
         tables = as_context + sums(places, further_as_context, len(words))
         customers = as_dish + sums(places, further_as_dish, len(words))
         rate = self.parent_prior.draw_openness(self.parent_tables, self._random(3)) / (self.n_words + 1)
@@ -195,7 +202,7 @@ class _Sampler:
             sampled_tables += tables
             sampled_probability += weights / self.parent_total()
         yield _WORD_SAMPLES.parcel(inbox.bucket, sampled_probability, sampled_tables, tally=parent_tables.sum())
-        yield self._draw_rates(inbox, words, tables, weights + self.unseated_weight(), random)
+        yield self._draw_rates(inbox, places, tables, weights + self.unseated_weight(), random)
 
     def weigh_words(self, inbox: Inbox) -> Iterator[Parcels]:
         """Average the samples: a word's probability in the parent, and the share that it hands on as a context."""
@@ -206,8 +213,8 @@ class _Sampler:
         weight = np.log10(probability / self.unknown_probability * handed_on / (self.context_prior.strength + counts))
         unigram = np.log10(2 * counts + 1)
         yield from _WORD_WEIGHTS.parcels(inbox.bucket, words, counts / self.n_tokens, counts > 0, unigram, weight)
-        asked = np.searchsorted(words, inbox.read(_USES)[0])
-        yield inbox.answer(_USES, _FACTORS, handed_on[asked], probability[asked])
+        asked, senders = inbox.read(_NAMED)
+        yield _FACTORS.scatter(senders, handed_on[asked], probability[asked], sender=inbox.bucket)
 
     def weigh_pairs(self, inbox: Inbox) -> Iterator[Parcels]:
         """Average the samples: by how much a pair's own tables raise its probability over the parent's part."""
@@ -257,7 +264,8 @@ def fit_language_model(
         by_word = Depot.write(
             staging, relay(sampler.gather_words, _USES.among(counted), _FURTHER_TABLES.among(counted))
         )
-        parent, seating, vocabulary = by_word.parcels, by_pair.only(_SEATING), by_word.only(_VOCABULARY)
+        staging.release_partitions(by_pair.table, "kind", _USES.kind, _FURTHER_TABLES.kind)
+        parent, seating, vocabulary = by_word.parcels, by_pair.only(_SEATING), by_word.only(_VOCABULARY, _REPORTED)
         sampler.n_words = sampler.parent_tables = tallies(parent)[_VOCABULARY.kind]
 
         for sampler.sweep in range(1, burn_in + samples + 1):
@@ -270,9 +278,9 @@ def fit_language_model(
                 sampler.unknown_probability += sampler.unseated_weight() / sampler.parent_total() / samples
             staging.release(*spent)
 
-        weighed = step(sampler.weigh_words, vocabulary, _WORD_SAMPLES.among(parent), _USES.among(counted))
+        weighed = step(sampler.weigh_words, by_word.only(_VOCABULARY, _NAMED), _WORD_SAMPLES.among(parent))
         staging.release(parent, by_word.table)
-        staging.release_partitions(by_pair.table, "kind", _USES.kind, _SEATING.kind, _FURTHER_TABLES.kind)
+        staging.release_partitions(by_pair.table, "kind", _SEATING.kind)
         averages = _PAIR_SAMPLES.among(seated), _FACTORS.among(weighed)
         pairs = Depot.write(staging, relay(sampler.weigh_pairs, *averages, held=by_pair.only(_PAIRS)), keep=True)
         words = Depot.write(staging, weighed.where(F.col("kind") != _FACTORS.kind), keep=True)

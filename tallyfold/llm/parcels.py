@@ -138,11 +138,14 @@ class Inbox:
         """The columns of all parcels of one kind."""
         return layout.unpack(self._of_kind(layout))
 
+    def senders(self, layout: Layout) -> np.ndarray:
+        """The bucket that sent each record of one kind."""
+        parcels = self._of_kind(layout)
+        return np.repeat(to_vector(parcels["sender"]), to_vector(parcels["records"]))
+
     def answer(self, question: Layout, layout: Layout, *columns: np.ndarray) -> Parcels:
         """Return a record for each record of `question`. A sender that asked in key order reads them in that order."""
-        asked = self._of_kind(question)
-        senders = np.repeat(to_vector(asked["sender"]), to_vector(asked["records"]))
-        return layout.scatter(senders, *columns, sender=self.bucket)
+        return layout.scatter(self.senders(question), *columns, sender=self.bucket)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The seating draws follow the Chinese restaurant process, and the fitted model is a probability distribution."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
@@ -91,13 +91,14 @@ def test_counts_and_base_scores_on_odd_rows(spark):
 
 
 @pytest.fixture
-def sent_bytes(monkeypatch) -> Counter:
-    """The bytes of each kind of parcel that have been handed to a shuffle."""
-    by_bucket, sizes = parcels._by_bucket, Counter()
+def sent_bytes(monkeypatch) -> dict[str, list[int]]:
+    """For each kind of parcel, the bytes of it in each shuffle so far."""
+    by_bucket, sizes = parcels._by_bucket, defaultdict(list)
 
     def measured(function, schema, *sent, **held):
         for rows in sent:
-            sizes.update(dict(rows.selectExpr("kind", "length(payload)").groupBy("kind").sum().collect()))
+            for kind, size in rows.selectExpr("kind", "length(payload)").groupBy("kind").sum().collect():
+                sizes[kind].append(size)
         return by_bucket(function, schema, *sent, **held)
 
     monkeypatch.setattr(parcels, "_by_bucket", measured)
@@ -110,6 +111,13 @@ def test_pairs_words_and_weights_stay_in_their_buckets(spark, sent_bytes):
     assert sent_bytes["factors"] and not sent_bytes.keys() & {"pairs", "seating", "vocabulary", "rare"}
 
 
+def test_words_are_sent_once_and_a_sweep_reports_only_their_tables(spark, sent_bytes):
+    texts = documents(spark, [(1, prose(1, 3_000)), (2, prose(1, 3_000))])
+    model = fit_language_model(texts, burn_in=0, samples=1, bucket_bytes=30_000)
+    assert len(sent_bytes["uses"]) == 1
+    assert max(sent_bytes["further_tables"]) < 4 * model.n_words
+
+
 def test_odd_rows_score_the_same_with_other_tasks_and_without_bucketed_tables(spark, monkeypatch):
     monkeypatch.setattr(weight_tables, "_FREQUENT_ONE_IN", 100)
     texts = documents(spark, odd_rows())
